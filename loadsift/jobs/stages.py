@@ -1,0 +1,31 @@
+"""The independent stages of a job, run side by side so that none waits for or fails with another."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+log = logging.getLogger(__name__)
+
+
+class StagesFailed(RuntimeError):
+    """Some stages failed. All others are complete, and running the job again makes up the rest."""
+
+    def __init__(self, failures: Mapping[str, BaseException]):
+        super().__init__(f"Failed stages: {', '.join(failures)}")
+        self.failures = dict(failures)
+
+
+def run_stages(spark: SparkSession, stages: Mapping[str, Callable[[], object]]) -> None:
+    """Give every stage its turn, and only then raise `StagesFailed` for those that didn't succeed."""
+    with ThreadPoolExecutor(len(stages)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(stage)) for name, stage in stages.items()}
+    failures = {name: future.exception() for name, future in running.items() if future.exception()}
+    for name, error in failures.items():
+        log.error("Stage %r failed", name, exc_info=error)
+    if failures:
+        raise StagesFailed(failures) from next(iter(failures.values()))
