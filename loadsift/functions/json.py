@@ -33,6 +33,13 @@ def is_true(variant: str, path: str) -> str:
     return f"(to_json(try_variant_get({variant}, '{path}')) <=> 'true')"
 
 
+def count(variant: str) -> str:
+    """A JSON integer, or a string of ASCII digits, as a bigint; null for anything else, 1.0 included."""
+    digits = literal(r'\A"[0-9]+"\z')
+    is_count = f"schema_of_variant({variant}) = 'BIGINT' OR to_json({variant}) RLIKE {digits}"
+    return f"IF({is_count}, try_cast(CAST({variant} AS STRING) AS BIGINT), NULL)"
+
+
 def number(variant: str, path: str = "$") -> str:
     """The JSON number at `path` as a double; null for other types, since their JSON text is no number."""
     return f"try_cast(to_json(try_variant_get({variant}, '{path}')) AS DOUBLE)"

@@ -10,6 +10,9 @@ NO_WORDS = ("no", "false", "f", "n", "0")
 FAILED = "NOT (status <=> 'OK')"
 DASHBOARD_STATUS = "IF(status = 'OK', 'OK', 'KO')"
 
+# The counters `code_1xx` to `code_5xx`, and the samples that each one counts.
+CODE_CLASSES = {f"code_{digit}xx": f"startswith(status_code, '{digit}')" for digit in range(1, 6)}
+
 # Audit builds are one-off checks, which stay out of trends and never become a baseline.
 AUDIT_BUILD = "contains(build_id, concat('audit_', simulation, '_'))"
 
@@ -33,11 +36,6 @@ def summary_class(code: str) -> str:
     return f"IF({not_a_code(code)}, 'NaN', {_hundreds(code)})"
 
 
-def class_counts(code: str) -> list[str]:
-    """The aggregates `code_1xx` to `code_5xx`."""
-    return [f"count_if(startswith({code}, '{digit}')) AS code_{digit}xx" for digit in range(1, 6)]
-
-
 def yes_no(word: str) -> str:
     """A yes/no word as a boolean: false if the word is missing, null if it is neither."""
     return f"""CASE WHEN lower({word}) IN ({literals(YES_WORDS)}) THEN true

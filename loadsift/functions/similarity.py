@@ -112,23 +112,30 @@ def resembles_any(text: str, models: str, threshold: float) -> Column:
     return test.asNondeterministic()(text, models)
 
 
-def dissimilar_places(texts: str, threshold: float, limit: int | None = None) -> Column:
-    """The places, from 0, of those elements of an array column that resemble no element chosen before them."""
-
-    def choose(offered: list[str]) -> list[int]:
-        chosen: dict[int, Model] = {}
-        for place, new in enumerate(offered):
-            if len(chosen) == limit:
-                break
-            if not any(model.resembles(new, threshold) for model in chosen.values()):
-                chosen[place] = Model(new)
-        return list(chosen)
+def dissimilar_places(fields: str, threshold: float, limit: int | None = None) -> Column:
+    """Choose among items in stages. `fields` is an array column that lists the items' texts once per stage.
 
-    @F.arrow_udf("ARRAY<INT>")
-    def choose_each(lists: pa.Array) -> pa.Array:
-        return pa.array(map(choose, lists.to_pylist()), pa.list_(pa.int32()))
+    Each stage chooses those items of the stage before whose text resembles that of no item it chose earlier. The
+    result lists the chosen places, from 0, per stage.
+    """
 
-    return choose_each(texts)
+    def choose(stages: list[list[str]]) -> Iterator[list[int]]:
+        offered = range(len(stages[0]))
+        for texts in stages:
+            chosen: dict[int, Model] = {}
+            for place in offered:
+                if len(chosen) == limit:
+                    break
+                if not any(model.resembles(texts[place], threshold) for model in chosen.values()):
+                    chosen[place] = Model(texts[place])
+            offered = list(chosen)
+            yield offered
+
+    @F.arrow_udf("ARRAY<ARRAY<INT>>")
+    def choose_each(groups: pa.Array) -> pa.Array:
+        return pa.array([list(choose(stages)) for stages in groups.to_pylist()], pa.list_(pa.list_(pa.int32())))
+
+    return choose_each(F.expr(fields))
 
 
 def linked_places(texts: str, split: str, threshold: float) -> Column:

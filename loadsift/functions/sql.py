@@ -15,8 +15,8 @@ def exprs(*expressions: str) -> list[Column]:
 
 
 def literal(text: str) -> str:
-    """`text` as a string literal."""
-    return "'" + re.sub(r"[\\'$]", r"\\\g<0>", text) + "'"
+    """`text` as a string literal. A brace after a dollar sign is escaped too, or Spark would insert a setting there."""
+    return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", text) + "'"
 
 
 def literals(texts: Iterable[str]) -> str:

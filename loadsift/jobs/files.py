@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadsift.functions.sql import exprs
-from loadsift.jobs.stages import run_stages
 from loadsift.operators import errors, result_files
 from loadsift.operators.gates import FIXED_LIMITS, Limits
+from loadsift.plans.stages import run_stages
 from loadsift.reports import junit
 from loadsift.reports.wording import FILE_SUITES
 from loadsift.schemas import GENERATOR
@@ -93,4 +93,5 @@ def _lines(spark: SparkSession, files: DataFrame | str) -> DataFrame:
 
 
 def _set_aside_unparsed(records: DataFrame, folder: str) -> None:
-    Table(records.sparkSession, f"{folder}/unparsed_lines", [*GENERATOR, "line_no"]).replace(jtl.unparsed_lines(records))
+    unparsed = Table(records.sparkSession, f"{folder}/unparsed_lines", [*GENERATOR, "line_no"])
+    unparsed.replace(jtl.unparsed_lines(records))

@@ -16,9 +16,9 @@ from loadsift.functions.labels import yes_no
 from loadsift.functions.sql import exprs, literal
 from loadsift.jobs.outputs import RunOutputs
 from loadsift.jobs.purge import delete_flagged
-from loadsift.jobs.stages import run_stages
 from loadsift.operators.gates import TRACKERS
 from loadsift.plans.run_analysis import VERDICT_COLUMNS, RunAnalysis, chosen_runs
+from loadsift.plans.stages import run_stages
 from loadsift.scratch import materialize
 from loadsift.sinks.sample_store import SampleStore
 from loadsift.sinks.table import Table
@@ -97,7 +97,7 @@ def _entries(ledger: Table, chosen: DataFrame | None) -> DataFrame:
 
 def _problems(analysis: RunAnalysis) -> DataFrame:
     durations = analysis.summary.where("whole_build").select("build_id", "duration")
-    runs = analysis.runs.join(analysis.statuses, "build_id").join(durations, "build_id", "left")
+    runs = analysis.gated_runs.join(durations, "build_id", "left")
     found = ", ".join(f"IF({condition}, {literal(problem)}, NULL)" for problem, condition in PROBLEMS.items())
     return runs.selectExpr("build_id", f"explode(array_compact(array({found}))) AS problem")
 
@@ -113,7 +113,7 @@ def _closing_report(analysis: RunAnalysis, outputs: RunOutputs) -> DataFrame:
         *(per_build(outputs.issues[tracker], f"count(*) AS {tracker}_issues") for tracker in TRACKERS),
         per_build(outputs.notifications, "count(*) AS events"),
     ]
-    runs = analysis.runs.select("build_id", "report_id").join(analysis.statuses, "build_id")
+    runs = analysis.rates.select("build_id", "report_id", "status")
     report = reduce(lambda left, right: left.join(right, "build_id", "left"), counts, runs).fillna(0)
     issues = [f"{tracker}_issues" for tracker in TRACKERS]
     return report.selectExpr(

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadsift.jobs.outputs import RunOutputs
-from loadsift.jobs.stages import run_stages
 from loadsift.operators import baseline, history, sla
 from loadsift.plans.run_analysis import RunAnalysis
+from loadsift.plans.stages import run_stages
 from loadsift.scratch import materialize
 from loadsift.sinks.table import Table, sorted_by
 from loadsift.sources.tables import Tables
@@ -43,7 +43,7 @@ def merge_into_history(analysis: RunAnalysis, folder: str) -> DataFrame:
 def refresh_baselines(analysis: RunAnalysis, folder: str) -> DataFrame:
     """Make each test's newest successful run its baseline, in one commit. Other baselines stay as they are."""
     table = RunOutputs(analysis.tables.spark, folder).baselines
-    promoted = baseline.promoted_rows(analysis.comparison, analysis.statuses, analysis.runs)
+    promoted = baseline.promoted_rows(analysis.comparison, analysis.statuses)
     return _merge(table, analysis.tables, "baseline_rows", promoted)
 
 
@@ -60,7 +60,7 @@ def write_overview(tables: Tables, folder: str, limit: int = 5) -> DataFrame:
     }
     written = {name: Table(tables.spark, f"{folder}/{name}", layout=sorted_by("build_id")) for name in contents}
     run_stages(tables.spark, {name: lambda name=name: written[name].rewrite(contents[name]) for name in contents})
-    tally = sla.tally(written["newest_checks"].read(), newest)
+    tally = sla.with_tally(newest, written["newest_checks"].read())
     return history.overview(builds, newest_rows, written["newest_baselines"].read(), tally)
 
 

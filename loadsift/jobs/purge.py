@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from loadsift.functions.labels import yes_no
 from loadsift.functions.sql import exprs
-from loadsift.jobs.stages import run_stages
+from loadsift.plans.stages import run_stages
 from loadsift.scratch import materialize
 from loadsift.sinks.sample_store import SampleStore
 from loadsift.sinks.table import Table

@@ -61,9 +61,9 @@ def _cut_long(numbered: DataFrame, cutter: Cutter, block_rows: int) -> DataFrame
         )
     )
     sum_before = f"sum(block_sum) {over(_SEGMENT, 'block')} - block_sum"
-    starts = blocks.selectExpr(*_SEGMENT, "block", f"struct(block * {block_rows} AS count, {sum_before} AS sum) AS start")
+    start = f"struct(block * {block_rows} AS count, {sum_before} AS sum) AS start"
     return (
-        blocks.join(starts, [*_SEGMENT, "block"])
+        blocks.join(blocks.selectExpr(*_SEGMENT, "block", start), [*_SEGMENT, "block"])
         .withColumn("nominees", cutter.best_in_block("values", "start", "whole"))
         .groupBy(*_SEGMENT, "whole")
         .agg(*exprs("sort_array(flatten(collect_list(nominees))) AS nominees"))

@@ -54,8 +54,8 @@ class FailureModel:
 
         trials = [Shrinkage(overall.opening, strength, trust) for strength, trust in product(STRENGTHS, TRUSTS)]
         second_quarter = "early_seen - opening_seen", "early_failed - opening_failed"
-        losses = [_log_loss(_risk_from(trial, "opening"), *second_quarter) for trial in trials]
-        scored = outcomes.join(pools, TEST_REQUEST).selectExpr(f"posexplode(array({', '.join(losses)})) AS (trial, loss)")
+        losses = ", ".join(_log_loss(_risk_from(trial, "opening"), *second_quarter) for trial in trials)
+        scored = outcomes.join(pools, TEST_REQUEST).selectExpr(f"posexplode(array({losses})) AS (trial, loss)")
         # Sums of decimals don't depend on the order of addition, so neither does the choice.
         totals = scored.groupBy("trial").agg(*exprs("sum(CAST(loss AS DECIMAL(28, 9))) AS loss")).collect()
         best = trials[min(((row.loss, row.trial) for row in totals), default=(0, 0))[1]]
@@ -89,8 +89,10 @@ class FailureModel:
     def evaluate(self, predictions: DataFrame) -> DataFrame:
         """The log loss of `predict_later`, and that of always predicting the overall rate."""
         risks = {"log_loss": "risk", "constant_log_loss": f"{self.shrinkage.overall_rate!r}D"}
-        losses = [f"sum({_log_loss(risk, 'samples', 'failures')}) / sum(samples) AS {name}" for name, risk in risks.items()]
-        return predictions.selectExpr("sum(samples) AS samples", *losses)
+        return predictions.selectExpr(
+            "sum(samples) AS samples",
+            *(f"sum({_log_loss(risks[name], 'samples', 'failures')}) / sum(samples) AS {name}" for name in risks),
+        )
 
 
 def split_outcomes(samples: DataFrame) -> DataFrame:

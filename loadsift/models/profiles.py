@@ -66,7 +66,7 @@ def fit_clusters(profiles: DataFrame, clusters: int = 5, unsettled_share: float
     size = profiles.count()
     if size == 0:
         return Clustering([], [])
-    ranked = number_rows(profiles.selectExpr("speed", "tail", "0 AS everything"), ["everything"], ["speed", "tail"], "k")
+    ranked = number_rows(profiles.selectExpr("speed", "tail", "0 AS one_group"), ["one_group"], ["speed", "tail"], "k")
     bands = ranked.groupBy(*exprs(f"(k - 1) * {clusters} DIV {size} AS cluster")).agg(*exprs(*_SUMS)).collect()
     seeds, centers = [], sorted(set(_means(bands).values()))
     while True:

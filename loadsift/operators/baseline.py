@@ -39,21 +39,23 @@ def degradations(
     return slower.selectExpr(*REQUEST, *origin, "'response_time' AS target", "metric", "baseline")
 
 
-def degradation_tally(slower: DataFrame, summary: DataFrame, baseline: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each run's `degradations` as a percentage of its summary rows; above 100 if rows have several partners."""
+def with_degradation_rate(runs: DataFrame, slower: DataFrame, summary: DataFrame) -> DataFrame:
+    """Add each run's `degradations` as a percentage of its summary rows; above 100 if rows have several partners."""
     marks = summary.selectExpr("build_id", "false AS is_slower").unionByName(
         slower.selectExpr("build_id", "true AS is_slower")
     )
-    counts = marks.groupBy("build_id").agg(
-        *exprs("count_if(NOT is_slower) AS compared", "count_if(is_slower) AS slower")
-    )
-    baselines = baseline.selectExpr(*TEST_ENV, "true AS has_baseline").distinct()
-    return (
-        runs.join(baselines, TEST_ENV, "left")
-        .selectExpr("build_id", "coalesce(has_baseline, false) AS has_baseline")
-        .join(counts.selectExpr("*", f"{percent('slower', 'compared')} AS degradation_rate"), "build_id", "left")
-        .fillna(0)
+    rated = (
+        marks.groupBy("build_id")
+        .agg(*exprs("count_if(NOT is_slower) AS compared", "count_if(is_slower) AS slower"))
+        .selectExpr("*", f"{percent('slower', 'compared')} AS degradation_rate")
     )
+    return runs.join(rated, "build_id", "left").fillna(0, rated.columns)
+
+
+def baseline_presence(runs: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Whether each run `has_baseline` at all, which tells "nothing got slower" from "nothing to compare with"."""
+    baselines = baseline.selectExpr(*TEST_ENV, "true AS found").distinct()
+    return runs.join(baselines, TEST_ENV, "left").selectExpr("build_id", "found IS NOT NULL AS has_baseline")
 
 
 def deltas(summary: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -80,8 +82,8 @@ def deltas(summary: DataFrame, baseline: DataFrame) -> DataFrame:
     )
 
 
-def promoted_rows(comparison: DataFrame, statuses: DataFrame, runs: DataFrame) -> DataFrame:
+def promoted_rows(comparison: DataFrame, statuses: DataFrame) -> DataFrame:
     """The new baselines: the comparison rows of each test's newest successful run, stamped with its start."""
-    successful = runs.where(f"NOT {AUDIT_BUILD}").join(statuses.where("status = 'Success'"), "build_id", "left_semi")
+    successful = statuses.where(f"status = 'Success' AND NOT {AUDIT_BUILD}")
     chosen = first_rows(successful, TEST_ENV, "start_time DESC, report_id DESC, build_id")
     return comparison.join(chosen.selectExpr("build_id", "start_time AS ts"), "build_id").select(*COMPARISON_COLUMNS)

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from loadsift.functions.labels import DASHBOARD_STATUS, class_counts
+from loadsift.functions.labels import CODE_CLASSES, DASHBOARD_STATUS
 from loadsift.functions.sql import exprs
 from loadsift.functions.times import SECONDS_PER_DAY, bucket_end, bucket_number
-from loadsift.operators.percentiles import MAX, MIN, TOTAL, count_values, describe, linear, sums
-from loadsift.schemas import CODE_COUNTS, GENERATOR
+from loadsift.operators.percentiles import MAX, MIN, TOTAL, describe, linear, sums
+from loadsift.schemas import GENERATOR
 
 WIDTHS = (1, 5, 30, 60, 300, 600)
 
@@ -20,7 +20,6 @@ BUCKET = ["width_s", "bucket_end"]
 REQUEST_POINT = [*SERIES, *BUCKET]
 USER_POINT = [*GENERATOR, *BUCKET]
 
-_NUMBERED_CODES = CODE_COUNTS[:-1]
 FIGURES = {
     "total": TOTAL,
     "min": MIN,
@@ -28,6 +27,8 @@ FIGURES = {
     "median": linear(50),
     **{f"pct{percent}": linear(percent) for percent in (90, 95, 99)},
 }
+
+_FINGERPRINT = ["fingerprint_low", "fingerprint_high"]
 _WIDTH_NAME = "IF(width_s % 60 = 0, concat(width_s DIV 60, 'm'), concat(width_s, 's'))"
 
 
@@ -43,47 +44,59 @@ def span_number(widths: Sequence[int]) -> str:
     return bucket_number("ts", math.lcm(*checked_widths(widths)))
 
 
-def request_counts(samples: DataFrame, widths: Sequence[int] = WIDTHS, series: Sequence[str] = SERIES) -> DataFrame:
-    """Samples counted per series, finest bucket (`ts` is its start) and response time; a missing time counts as 0.
+def observations(samples: DataFrame, widths: Sequence[int] = WIDTHS, series: Sequence[str] = SERIES) -> DataFrame:
+    """Samples as dashboards see them: `n` of them in the finest bucket starting at `ts`, that took `value` ms.
 
-    Counts from different batches can simply be put together, which is what lets late samples correct a percentile.
+    A missing response time counts as 0.
     """
-    keys = [f"{DASHBOARD_STATUS} AS status" if column == "status" else column for column in series]
-    return count_values(
-        samples, [*keys, f"{_finest_start(widths)} AS ts"], "coalesce(response_time, 0)", *class_counts("status_code")
+    return samples.selectExpr(
+        *(f"{DASHBOARD_STATUS} AS status" if column == "status" else column for column in series),
+        f"{_finest_start(widths)} AS ts",
+        "coalesce(response_time, 0) AS value",
+        "1 AS n",
+        *(f"IF({condition}, 1, 0) AS {name}" for name, condition in CODE_CLASSES.items()),
     )
 
 
-def describe_buckets(counts: DataFrame, series: Sequence[str], widths: Sequence[int], *aggregates: str) -> DataFrame:
-    """Aggregates of `request_counts` for each series and bucket of each width.
+def condensed(observed: DataFrame) -> DataFrame:
+    """Equal `observations` added up. Kept next to the points, they let late samples correct a percentile exactly."""
+    return observed.groupBy(*SERIES, "ts", "value").agg(*exprs(*sums(["n", *CODE_CLASSES])))
 
-    No bucket crosses a span, so the counts are shuffled once, by series and span, and fan out to the widths only
-    afterwards. The hashes lead the sort, which then rarely has to compare the series' names.
-    """
-    spans = counts.selectExpr("*", f"xxhash64({', '.join(series)}, {span_number(widths)}) AS span_hash")
-    buckets = _per_width(spans.repartition("span_hash"), widths)
-    hashed = buckets.selectExpr("*", "xxhash64(span_hash, width_s, bucket_end) AS bucket_hash")
-    hashes = ["bucket_hash", "span_hash"]
-    return describe(hashed, [*hashes, *series, *BUCKET], *aggregates).drop(*hashes)
 
+def describe_buckets(observed: DataFrame, series: Sequence[str], widths: Sequence[int], *aggregates: str) -> DataFrame:
+    """Aggregates of `observations` for each series and bucket of each width. Further columns are summed.
 
-def points_from_counts(counts: DataFrame, widths: Sequence[int] = WIDTHS, wanted: str = "true") -> DataFrame:
-    """The request points in which at least one row of `request_counts` meets the condition `wanted`."""
+    No bucket crosses a span, so the value counts are shuffled by series and span, and fan out to the widths only
+    afterwards. Until the end a 128-bit fingerprint stands in for the series' names, which makes the rows that are
+    shuffled and sorted a fraction of the size; the names are joined back in place.
+    """
+    spanned = observed.selectExpr("*", f"{span_number(widths)} AS span")
+    identity = [*series, "span"]
+    fingerprint = [f"xxhash64({seed}, {', '.join(identity)}) AS {half}" for seed, half in enumerate(_FINGERPRINT)]
+    counters = [column for column in observed.columns if column not in (*series, "ts", "value")]
+    counts = spanned.selectExpr("*", *fingerprint).groupBy(*_FINGERPRINT, "ts", "value").agg(*exprs(*sums(counters)))
+    points = describe(_per_width(counts.repartition(*_FINGERPRINT), widths), [*_FINGERPRINT, *BUCKET], *aggregates)
+    names = spanned.select(*identity).distinct().selectExpr(*series, *fingerprint)
+    return names.join(points, _FINGERPRINT).drop(*_FINGERPRINT)
+
+
+def points_of(observed: DataFrame, widths: Sequence[int] = WIDTHS, having: str = "true") -> DataFrame:
+    """The request points of `observations`; only those for which the aggregate condition `having` holds."""
     figures = [f"{expression} AS {name}" for name, expression in FIGURES.items()]
-    points = describe_buckets(counts, SERIES, widths, *figures, *sums(_NUMBERED_CODES), f"bool_or({wanted}) AS wanted")
+    points = describe_buckets(observed, SERIES, widths, *figures, *sums(CODE_CLASSES), f"{having} AS wanted")
     return points.where("wanted").selectExpr(
         *REQUEST_POINT,
         f"concat(simulation, '_', {_WIDTH_NAME}) AS measurement",
         "IF(method = 'TRANSACTION', 'TRANSACTION', 'REQUEST') AS sampler_type",
         *FIGURES,
-        *_NUMBERED_CODES,
-        f"total - ({' + '.join(_NUMBERED_CODES)}) AS code_nan",
+        *CODE_CLASSES,
+        f"total - ({' + '.join(CODE_CLASSES)}) AS code_nan",
     )
 
 
 def request_points(samples: DataFrame, widths: Sequence[int] = WIDTHS) -> DataFrame:
     """Count, extremes, exact percentiles and status classes per series and non-empty bucket."""
-    return points_from_counts(request_counts(samples, widths), widths)
+    return points_of(observations(samples, widths), widths)
 
 
 def user_peaks(users: DataFrame, widths: Sequence[int] = WIDTHS) -> DataFrame:

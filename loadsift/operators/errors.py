@@ -8,7 +8,7 @@ from loadsift.functions.similarity import SIMILAR_ABOVE, similarity
 from loadsift.functions.sql import exprs
 from loadsift.functions.times import bucket_number
 from loadsift.operators.exemplars import BATCH_SIZE, choose_dissimilar, narrow_down
-from loadsift.operators.ranking import first_rows, number_rows, spread, top_rows
+from loadsift.operators.ranking import number_rows, spread, top_rows
 from loadsift.schemas import ERROR, ERROR_DETAILS, ERROR_EXAMPLES, GENERATOR, TEST, TEST_ENV
 from loadsift.scratch import materialize
 
@@ -30,8 +30,8 @@ def summarize_logs(logged: DataFrame, threshold: float = SIMILAR_ABOVE, batch_si
                   first_line.params AS params, first_line.message AS message) AS offer""",
     )
     examples = choose_dissimilar(offers, LOGGED_ERROR, threshold, batch_size=batch_size)
-    examples = narrow_down(spread(examples, *LOGGED_ERROR), "kept", "params", "new_params", threshold)
-    examples = narrow_down(examples, "new_params", "message", "new_messages", threshold)
+    later_stages = {"new_params": "params", "new_messages": "message"}
+    examples = narrow_down(spread(examples, *LOGGED_ERROR), "kept", later_stages, threshold)
     errors = bodies.groupBy(*LOGGED_ERROR).agg(*exprs("sum(lines) AS error_count", "min(first_line) AS first_line"))
     return errors.join(examples, LOGGED_ERROR).selectExpr(
         *LOGGED_ERROR,

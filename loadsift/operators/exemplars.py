@@ -8,7 +8,7 @@ sequential one. Error pages come from few templates, so one or two passes usuall
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -52,11 +52,16 @@ def choose_dissimilar(
 
 
 def narrow_down(
-    rows: DataFrame, offers: str, field: str, name: str, threshold: float = SIMILAR_ABOVE, limit: int | None = None
+    rows: DataFrame, offers: str, stages: Mapping[str, str], threshold: float = SIMILAR_ABOVE, limit: int | None = None
 ) -> DataFrame:
-    """Add the column `name`: the elements of the array `offers` whose `field` resembles that of none kept before."""
-    places = rows.withColumn("_places", dissimilar_places(f"{offers}.{field}", threshold, limit))
-    return places.selectExpr("*", f"transform(_places, place -> {offers}[place]) AS {name}").drop("_places")
+    """Narrow the array `offers` down in stages, each of which adds a column and names the field that it compares.
+
+    A stage keeps those elements of the stage before whose field resembles that of none it kept earlier.
+    """
+    fields = f"array({', '.join(f'{offers}.{field}' for field in stages.values())})"
+    kept = [f"transform(_places[{stage}], place -> {offers}[place]) AS {name}" for stage, name in enumerate(stages)]
+    placed = rows.withColumn("_places", dissimilar_places(fields, threshold, limit))
+    return placed.selectExpr(*rows.columns, *kept)
 
 
 def _settle_next(
@@ -67,7 +72,7 @@ def _settle_next(
         .groupBy(*keys)
         .agg(*exprs("sort_array(collect_list(offer)) AS batch", "max(taken) AS taken"))
     )
-    return narrow_down(spread(batches, *keys), "batch", "text", "kept", threshold, limit).selectExpr(
+    return narrow_down(spread(batches, *keys), "batch", {"kept": "text"}, threshold, limit).selectExpr(
         *keys,
         "kept",
         "taken + size(kept) AS taken",

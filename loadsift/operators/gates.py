@@ -45,8 +45,8 @@ class Limits:
 FIXED_LIMITS = Limits()
 
 
-def gate_settings(runs: DataFrame) -> DataFrame:
-    """Each run's checks and limits, from either form of its `quality_gate` JSON.
+def with_gate_settings(runs: DataFrame) -> DataFrame:
+    """Add each run's checks and limits, from either form of its `quality_gate` JSON.
 
     The 'rates' form lists three limits, of which -1 switches one off. The 'flags' form has a switch per check and
     one shared limit. Anything else has the form 'none' and checks nothing.
@@ -54,7 +54,7 @@ def gate_settings(runs: DataFrame) -> DataFrame:
     gate = f"IF({json.member_shapes('quality_gate')} IS NULL, NULL, {json.parse('quality_gate', _GATE_SCHEMA)})"
     shared_limit = json.number("gate.settings", "$.per_request_results.percentage_of_failed_requests")
     has_flags = " OR ".join(json.is_object(f"gate.{name}") for name in ("SLA", "baseline", "settings"))
-    read = runs.selectExpr("build_id", f"{once(gate)} AS gate").selectExpr(
+    read = runs.selectExpr("*", f"{once(gate)} AS gate").selectExpr(
         "*",
         f"{json.number('gate.error_rate')} AS errors",
         f"{json.number('gate.degradation_rate')} AS degradation",
@@ -72,7 +72,7 @@ def gate_settings(runs: DataFrame) -> DataFrame:
         return f"{choose('form', {'rates': rate, 'flags': 'shared'}, str(default))} AS {rate}_limit"
 
     return read.selectExpr(
-        "build_id",
+        *runs.columns,
         "form",
         check("errors", "settings", "$.summary_results.check_error_rate"),
         check("degradation", "baseline", "$.checked"),
@@ -83,8 +83,8 @@ def gate_settings(runs: DataFrame) -> DataFrame:
     )
 
 
-def run_statuses(sla_tally: DataFrame, gates: DataFrame) -> DataFrame:
-    """Each run's tally and gate with its `status` and `description`.
+def with_status(runs: DataFrame) -> DataFrame:
+    """Add `status` and `description` to runs that have their gate settings and SLA tally.
 
     A run without SLA checks is merely 'Finished'. It has 'Failed' if its gate checks thresholds and it missed more of
     them than the limit, and is a 'Success' otherwise.
@@ -92,7 +92,7 @@ def run_statuses(sla_tally: DataFrame, gates: DataFrame) -> DataFrame:
     limit = f"IF(check_thresholds, thresholds_limit, {FAILED_REQUESTS_LIMIT})"
     numbers = {"limit": number_text(limit), "rest": number_text(f"100 - {limit}")}
     descriptions = {status: template(text, **numbers) for status, text in STATUS_DESCRIPTIONS.items()}
-    return sla_tally.join(gates, "build_id").selectExpr(
+    return runs.selectExpr(
         "*",
         """CASE WHEN checked = 0 THEN 'Finished'
                 WHEN check_thresholds AND missed_rate > thresholds_limit THEN 'Failed'

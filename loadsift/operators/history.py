@@ -78,12 +78,11 @@ def with_preceding(rows: DataFrame, count: int, block_rows: int = BLOCK_ROWS) ->
 
 def request_trend(history: DataFrame, trailing: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each request's 95th percentile from build to build, with its change, trailing mean and streak of rises."""
+    streak_start = f"max(IF(pct95 > previous_pct95, NULL, seq)) {over([*SERIES, 'block'], 'seq')}"
     rows = materialize(
-        with_preceding(series_rows(history), trailing, block_rows).selectExpr(
-            "*",
-            "try_element_at(preceding, -1) AS previous_pct95",
-            f"max(IF(pct95 > previous_pct95, NULL, seq)) {over([*SERIES, 'block'], 'seq')} AS streak_start",
-        )
+        with_preceding(series_rows(history), trailing, block_rows)
+        .selectExpr("*", "try_element_at(preceding, -1) AS previous_pct95")
+        .selectExpr("*", f"{streak_start} AS streak_start")
     )
     blocks = rows.groupBy(*SERIES, "block").agg(*exprs("max(streak_start) AS streak_start"))
     carried = blocks.selectExpr(*SERIES, "block + 1 AS block", f"max(streak_start) {over(SERIES, 'block')} AS carried")

@@ -10,7 +10,7 @@ number of distinct milliseconds, not its traffic. All arithmetic is on integers.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -29,7 +29,7 @@ def count_values(rows: DataFrame, keys: Sequence[str], value: str, *aggregates:
     return rows.groupBy(*exprs(*keys, f"{value} AS value")).agg(*exprs("count(*) AS n", *aggregates))
 
 
-def sums(columns: Sequence[str]) -> list[str]:
+def sums(columns: Iterable[str]) -> list[str]:
     """Aggregates that add up counters under their own names."""
     return [f"sum({column}) AS {column}" for column in columns]
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from loadsift.functions.sql import exprs
 from loadsift.functions.times import bucket_number, utc_text
-from loadsift.operators.downsampling import BUCKET, FIGURES, describe_buckets, request_counts
+from loadsift.operators.downsampling import BUCKET, FIGURES, describe_buckets, observations
 from loadsift.operators.ranking import over
 from loadsift.schemas import GENERATOR
 
@@ -40,12 +40,11 @@ def high_water_marks(samples: DataFrame) -> DataFrame:
 
 def polled_points(samples: DataFrame, widths: Sequence[int] = POLL_WIDTHS) -> DataFrame:
     """The points that each poll would write from its fresh rows, tagged with its place in a cycle of ten polls."""
-    series = [*GENERATOR, "poll_at", "request_name", "method", "status"]
-    figures = ["total", "min", "max", "median", "pct95"]
-    counts = request_counts(_with_polls(samples).where(_FRESH), widths, [*series, "iteration"])
-    aggregates = ["max(iteration) AS iteration", *(f"{FIGURES[name]} AS {name}" for name in figures)]
-    points = describe_buckets(counts, series, widths, *aggregates)
-    return points.selectExpr(*series, *BUCKET, "iteration", f"{utc_text('bucket_end')} AS label", *figures)
+    point = [*GENERATOR, "poll_at", "request_name", "method", "status"]
+    series, figures = [*point, "iteration"], ["total", "min", "max", "median", "pct95"]
+    observed = observations(_with_polls(samples).where(_FRESH), widths, series)
+    points = describe_buckets(observed, series, widths, *(f"{FIGURES[name]} AS {name}" for name in figures))
+    return points.selectExpr(*point, *BUCKET, "iteration", f"{utc_text('bucket_end')} AS label", *figures)
 
 
 def _with_polls(samples: DataFrame) -> DataFrame:

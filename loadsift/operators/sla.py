@@ -41,8 +41,8 @@ def check_runs(summary: DataFrame, totals: DataFrame, rules: DataFrame) -> DataF
     return _check(requests.unionByName(run_wide, allowMissingColumns=True), rules).select(*CHECK_COLUMNS)
 
 
-def tally(checks: DataFrame, builds: DataFrame) -> DataFrame:
-    """How many checks each of `builds` had and which share it missed. Unknown checks are counted apart."""
+def with_tally(builds: DataFrame, checks: DataFrame) -> DataFrame:
+    """Add how many checks each build had and which share it missed. Unknown checks are counted apart."""
     counts = checks.groupBy("build_id").agg(
         *exprs(
             "count_if(color <> 'unknown') AS checked",
@@ -51,12 +51,12 @@ def tally(checks: DataFrame, builds: DataFrame) -> DataFrame:
         )
     )
     rated = counts.selectExpr("*", f"{percent('violated', 'checked')} AS missed_rate")
-    return builds.select("build_id").join(rated, "build_id", "left").fillna(0)
+    return builds.join(rated, "build_id", "left").fillna(0, rated.columns)
 
 
 def backtest(history: DataFrame, rules: DataFrame) -> DataFrame:
     """The tally that each stored build would get from today's rules. Run-wide rules need samples and are skipped."""
-    return tally(check_requests(history, rules), history.select("build_id").distinct()).drop("unknown")
+    return with_tally(history.select("build_id").distinct(), check_requests(history, rules)).drop("unknown")
 
 
 def two_level_findings(checks: DataFrame, rules: DataFrame) -> DataFrame:

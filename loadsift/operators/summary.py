@@ -5,19 +5,21 @@ Only timed samples, those with a response time, take part.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from loadsift.functions.labels import class_counts, not_a_code
+from loadsift.functions.labels import CODE_CLASSES, not_a_code
 from loadsift.functions.numbers import ratio
 from loadsift.functions.sql import exprs
 from loadsift.operators.percentiles import MAX, MEAN, MIN, SUM, TOTAL, count_values, describe, linear, nearest, sums
-from loadsift.schemas import CODE_COUNTS, GENERATOR, REQUEST, SUMMARY_COLUMNS, SUMMARY_PERCENTS, TEST_ENV
+from loadsift.schemas import GENERATOR, REQUEST, SUMMARY_COLUMNS, SUMMARY_PERCENTS, TEST_ENV
 
 WHOLE_BUILD = "All"
 NAMED_WHOLE_BUILD = f"(request_name = '{WHOLE_BUILD}' AND method = '{WHOLE_BUILD}')"
 TOTALS_COLUMNS = ["build_id", "min", "max", "mean", "pct50", "pct95", "throughput", "ko", "total", "true_throughput"]
 
-_COUNTERS = ["ok", "ko", *CODE_COUNTS]
+_COUNTERS = {"ok": "status = 'OK'", "ko": "status = 'KO'", **CODE_CLASSES, "code_nan": not_a_code("status_code")}
 _SAMPLE_TIMES = ["min(ts) AS first_ts", "max(ts) AS last_ts"]
 _MERGED_TIMES = ["min(first_ts) AS first_ts", "max(last_ts) AS last_ts"]
 _FIRST_RESPONSE_TIME = "-min(struct(first_ts, -CAST(value AS BIGINT) AS negated)).negated AS first_response_time"
@@ -32,38 +34,33 @@ def timed(samples: DataFrame) -> DataFrame:
 
 
 def request_figures(samples: DataFrame) -> DataFrame:
-    """Everything that summaries and SLA checks need from the raw samples, gathered in one scan.
+    """Everything that summaries and SLA checks need from the raw samples.
 
-    There is a row per request and one with `whole_build` set. The whole build is rolled up from the requests' value
-    counts, not from the samples.
+    There is a row per request, and one with `whole_build` set that also has the build's measured percentiles and its
+    first and last sample. The two levels are aggregated side by side, since percentiles don't add up.
     """
-    counts = count_values(
-        timed(samples),
-        REQUEST,
-        "response_time",
-        "count_if(status = 'OK') AS ok",
-        "count_if(status = 'KO') AS ko",
-        *class_counts("status_code"),
-        f"count_if({not_a_code('status_code')}) AS code_nan",
-        *_SAMPLE_TIMES,
-    )
-    levels = counts.groupingSets([[*REQUEST, "value"], ["build_id", "value"]], *REQUEST, "value")
-    both_levels = levels.agg(*exprs("grouping(method) = 1 AS whole_build", *sums(["n", *_COUNTERS]), *_MERGED_TIMES))
-    figures = describe(
-        both_levels,
-        [*REQUEST, "whole_build"],
-        f"{TOTAL} AS total",
-        *sums(_COUNTERS),
-        f"{MIN} AS min",
-        f"{MAX} AS max",
-        f"{SUM} AS time_sum",
-        *(f"{linear(percent)} AS pct{percent}" for percent in SUMMARY_PERCENTS),
-        *(f"{nearest(percent)} AS measured_pct{percent}" for percent in (50, 95)),
-        *_MERGED_TIMES,
-        _FIRST_RESPONSE_TIME,
+
+    def figures(keys: list[str], per_value: Sequence[str] = (), per_group: Sequence[str] = ()) -> DataFrame:
+        counters = [f"count_if({condition}) AS {name}" for name, condition in _COUNTERS.items()]
+        return describe(
+            count_values(timed(samples), keys, "response_time", *counters, *per_value),
+            keys,
+            f"{TOTAL} AS total",
+            *sums(_COUNTERS),
+            f"{MIN} AS min",
+            f"{MAX} AS max",
+            f"{SUM} AS time_sum",
+            *(f"{linear(percent)} AS pct{percent}" for percent in SUMMARY_PERCENTS),
+            *per_group,
+        )
+
+    measured = [f"{nearest(percent)} AS measured_pct{percent}" for percent in (50, 95)]
+    builds = figures(["build_id"], _SAMPLE_TIMES, [*measured, *_MERGED_TIMES, _FIRST_RESPONSE_TIME]).selectExpr(
+        "*", f"'{WHOLE_BUILD}' AS request_name", f"'{WHOLE_BUILD}' AS method", "true AS whole_build"
     )
     # A real request named All/All counts towards the whole build, but would collide with its row.
-    return figures.where(f"whole_build OR NOT {NAMED_WHOLE_BUILD}").fillna(WHOLE_BUILD, ["request_name", "method"])
+    requests = figures(REQUEST).where(f"NOT {NAMED_WHOLE_BUILD}").selectExpr("*", "false AS whole_build")
+    return requests.unionByName(builds, allowMissingColumns=True)
 
 
 def summarize_runs(figures: DataFrame, runs: DataFrame) -> DataFrame:

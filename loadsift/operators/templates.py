@@ -28,7 +28,7 @@ _MARKER = "|".join(
         r"</?[A-Za-z][\w-]*+>?",
         r'"[\w -]{1,60}+" *+: *+"?',
         r'" *+[,}\]]',
-        r" at (?=[\w.$]++\()",
+        r" at (?=[\w.$/{}]++\()",
         r": ",
     ]
 )

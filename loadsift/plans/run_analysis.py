@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Sequence
-from functools import reduce, wraps
+from functools import partial, reduce, wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadsift.operators import baseline, errors, gates, sla, summary
+from loadsift.plans.stages import run_stages
 from loadsift.reports import findings, records, trackers
-from loadsift.schemas import COMPARISON_COLUMNS, TEST_ENV
+from loadsift.schemas import COMPARISON_COLUMNS
 from loadsift.scratch import materialize
 from loadsift.sinks.sample_store import SOURCE_TABLES, SampleStore
 from loadsift.sources.tables import Tables, near_builds
@@ -45,7 +46,7 @@ def shared(build: Callable[[RunAnalysis], DataFrame]) -> property:
 class RunAnalysis:
     """The analysis of `runs`, by default all of them. Each property computes only what it depends on.
 
-    However many properties are used, the raw request samples are scanned once. They come from `store` if one is given.
+    However many properties are used, the request samples are summarised once. They come from `store` if one is given.
     """
 
     def __init__(
@@ -97,7 +98,7 @@ class RunAnalysis:
     @property
     def degradation_tally(self) -> DataFrame:
         """Each run's degradation rate."""
-        return baseline.degradation_tally(self.degradations, self.summary, self.tables["baseline_rows"], self.runs)
+        return self._with_degradation_rate(baseline.baseline_presence(self.runs, self.tables["baseline_rows"]))
 
     @shared
     def checks(self) -> DataFrame:
@@ -107,18 +108,23 @@ class RunAnalysis:
     @property
     def sla_tally(self) -> DataFrame:
         """Each run's share of missed checks."""
-        return sla.tally(self.checks, self.runs)
+        return sla.with_tally(self.runs.select("build_id"), self.checks)
 
     @shared
+    def gated_runs(self) -> DataFrame:
+        """The runs with their gate settings."""
+        return gates.with_gate_settings(self.runs)
+
+    @property
     def statuses(self) -> DataFrame:
-        """Each run's SLA tally, gate settings and status."""
-        return gates.run_statuses(self.sla_tally, gates.gate_settings(self.runs))
+        """The runs with their gate settings, SLA tally and status."""
+        return gates.with_status(sla.with_tally(*self.together("gated_runs", "checks")))
 
     @shared
     def rates(self) -> DataFrame:
-        """`statuses` with each run's tags and degradation rate: all that decides what is reported."""
-        tagged = self.runs.select("build_id", *TEST_ENV, "test_type").join(self.statuses, "build_id")
-        return tagged.join(self.degradation_tally.select("build_id", "degradation_rate"), "build_id")
+        """`statuses` with the degradation rate: all that decides what is reported."""
+        statuses, _ = self.together("statuses", "degradations")
+        return self._with_degradation_rate(statuses)
 
     @property
     def verdicts(self) -> DataFrame:
@@ -130,7 +136,7 @@ class RunAnalysis:
     @property
     def summary_records(self) -> DataFrame:
         """The records that close the runs in the reports table."""
-        return records.summary_records(self.statuses, self.summary, self.user_counts, self.runs)
+        return records.summary_records(self.statuses, self.summary, self.user_counts)
 
     @property
     def channels(self) -> DataFrame:
@@ -160,17 +166,23 @@ class RunAnalysis:
     @property
     def degradation_findings(self) -> DataFrame:
         """A finding per degraded run."""
-        return findings.degradation_findings(self.degradations, self.degradation_tally, self.runs, self.compared_figure)
+        rated_runs = self._with_degradation_rate(self.runs)
+        return findings.degradation_findings(self.degradations, rated_runs, self.compared_figure)
 
     @property
     def threshold_findings(self) -> DataFrame:
         """A finding per run that missed thresholds."""
-        return findings.threshold_findings(self.checks, self.sla_tally, self.runs)
+        return findings.threshold_findings(self.checks, sla.with_tally(self.runs, self.checks))
 
     @property
     def findings(self) -> DataFrame:
         """The findings of all three kinds."""
-        kinds = [self.error_findings, self.degradation_findings, self.threshold_findings]
+        of_errors, rates = self.together("error_findings", "rates")
+        kinds = [
+            of_errors,
+            findings.degradation_findings(self.degradations, rates, self.compared_figure),
+            findings.threshold_findings(self.checks, rates),
+        ]
         return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), kinds)
 
     def new_issues(self, tracker: str) -> DataFrame:
@@ -186,6 +198,13 @@ class RunAnalysis:
                 return trackers.new_engagement_issues(routed, existing, settings)
         raise ValueError(f"The tracker must be one of {gates.TRACKERS}, got {tracker!r}")
 
+    def together(self, *names: str) -> list[DataFrame]:
+        """Several properties, worked out side by side."""
+        return run_stages(self.tables.spark, {name: partial(getattr, self, name) for name in names})
+
+    def _with_degradation_rate(self, runs: DataFrame) -> DataFrame:
+        return baseline.with_degradation_rate(runs, self.degradations, self.summary)
+
     def _samples(self, source: str) -> DataFrame:
         samples = self._store.read(source) if self._store else self.tables[SOURCE_TABLES[source]]
         return samples if self._all_runs else near_builds(samples, self.runs)

@@ -20,8 +20,8 @@ class StagesFailed(RuntimeError):
         self.failures = dict(failures)
 
 
-def run_stages(spark: SparkSession, stages: Mapping[str, Callable[[], object]]) -> None:
-    """Give every stage its turn, and only then raise `StagesFailed` for those that didn't succeed."""
+def run_stages[Result](spark: SparkSession, stages: Mapping[str, Callable[[], Result]]) -> list[Result]:
+    """The results of all stages. `StagesFailed` is raised only after every stage has had its turn."""
     with ThreadPoolExecutor(len(stages)) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(stage)) for name, stage in stages.items()}
     failures = {name: future.exception() for name, future in running.items() if future.exception()}
@@ -29,3 +29,4 @@ def run_stages(spark: SparkSession, stages: Mapping[str, Callable[[], object]])
         log.error("Stage %r failed", name, exc_info=error)
     if failures:
         raise StagesFailed(failures) from next(iter(failures.values()))
+    return [future.result() for future in running.values()]

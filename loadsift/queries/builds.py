@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadsift.jobs.stages import run_stages
 from loadsift.models.capacity import fit_capacity
 from loadsift.models.failure_risk import FailureModel, split_outcomes
 from loadsift.operators import sketches, summary, timeline, traffic
+from loadsift.plans.stages import run_stages
 from loadsift.scratch import materialize, output_folder
 from loadsift.sinks.table import Table
 from loadsift.sources.tables import Tables

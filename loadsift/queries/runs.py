@@ -85,7 +85,8 @@ def sla_two_level_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gate_config(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each run's quality gate checks, and with which limits."""
-    return gates.gate_settings(Tables(spark, tables_dir)["test_runs"])
+    runs = Tables(spark, tables_dir)["test_runs"].select("build_id", "quality_gate")
+    return gates.with_gate_settings(runs).drop("quality_gate")
 
 
 def gate_junit_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: build_summary
 WITH times AS (
-    SELECT build_id, count(*) AS n, sum(response_time) AS time_sum, list(response_time::BIGINT ORDER BY response_time) AS t
+    SELECT build_id, count(*) AS n, sum(response_time) AS time_sum,
+           list(response_time::BIGINT ORDER BY response_time) AS t
     FROM request_samples WHERE response_time IS NOT NULL GROUP BY build_id
 ), sums AS (
     SELECT build_id, round(sum(throughput::DECIMAL(18, 3)), 2)::DOUBLE AS throughput,

@@ -1,6 +1,7 @@
 -- uses: sla_checks
 WITH levels AS (
-    SELECT c.* EXCLUDE (color), unnest(['red', 'yellow']) AS color, unnest([coalesce(r.value, red), yellow]) AS threshold
+    SELECT c.* EXCLUDE (color),
+           unnest(['red', 'yellow']) AS color, unnest([coalesce(r.value, red), yellow]) AS threshold
     FROM sla_checks c JOIN sla_rules r USING (rule_id)
 ), findings AS (
     SELECT * FROM levels
@@ -10,6 +11,7 @@ WITH levels AS (
     QUALIFY color = min(color) OVER (PARTITION BY build_id, rule_id, request_name, method)
 )
 SELECT build_id,
-       (row_number() OVER (PARTITION BY build_id ORDER BY color DESC, request_name, method, rule_id))::INT AS finding_no,
+       (row_number() OVER (PARTITION BY build_id ORDER BY color DESC, request_name, method, rule_id))::INT
+           AS finding_no,
        rule_id, request_name, method, target, metric, threshold, color
 FROM findings

@@ -92,23 +92,21 @@ def error_findings(errors: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def degradation_findings(
-    degradations: DataFrame, tally: DataFrame, runs: DataFrame, figure: str = COMPARED_FIGURE
-) -> DataFrame:
-    """One finding per run with a degradation rate above 0, listing its slower requests."""
+def degradation_findings(degradations: DataFrame, rated_runs: DataFrame, figure: str = COMPARED_FIGURE) -> DataFrame:
+    """One finding per run with a `degradation_rate` above 0, listing its slower requests."""
     entry = f"struct(request_name, metric, baseline, {degradation_line(figure)} AS line) AS entry"
-    rates = tally.selectExpr("build_id", "degradation_rate AS rate")
-    return _list_findings("degradation", degradations.selectExpr("build_id", entry), rates, runs)
+    runs = rated_runs.selectExpr("build_id", *RUN_TAGS, "degradation_rate AS rate")
+    return _list_findings("degradation", degradations.selectExpr("build_id", entry), runs)
 
 
-def threshold_findings(checks: DataFrame, tally: DataFrame, runs: DataFrame) -> DataFrame:
-    """One finding per run with a missed rate above 0, listing its violated checks."""
+def threshold_findings(checks: DataFrame, rated_runs: DataFrame) -> DataFrame:
+    """One finding per run with a `missed_rate` above 0, listing its violated checks."""
     entry = f"struct(request_name, method, rule_id, {threshold_line()} AS line) AS entry"
-    rates = tally.selectExpr("build_id", "missed_rate AS rate")
-    return _list_findings("thresholds", checks.where("color = 'red'").selectExpr("build_id", entry), rates, runs)
+    runs = rated_runs.selectExpr("build_id", *RUN_TAGS, "missed_rate AS rate")
+    return _list_findings("thresholds", checks.where("color = 'red'").selectExpr("build_id", entry), runs)
 
 
-def _list_findings(kind: str, entries: DataFrame, rates: DataFrame, runs: DataFrame) -> DataFrame:
+def _list_findings(kind: str, entries: DataFrame, runs: DataFrame) -> DataFrame:
     """An issue text is a single value, so this gathers a run's lines, and nothing else, in one place."""
     lists = entries.groupBy("build_id").agg(*exprs("sort_array(collect_list(entry)).line AS lines"))
 
@@ -120,18 +118,14 @@ def _list_findings(kind: str, entries: DataFrame, rates: DataFrame, runs: DataFr
             lines=f"array_join(lines, {literal(line_break)})",
         )
 
-    return (
-        lists.join(rates.where("rate > 0"), "build_id")
-        .join(runs.select("build_id", *RUN_TAGS), "build_id")
-        .selectExpr(
-            "build_id",
-            f"'{kind}' AS kind",
-            "'' AS error_key",
-            *RUN_TAGS,
-            f"{issue_hash(kind)} AS issue_hash",
-            f"{template(wording.SHORT_TITLES[kind])} AS title",
-            "title AS short_title",
-            f"{describe(wording.LIST_WIKI, '\n')} AS wiki",
-            f"{describe(wording.LIST_HTML[kind], '<br>')} AS html",
-        )
+    return lists.join(runs.where("rate > 0"), "build_id").selectExpr(
+        "build_id",
+        f"'{kind}' AS kind",
+        "'' AS error_key",
+        *RUN_TAGS,
+        f"{issue_hash(kind)} AS issue_hash",
+        f"{template(wording.SHORT_TITLES[kind])} AS title",
+        "title AS short_title",
+        f"{describe(wording.LIST_WIKI, '\n')} AS wiki",
+        f"{describe(wording.LIST_HTML[kind], '<br>')} AS html",
     )

@@ -56,7 +56,7 @@ def gate_cases(statuses: DataFrame, checks: DataFrame) -> DataFrame:
 
 
 def document_lines(cases: DataFrame, documents: DataFrame, suites: Sequence[str]) -> DataFrame:
-    """The XML lines of one report per row of `documents`, whose columns are its key. Every suite appears, even empty."""
+    """The XML lines of one report per row of `documents`, whose columns are its key. Empty suites appear too."""
     key = documents.columns
     stderr = "stderr" if "stderr" in cases.columns else "NULL"
     test_case = xml.element(

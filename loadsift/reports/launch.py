@@ -99,7 +99,9 @@ def launch_items(sections: DataFrame, steps: DataFrame) -> DataFrame:
         f"{_SECTION_TYPE} AS item_type",
         f"{_SECTION_STATUS} AS status",
     )
-    children = steps.selectExpr("build_id", "parent", "name", "'STEP' AS item_type", "'FAILED' AS status", "error_count")
+    children = steps.selectExpr(
+        "build_id", "parent", "name", "'STEP' AS item_type", "'FAILED' AS status", "error_count"
+    )
     return top.unionByName(children, allowMissingColumns=True)
 
 

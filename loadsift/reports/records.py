@@ -22,25 +22,20 @@ RECORD_COLUMNS = [
 ]
 
 
-def summary_records(statuses: DataFrame, summary: DataFrame, user_counts: DataFrame, runs: DataFrame) -> DataFrame:
+def summary_records(statuses: DataFrame, summary: DataFrame, user_counts: DataFrame) -> DataFrame:
     """Each run's status, users, duration and, as JSON text, the response times of the whole build."""
     members = ", ".join(f'"{figure}": ${{{figure}}}' for figure in TIME_FIGURES)
     as_json = template("{" + members + "}", **{figure: decimal_text(figure) for figure in ("min", "max", "mean")})
     whole_builds = summary.where("whole_build").selectExpr("build_id", "duration", f"{as_json} AS response_times")
-    return (
-        runs.join(statuses, "build_id")
-        .join(user_counts, "build_id")
-        .join(whole_builds, "build_id", "left")
-        .selectExpr(
-            "build_id",
-            "simulation AS test_name",
-            "substring_index(results_db, '_', 1) AS lg_type",
-            "struct(status, 100 AS percentage, description) AS test_status",
-            "CAST(missed_rate AS INT) AS missed",
-            "users AS vusers",
-            "coalesce(duration, 0) AS duration",
-            "coalesce(response_times, '{}') AS response_times",
-        )
+    return statuses.join(whole_builds.join(user_counts, "build_id"), "build_id", "left").selectExpr(
+        "build_id",
+        "simulation AS test_name",
+        "substring_index(results_db, '_', 1) AS lg_type",
+        "struct(status, 100 AS percentage, description) AS test_status",
+        "CAST(missed_rate AS INT) AS missed",
+        "coalesce(users, 0) AS vusers",
+        "coalesce(duration, 0) AS duration",
+        "coalesce(response_times, '{}') AS response_times",
     )
 
 

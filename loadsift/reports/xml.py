@@ -8,7 +8,8 @@ DECLARATION = literal('<?xml version="1.0" encoding="UTF-8"?>')
 
 def start_tag(tag: str, /, **attributes: str) -> str:
     """An element's opening tag."""
-    pairs = [f"""' {name}="' || {xml_escape(f"CAST({value} AS STRING)")} || '"'""" for name, value in attributes.items()]
+    values = {name: xml_escape(f"CAST({value} AS STRING)") for name, value in attributes.items()}
+    pairs = [f"""' {name}="' || {value} || '"'""" for name, value in values.items()]
     return f"concat_ws('', {', '.join([literal(f'<{tag}'), *pairs, literal('>')])})"
 
 

@@ -26,7 +26,6 @@ ENTRY_SCHEMA = ", ".join(
 )
 CONTENT_SCHEMA = "MAP<STRING, STRING>"
 
-_COUNT = r'\A(-?[0-9]+|"[0-9]+")\z'
 _READABLE = "upload.shapes IS NOT NULL AND upload.members IS NOT NULL"
 
 
@@ -37,7 +36,6 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     by_key = """sort_array(transform(upload.members, (member, place) ->
         struct(member.key AS key, place AS place, get(upload.shapes, place) AS shape, member.value AS entry)))"""
     field = {column: f"entry.`{name}`" for column, name in ENTRY_FIELDS.items()}
-    count = f"""btrim(regexp_extract(to_json({field["error_count"]}), {literal(_COUNT)}), '"')"""
     return (
         _parsed(uploads)
         .where(_READABLE)
@@ -49,7 +47,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
             "error_key",
             *GENERATOR,
             *(f"{field[column]} AS {column}" for column in ERROR_DETAILS),
-            f"try_cast({count} AS BIGINT) AS error_count",
+            f"{json.count(field['error_count'])} AS error_count",
             *(f"try_variant_get({field[column]}, '$', 'ARRAY<STRING>') AS {column}" for column in ERROR_EXAMPLES),
         )
     )

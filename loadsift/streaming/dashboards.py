@@ -34,11 +34,12 @@ class RequestPoints(Rollup):
         self.widths = downsampling.checked_widths(widths)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        counts = downsampling.request_counts(batch, self.widths)
+        counts = downsampling.condensed(downsampling.observations(batch, self.widths))
         return counts.selectExpr("*", f"{downsampling.span_number(self.widths)} AS span")
 
     def combine(self, partials: DataFrame) -> DataFrame:
-        return downsampling.points_from_counts(partials, self.widths, wanted="fresh")
+        observed = partials.selectExpr("*", "IF(fresh, n, 0) AS added").drop("span", "fresh")
+        return downsampling.points_of(observed, self.widths, having="sum(added) > 0")
 
 
 class UserPoints(Rollup):

@@ -6,12 +6,14 @@ import math
 import os
 from datetime import UTC, datetime
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from loadsift.schemas import TABLES
+from loadsift.sinks.documents import Documents
 
 
 def data_dir(size: str) -> str:
@@ -34,6 +36,17 @@ def rows_of(rows: DataFrame | pa.Table) -> list[dict]:
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
 
 
+def read_documents(documents: Documents) -> dict[str, str]:
+    """The current text of each document, by its name."""
+    paths = {row.document: Path(unquote(urlparse(row.file).path)) for row in documents.files().collect()}
+    return {name: path.read_text(encoding="utf-8") for name, path in paths.items()}
+
+
+def files_under(folder: Path | str) -> dict[Path, int]:
+    """Every file with its modification time, to show that nothing was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns and same rows in any order; floats may differ by rounding noise."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
