@@ -1,4 +1,4 @@
-"""The command line: list and run queries, follow live tables and load files."""
+"""The command line: list and run queries, follow live tables, load files and look after output tables."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from loadsift.operators.gates import Limits
 from loadsift.plans.stages import StagesFailed
 from loadsift.queries import catalog
 from loadsift.session import get_session
+from loadsift.sinks.table import Table
 from loadsift.sources.tables import Tables
 from loadsift.streaming.alerts import FailureBursts, GeneratorGaps, SlaAlerts
 from loadsift.streaming.dashboards import BuildProgress, BuildTimeline, RequestPoints, UserPoints
@@ -38,7 +39,7 @@ LIVE_TABLES = {
     )
 }
 LOADERS = {
-    "result-samples": files.load_result_files,
+    "result-records": files.load_result_files,
     "result-reports": files.report_result_files,
     "error-lines": files.load_error_logs,
     "error-summaries": files.summarize_error_logs,
@@ -87,6 +88,15 @@ def _load(arguments: argparse.Namespace) -> None:
     _present(LOADERS[arguments.kind](get_session(arguments.master), arguments.folder, arguments.output), arguments)
 
 
+def _show(arguments: argparse.Namespace) -> None:
+    _present(Table.open(get_session(arguments.master), arguments.table).read().where(arguments.where), arguments)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    for folder in Table.open(get_session(arguments.master), arguments.table).compact().expired():
+        print(folder)
+
+
 def _present(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -126,13 +136,22 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("folder", help="JSON points, or files named <build_id>/<lg_id>.<extension>")
     load.set_defaults(command=_load)
 
+    show = commands.add_parser("show", help="read a table that a job wrote")
+    show.add_argument("--where", default="true", metavar="CONDITION", help="a SQL condition on its rows")
+    show.set_defaults(command=_show)
+
+    compact = commands.add_parser("compact", help="rewrite such a table, and list the folders it no longer needs")
+    compact.set_defaults(command=_compact)
+
+    for command in (show, compact):
+        command.add_argument("table", help="the table's folder")
     for command in (run, follow):
         command.add_argument("--tables", required=True, help="the folder of the input tables")
     for command in (follow, load):
         command.add_argument("--output", required=True, help="the folder to write to; use it again to resume")
-    for command in (run, load):
+    for command in (run, load, show):
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
         command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of printing it")
-    for command in (run, follow, load):
+    for command in (run, follow, load, show, compact):
         command.add_argument("--master", help="the Spark master, unless spark-submit names one")
     return parser

@@ -10,30 +10,36 @@ NO_WORDS = ("no", "false", "f", "n", "0")
 FAILED = "NOT (status <=> 'OK')"
 DASHBOARD_STATUS = "IF(status = 'OK', 'OK', 'KO')"
 
-# The counters `code_1xx` to `code_5xx`, and the samples that each one counts.
-CODE_CLASSES = {f"code_{digit}xx": f"startswith(status_code, '{digit}')" for digit in range(1, 6)}
-
 # Audit builds are one-off checks, which stay out of trends and never become a baseline.
 AUDIT_BUILD = "contains(build_id, concat('audit_', simulation, '_'))"
 
+# The classes of status codes, in the order of their counters `code_1xx` to `code_nan`.
+CODE_CLASSES = ("1xx", "2xx", "3xx", "4xx", "5xx", "NaN")
+_NOT_A_CODE = CODE_CLASSES.index("NaN")
+
 
-def _hundreds(code: str) -> str:
-    return f"IF({code} >= '1' AND {code} < '6', concat(left({code}, 1), 'xx'), NULL)"
+def dashboard_code(code: str) -> str:
+    """The place of a status code's class: by its first character if that is 1 to 5, and 'NaN' for all the rest."""
+    return _by_first_digit(code, otherwise=str(_NOT_A_CODE))
 
 
-def not_a_code(code: str) -> str:
-    """Whether a status code lacks the digits 1 to 5 altogether. The range test spares most rows the regex."""
-    return f"coalesce(NOT ({code} >= '1' AND {code} < '6' OR {code} RLIKE '[1-5]'), true)"
+def summary_code(code: str) -> str:
+    """Like `dashboard_code`, but null for codes such as '603', which have a digit 1 to 5 further on."""
+    return _by_first_digit(code, otherwise=f"IF({code} RLIKE '[1-5]', NULL, {_NOT_A_CODE})")
 
 
 def dashboard_class(code: str) -> str:
-    """'1xx' to '5xx' by a code's first character, and 'NaN' for all the rest."""
-    return f"coalesce({_hundreds(code)}, 'NaN')"
+    """The name of the class that dashboards put a status code in."""
+    return f"elt({dashboard_code(code)} + 1, {literals(CODE_CLASSES)})"
 
 
 def summary_class(code: str) -> str:
-    """Like `dashboard_class`, but null for codes such as '603', which have a digit 1 to 5 further on."""
-    return f"IF({not_a_code(code)}, 'NaN', {_hundreds(code)})"
+    """The name of the class that summaries put a status code in, if any."""
+    return f"elt({summary_code(code)} + 1, {literals(CODE_CLASSES)})"
+
+
+def _by_first_digit(code: str, otherwise: str) -> str:
+    return f"IF({code} >= '1' AND {code} < '6', ascii({code}) - ascii('1'), {otherwise})"
 
 
 def yes_no(word: str) -> str:

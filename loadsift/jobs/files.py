@@ -23,30 +23,32 @@ from loadsift.sources.lines import read_lines
 
 
 def load_result_files(spark: SparkSession, files: DataFrame | str, folder: str) -> DataFrame:
-    """Store the files' samples as a typed table, set their unreadable lines aside, and return all parsed lines."""
-    records = jtl.parse_results(_lines(spark, files))
-    samples = Table(spark, f"{folder}/result_samples", [*GENERATOR, "line_no"])
-    stages = {
-        "samples": lambda: samples.replace(jtl.samples(records).drop("line", "kind", "success")),
-        "unparsed lines": lambda: _set_aside_unparsed(records, folder),
-    }
-    run_stages(spark, stages)
+    """Store the files as a typed table, each in place of an earlier load of it, and return their records.
+
+    Each kind of line has its own folder, so the samples can be read alone. Unreadable lines are also set aside.
+    """
+    table = Table(spark, f"{folder}/result_records", GENERATOR, partition_by=["kind"])
+    records = table.replace(jtl.parse_results(_lines(spark, files))).read_last_write()
+    _set_aside_unparsed(records, folder)
     return records
 
 
 def report_result_files(
     spark: SparkSession, files: DataFrame | str, folder: str, limits: Limits = FIXED_LIMITS
 ) -> DataFrame:
-    """Write a JUnit document and the line counts of each result file, and return the test cases."""
-    parsed = jtl.parse_results(_lines(spark, files))
-    needed = ["line_no", "kind", "time_ms", "response_time", "request_name", "ok"]
-    records = materialize(parsed.selectExpr(*GENERATOR, *needed, "IF(kind = 'unparsed', line, NULL) AS line"))
-    labels = materialize(result_files.label_summary(result_files.label_counts(records)))
-    totals = materialize(result_files.file_totals(records))
+    """Write a JUnit document, the line counts and the unreadable lines of each file, and return the test cases."""
+    needed = ["line_no", "kind", "time_ms", "response_time", "request_name", "ok", "unparsed_text"]
+    records = materialize(jtl.parse_results(_lines(spark, files)).select(*GENERATOR, *needed))
+    figures = {
+        "labels": lambda: materialize(result_files.label_summary(result_files.label_counts(records))),
+        "totals": lambda: materialize(result_files.file_totals(records)),
+    }
+    labels, totals = run_stages(spark, figures)
     cases = junit.file_cases(labels, result_files.limit_checks(labels, totals, limits))
+    reported = totals.select(*GENERATOR)
     reports = Documents(spark, f"{folder}/result_reports", GENERATOR)
     stages = {
-        "reports": lambda: reports.replace(junit.document_lines(cases, totals.select(*GENERATOR), FILE_SUITES)),
+        "reports": lambda: reports.replace(reported, junit.document_lines(cases, reported, FILE_SUITES)),
         "totals": lambda: Table(spark, f"{folder}/result_totals", GENERATOR).replace(totals),
         "unparsed lines": lambda: _set_aside_unparsed(records, folder),
     }
@@ -71,7 +73,7 @@ def summarize_error_logs(spark: SparkSession, logs: DataFrame | str, folder: str
     braces = files.selectExpr(*GENERATOR, "stack(2, 0, '{', 2, '}') AS (part, line)").selectExpr(
         *GENERATOR, "struct(part, '' AS error_key) AS position", "line"
     )
-    Documents(spark, f"{folder}/error_summaries", GENERATOR, xml=False).replace(members.unionByName(braces))
+    Documents(spark, f"{folder}/error_summaries", GENERATOR, xml=False).replace(files, members.unionByName(braces))
     return summaries
 
 
@@ -93,5 +95,5 @@ def _lines(spark: SparkSession, files: DataFrame | str) -> DataFrame:
 
 
 def _set_aside_unparsed(records: DataFrame, folder: str) -> None:
-    unparsed = Table(records.sparkSession, f"{folder}/unparsed_lines", [*GENERATOR, "line_no"])
-    unparsed.replace(jtl.unparsed_lines(records))
+    unparsed = Table(records.sparkSession, f"{folder}/unparsed_lines", GENERATOR)
+    unparsed.replace(jtl.unparsed_lines(records), cleared=records)

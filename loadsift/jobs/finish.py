@@ -43,7 +43,7 @@ def finish_runs(
     outputs = RunOutputs(tables.spark, folder)
     store = store or SampleStore.copy_of(tables, f"{folder}/samples")
     chosen = chosen_runs(tables, "build_id", build_ids)
-    if analysis := _analyse_pending(tables, chosen, outputs.finished, store):
+    if analysis := _analyse_pending(tables, chosen, outputs.finished, store=store):
         stages = {
             "comparison": lambda: outputs.comparison.add_missing(analysis.stamped_comparison()),
             "degradations": lambda: outputs.degradations.add_missing(analysis.degradations),
@@ -60,14 +60,16 @@ def finish_runs(
     return finished
 
 
-def finish_distributed_runs(tables: Tables, folder: str, report_ids: Sequence[int] | None = None) -> DataFrame:
+def finish_distributed_runs(
+    tables: Tables, folder: str, report_ids: Sequence[int] | None = None, errors_from: str = "table"
+) -> DataFrame:
     """Close the given multi-generator runs, by default all: store results and errors, file issues, queue e-mails.
 
     Returns what was done for each run. A channel that fails doesn't keep the others from being served.
     """
     outputs = RunOutputs(tables.spark, folder)
     chosen = chosen_runs(tables, "report_id", report_ids)
-    if analysis := _analyse_pending(tables, chosen, outputs.closed):
+    if analysis := _analyse_pending(tables, chosen, outputs.closed, errors_from=errors_from):
         stages = {
             "comparison": lambda: outputs.comparison.add_missing(analysis.stamped_comparison()),
             "records": lambda: outputs.records.add_missing(analysis.summary_records),
@@ -80,14 +82,12 @@ def finish_distributed_runs(tables: Tables, folder: str, report_ids: Sequence[in
     return _entries(outputs.closed, chosen)
 
 
-def _analyse_pending(
-    tables: Tables, chosen: DataFrame | None, ledger: Table, store: SampleStore | None = None
-) -> RunAnalysis | None:
+def _analyse_pending(tables: Tables, chosen: DataFrame | None, ledger: Table, **options) -> RunAnalysis | None:
     """The analysis of the chosen runs that the ledger lacks, or None if it has them all."""
     if not ledger.exists():
-        return RunAnalysis(tables, chosen, store)
+        return RunAnalysis(tables, chosen, **options)
     pending = materialize(ledger.missing(tables["test_runs"] if chosen is None else chosen))
-    return None if pending.isEmpty() else RunAnalysis(tables, pending, store)
+    return None if pending.isEmpty() else RunAnalysis(tables, pending, **options)
 
 
 def _entries(ledger: Table, chosen: DataFrame | None) -> DataFrame:

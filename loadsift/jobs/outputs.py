@@ -46,10 +46,14 @@ class RunOutputs:
         return self.issues[tracker].add_missing(analysis.new_issues(tracker)).read()
 
     def write_gate_reports(self, analysis: RunAnalysis, replace: bool = True) -> DataFrame:
-        """Write a JUnit document per run with a quality gate, and return the test cases."""
-        cases = materialize(junit.gate_cases(analysis.statuses, analysis.checks))
-        lines = junit.document_lines(cases, cases.select("build_id").distinct(), GATE_SUITES)
-        (self.gate_reports.replace if replace else self.gate_reports.add_missing)(lines)
+        """Write a JUnit document per run with a quality gate, and return the test cases written.
+
+        Without `replace`, runs that have a document already keep it.
+        """
+        statuses = analysis.statuses if replace else self.gate_reports.index.missing(analysis.statuses)
+        cases = materialize(junit.gate_cases(statuses, analysis.checks))
+        runs = cases.select("build_id").distinct()
+        self.gate_reports.replace(runs, junit.document_lines(cases, runs, GATE_SUITES))
         return cases
 
     def write_launches(self, analysis: RunAnalysis) -> DataFrame:
@@ -57,5 +61,5 @@ class RunOutputs:
         sections = materialize(launch.launch_sections(analysis.rates, analysis.errors))
         found = analysis.errors, analysis.degradations, analysis.checks
         steps = launch.launch_steps(sections, *found, analysis.compared_figure)
-        self.launches.replace(launch.document_lines(sections, steps))
+        self.launches.replace(analysis.runs, launch.document_lines(sections, steps))
         return launch.launch_items(sections, steps)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from loadsift.functions.times import micros_between
 from loadsift.operators import downsampling
@@ -57,20 +58,21 @@ def ingest_points(spark: SparkSession, points_folder: str, folder: str) -> DataF
     Lines that don't fit the schema go to the table `unreadable_points`; suspect values are loaded and counted.
     """
     store = SampleStore(spark, f"{folder}/samples")
-    unreadable = Table(spark, f"{folder}/unreadable_points")
+    stored, set_aside = store.tables["requests"], Table(spark, f"{folder}/unreadable_points")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        # Whether a line fits depends on the fields parsed, so all of them are parsed once for both writes.
-        batch.persist()
-        try:
-            store.tables["requests"].append(batch.where(f"{UNREADABLE} IS NULL").drop(UNREADABLE), batch_id)
-            unreadable.append(batch.where(f"{UNREADABLE} IS NOT NULL").select(UNREADABLE), batch_id)
-        finally:
-            batch.unpersist()
+        unreadable = batch.where(f"{UNREADABLE} IS NOT NULL").select(UNREADABLE)
+        if not stored.has_batch(batch_id):
+            # Counting on the way spares a second parse of the files unless they do hold unreadable lines.
+            seen = Observation()
+            counted = batch.observe(seen, F.count(UNREADABLE).alias("unreadable"))
+            stored.append(counted.where(f"{UNREADABLE} IS NULL").drop(UNREADABLE), batch_id)
+            unreadable = unreadable.where(F.lit(seen.get["unreadable"] > 0))
+        set_aside.append(unreadable, batch_id)
 
     points = stream_points(spark, points_folder)
     start_batches(points, load, f"{folder}/ingestion", CATCH_UP).awaitTermination()
-    if not store.tables["requests"].exists():
+    if not stored.exists():
         return intake_report(spark.createDataFrame([], points.drop(UNREADABLE).schema))
     return intake_report(store.read("requests"))
 

@@ -5,44 +5,52 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadsift.functions.cuts import Cutter
 from loadsift.functions.sql import exprs
-from loadsift.operators.history import SERIES, SERIES_ORDER, series_rows
+from loadsift.operators.history import BLOCK_ROWS, SERIES, SERIES_ORDER, series_rows
 from loadsift.operators.ranking import number_rows, over, with_totals
+from loadsift.operators.skew import broadcast_if_few
 from loadsift.schemas import REQUEST
 from loadsift.scratch import materialize
 
+# The most builds that one task gets, about 20 MB.
+TASK_ROWS = 200_000
+
 _SEGMENT = [*SERIES, "offset", "depth"]
+_WHOLE = "struct(count(*) AS count, sum(pct95) AS sum) AS whole"
 _CHANGE = [*REQUEST, "depth", "mean_before", "mean_after"]
 
 
-def change_points(history: DataFrame, min_side: int = 3, min_ratio: float = 1.25, task_rows: int = 50_000) -> DataFrame:
+def change_points(
+    history: DataFrame, min_side: int = 3, min_ratio: float = 1.25, task_rows: int = TASK_ROWS
+) -> DataFrame:
     """One row per accepted cut of a series, named by the first build after it.
 
     A segment is cut where that leaves the least squared error, provided the two means differ by more than
     `min_ratio`; then both sides are treated alike. Segments of up to `task_rows` builds are finished inside a task.
     Longer ones are cut one level per pass, from block-wise sums, until their parts are that short.
     """
-    cutter = Cutter(min_side, min_ratio)
-    rows = series_rows(history).selectExpr("*", "0L AS offset", "1 AS depth")
-    changes = []
-    while True:
-        sized = with_totals(rows, _SEGMENT, "struct(count(*) AS count, sum(pct95) AS sum) AS whole")
-        changes.append(_cut_short(sized.where(f"whole.count <= {task_rows}"), cutter))
-        long = sized.where(f"whole.count > {task_rows}")
-        if long.isEmpty():
-            return reduce(DataFrame.unionByName, changes)
-        numbered = number_rows(long, _SEGMENT, SERIES_ORDER, "seq")
-        halves = numbered.join(materialize(_cut_long(numbered, cutter, task_rows)), _SEGMENT)
-        changes.append(halves.where("seq = rows_before + 1").select(*_CHANGE))
-        rows = halves.selectExpr(
+    cutter, is_long = Cutter(min_side, min_ratio), F.col("whole.count") > task_rows
+    rows = with_totals(series_rows(history).selectExpr("*", "0L AS offset", "1 AS depth"), _SEGMENT, _WHOLE)
+    changes = [_cut_short(rows.where(~is_long), cutter)]
+    while not (long := rows.where(is_long)).isEmpty():
+        if "seq" not in long.columns:
+            long = number_rows(long, _SEGMENT, SERIES_ORDER, "seq")
+        cut = long.join(broadcast_if_few(_cut_long(long, cutter, min(task_rows, BLOCK_ROWS))), _SEGMENT)
+        left_behind = "IF(seq > rows_before, rows_before, 0)"
+        halves = cut.selectExpr(
             *SERIES,
             *SERIES_ORDER,
             "pct95",
-            "offset + IF(seq > rows_before, rows_before, 0) AS offset",
+            f"seq - {left_behind} AS seq",
+            f"offset + {left_behind} AS offset",
             "depth + 1 AS depth",
         )
+        rows = with_totals(halves, _SEGMENT, _WHOLE)
+        changes += [cut.where("seq = rows_before + 1").select(*_CHANGE), _cut_short(rows.where(~is_long), cutter)]
+    return reduce(DataFrame.unionByName, changes)
 
 
 def _cut_short(rows: DataFrame, cutter: Cutter) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadsift.functions.labels import FAILED
 from loadsift.functions.sql import exprs
+from loadsift.operators.skew import join_groups
 from loadsift.schemas import REQUEST
 from loadsift.sinks.table import Table
 
@@ -97,7 +98,9 @@ class FailureModel:
 
 def split_outcomes(samples: DataFrame) -> DataFrame:
     """Each request's samples and failures in the `opening` quarter of its build, the `early` half and the rest."""
-    spans = samples.groupBy("build_id").agg(*exprs("unix_micros(min(ts)) AS first", "unix_micros(max(ts)) AS last"))
+    spans = samples.groupBy("build_id").agg(
+        *exprs("count(*) AS size", "unix_micros(min(ts)) AS first", "unix_micros(max(ts)) AS last")
+    )
     opening, early = "4 * unix_micros(ts) <= 3 * first + last", "2 * unix_micros(ts) <= first + last"
     conditions = {
         "opening_seen": opening,
@@ -109,7 +112,7 @@ def split_outcomes(samples: DataFrame) -> DataFrame:
     }
     # Taking min(simulation) only in a second step keeps the aggregation of the samples hash-based.
     return (
-        samples.join(spans, "build_id")
+        join_groups(samples, spans, ["build_id"], "size")
         .groupBy("simulation", *REQUEST)
         .agg(*exprs(*(f"count_if({condition}) AS {name}" for name, condition in conditions.items())))
         .groupBy(*REQUEST)

@@ -7,90 +7,41 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from loadsift.functions.labels import CODE_CLASSES, DASHBOARD_STATUS
+from loadsift.functions.labels import DASHBOARD_STATUS, dashboard_code
 from loadsift.functions.sql import exprs
-from loadsift.functions.times import SECONDS_PER_DAY, bucket_end, bucket_number
-from loadsift.operators.percentiles import MAX, MIN, TOTAL, describe, linear, sums
+from loadsift.functions.times import bucket_number
+from loadsift.operators.buckets import BUCKET, FIGURES, bucket_figures, checked_widths, per_bucket
 from loadsift.schemas import GENERATOR
 
 WIDTHS = (1, 5, 30, 60, 300, 600)
 
 SERIES = ["simulation", *GENERATOR, "request_name", "method", "status"]
-BUCKET = ["width_s", "bucket_end"]
 REQUEST_POINT = [*SERIES, *BUCKET]
 USER_POINT = [*GENERATOR, *BUCKET]
 
-FIGURES = {
-    "total": TOTAL,
-    "min": MIN,
-    "max": MAX,
-    "median": linear(50),
-    **{f"pct{percent}": linear(percent) for percent in (90, 95, 99)},
-}
-
-_FINGERPRINT = ["fingerprint_low", "fingerprint_high"]
 _WIDTH_NAME = "IF(width_s % 60 = 0, concat(width_s DIV 60, 'm'), concat(width_s, 's'))"
 
 
-def checked_widths(widths: Sequence[int]) -> list[int]:
-    """The distinct widths, in seconds. Each has to divide a day, or its buckets would drift against midnight."""
-    if not widths or any(not isinstance(width, int) or width < 1 or SECONDS_PER_DAY % width for width in widths):
-        raise ValueError(f"Widths must be whole seconds that divide a day, got {list(widths)}")
-    return sorted(set(widths))
-
-
-def span_number(widths: Sequence[int]) -> str:
-    """The number of the span that holds `ts`: the shortest period that buckets of all widths fill without rest."""
-    return bucket_number("ts", math.lcm(*checked_widths(widths)))
-
-
 def observations(samples: DataFrame, widths: Sequence[int] = WIDTHS, series: Sequence[str] = SERIES) -> DataFrame:
-    """Samples as dashboards see them: `n` of them in the finest bucket starting at `ts`, that took `value` ms.
+    """Samples as dashboards see them. Kept next to the points, they let late samples correct a percentile exactly.
 
-    A missing response time counts as 0.
+    `ts` is the start of the finest bucket, `value` the response time, 0 if it is missing, and `code` the status class.
     """
     return samples.selectExpr(
         *(f"{DASHBOARD_STATUS} AS status" if column == "status" else column for column in series),
         f"{_finest_start(widths)} AS ts",
         "coalesce(response_time, 0) AS value",
-        "1 AS n",
-        *(f"IF({condition}, 1, 0) AS {name}" for name, condition in CODE_CLASSES.items()),
+        f"{dashboard_code('status_code')} AS code",
     )
 
 
-def condensed(observed: DataFrame) -> DataFrame:
-    """Equal `observations` added up. Kept next to the points, they let late samples correct a percentile exactly."""
-    return observed.groupBy(*SERIES, "ts", "value").agg(*exprs(*sums(["n", *CODE_CLASSES])))
-
-
-def describe_buckets(observed: DataFrame, series: Sequence[str], widths: Sequence[int], *aggregates: str) -> DataFrame:
-    """Aggregates of `observations` for each series and bucket of each width. Further columns are summed.
-
-    No bucket crosses a span, so the value counts are shuffled by series and span, and fan out to the widths only
-    afterwards. Until the end a 128-bit fingerprint stands in for the series' names, which makes the rows that are
-    shuffled and sorted a fraction of the size; the names are joined back in place.
-    """
-    spanned = observed.selectExpr("*", f"{span_number(widths)} AS span")
-    identity = [*series, "span"]
-    fingerprint = [f"xxhash64({seed}, {', '.join(identity)}) AS {half}" for seed, half in enumerate(_FINGERPRINT)]
-    counters = [column for column in observed.columns if column not in (*series, "ts", "value")]
-    counts = spanned.selectExpr("*", *fingerprint).groupBy(*_FINGERPRINT, "ts", "value").agg(*exprs(*sums(counters)))
-    points = describe(_per_width(counts.repartition(*_FINGERPRINT), widths), [*_FINGERPRINT, *BUCKET], *aggregates)
-    names = spanned.select(*identity).distinct().selectExpr(*series, *fingerprint)
-    return names.join(points, _FINGERPRINT).drop(*_FINGERPRINT)
-
-
-def points_of(observed: DataFrame, widths: Sequence[int] = WIDTHS, having: str = "true") -> DataFrame:
-    """The request points of `observations`; only those for which the aggregate condition `having` holds."""
-    figures = [f"{expression} AS {name}" for name, expression in FIGURES.items()]
-    points = describe_buckets(observed, SERIES, widths, *figures, *sums(CODE_CLASSES), f"{having} AS wanted")
-    return points.where("wanted").selectExpr(
+def points_of(observed: DataFrame, widths: Sequence[int] = WIDTHS) -> DataFrame:
+    """The request points of `observations`; if those have a flag `fresh`, only the points with a fresh one."""
+    return bucket_figures(observed, SERIES, widths).selectExpr(
         *REQUEST_POINT,
         f"concat(simulation, '_', {_WIDTH_NAME}) AS measurement",
         "IF(method = 'TRANSACTION', 'TRANSACTION', 'REQUEST') AS sampler_type",
         *FIGURES,
-        *CODE_CLASSES,
-        f"total - ({' + '.join(CODE_CLASSES)}) AS code_nan",
     )
 
 
@@ -107,7 +58,7 @@ def user_peaks(users: DataFrame, widths: Sequence[int] = WIDTHS) -> DataFrame:
 
 def generator_user_points(peaks: DataFrame, widths: Sequence[int] = WIDTHS, wanted: str = "true") -> DataFrame:
     """Each load generator's peak in the buckets in which a row of `user_peaks` meets the condition `wanted`."""
-    points = _per_width(peaks, widths).groupBy(*USER_POINT)
+    points = per_bucket(peaks, widths).groupBy(*USER_POINT)
     return points.agg(*exprs("max(active) AS active", f"bool_or({wanted}) AS wanted")).where("wanted").drop("wanted")
 
 
@@ -128,8 +79,3 @@ def build_user_points(users: DataFrame, widths: Sequence[int] = WIDTHS) -> DataF
 def _finest_start(widths: Sequence[int]) -> str:
     grain = math.gcd(*checked_widths(widths))
     return f"timestamp_seconds({bucket_number('ts', grain)} * {grain})"
-
-
-def _per_width(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
-    each_width = rows.selectExpr("*", f"explode(array({', '.join(map(str, checked_widths(widths)))})) AS width_s")
-    return each_width.selectExpr("*", f"{bucket_end('ts', 'width_s')} AS bucket_end")

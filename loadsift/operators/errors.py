@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadsift.functions.similarity import SIMILAR_ABOVE, similarity
 from loadsift.functions.sql import exprs
 from loadsift.functions.times import bucket_number
 from loadsift.operators.exemplars import BATCH_SIZE, choose_dissimilar, narrow_down
+from loadsift.operators.history import numbered_runs
 from loadsift.operators.ranking import number_rows, spread, top_rows
 from loadsift.schemas import ERROR, ERROR_DETAILS, ERROR_EXAMPLES, GENERATOR, TEST, TEST_ENV
 from loadsift.scratch import materialize
@@ -80,6 +82,34 @@ def merge_summaries(summaries: DataFrame, order: str = "upload_id") -> DataFrame
     return merged.select(*ERROR, "uploads", *details, "error_count", *examples)
 
 
+def errors_of_generators(logged: DataFrame, uploaded: DataFrame, pool_examples: bool = False) -> DataFrame:
+    """Each build's errors from all that its load generators left: their logs by name, then their uploads in order.
+
+    The first of these summaries gives the examples, as in `merge_summaries`. With `pool_examples` the others add
+    theirs, unless they resemble one that is listed already.
+    """
+    of_logs = summarize_logs(logged).selectExpr("*", "struct(1 AS kind, 0L AS upload_id, lg_id) AS source")
+    of_uploads = uploaded.selectExpr("*", "struct(2 AS kind, upload_id, lg_id) AS source").drop("upload_id")
+    summaries = materialize(of_logs.unionByName(of_uploads))
+    merged = merge_summaries(summaries, "source").withColumnRenamed("uploads", "summaries")
+    if not pool_examples:
+        return merged
+    pooled = merged.drop(*ERROR_EXAMPLES).join(_pooled_examples(summaries), ERROR, "left")
+    return pooled.withColumns({name: F.coalesce(name, F.array()) for name in ERROR_EXAMPLES})
+
+
+def _pooled_examples(summaries: DataFrame) -> DataFrame:
+    one_list = [*ERROR, "list"]
+    offers = (
+        summaries.unpivot([*ERROR, "source"], ERROR_EXAMPLES, "list", "texts")
+        .selectExpr(*one_list, "source", "posexplode(array_compact(texts)) AS (place, text)")
+        .groupBy(*one_list, "text")
+        .agg(*exprs("struct(min(struct(source, place)) AS position, text) AS offer"))
+    )
+    lists = choose_dissimilar(materialize(offers.drop("text")), one_list)
+    return lists.groupBy(*ERROR).pivot("list", ERROR_EXAMPLES).agg(F.first("kept.text"))
+
+
 def errors_of_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
     """Each run's errors from the error table, which knows tests and times but no builds: the last record per key."""
     chosen = _last_record_ids(records.select(*TEST, "error_key", "ts", "record_id"), runs)
@@ -139,8 +169,7 @@ def top_errors(logged: DataFrame, uploaded: DataFrame, runs: DataFrame, places:
 
 def recurrence(errors: DataFrame, runs: DataFrame) -> DataFrame:
     """Whether each error of a run is 'new', 'persisting' or 'returned', and which of the run before are 'gone'."""
-    order, lineage = ["start_time", "report_id", "build_id"], [*TEST_ENV, "error_key"]
-    sequence = materialize(number_rows(runs.select(*TEST_ENV, *order), TEST_ENV, order, "run_no"))
+    sequence, lineage = numbered_runs(runs, TEST_ENV), [*TEST_ENV, "error_key"]
     sightings = errors.select(*ERROR).join(sequence, "build_id").select(*lineage, "run_no", "build_id")
     sightings = materialize(number_rows(sightings, lineage, ["run_no"], "sighting_no"))
 

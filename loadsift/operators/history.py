@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from loadsift.functions.labels import AUDIT_BUILD
@@ -52,6 +54,12 @@ def overview(builds: DataFrame, newest_rows: DataFrame, baselines: DataFrame, sl
     )
 
 
+def numbered_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each run's `run_no` among those that share `keys`, in the order they started."""
+    order = ["start_time", "report_id", "build_id"]
+    return materialize(number_rows(runs.select(*keys, *order), keys, order, "run_no"))
+
+
 def series_rows(history: DataFrame) -> DataFrame:
     """The 95th percentile of each request in each build, from its last write and without audit builds."""
     latest = first_rows(history.select(*SERIES, *SERIES_ORDER, "pct95"), REQUEST, "ts DESC")

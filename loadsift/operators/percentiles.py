@@ -35,13 +35,26 @@ def sums(columns: Iterable[str]) -> list[str]:
 
 
 def describe(counts: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """One row per group of value counts. The aggregates may use `linear` and `nearest`; values may repeat."""
-    ranked = counts.selectExpr(
+    """One row per group of value counts. The aggregates may use `tally`, `linear` and `nearest`; values may repeat."""
+    # A sort goes much faster if its key starts with a number that tells most groups apart.
+    group = ["group_hash", *keys]
+    ranked = counts.selectExpr("*", f"xxhash64({', '.join(keys)}) AS group_hash").selectExpr(
         "*",
-        f"sum(n) {over(keys, 'value', 'UNBOUNDED PRECEDING AND CURRENT ROW')} AS last_rank",
-        f"sum(n) {over(keys, 'value', 'UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')} AS group_size",
+        f"sum(n) {over(group, 'value', 'UNBOUNDED PRECEDING AND CURRENT ROW')} AS last_rank",
+        f"sum(n) {over(group, 'value', 'UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')} AS group_size",
     )
-    return ranked.groupBy(*keys).agg(*exprs(*aggregates))
+    # The highest percents for which the sample below, and the sample above, the percentile is at most this value.
+    reaching = ranked.selectExpr(
+        "*",
+        "IF(last_rank = group_size, 100, (last_rank * 100 - 1) DIV (group_size - 1)) AS lower_reach",
+        "IF(last_rank = group_size, 100, (last_rank * 100 - 100) DIV (group_size - 1)) AS upper_reach",
+    )
+    return reaching.groupBy(*group).agg(*exprs(*aggregates)).drop("group_hash")
+
+
+def tally(condition: str) -> str:
+    """The number of samples whose counts meet a condition."""
+    return f"sum(IF({condition}, n, 0))"
 
 
 def linear(percent: int, value_type: str = "BIGINT") -> str:
@@ -49,9 +62,8 @@ def linear(percent: int, value_type: str = "BIGINT") -> str:
 
     Values that may come within a factor of 100 of the bigint range need a decimal `value_type`.
     """
-    position = f"(group_size - 1) * {percent}"
-    below = f"CAST(min(IF(last_rank * 100 > {position}, value, NULL)) AS {value_type})"
-    above = f"CAST(min(IF((last_rank - 1) * 100 >= {position}, value, NULL)) AS {value_type})"
+    below = f"CAST(min(IF(lower_reach >= {percent}, value, NULL)) AS {value_type})"
+    above = f"CAST(min(IF(upper_reach >= {percent}, value, NULL)) AS {value_type})"
     hundredths = f"({TOTAL} - 1) * {percent} % 100"
     return f"(({below} * 100 + ({above} - {below}) * ({hundredths})) DIV 100)"
 

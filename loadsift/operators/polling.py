@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 
 from loadsift.functions.sql import exprs
 from loadsift.functions.times import bucket_number, utc_text
-from loadsift.operators.downsampling import BUCKET, FIGURES, describe_buckets, observations
+from loadsift.operators.buckets import BUCKET, bucket_figures
+from loadsift.operators.downsampling import observations
 from loadsift.operators.ranking import over
+from loadsift.operators.skew import join_groups
 from loadsift.schemas import GENERATOR
 
 POLL_SECONDS = 60
@@ -43,23 +45,23 @@ def polled_points(samples: DataFrame, widths: Sequence[int] = POLL_WIDTHS) -> Da
     point = [*GENERATOR, "poll_at", "request_name", "method", "status"]
     series, figures = [*point, "iteration"], ["total", "min", "max", "median", "pct95"]
     observed = observations(_with_polls(samples).where(_FRESH), widths, series)
-    points = describe_buckets(observed, series, widths, *(f"{FIGURES[name]} AS {name}" for name in figures))
+    points = bucket_figures(observed, series, widths)
     return points.selectExpr(*point, *BUCKET, "iteration", f"{utc_text('bucket_end')} AS label", *figures)
 
 
 def _with_polls(samples: DataFrame) -> DataFrame:
     """Add the poll that first sees each row, and the newest time that the polls before it had read.
 
-    The windows run over one row per minute. Callers group by `poll_at` rather than by the join key, which leaves
-    adaptive execution free to split a hot poll.
+    The windows run over one row per minute, however many rows arrive in it.
     """
     rows = samples.selectExpr("*", f"{bucket_number('stored_at', POLL_SECONDS)} + 1 AS poll")
-    polls = rows.groupBy(*GENERATOR, "poll").agg(*exprs("max(ts) AS newest"))
+    polls = rows.groupBy(*GENERATOR, "poll").agg(*exprs("count(*) AS arrived", "max(ts) AS newest"))
     marks = polls.selectExpr(
         *GENERATOR,
         "poll",
+        "arrived",
         f"timestamp_seconds(poll * {POLL_SECONDS}) AS poll_at",
         f"max(newest) {over(GENERATOR, 'poll', 'UNBOUNDED PRECEDING AND 1 PRECEDING')} AS previous_mark",
         f"CAST((poll - first(poll) {over(GENERATOR, 'poll')}) % {POLLS_PER_CYCLE} + 1 AS INT) AS iteration",
     )
-    return rows.join(marks, [*GENERATOR, "poll"])
+    return join_groups(rows, marks, [*GENERATOR, "poll"], "arrived")

@@ -44,7 +44,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
 
     A range sort cuts large groups into pieces, which are numbered side by side.
     """
-    columns = exprs(*keys, *order)
+    columns = exprs(f"xxhash64({', '.join(keys)})", *keys, *order)
     pieces = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
     return number_pieces(pieces.selectExpr("*", "spark_partition_id() AS _piece"), keys, "_piece", name)
 

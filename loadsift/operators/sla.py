@@ -14,6 +14,7 @@ from loadsift.operators.ranking import number_rows
 from loadsift.schemas import REQUEST, SUMMARY_PERCENTS, TEST_ENV
 
 COMPARISONS = {"gte": ">=", "lte": "<=", "gt": ">", "lt": "<", "eq": "="}
+MISSED = "color IN ('yellow', 'red')"
 TIME_FIGURES = ["min", "max", "mean", *(f"pct{percent}" for percent in SUMMARY_PERCENTS)]
 CHECK_COLUMNS = [
     "build_id",
@@ -46,7 +47,7 @@ def with_tally(builds: DataFrame, checks: DataFrame) -> DataFrame:
     counts = checks.groupBy("build_id").agg(
         *exprs(
             "count_if(color <> 'unknown') AS checked",
-            "count_if(color = 'red') AS violated",
+            f"count_if({MISSED}) AS violated",
             "count_if(color = 'unknown') AS unknown",
         )
     )
@@ -59,16 +60,27 @@ def backtest(history: DataFrame, rules: DataFrame) -> DataFrame:
     return with_tally(history.select("build_id").distinct(), check_requests(history, rules)).drop("unknown")
 
 
-def two_level_findings(checks: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each run's findings, numbered with warnings first. Older rules have a `yellow` and a `red` limit for a value."""
+def with_warnings(checks: DataFrame, rules: DataFrame) -> DataFrame:
+    """The checks judged again, honouring older rules that have a `yellow` and a `red` limit in place of a value.
+
+    The color may then be 'yellow' too, and `value` is the limit that was broken.
+    """
     limits = rules.selectExpr("rule_id", "yellow", "coalesce(value, red) AS red")
-    findings = checks.join(limits, "rule_id").selectExpr(
+    red, yellow = _violates("red"), _violates("yellow")
+    unjudged = checks.drop("value", "color").join(limits, "rule_id")
+    judged = unjudged.selectExpr(
         "*",
-        f"CASE WHEN {_violates('red')} THEN 'red' WHEN {_violates('yellow')} THEN 'yellow' END AS level",
-        "IF(level = 'red', red, yellow) AS threshold",
+        f"""CASE WHEN {red} THEN 'red' WHEN {yellow} THEN 'yellow'
+                 WHEN coalesce({red}, {yellow}) IS NULL THEN 'unknown' ELSE 'green' END AS color""",
+        "IF(color = 'yellow', yellow, coalesce(red, yellow)) AS value",
     )
-    order = ["level = 'red'", "request_name", "method", "rule_id"]
-    return number_rows(findings.where("level IS NOT NULL"), ["build_id"], order, "finding_no").selectExpr(
+    return judged.select(*CHECK_COLUMNS)
+
+
+def numbered_findings(checks: DataFrame) -> DataFrame:
+    """Each run's missed checks in reading order: warnings first, then by request and rule."""
+    order = ["color = 'red'", "request_name", "method", "rule_id"]
+    return number_rows(checks.where(MISSED), ["build_id"], order, "finding_no").selectExpr(
         "build_id",
         "CAST(finding_no AS INT) AS finding_no",
         "rule_id",
@@ -76,8 +88,8 @@ def two_level_findings(checks: DataFrame, rules: DataFrame) -> DataFrame:
         "method",
         "target",
         "metric",
-        "threshold",
-        "level AS color",
+        "value AS threshold",
+        "color",
     )
 
 

@@ -5,21 +5,18 @@ Only timed samples, those with a response time, take part.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from loadsift.functions.labels import CODE_CLASSES, not_a_code
+from loadsift.functions.labels import summary_code
 from loadsift.functions.numbers import ratio
 from loadsift.functions.sql import exprs
-from loadsift.operators.percentiles import MAX, MEAN, MIN, SUM, TOTAL, count_values, describe, linear, nearest, sums
-from loadsift.schemas import GENERATOR, REQUEST, SUMMARY_COLUMNS, SUMMARY_PERCENTS, TEST_ENV
+from loadsift.operators.percentiles import MAX, MEAN, MIN, SUM, TOTAL, count_values, describe, linear, nearest, tally
+from loadsift.schemas import CODE_COUNTS, GENERATOR, REQUEST, SUMMARY_COLUMNS, SUMMARY_PERCENTS, TEST_ENV
 
 WHOLE_BUILD = "All"
 NAMED_WHOLE_BUILD = f"(request_name = '{WHOLE_BUILD}' AND method = '{WHOLE_BUILD}')"
 TOTALS_COLUMNS = ["build_id", "min", "max", "mean", "pct50", "pct95", "throughput", "ko", "total", "true_throughput"]
 
-_COUNTERS = {"ok": "status = 'OK'", "ko": "status = 'KO'", **CODE_CLASSES, "code_nan": not_a_code("status_code")}
 _SAMPLE_TIMES = ["min(ts) AS first_ts", "max(ts) AS last_ts"]
 _MERGED_TIMES = ["min(first_ts) AS first_ts", "max(last_ts) AS last_ts"]
 _FIRST_RESPONSE_TIME = "-min(struct(first_ts, -CAST(value AS BIGINT) AS negated)).negated AS first_response_time"
@@ -34,33 +31,41 @@ def timed(samples: DataFrame) -> DataFrame:
 
 
 def request_figures(samples: DataFrame) -> DataFrame:
-    """Everything that summaries and SLA checks need from the raw samples.
+    """Everything that summaries and SLA checks need from the raw samples, in one scan of them.
 
     There is a row per request, and one with `whole_build` set that also has the build's measured percentiles and its
-    first and last sample. The two levels are aggregated side by side, since percentiles don't add up.
+    first and last sample. The two levels are counted side by side, since percentiles don't add up.
     """
-
-    def figures(keys: list[str], per_value: Sequence[str] = (), per_group: Sequence[str] = ()) -> DataFrame:
-        counters = [f"count_if({condition}) AS {name}" for name, condition in _COUNTERS.items()]
-        return describe(
-            count_values(timed(samples), keys, "response_time", *counters, *per_value),
-            keys,
-            f"{TOTAL} AS total",
-            *sums(_COUNTERS),
-            f"{MIN} AS min",
-            f"{MAX} AS max",
-            f"{SUM} AS time_sum",
-            *(f"{linear(percent)} AS pct{percent}" for percent in SUMMARY_PERCENTS),
-            *per_group,
+    outcome = ["value", "passed", "code"]
+    counts = (
+        timed(samples)
+        .selectExpr(
+            *REQUEST,
+            "ts",
+            "response_time AS value",
+            "CASE status WHEN 'OK' THEN true WHEN 'KO' THEN false END AS passed",
+            f"{summary_code('status_code')} AS code",
         )
-
-    measured = [f"{nearest(percent)} AS measured_pct{percent}" for percent in (50, 95)]
-    builds = figures(["build_id"], _SAMPLE_TIMES, [*measured, *_MERGED_TIMES, _FIRST_RESPONSE_TIME]).selectExpr(
-        "*", f"'{WHOLE_BUILD}' AS request_name", f"'{WHOLE_BUILD}' AS method", "true AS whole_build"
+        .groupingSets([[*REQUEST, *outcome], ["build_id", *outcome]], *REQUEST, *outcome)
+        .agg(*exprs("grouping(method) = 1 AS whole_build", "count(*) AS n", *_SAMPLE_TIMES))
+    )
+    figures = describe(
+        counts,
+        [*REQUEST, "whole_build"],
+        f"{TOTAL} AS total",
+        f"{tally('passed')} AS ok",
+        f"{tally('NOT passed')} AS ko",
+        *(f"{tally(f'code = {code}')} AS {name}" for code, name in enumerate(CODE_COUNTS)),
+        f"{MIN} AS min",
+        f"{MAX} AS max",
+        f"{SUM} AS time_sum",
+        *(f"{linear(percent)} AS pct{percent}" for percent in SUMMARY_PERCENTS),
+        *(f"{nearest(percent)} AS measured_pct{percent}" for percent in (50, 95)),
+        *_MERGED_TIMES,
+        _FIRST_RESPONSE_TIME,
     )
     # A real request named All/All counts towards the whole build, but would collide with its row.
-    requests = figures(REQUEST).where(f"NOT {NAMED_WHOLE_BUILD}").selectExpr("*", "false AS whole_build")
-    return requests.unionByName(builds, allowMissingColumns=True)
+    return figures.where(f"whole_build OR NOT {NAMED_WHOLE_BUILD}").fillna(WHOLE_BUILD, ["request_name", "method"])
 
 
 def summarize_runs(figures: DataFrame, runs: DataFrame) -> DataFrame:
@@ -94,7 +99,8 @@ def run_totals(summary: DataFrame) -> DataFrame:
             f"{whole('measured_pct50')} AS pct50",
             f"{whole('measured_pct95')} AS pct95",
             "CAST(round(sum(CAST(throughput AS DECIMAL(22, 3))), 2) AS DOUBLE) AS throughput",
-            *sums(["ko", "total"]),
+            "sum(ko) AS ko",
+            "sum(total) AS total",
             f"{whole('throughput')} AS true_throughput",
         )
     )

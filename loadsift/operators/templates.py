@@ -4,7 +4,8 @@
 2. A body is cut at its markers: tags, JSON keys and value ends, stack frames and colons. Its distinct markers, in
    order, are its layout, and each marker opens a field.
 3. A text is learned as fixed if its field has no other, or if it comes back in that field under enough different
-   error keys. Counting keys rather than lines keeps one flood of copies from passing for boilerplate.
+   error keys. Counting keys rather than lines keeps one flood of copies from passing for boilerplate. Stack frames
+   never are, or one page would fall apart into a template per call path.
 4. All other texts become `{{field}}` placeholders, and repeated paragraphs, items or frames fold into one.
 
 Bodies are never compared with each other; everything is counting and joining.
@@ -32,6 +33,7 @@ _MARKER = "|".join(
         r": ",
     ]
 )
+_IS_FRAME = "marker = ' at '"
 # Bodies come from tab-separated lines, so a tab is free to start each piece. This finds up to 8 pieces said again.
 _REPEATED_PIECES = r"((?:\t[^\t]*+){1,8}?)(?:\1(?![^\t]))++"
 _PLACEHOLDER = r"\{\{([\w-]+)\}\}"
@@ -88,7 +90,7 @@ def with_templates(logged: DataFrame, min_share: float = 0.01, min_keys: int = 2
         )
     )
     word = literal(r"[\w-]+")
-    field = f"IF(marker = ' at ', 'frame', coalesce(nullif(regexp_extract(marker, {word}, 0), ''), 'text'))"
+    field = f"IF({_IS_FRAME}, 'frame', coalesce(nullif(regexp_extract(marker, {word}, 0), ''), 'text'))"
     is_fixed = "trim(text) = '' OR array_contains(fixed, xxhash64(marker, text))"
     piece = f"concat('\t', marker, IF({is_fixed}, text, concat('{{{{', {field}, '}}}}')))"
     pieces = f"array_join(zip_with(markers, texts, (marker, text) -> {piece}), '')"
@@ -101,7 +103,7 @@ def _fixed_texts(bodies: DataFrame, min_share: float, min_keys: int) -> DataFram
     """Per layout, the hashes of the markers and texts that belong to the page itself."""
     fields = """array_distinct(zip_with(markers, texts, (marker, text) ->
         struct(marker AS marker, xxhash64(marker, text) AS text_id)))"""
-    uses = bodies.selectExpr("layout", "error_key", f"inline({fields})")
+    uses = bodies.selectExpr("layout", "error_key", f"inline({fields})").where(f"NOT {_IS_FRAME}")
     texts = uses.groupBy("layout", "marker", "text_id").agg(*exprs("count(DISTINCT error_key) AS support"))
     fixed = with_totals(texts, ["layout", "marker"], "sum(support) AS field_support").where(
         f"support = field_support OR support >= greatest({min_keys}, {min_share} * field_support)"

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from loadsift.functions.labels import FAILED
-from loadsift.functions.sql import exprs
+from loadsift.functions.sql import exprs, once
 from loadsift.functions.times import bucket_end, bucket_number
 from loadsift.operators.downsampling import build_user_points
 from loadsift.operators.gates import FIXED_LIMITS, Limits
 from loadsift.operators.percentiles import MEAN, TOTAL, count_values, describe, linear
 from loadsift.operators.ranking import over
+from loadsift.operators.skew import broadcast_if_few
 from loadsift.operators.summary import timed
-from loadsift.schemas import GENERATOR
+from loadsift.schemas import GENERATOR, REQUEST
 
 CHART_SECONDS = 30
 CHART_BUCKET = ["build_id", "bucket_end"]
@@ -57,12 +58,31 @@ def load_response_curve(samples: DataFrame, users: DataFrame) -> DataFrame:
     return describe(counts, load, f"{TOTAL} AS samples", "sum(ko) AS ko", f"{MEAN} AS mean", f"{linear(95)} AS pct95")
 
 
+def steady_state_figures(samples: DataFrame, users: DataFrame, min_load: float = 0.9) -> DataFrame:
+    """Each request's figures under full load; the quick answers during ramp-up and ramp-down flatter a summary.
+
+    A load generator is under full load from its first to its last report of at least `min_load` of its peak users.
+    """
+    peaks = users.groupBy(*GENERATOR).agg(*exprs("max(active) AS peak"))
+    loaded = users.join(broadcast_if_few(peaks), GENERATOR).where(f"active > 0 AND active >= {min_load} * peak")
+    plateaus = loaded.groupBy(*GENERATOR).agg(*exprs("min(ts) AS since", "max(ts) AS until"))
+    steady = timed(samples).join(broadcast_if_few(plateaus), GENERATOR).where("ts BETWEEN since AND until")
+    return describe(
+        count_values(steady, REQUEST, "response_time", f"count_if({FAILED}) AS ko"),
+        REQUEST,
+        f"{TOTAL} AS samples",
+        "sum(ko) AS ko",
+        f"{MEAN} AS mean",
+        *(f"{linear(percent)} AS pct{percent}" for percent in (50, 95, 99)),
+    )
+
+
 def with_active_users(samples: DataFrame, users: DataFrame, slot_s: int = 10) -> DataFrame:
     """An as-of join: add the `active` users that each sample's generator last reported at or before its time.
 
-    Samples before the first report are left out. Time is cut into slots of `slot_s` seconds, and each slot gets
-    the periods that cover it: one per report in it, and one carried in from the last report before. The samples
-    are then joined on their slot and never sorted; the only long window has one row per slot.
+    Samples before the first report are left out. Time is cut into slots of `slot_s` seconds, and each slot lists its
+    reports in order, after one carried in from before it. A sample meets just the one row of its slot, in which it
+    finds its report by bisection. The only long window has one row per slot.
     """
     slot, slot_key = f"{bucket_number('ts', slot_s)} AS slot", [*GENERATOR, "slot"]
     slotted = samples.selectExpr("*", slot)
@@ -78,13 +98,17 @@ def with_active_users(samples: DataFrame, users: DataFrame, slot_s: int = 10) ->
         "CAST(NULL AS TIMESTAMP) AS since",
         f"last(active, true) {over(GENERATOR, 'slot', 'UNBOUNDED PRECEDING AND 1 PRECEDING')} AS active",
     )
-    periods = (
+    slots = (
         reports.unionByName(carried)
-        .selectExpr("*", f"lead(since) {over(slot_key, 'since NULLS FIRST, active')} AS until")
-        .where("active IS NOT NULL AND coalesce(since < until, true)")
+        .groupBy(*slot_key)
+        .agg(*exprs("sort_array(collect_set(struct(since, active))) AS reports"))
+        .selectExpr(*slot_key, "reports.since AS times", "reports.active AS levels")
     )
-    covered = slotted.join(periods, slot_key).where("coalesce(since <= ts, true) AND coalesce(ts < until, true)")
-    return covered.drop("slot", "since", "until")
+    further = "place | shiftleft(1, bit)"
+    latest = f"""aggregate(sequence(CAST(log2(size(times)) AS INT), 0, -1), 0,
+                           (place, bit) -> IF(get(times, {further}) <= ts, {further}, place))"""
+    joined = slotted.join(slots, slot_key).selectExpr(*samples.columns, f"{once(f'levels[{latest}]')} AS active")
+    return joined.where("active IS NOT NULL")
 
 
 def _bucket_health(samples: DataFrame, width_s: int) -> DataFrame:

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from loadsift.operators import baseline, errors, gates, sla, summary
 from loadsift.plans.stages import run_stages
 from loadsift.reports import findings, records, trackers
-from loadsift.schemas import COMPARISON_COLUMNS
+from loadsift.schemas import COMPARISON_COLUMNS, ERROR, ERROR_DETAILS, ERROR_EXAMPLES
 from loadsift.scratch import materialize
 from loadsift.sinks.sample_store import SOURCE_TABLES, SampleStore
+from loadsift.sources.error_logs import parse_error_logs
+from loadsift.sources.error_uploads import parse_uploads
 from loadsift.sources.tables import Tables, near_builds
 
+ERROR_SOURCES = ("table", "generators")
 VERDICT_COLUMNS = [
     "build_id",
     "users",
@@ -47,6 +50,7 @@ class RunAnalysis:
     """The analysis of `runs`, by default all of them. Each property computes only what it depends on.
 
     However many properties are used, the request samples are summarised once. They come from `store` if one is given.
+    Errors come from the platform's error 'table', or from the logs and uploads of the load 'generators'.
     """
 
     def __init__(
@@ -55,10 +59,14 @@ class RunAnalysis:
         runs: DataFrame | None = None,
         store: SampleStore | None = None,
         compared_figure: str = baseline.COMPARED_FIGURE,
+        errors_from: str = "table",
     ):
+        if errors_from not in ERROR_SOURCES:
+            raise ValueError(f"Errors must come from one of {ERROR_SOURCES}, got {errors_from!r}")
         self.tables = tables
         self.runs = tables["test_runs"] if runs is None else runs
         self.compared_figure = compared_figure
+        self._errors_from = errors_from
         self._all_runs = runs is None
         self._store = store
         self._locks: dict[str, threading.Lock] = {}
@@ -155,8 +163,14 @@ class RunAnalysis:
 
     @shared
     def errors(self) -> DataFrame:
-        """Each run's error summaries, from the error table."""
-        return errors.errors_of_runs(self.tables["error_records"], self.runs)
+        """Each run's error summaries."""
+        if self._errors_from == "table":
+            return errors.errors_of_runs(self.tables["error_records"], self.runs)
+        lines, uploads = (self._near_runs(self.tables[name]) for name in ("error_log_lines", "error_uploads"))
+        found = errors.errors_of_generators(parse_error_logs(lines), parse_uploads(uploads))
+        return found.join(self.runs, "build_id", "left_semi").selectExpr(
+            *ERROR, "CAST(NULL AS BIGINT) AS record_id", *ERROR_DETAILS, "error_count", *ERROR_EXAMPLES
+        )
 
     @property
     def error_findings(self) -> DataFrame:
@@ -206,8 +220,10 @@ class RunAnalysis:
         return baseline.with_degradation_rate(runs, self.degradations, self.summary)
 
     def _samples(self, source: str) -> DataFrame:
-        samples = self._store.read(source) if self._store else self.tables[SOURCE_TABLES[source]]
-        return samples if self._all_runs else near_builds(samples, self.runs)
+        return self._near_runs(self._store.read(source) if self._store else self.tables[SOURCE_TABLES[source]])
+
+    def _near_runs(self, rows: DataFrame) -> DataFrame:
+        return rows if self._all_runs else near_builds(rows, self.runs)
 
 
 def chosen_runs(tables: Tables, column: str, values: Sequence | None) -> DataFrame | None:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadsift.models.capacity import fit_capacity
 from loadsift.models.failure_risk import FailureModel, split_outcomes
 from loadsift.operators import sketches, summary, timeline, traffic
+from loadsift.operators.shifts import latency_shifts
 from loadsift.plans.stages import run_stages
 from loadsift.scratch import materialize, output_folder
 from loadsift.sinks.table import Table
@@ -63,6 +64,16 @@ def load_response_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.load_response_curve(_samples(spark, tables_dir), _users(spark, tables_dir))
 
 
+def steady_state_summary(spark: SparkSession, tables_dir: str, min_load: float = 0.9) -> DataFrame:
+    """Each request's response times under full load, without ramp-up and ramp-down."""
+    return timeline.steady_state_figures(_samples(spark, tables_dir), _users(spark, tables_dir), min_load)
+
+
+def run_latency_shifts(spark: SparkSession, tables_dir: str, false_alarms: float = 0.01) -> DataFrame:
+    """Which requests differ from the run before by more than chance explains."""
+    return latency_shifts(_samples(spark, tables_dir), Tables(spark, tables_dir)["test_runs"], false_alarms)
+
+
 def capacity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """At how many users per load generator each request would reach the response-time limit."""
     return fit_capacity(_samples(spark, tables_dir), _users(spark, tables_dir))

@@ -53,6 +53,11 @@ def merge_generator_errors(spark: SparkSession, tables_dir: str, output_dir: str
     return files.merge_uploads(Tables(spark, tables_dir)["error_uploads"], output_folder(spark, output_dir))
 
 
+def build_errors(spark: SparkSession, tables_dir: str, pool_examples: bool = True) -> DataFrame:
+    """Each build's errors from logs and uploads together, with the differing examples of all its load generators."""
+    return errors.errors_of_generators(_logged(spark, tables_dir), _uploaded(spark, tables_dir), pool_examples)
+
+
 def sample_list_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The example lists of the merged errors, printed as issues show and hash them."""
     printed = [f"{printed_list(column)} AS {column}_text" for column in ERROR_EXAMPLES]

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadsift.jobs.outputs import RunOutputs
+from loadsift.operators import sla
 from loadsift.operators.gates import report_channels
 from loadsift.plans.run_analysis import RunAnalysis
-from loadsift.reports.findings import FINDING
+from loadsift.reports.findings import FINDING, threshold_findings
 from loadsift.reports.trackers import PROJECT_ISSUE
 from loadsift.schemas import ERROR
 from loadsift.scratch import output_folder
@@ -57,6 +58,13 @@ def threshold_issue_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _analysis(spark, tables_dir).threshold_findings.select("build_id", "wiki", "html")
 
 
+def two_level_issue_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The issue text on missed thresholds for rules with two limits: warnings count too, under their own heading."""
+    analysis = _analysis(spark, tables_dir)
+    checks = sla.with_warnings(analysis.checks, analysis.tables["sla_rules"])
+    return threshold_findings(checks, sla.with_tally(analysis.runs, checks)).select("build_id", "wiki", "html")
+
+
 def file_jira_issues(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Queue the findings that Jira doesn't have exactly one issue for."""
     return _filed(spark, tables_dir, output_dir, "jira").drop(*_OUTBOX_COLUMNS)

@@ -27,10 +27,15 @@ def finish_runs(
 
 
 def finish_distributed_runs(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, report_ids: Sequence[int] | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    report_ids: Sequence[int] | None = None,
+    errors_from: str = "table",
 ) -> DataFrame:
     """Close multi-generator runs, and count the errors, new issues and e-mails that each gave rise to."""
-    return finish.finish_distributed_runs(Tables(spark, tables_dir), output_folder(spark, output_dir), report_ids)
+    folder = output_folder(spark, output_dir)
+    return finish.finish_distributed_runs(Tables(spark, tables_dir), folder, report_ids, errors_from)
 
 
 def build_summary(
@@ -80,7 +85,7 @@ def sla_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sla_two_level_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's SLA warnings and violations in reading order."""
     tables = Tables(spark, tables_dir)
-    return sla.two_level_findings(RunAnalysis(tables).checks, tables["sla_rules"])
+    return sla.numbered_findings(sla.with_warnings(RunAnalysis(tables).checks, tables["sla_rules"]))
 
 
 def gate_config(spark: SparkSession, tables_dir: str) -> DataFrame:

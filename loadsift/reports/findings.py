@@ -12,6 +12,7 @@ from loadsift.functions.numbers import decimal_text, number_text
 from loadsift.functions.sql import exprs, literal, lookup, sections, template
 from loadsift.functions.text import printed_content, printed_list, replace_each, strip
 from loadsift.operators.baseline import COMPARED_FIGURE
+from loadsift.operators.sla import MISSED
 from loadsift.reports import wording
 
 FINDING = ["build_id", "kind", "error_key"]
@@ -94,29 +95,28 @@ def error_findings(errors: DataFrame, runs: DataFrame) -> DataFrame:
 
 def degradation_findings(degradations: DataFrame, rated_runs: DataFrame, figure: str = COMPARED_FIGURE) -> DataFrame:
     """One finding per run with a `degradation_rate` above 0, listing its slower requests."""
-    entry = f"struct(request_name, metric, baseline, {degradation_line(figure)} AS line) AS entry"
     runs = rated_runs.selectExpr("build_id", *RUN_TAGS, "degradation_rate AS rate")
-    return _list_findings("degradation", degradations.selectExpr("build_id", entry), runs)
+    return _list_findings("degradation", degradations, "request_name, metric, baseline", degradation_line(figure), runs)
 
 
 def threshold_findings(checks: DataFrame, rated_runs: DataFrame) -> DataFrame:
-    """One finding per run with a `missed_rate` above 0, listing its violated checks."""
-    entry = f"struct(request_name, method, rule_id, {threshold_line()} AS line) AS entry"
+    """One finding per run with a `missed_rate` above 0, listing its missed checks; warnings, if any, come first."""
     runs = rated_runs.selectExpr("build_id", *RUN_TAGS, "missed_rate AS rate")
-    return _list_findings("thresholds", checks.where("color = 'red'").selectExpr("build_id", entry), runs)
+    order = "color = 'red', request_name, method, rule_id"
+    return _list_findings("thresholds", checks.where(MISSED), order, threshold_line(), runs)
 
 
-def _list_findings(kind: str, entries: DataFrame, runs: DataFrame) -> DataFrame:
+def _list_findings(kind: str, rows: DataFrame, order: str, line: str, runs: DataFrame) -> DataFrame:
     """An issue text is a single value, so this gathers a run's lines, and nothing else, in one place."""
-    lists = entries.groupBy("build_id").agg(*exprs("sort_array(collect_list(entry)).line AS lines"))
-
-    def describe(markup: str, line_break: str) -> str:
-        return template(
-            markup,
-            rate=template(wording.RATES[kind], rate=decimal_text("rate")),
-            heading=literal(wording.HEADINGS[kind]),
-            lines=f"array_join(lines, {literal(line_break)})",
-        )
+    entry = f"struct({order}, {template(wording.HEADINGS[kind])} AS heading, {line} AS line)"
+    lists = rows.groupBy("build_id").agg(*exprs(f"sort_array(collect_list({entry})) AS entries"))
+
+    def describe(markup: str, heading_markup: str, line_break: str) -> str:
+        heading = template(heading_markup, heading="entry.heading")
+        new_heading = f"IF(entry.heading <=> get(entries, place - 1).heading, '', {heading})"
+        lines = f"transform(entries, (entry, place) -> concat({new_heading}, entry.line, {literal(line_break)}))"
+        rate = template(wording.RATES[kind], rate=decimal_text("rate"))
+        return template(markup, rate=rate, lines=f"array_join({lines}, '')")
 
     return lists.join(runs.where("rate > 0"), "build_id").selectExpr(
         "build_id",
@@ -126,6 +126,6 @@ def _list_findings(kind: str, entries: DataFrame, runs: DataFrame) -> DataFrame:
         f"{issue_hash(kind)} AS issue_hash",
         f"{template(wording.SHORT_TITLES[kind])} AS title",
         "title AS short_title",
-        f"{describe(wording.LIST_WIKI, '\n')} AS wiki",
-        f"{describe(wording.LIST_HTML[kind], '<br>')} AS html",
+        f"{describe(wording.LIST_WIKI, wording.HEADING_WIKI, '\n')} AS wiki",
+        f"{describe(wording.LIST_HTML[kind], wording.HEADING_HTML[kind], '<br>')} AS html",
     )

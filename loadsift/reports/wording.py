@@ -67,25 +67,24 @@ ERROR_PLAIN = (
     "----\nResponse body ${printed_bodies}",
 )
 
-# Descriptions of a run's degradations and missed thresholds: a rate, a heading and a line per finding.
+# Descriptions of a run's degradations and missed thresholds: a rate, and under headings a line per finding.
 RATES = {
     "degradation": "Test performance degradation is ${rate}% compared to the baseline.",
     "thresholds": "Percentage of requests exceeding the threshold was ${rate}%.",
 }
 HEADINGS = {
     "degradation": "The following requests are slower than baseline:",
-    "thresholds": "The following red thresholds were exceeded:",
+    "thresholds": "The following ${color} thresholds were exceeded:",
 }
 DEGRADATION_LINE = '"${request_name}" reached ${metric} ms by ${figure}. Baseline ${baseline} ms.'
 THRESHOLD_LINE = (
     '"${request_name}" ${target} ${unit} with value ${metric} ${unit} exceeded threshold of ${value} ${unit}'
 )
 ISSUE_UNITS = {"throughput": "RPS", "response_time": "ms"}
-LIST_WIKI = "{panel:title=${title}" + _PANEL_STYLE + "{color:red}${rate}{color} \nh3. ${heading}\n${lines}\n{panel}"
-LIST_HTML = {
-    "degradation": "${rate}<br><h3>${heading}</h3>${lines}<br>" + _HTML_HASH,
-    "thresholds": "${rate} <br><h2>${heading}</h2>${lines}<br>" + _HTML_HASH,
-}
+LIST_WIKI = "{panel:title=${title}" + _PANEL_STYLE + "{color:red}${rate}{color} \n${lines}{panel}"
+LIST_HTML = {"degradation": "${rate}<br>${lines}" + _HTML_HASH, "thresholds": "${rate} <br>${lines}" + _HTML_HASH}
+HEADING_WIKI = "h3. ${heading}\n"
+HEADING_HTML = {"degradation": "<h3>${heading}</h3>", "thresholds": "<h2>${heading}</h2>"}
 
 # JUnit suites and test cases.
 FILE_SUITES = ("Functional errors ", "Thresholds ")

@@ -14,6 +14,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark's default Parquet timestamps have no statistics, so time filters couldn't skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Points go to a folder per width. With a writer open for each, they needn't be sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Running totals are kept for every request ever seen, so they belong on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

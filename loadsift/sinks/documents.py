@@ -1,12 +1,15 @@
 """Folders of report documents, one file per run or result file.
 
 A document is never assembled in memory: its lines are rows, which Spark sorts and streams to the file.
+
+    <documents>/<write>/document=<name>/   one document
+    <documents>/index/                     a table of each key's current `folder`
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,42 +22,30 @@ _XML_FILES = {"extension": "xml", "sep": "\x01", "quote": "", "escape": "", "ign
 _SAFE_NAME = r"\A[A-Za-z0-9_-]{1,100}\z"
 
 
-@dataclass(frozen=True)
 class Documents:
     """Documents identified by the `key` columns.
 
-    They are given as rows of key, `position` and `line`; lines at the same position come in alphabetical order.
+    They are written from one row of keys per document, and rows of key, `position` and `line` for their content.
+    Lines at the same position come in alphabetical order.
     """
 
-    spark: SparkSession
-    path: str
-    key: Sequence[str]
-    xml: bool = True
-
-    def replace(self, lines: DataFrame) -> None:
-        """Write these documents; each takes the place of an earlier one with its key."""
-        self._table.replace(self._named(lines))
-
-    def add_missing(self, lines: DataFrame) -> None:
-        """Write those of the documents that haven't been written before."""
-        self._table.add_missing(self._named(lines))
-
-    def files(self) -> DataFrame:
-        """The current `file` of each `document`, which is named by its key values joined with dots."""
-        return self._table.read(with_file=True).select("document", "file").distinct()
-
-    @property
-    def _table(self) -> Table:
-        file_format, options = ("csv", _XML_FILES) if self.xml else ("text", {})
-        return Table(self.spark, self.path, ["document"], ["document"], _in_reading_order, file_format, options)
-
-    def _named(self, lines: DataFrame) -> DataFrame:
-        """Keys that wouldn't make a portable folder name are hashed."""
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], xml: bool = True):
+        self.path = path
+        self.key = list(key)
+        self.index = Table(spark, f"{path}/index", key)
+        self._file_options = {"format": "csv", **_XML_FILES} if xml else {"format": "text"}
+
+    def replace(self, documents: DataFrame, lines: DataFrame) -> None:
+        """Write these documents. Once all are complete, each takes the place of an earlier one with its key."""
+        folder = f"{self.path}/{uuid.uuid4().hex}"
+        named = lines.selectExpr(f"{self._name()} AS document", "position", "line")
+        in_order = spread(named, "document").sortWithinPartitions("document", "position", "line")
+        in_order.drop("position").write.save(folder, partitionBy="document", **self._file_options)
+        location = f"concat({literal(folder)}, '/document=', {self._name()})"
+        self.index.replace(documents.selectExpr(*self.key, f"{location} AS folder"))
+
+    def _name(self) -> str:
+        """The key values joined with dots, or their hash if that wouldn't make a portable folder name."""
         key = ", ".join(self.key)
         safe = " AND ".join(f"{column} RLIKE {literal(_SAFE_NAME)}" for column in self.key)
-        name = f"IF({safe}, concat_ws('.', {key}), concat('~', sha2(to_json(array({key})), 256)))"
-        return lines.selectExpr(f"{name} AS document", "position", "line")
-
-
-def _in_reading_order(lines: DataFrame) -> DataFrame:
-    return spread(lines, "document").sortWithinPartitions("document", "position", "line").select("document", "line")
+        return f"IF({safe}, concat_ws('.', {key}), concat('~', sha2(to_json(array({key})), 256)))"

@@ -50,6 +50,5 @@ class SampleStore:
 
 
 def _by_day(samples: DataFrame) -> DataFrame:
-    """Rebalancing gives each day files of even size: quiet days share a task and busy ones are split."""
-    order = [column for column in ("simulation", "build_id", "ts") if column in samples.columns]
-    return samples.withColumn("day", F.expr(utc_day("ts"))).hint("rebalance", "day").sortWithinPartitions("day", *order)
+    """Samples arrive roughly in time order, so each task writes to few days and nothing needs to be shuffled."""
+    return samples.withColumn("day", F.expr(utc_day("ts"))).sortWithinPartitions("day", "build_id", "ts")

@@ -43,6 +43,7 @@ class _Manifest:
     schema: dict | None = None
     last_batch: int = -1
     commits: Sequence[_Commit] = ()
+    definition: dict | None = None
 
 
 @dataclass
@@ -67,6 +68,11 @@ class Table:
         options = {**_JSON_OPTIONS, "ignoreNullFields": str(not keep_nulls)}
         return cls(spark, path, key, file_format="json", options=options)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """An existing table, with the key, partitions and format that it was written with."""
+        return cls(spark, path, **cls(spark, path)._written_manifest().definition)
+
     def exists(self) -> bool:
         return self.commit_count() > 0
 
@@ -80,12 +86,15 @@ class Table:
     def has_batch(self, batch_id: int) -> bool:
         return batch_id <= self._manifest().last_batch
 
-    def read(self, with_file: bool = False) -> DataFrame:
-        """The table as it is now, on request with each row's `file`. Later changes don't affect the returned rows."""
-        manifest = self._manifest()
-        if not manifest.commits:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return self._resolve(manifest, manifest.commits, with_file)
+    def read(self) -> DataFrame:
+        """The table as it is now. Later changes don't affect the returned rows."""
+        manifest = self._written_manifest()
+        return self._resolve(manifest, manifest.commits)
+
+    def read_last_write(self) -> DataFrame:
+        """The rows that the latest change wrote."""
+        manifest = self._written_manifest()
+        return self._resolve(manifest, manifest.commits[-1:])
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote, as long as the table hasn't been compacted since."""
@@ -178,13 +187,13 @@ class Table:
         self._publish(_Manifest(manifest.version + 1, schema, last_batch, [*earlier, commit]))
         return self
 
-    def _resolve(self, manifest: _Manifest, commits: Sequence[_Commit], with_file: bool = False) -> DataFrame:
+    def _resolve(self, manifest: _Manifest, commits: Sequence[_Commit]) -> DataFrame:
         """The rows of `commits` that no later one of them replaced or cleared."""
         schema = StructType.fromJson(manifest.schema).add(StructField("commit", IntegerType()))
 
         def load(paths: list[str], **options: str) -> DataFrame:
             scan = self.spark.read.load(paths, self.file_format, schema, **self.options, **options)
-            return scan.selectExpr(*schema.names, *(["_metadata.file_path AS file"] if with_file else []))
+            return scan.selectExpr(*schema.names)
 
         own = [f"{self.path}/commit={commit.number}" for commit in commits if commit.has_rows]
         parts = [load([each.adopted_path]).withColumn("commit", F.lit(0)) for each in commits if each.adopted_path]
@@ -216,9 +225,16 @@ class Table:
         stored = json.loads(folder.read_text(f"{max(versions)}.json"))
         return _Manifest(**{**stored, "commits": [_Commit(**commit) for commit in stored["commits"]]})
 
+    def _written_manifest(self) -> _Manifest:
+        manifest = self._manifest()
+        if not manifest.commits:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}")
+        return manifest
+
     def _publish(self, manifest: _Manifest) -> None:
-        folder = Folder(self.spark, f"{self.path}/_manifests")
-        folder.publish_text(f"{manifest.version}.json", json.dumps(asdict(manifest)))
+        definition = {name: getattr(self, name) for name in ("key", "partition_by", "file_format", "options")}
+        text = json.dumps({**asdict(manifest), "definition": definition})
+        Folder(self.spark, f"{self.path}/_manifests").publish_text(f"{manifest.version}.json", text)
 
 
 def sorted_by(*columns: str) -> Callable[[DataFrame], DataFrame]:

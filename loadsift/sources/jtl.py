@@ -52,9 +52,10 @@ _CHILD_LABEL = r"-[0-9]+\z"
 
 
 def parse_results(lines: DataFrame) -> DataFrame:
-    """Add the typed cells, `ok` and `kind` to each line; works on streams too.
+    """Each line's typed cells, `ok` and `kind`; works on streams too.
 
-    `kind` is 'blank', 'header', 'child', 'unparsed' (no readable time or response time) or 'sample'.
+    `kind` is 'blank', 'header', 'child', 'sample' or, without a readable time and response time, 'unparsed'. Only
+    lines of that last kind keep their text, as `unparsed_text`.
     """
     cells = {name: f"coalesce(get(cells, {place}), '{MISSING}')" for place, name in enumerate(CELLS)}
     typed = [f"{strict_integer(cell) if name in INTEGER_CELLS else cell} AS {name}" for name, cell in cells.items()]
@@ -67,6 +68,7 @@ def parse_results(lines: DataFrame) -> DataFrame:
         lines.selectExpr("*", f"{once(_split_cells('line'))} AS cells")
         .selectExpr(*GENERATOR, "line_no", "line", *typed)
         .selectExpr("*", "success = 'true' AS ok", f"{kind} AS kind")
+        .selectExpr("* EXCEPT (line)", "IF(kind = 'unparsed', line, NULL) AS unparsed_text")
     )
 
 
@@ -77,7 +79,7 @@ def samples(records: DataFrame) -> DataFrame:
 
 def unparsed_lines(records: DataFrame) -> DataFrame:
     """The lines that should have been samples but couldn't be read, with their text."""
-    return records.where("kind = 'unparsed'").select(*GENERATOR, "line_no", "line")
+    return records.where("kind = 'unparsed'").selectExpr(*GENERATOR, "line_no", "unparsed_text AS line")
 
 
 def _split_cells(line: str) -> str:

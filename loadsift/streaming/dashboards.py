@@ -10,6 +10,7 @@ from loadsift.functions.labels import FAILED
 from loadsift.functions.sql import exprs
 from loadsift.functions.times import bucket_number
 from loadsift.operators import downsampling
+from loadsift.operators.buckets import checked_widths, span_number
 from loadsift.operators.downsampling import REQUEST_POINT, SERIES, USER_POINT, WIDTHS
 from loadsift.operators.percentiles import sums
 from loadsift.operators.summary import running_totals
@@ -31,15 +32,13 @@ class RequestPoints(Rollup):
 
     def __init__(self, inputs: Tables, folder: str, widths: Sequence[int] = WIDTHS):
         super().__init__(inputs, folder)
-        self.widths = downsampling.checked_widths(widths)
+        self.widths = checked_widths(widths)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        counts = downsampling.condensed(downsampling.observations(batch, self.widths))
-        return counts.selectExpr("*", f"{downsampling.span_number(self.widths)} AS span")
+        return downsampling.observations(batch, self.widths).selectExpr("*", f"{span_number(self.widths)} AS span")
 
     def combine(self, partials: DataFrame) -> DataFrame:
-        observed = partials.selectExpr("*", "IF(fresh, n, 0) AS added").drop("span", "fresh")
-        return downsampling.points_of(observed, self.widths, having="sum(added) > 0")
+        return downsampling.points_of(partials.drop("span"), self.widths)
 
 
 class UserPoints(Rollup):
@@ -54,11 +53,10 @@ class UserPoints(Rollup):
 
     def __init__(self, inputs: Tables, folder: str, widths: Sequence[int] = WIDTHS):
         super().__init__(inputs, folder)
-        self.widths = downsampling.checked_widths(widths)
+        self.widths = checked_widths(widths)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        peaks = downsampling.user_peaks(batch, self.widths)
-        return peaks.selectExpr("*", f"{downsampling.span_number(self.widths)} AS span")
+        return downsampling.user_peaks(batch, self.widths).selectExpr("*", f"{span_number(self.widths)} AS span")
 
     def combine(self, partials: DataFrame) -> DataFrame:
         points = downsampling.generator_user_points(partials, self.widths, wanted="fresh")

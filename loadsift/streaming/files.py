@@ -51,14 +51,8 @@ class LabelFigures(Rollup):
         self.unparsed = Table(inputs.spark, f"{self.folder}/unparsed_lines")
 
     def prepare(self, lines: DataFrame, /) -> DataFrame:
-        return jtl.parse_results(lines).selectExpr(
-            *result_files.FILE_LABEL,
-            "line_no",
-            "kind",
-            "response_time",
-            "ok",
-            "IF(kind = 'unparsed', line, NULL) AS line",
-        )
+        needed = ["line_no", "kind", "response_time", "ok", "unparsed_text"]
+        return jtl.parse_results(lines).select(*result_files.FILE_LABEL, *needed)
 
     def tables(self) -> list[Table]:
         return [*super().tables(), self.unparsed]

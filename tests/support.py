@@ -6,7 +6,6 @@ import math
 import os
 from datetime import UTC, datetime
 from pathlib import Path
-from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -38,8 +37,11 @@ def rows_of(rows: DataFrame | pa.Table) -> list[dict]:
 
 def read_documents(documents: Documents) -> dict[str, str]:
     """The current text of each document, by its name."""
-    paths = {row.document: Path(unquote(urlparse(row.file).path)) for row in documents.files().collect()}
-    return {name: path.read_text(encoding="utf-8") for name, path in paths.items()}
+    texts = {}
+    for row in documents.index.read().collect():
+        [file] = Path(row.folder).glob("part-*")
+        texts[file.parent.name.removeprefix("document=")] = file.read_text(encoding="utf-8")
+    return texts
 
 
 def files_under(folder: Path | str) -> dict[Path, int]:

@@ -1,5 +1,6 @@
 """The similarity-based operators against brute force with difflib. All logs and messages are made up."""
 
+import json
 import random
 import re
 from collections import defaultdict
@@ -12,8 +13,10 @@ from loadsift.operators import errors
 from loadsift.operators.families import message_families
 from loadsift.operators.templates import body_templates, with_templates
 from loadsift.queries.errors import launch_error_logs
+from loadsift.schemas import ERROR, ERROR_EXAMPLES
 from loadsift.sources.error_logs import parse_error_logs
-from tests.rows import error_record, frame, log_line, numbered
+from loadsift.sources.error_uploads import parse_uploads
+from tests.rows import error_record, frame, log_line, numbered, upload
 from tests.support import rows_of
 
 
@@ -62,6 +65,30 @@ def test_examples_are_those_of_a_line_by_line_pass(logged, batch_size):
     assert {key: [row[column] for column in columns] for key, [row] in found.items()} == expected
 
 
+@pytest.mark.parametrize("pool_examples", [False, True])
+def test_a_build_gets_the_errors_of_all_its_logs_and_uploads(spark, tables, logged, pool_examples):
+    content = json.dumps({"busy": {"Error count": 7, "Response": drifting_texts(13, 20)}})
+    made_up = frame(spark, "error_uploads", [upload(1, content, build_id="hot", lg_id="g0")])
+    uploaded = parse_uploads(tables["error_uploads"].unionByName(made_up))
+    summaries = [*rows_of(errors.summarize_logs(logged).orderBy("lg_id")), *rows_of(uploaded.orderBy("upload_id"))]
+
+    def examples(lists: list[list[str] | None]) -> list[str] | None:
+        kept = []
+        for text in (text for texts in lists for text in texts or [] if text is not None):
+            if all(ratio(text, known) <= 0.7 for known in kept):
+                kept.append(text)
+        return kept if pool_examples else lists[0]
+
+    expected = {
+        key: [len(rows), sum(row["error_count"] or 0 for row in rows), rows[0]["url"]]
+        + [examples([row[name] for row in rows]) for name in ERROR_EXAMPLES]
+        for key, rows in grouped(summaries, *ERROR).items()
+    }
+    found = grouped(rows_of(errors.errors_of_generators(logged, uploaded, pool_examples)), *ERROR)
+    columns = ["summaries", "error_count", "url", *ERROR_EXAMPLES]
+    assert {key: [row[column] for column in columns] for key, [row] in found.items()} == expected
+
+
 def test_bodies_are_measured_against_the_first_of_their_key(logged):
     expected = set()
     for (build, generator, key), lines in grouped(rows_of(logged.orderBy("line_no")), *errors.LOGGED_ERROR).items():

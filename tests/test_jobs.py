@@ -19,6 +19,7 @@ from loadsift.schemas import GENERATOR
 from loadsift.sinks.documents import Documents
 from loadsift.sinks.sample_store import SampleStore
 from loadsift.sinks.table import Table
+from loadsift.sources.error_logs import parse_error_logs
 from loadsift.sources.error_uploads import parse_uploads
 from loadsift.sources.points import export_points
 from loadsift.sources.tables import Tables
@@ -110,6 +111,16 @@ def test_unreadable_trackers_get_nothing_while_e_mails_go_out(spark, tables, exp
     assert all(record["test_status"]["percentage"] == 100 for record in records("summary_records"))
 
 
+def test_issues_can_be_filed_from_logs_and_uploads(spark, tables, tmp_path):
+    [report] = finish_distributed_runs(tables, str(tmp_path), [9001], errors_from="generators").collect()
+    reported = (parse_error_logs(tables["error_log_lines"]), parse_uploads(tables["error_uploads"]))
+    keys = {row.error_key for rows in reported for row in rows.where("build_id = 'b1'").collect()}
+    assert report.error_keys == len(keys)
+    filed = rows_of(RunOutputs(spark, str(tmp_path)).issues["jira"].read().where("kind = 'error'"))
+    assert {"k", "short"} <= {issue["error_key"] for issue in filed} <= keys
+    assert all(issue["title"] and issue["payload"]["fields"]["description"].endswith("{panel}") for issue in filed)
+
+
 def test_summaries_carry_the_given_write_time_and_name_empty_runs(spark, analysis, expected, tmp_path):
     history.write_summaries(analysis, str(tmp_path), at(1))
     stored = history.write_summaries(analysis, str(tmp_path), at(2))

@@ -20,6 +20,8 @@ OPERATORS = {
     "rules": lambda t: sla.backtest(t["comparison_history"], t["sla_rules"]),
     "uploads": lambda t: parse_uploads(t["error_uploads"]),
 }
+# Broadcasts of rows that were counted first; `test_skew` holds them to their bound.
+COUNTED_BROADCASTS = {"polled points": 1}
 
 
 @pytest.fixture
@@ -33,13 +35,19 @@ def plan(capsys, small_partitions):
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_no_cross_join_single_partition_or_python(tables, plan, name):
-    assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition|Python", plan(OPERATORS[name](tables)))
+    text = plan(OPERATORS[name](tables))
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", text)
+    assert len(re.findall(r"\) BroadcastExchange", text)) == COUNTED_BROADCASTS.get(name, 0)
 
 
 def test_points_fan_out_to_their_widths_after_the_last_shuffle(tables, plan):
     tree = plan(OPERATORS["points"](tables)).split("\n\n")[0]
-    from_aggregate_to_fan_out = tree[tree.rindex("+- Sort (", 0, tree.index("Window")) : tree.index("Generate")]
-    assert "Exchange" not in from_aggregate_to_fan_out
+    after_the_last_shuffle = tree[: tree.index("Exchange")]
+    assert after_the_last_shuffle.count("Generate") == 2
+
+
+def test_summaries_scan_the_samples_once(tables, plan):
+    assert plan(OPERATORS["figures"](tables)).count("ReadSchema") == 1
 
 
 def test_top_lists_are_cut_before_the_shuffle(tables, plan):

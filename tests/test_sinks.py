@@ -33,6 +33,15 @@ def test_replacing_and_deleting_work_on_whole_keys(spark, tmp_path, pairs):
     assert len(table.expired()) == 5 and all(Path(folder).exists() for folder in table.expired())
 
 
+def test_a_table_can_be_opened_by_its_path_alone(spark, tmp_path, pairs):
+    Table.of_json(spark, str(tmp_path), ["k"]).append(pairs("('a', 1), ('b', 2)")).replace(pairs("('a', 3)"))
+    opened = Table.open(spark, str(tmp_path))
+    assert content(opened) == [("a", 3), ("b", 2)]
+    assert opened.read_last_write().collect() == [("a", 3)]
+    with pytest.raises(FileNotFoundError):
+        Table.open(spark, f"{tmp_path}/missing")
+
+
 def test_a_failed_write_changes_nothing(spark, tmp_path, pairs):
     table = Table(spark, str(tmp_path), ["k"]).append(pairs("('a', 1)"))
     broken = spark.range(1).selectExpr("CAST(raise_error(string(id)) AS STRING) AS k")
@@ -54,9 +63,13 @@ def test_a_repeated_batch_is_ignored(spark, tmp_path, pairs):
 def test_documents_keep_their_order_and_are_replaced_whole(spark, tmp_path):
     documents = Documents(spark, str(tmp_path), ["k"])
     lines = spark.range(3000).selectExpr("IF(id < 2990, 'plain', '../ü') AS k", "-id AS position", "string(id) AS line")
-    documents.replace(lines.repartition(5))
-    documents.replace(lines.where("position = -2995"))
-    documents.add_missing(lines.limit(1))
+
+    def write(content) -> None:
+        documents.replace(content.select("k").distinct(), content)
+
+    write(lines.repartition(5))
+    write(lines.where("position = -2995"))
+    write(documents.index.missing(lines.limit(1)))
     texts = read_documents(documents)
     assert texts.pop("plain").split() == [str(number) for number in reversed(range(2990))]
     assert list(texts.values()) == ["2995\n"]
