@@ -8,12 +8,13 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from loadsift.jobs import files, points
 from loadsift.operators.gates import Limits
+from loadsift.plans.run_analysis import Options
 from loadsift.plans.stages import StagesFailed
 from loadsift.queries import catalog
 from loadsift.session import get_session
@@ -43,11 +44,16 @@ LOADERS = {
     "result-reports": files.report_result_files,
     "error-lines": files.load_error_logs,
     "error-summaries": files.summarize_error_logs,
+    "error-uploads": files.merge_uploads,
     "points": points.ingest_points,
 }
 
 # Parameters that JSON can't express directly.
-_CONVERSIONS = {"limits": lambda fields: Limits(**fields), "write_time": datetime.fromisoformat}
+_CONVERSIONS = {
+    "limits": lambda fields: Limits(**fields),
+    "options": lambda fields: Options(**fields),
+    "write_time": datetime.fromisoformat,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -80,7 +86,8 @@ def _run(arguments: argparse.Namespace) -> None:
 def _follow(arguments: argparse.Namespace) -> None:
     tables = Tables(get_session(arguments.master), arguments.tables)
     for name in arguments.names:
-        LIVE_TABLES[name](tables, arguments.output).start(interval=arguments.interval)
+        live = LIVE_TABLES[name](tables, arguments.output)
+        live.start(interval=arguments.interval, allowed_lateness=arguments.allowed_lateness)
     tables.spark.streams.awaitAnyTermination()
 
 
@@ -129,6 +136,12 @@ def _parser() -> argparse.ArgumentParser:
     follow = commands.add_parser("follow", help="keep live tables current until stopped")
     follow.add_argument("names", choices=LIVE_TABLES, nargs="+", metavar="TABLE", help=", ".join(LIVE_TABLES))
     follow.add_argument("--interval", default=DEFAULT_INTERVAL, help="the time between batches (%(default)s)")
+    follow.add_argument(
+        "--allowed-lateness",
+        type=lambda hours: timedelta(hours=float(hours)),
+        metavar="HOURS",
+        help="free the state of runs that ended longer ago than this (never)",
+    )
     follow.set_defaults(command=_follow)
 
     load = commands.add_parser("load", help="process a folder of files")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -69,6 +69,34 @@ class Model:
         yield 2 * matched / length, 2 * matched / length
 
 
+class Models:
+    """Several models. Those that share too few characters with a text to resemble it are ruled out all at once."""
+
+    def __init__(self, texts: Sequence[str] = ()):
+        self.members = [Model(text) for text in texts]
+        self._histograms = np.array([_histogram(text) for text in texts], np.int64).reshape(-1, _HISTOGRAM_SLOTS)
+
+    def add(self, text: str) -> None:
+        self.members.append(Model(text))
+        self._histograms = np.vstack([self._histograms, _histogram(text)])
+
+    def candidates(self, text: str, threshold: float) -> np.ndarray:
+        """The places of the models that `text` might resemble, the most promising first."""
+        own = _histogram(text)
+        unmatched, lengths = np.abs(self._histograms - own).sum(axis=1), self._histograms.sum(axis=1) + len(text)
+        best_case = np.where(lengths, (lengths - unmatched) / np.maximum(lengths, 1), 1)
+        places = np.flatnonzero(best_case > threshold)
+        return places[np.argsort(-best_case[places])]
+
+    def resemble(self, text: str, threshold: float) -> bool:
+        """Whether `text` is similar to any of the models."""
+        return any(self.members[place].resembles(text, threshold) for place in self.candidates(text, threshold))
+
+
+def _histogram(text: str) -> np.ndarray:
+    return np.bincount(np.frombuffer(text.encode("utf-32-le"), np.int32) % _HISTOGRAM_SLOTS, minlength=_HISTOGRAM_SLOTS)
+
+
 def _longest_match(ours: str, anchors: bytes, theirs: str) -> tuple[int, int, int]:
     """Both starts and the size of the first longest common stretch of anchors, widened over equal neighbours."""
     here = size = 0
@@ -98,18 +126,19 @@ def similarity(text: str, model: str) -> Column:
     return measure(text, model)
 
 
-def resembles_any(text: str, models: str, threshold: float) -> Column:
-    """Whether a string column is similar to any element of an array column."""
+def unlike_all(texts: str, models: str, threshold: float) -> Column:
+    """For each element of one array column, whether it resembles no element of another."""
 
-    @F.arrow_udf("BOOLEAN")
-    def test(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        model_of = lru_cache(1024)(Model)
-        pairs = zip(texts.to_pylist(), lists.to_pylist())
-        found = [any(model_of(each).resembles(new, threshold) for each in known) for new, known in pairs]
-        return pa.array(found, pa.bool_())
+    @F.arrow_udf("ARRAY<BOOLEAN>")
+    def test(batches: pa.Array, lists: pa.Array) -> pa.Array:
+        models_of = lru_cache(64)(Models)
+        found = [
+            [not models_of(tuple(known)).resemble(new, threshold) for new in batch]
+            for batch, known in zip(batches.to_pylist(), lists.to_pylist())
+        ]
+        return pa.array(found, pa.list_(pa.bool_()))
 
-    # Catalyst would push a deterministic filter below the shuffle that spreads the comparisons over the cluster.
-    return test.asNondeterministic()(text, models)
+    return test(texts, models)
 
 
 def dissimilar_places(fields: str, threshold: float, limit: int | None = None) -> Column:
@@ -122,13 +151,14 @@ def dissimilar_places(fields: str, threshold: float, limit: int | None = None) -
     def choose(stages: list[list[str]]) -> Iterator[list[int]]:
         offered = range(len(stages[0]))
         for texts in stages:
-            chosen: dict[int, Model] = {}
+            chosen, models = [], Models()
             for place in offered:
                 if len(chosen) == limit:
                     break
-                if not any(model.resembles(texts[place], threshold) for model in chosen.values()):
-                    chosen[place] = Model(texts[place])
-            offered = list(chosen)
+                if not chosen or not models.resemble(texts[place], threshold):
+                    chosen.append(place)
+                    models.add(texts[place])
+            offered = chosen
             yield offered
 
     @F.arrow_udf("ARRAY<ARRAY<INT>>")
@@ -146,19 +176,15 @@ def linked_places(texts: str, split: str, threshold: float) -> Column:
     """
 
     def link(members: list[str], divide: int) -> np.ndarray:
-        models = [Model(member) for member in members]
-        slots = [np.frombuffer(member.encode("utf-32-le"), np.int32) % _HISTOGRAM_SLOTS for member in members]
-        histograms = np.array([np.bincount(each, minlength=_HISTOGRAM_SLOTS) for each in slots], np.int32)
-        lengths = histograms.sum(axis=1)
-        roots = np.arange(len(members))
+        models, roots = Models(members), np.arange(len(members))
         for new in range(divide, len(members)):
-            others = slice(divide or new)
-            shared = np.minimum(histograms[others], histograms[new]).sum(axis=1)
-            for old in np.flatnonzero(2 * shared / (lengths[others] + lengths[new]) > threshold):
-                if roots[old] != roots[new] and (
-                    models[old].resembles(members[new], threshold) or models[new].resembles(members[old], threshold)
-                ):
+            others = models.candidates(members[new], threshold)
+            others = others[others < (divide or new)]
+            while others.size:
+                old, others = others[0], others[1:]
+                if any(models.members[a].resembles(members[b], threshold) for a, b in [(old, new), (new, old)]):
                     roots[roots == max(roots[old], roots[new])] = min(roots[old], roots[new])
+                    others = others[roots[others] != roots[new]]
         return roots
 
     @F.arrow_udf("ARRAY<INT>")

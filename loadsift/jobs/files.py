@@ -1,6 +1,6 @@
 """Jobs on what load generators leave behind: result files, error logs and uploaded error summaries.
 
-Files are given as a DataFrame of numbered lines, or as a folder laid out as `<build_id>/<lg_id>.<extension>`.
+Files are given as rows of their input table, or as a folder laid out as `<build_id>/<lg_id>.<extension>`.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from loadsift.sinks.documents import Documents
 from loadsift.sinks.table import Table, sorted_by
 from loadsift.sources import error_uploads, jtl
 from loadsift.sources.error_logs import parse_error_logs
-from loadsift.sources.lines import read_lines
+from loadsift.sources.lines import read_lines, read_uploads
 
 
 def load_result_files(spark: SparkSession, files: DataFrame | str, folder: str) -> DataFrame:
@@ -79,14 +79,16 @@ def summarize_error_logs(spark: SparkSession, logs: DataFrame | str, folder: str
 
 def load_uploads(uploads: DataFrame, folder: str) -> DataFrame:
     """Set the unreadable uploads aside with their content, and return the entries of all others."""
-    unreadable = Table(uploads.sparkSession, f"{folder}/unreadable_uploads", ["upload_id"])
+    unreadable = Table(uploads.sparkSession, f"{folder}/unreadable_uploads", [*GENERATOR, "upload_id"])
     unreadable.add_missing(error_uploads.unreadable_uploads(uploads))
     return error_uploads.parse_uploads(uploads)
 
 
-def merge_uploads(uploads: DataFrame, folder: str) -> DataFrame:
+def merge_uploads(spark: SparkSession, uploads: DataFrame | str, folder: str) -> DataFrame:
     """Store one summary per build and error key over all the build's uploads, and return the table."""
-    merged = Table(uploads.sparkSession, f"{folder}/merged_errors", ["build_id"], layout=sorted_by("build_id"))
+    if isinstance(uploads, str):
+        uploads = read_uploads(spark, uploads)
+    merged = Table(spark, f"{folder}/merged_errors", ["build_id"], layout=sorted_by("build_id"))
     return merged.replace(errors.merge_summaries(load_uploads(uploads, folder))).read()
 
 

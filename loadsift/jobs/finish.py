@@ -17,7 +17,7 @@ from loadsift.functions.sql import exprs, literal
 from loadsift.jobs.outputs import RunOutputs
 from loadsift.jobs.purge import delete_flagged
 from loadsift.operators.gates import TRACKERS
-from loadsift.plans.run_analysis import VERDICT_COLUMNS, RunAnalysis, chosen_runs
+from loadsift.plans.run_analysis import DEFAULT_OPTIONS, VERDICT_COLUMNS, Options, RunAnalysis, chosen_runs
 from loadsift.plans.stages import run_stages
 from loadsift.scratch import materialize
 from loadsift.sinks.sample_store import SampleStore
@@ -33,7 +33,11 @@ PROBLEMS = {
 
 
 def finish_runs(
-    tables: Tables, folder: str, build_ids: Sequence[str] | None = None, store: SampleStore | None = None
+    tables: Tables,
+    folder: str,
+    build_ids: Sequence[str] | None = None,
+    options: Options = DEFAULT_OPTIONS,
+    store: SampleStore | None = None,
 ) -> DataFrame:
     """Summarise, judge and report the given runs, by default all, and return their verdicts.
 
@@ -43,7 +47,7 @@ def finish_runs(
     outputs = RunOutputs(tables.spark, folder)
     store = store or SampleStore.copy_of(tables, f"{folder}/samples")
     chosen = chosen_runs(tables, "build_id", build_ids)
-    if analysis := _analyse_pending(tables, chosen, outputs.finished, store=store):
+    if analysis := _analyse_pending(tables, chosen, outputs.finished, options, store):
         stages = {
             "comparison": lambda: outputs.comparison.add_missing(analysis.stamped_comparison()),
             "degradations": lambda: outputs.degradations.add_missing(analysis.degradations),
@@ -61,7 +65,7 @@ def finish_runs(
 
 
 def finish_distributed_runs(
-    tables: Tables, folder: str, report_ids: Sequence[int] | None = None, errors_from: str = "table"
+    tables: Tables, folder: str, report_ids: Sequence[int] | None = None, options: Options = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Close the given multi-generator runs, by default all: store results and errors, file issues, queue e-mails.
 
@@ -69,7 +73,7 @@ def finish_distributed_runs(
     """
     outputs = RunOutputs(tables.spark, folder)
     chosen = chosen_runs(tables, "report_id", report_ids)
-    if analysis := _analyse_pending(tables, chosen, outputs.closed, errors_from=errors_from):
+    if analysis := _analyse_pending(tables, chosen, outputs.closed, options):
         stages = {
             "comparison": lambda: outputs.comparison.add_missing(analysis.stamped_comparison()),
             "records": lambda: outputs.records.add_missing(analysis.summary_records),
@@ -82,12 +86,14 @@ def finish_distributed_runs(
     return _entries(outputs.closed, chosen)
 
 
-def _analyse_pending(tables: Tables, chosen: DataFrame | None, ledger: Table, **options) -> RunAnalysis | None:
+def _analyse_pending(
+    tables: Tables, chosen: DataFrame | None, ledger: Table, options: Options, store: SampleStore | None = None
+) -> RunAnalysis | None:
     """The analysis of the chosen runs that the ledger lacks, or None if it has them all."""
     if not ledger.exists():
-        return RunAnalysis(tables, chosen, **options)
+        return RunAnalysis(tables, chosen, store, options)
     pending = materialize(ledger.missing(tables["test_runs"] if chosen is None else chosen))
-    return None if pending.isEmpty() else RunAnalysis(tables, pending, **options)
+    return None if pending.isEmpty() else RunAnalysis(tables, pending, store, options)
 
 
 def _entries(ledger: Table, chosen: DataFrame | None) -> DataFrame:

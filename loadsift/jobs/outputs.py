@@ -60,6 +60,6 @@ class RunOutputs:
         """Write a launch document per run, and return its items."""
         sections = materialize(launch.launch_sections(analysis.rates, analysis.errors))
         found = analysis.errors, analysis.degradations, analysis.checks
-        steps = launch.launch_steps(sections, *found, analysis.compared_figure)
+        steps = launch.launch_steps(sections, *found, analysis.options.compared_figure)
         self.launches.replace(analysis.runs, launch.document_lines(sections, steps))
         return launch.launch_items(sections, steps)

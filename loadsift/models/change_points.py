@@ -11,7 +11,7 @@ from loadsift.functions.cuts import Cutter
 from loadsift.functions.sql import exprs
 from loadsift.operators.history import BLOCK_ROWS, SERIES, SERIES_ORDER, series_rows
 from loadsift.operators.ranking import number_rows, over, with_totals
-from loadsift.operators.skew import broadcast_if_few
+from loadsift.operators.skew import broadcast_if_small
 from loadsift.schemas import REQUEST
 from loadsift.scratch import materialize
 
@@ -38,7 +38,7 @@ def change_points(
     while not (long := rows.where(is_long)).isEmpty():
         if "seq" not in long.columns:
             long = number_rows(long, _SEGMENT, SERIES_ORDER, "seq")
-        cut = long.join(broadcast_if_few(_cut_long(long, cutter, min(task_rows, BLOCK_ROWS))), _SEGMENT)
+        cut = long.join(broadcast_if_small(_cut_long(long, cutter, min(task_rows, BLOCK_ROWS))), _SEGMENT)
         left_behind = "IF(seq > rows_before, rows_before, 0)"
         halves = cut.selectExpr(
             *SERIES,

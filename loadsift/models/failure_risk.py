@@ -32,11 +32,8 @@ class Shrinkage:
     strength: float
     trust: float
 
-    def risk(self, seen: str, failed: str, seen_elsewhere: str, failed_elsewhere: str) -> str:
-        overall, strength = f"{self.overall_rate!r}D", f"{self.strength}D"
-        prior = f"({failed_elsewhere} + {strength} * {overall}) / ({seen_elsewhere} + {strength})"
-        own = f"({failed} + {strength} * {prior}) / ({seen} + {strength})"
-        return f"({overall} + {self.trust}D * ({own} - {overall}))"
+    def columns(self) -> list[str]:
+        return [f"{value!r}D AS {name}" for name, value in vars(self).items()]
 
 
 @dataclass(frozen=True)
@@ -53,14 +50,19 @@ class FailureModel:
         pools = outcomes.groupBy(*TEST_REQUEST).agg(*exprs(*(f"sum({name}) AS pool_{name}" for name in counts)))
         overall = outcomes.selectExpr(*(_smoothed_rate(part) for part in ("opening", "early"))).first()
 
-        trials = [Shrinkage(overall.opening, strength, trust) for strength, trust in product(STRENGTHS, TRUSTS)]
-        second_quarter = "early_seen - opening_seen", "early_failed - opening_failed"
-        losses = ", ".join(_log_loss(_risk_from(trial, "opening"), *second_quarter) for trial in trials)
-        scored = outcomes.join(pools, TEST_REQUEST).selectExpr(f"posexplode(array({losses})) AS (trial, loss)")
+        trials = ", ".join(f"struct({strength}D, {trust}D)" for strength, trust in product(STRENGTHS, TRUSTS))
+        loss = _log_loss(_risk_from("opening"), "early_seen - opening_seen", "early_failed - opening_failed")
         # Sums of decimals don't depend on the order of addition, so neither does the choice.
-        totals = scored.groupBy("trial").agg(*exprs("sum(CAST(loss AS DECIMAL(28, 9))) AS loss")).collect()
-        best = trials[min(((row.loss, row.trial) for row in totals), default=(0, 0))[1]]
-        shrinkage = Shrinkage(overall.early, best.strength, best.trust)
+        best = (
+            outcomes.join(pools, TEST_REQUEST)
+            .selectExpr("*", f"{overall.opening!r}D AS overall_rate", f"inline(array({trials})) AS (strength, trust)")
+            .groupBy("strength", "trust")
+            .agg(*exprs(f"sum(CAST({loss} AS DECIMAL(28, 9))) AS loss"))
+            .orderBy("loss", "strength", "trust")
+            .drop("loss")
+            .first()
+        )
+        shrinkage = Shrinkage(overall.early, *(best or (STRENGTHS[0], TRUSTS[0])))
         return cls(shrinkage, pools.select(*TEST_REQUEST, "pool_early_seen", "pool_early_failed"))
 
     @classmethod
@@ -70,22 +72,22 @@ class FailureModel:
 
     def save(self, folder: str) -> None:
         spark = self.pools.sparkSession
-        fields = [f"{value!r}D AS {name}" for name, value in vars(self.shrinkage).items()]
+        shrinkage = spark.range(1, numPartitions=1).selectExpr(*self.shrinkage.columns())
         Table(spark, f"{folder}/pools").rewrite(self.pools)
-        Table(spark, f"{folder}/shrinkage").rewrite(spark.range(1, numPartitions=1).selectExpr(*fields))
+        Table(spark, f"{folder}/shrinkage").rewrite(shrinkage)
 
     def predict_later(self, outcomes: DataFrame) -> DataFrame:
         """The risk of each request of the fitted builds that has later samples, next to how those turned out."""
-        later = outcomes.where("samples > 0").join(self.pools, TEST_REQUEST)
-        return later.selectExpr(*REQUEST, "samples", "failures", f"{_risk_from(self.shrinkage, 'early')} AS risk")
+        later = outcomes.where("samples > 0").join(self.pools, TEST_REQUEST).selectExpr("*", *self.shrinkage.columns())
+        return later.selectExpr(*REQUEST, "samples", "failures", f"{_risk_from('early')} AS risk")
 
     def score(self, samples: DataFrame) -> DataFrame:
         """The risk of each request of builds that the model hasn't seen, given their samples so far."""
         so_far = samples.groupBy(*REQUEST).agg(
             *exprs("min(simulation) AS simulation", "count(*) AS seen", f"count_if({FAILED}) AS failed")
         )
-        risk = self.shrinkage.risk("seen", "failed", "pool_early_seen", "pool_early_failed")
-        return so_far.join(self.pools, TEST_REQUEST, "left").fillna(0).selectExpr(*REQUEST, f"{risk} AS risk")
+        known = so_far.join(self.pools, TEST_REQUEST, "left").fillna(0).selectExpr("*", *self.shrinkage.columns())
+        return known.selectExpr(*REQUEST, f"{_risk('seen', 'failed', 'pool_early_seen', 'pool_early_failed')} AS risk")
 
     def evaluate(self, predictions: DataFrame) -> DataFrame:
         """The log loss of `predict_later`, and that of always predicting the overall rate."""
@@ -124,9 +126,16 @@ def _smoothed_rate(part: str) -> str:
     return f"coalesce((sum({part}_failed) + 0.5D) / (sum({part}_seen) + 1), 0.5D) AS {part}"
 
 
-def _risk_from(shrinkage: Shrinkage, part: str) -> str:
+def _risk(seen: str, failed: str, seen_elsewhere: str, failed_elsewhere: str) -> str:
+    """A request's risk, for rows that have the columns of a `Shrinkage`."""
+    prior = f"({failed_elsewhere} + strength * overall_rate) / ({seen_elsewhere} + strength)"
+    own = f"({failed} + strength * {prior}) / ({seen} + strength)"
+    return f"(overall_rate + trust * ({own} - overall_rate))"
+
+
+def _risk_from(part: str) -> str:
     seen, failed = f"{part}_seen", f"{part}_failed"
-    return shrinkage.risk(seen, failed, f"pool_{seen} - {seen}", f"pool_{failed} - {failed}")
+    return _risk(seen, failed, f"pool_{seen} - {seen}", f"pool_{failed} - {failed}")
 
 
 def _log_loss(risk: str, seen: str, failed: str) -> str:

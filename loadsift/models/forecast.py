@@ -47,13 +47,11 @@ def forecast_quality(forecasts: DataFrame) -> DataFrame:
 
 def _calibrate(replayed: DataFrame, coverage: float) -> tuple[int, float, float]:
     """The lookback with the least absolute error, and the log errors that enclose the share `coverage` of its own."""
-    errors = ", ".join(
-        f"{lookback}, CAST(round(({_log('pct95')} - {_log_median(lookback)}) / {_ERROR_STEP}D) AS BIGINT)"
-        for lookback in LOOKBACKS
-    )
+    error = f"CAST(rint(({_log('pct95')} - {_log_median('lookback')}) / {_ERROR_STEP}D) AS BIGINT) AS error"
     tail = (1 - coverage) / 2
     best = (
-        replayed.selectExpr(f"stack({len(LOOKBACKS)}, {errors}) AS (lookback, error)")
+        replayed.selectExpr("pct95", "preceding", f"explode(array{LOOKBACKS}) AS lookback")
+        .selectExpr("lookback", error)
         .groupBy("lookback")
         .agg(*exprs("sum(abs(error)) AS loss", f"percentile(error, array({tail}D, {1 - tail}D)) AS bounds"))
         .orderBy("loss", "lookback")
@@ -68,7 +66,7 @@ def _log(value: str) -> str:
     return f"log1p(greatest({value}, 0))"
 
 
-def _log_median(lookback: int) -> str:
+def _log_median(lookback: int | str) -> str:
     count = f"least({lookback}, size(preceding))"
     recent = f"sort_array(slice(preceding, size(preceding) - {count} + 1, {count}))"
     lower, upper = (f"get({recent}, CAST(({count} - {back}) DIV 2 AS INT))" for back in (1, 0))

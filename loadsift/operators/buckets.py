@@ -34,6 +34,8 @@ SPAN_SAMPLES = 250_000
 # If more spans than this are crowded, all are treated as crowded.
 MOST_LISTED_SPANS = 10_000
 
+# Fewer samples than this aren't worth a task and its output files.
+_LEAST_TASK_SAMPLES = 75_000
 _FINGERPRINT = ["fingerprint_low", "fingerprint_high"]
 
 # A packed sample holds, from the highest bits down: its second within the span, its response time raised above zero,
@@ -113,7 +115,8 @@ def _from_sorted_arrays(samples: DataFrame, spans: DataFrame, widths: Sequence[i
         .join(spans, _FINGERPRINT)
     )
     keys = [*spans.columns, "width_s"]
-    return _cut_into_buckets(_per_width(spread(arrays, "fingerprint_high"), widths), keys).selectExpr(
+    tasks = 1 + spans.selectExpr("coalesce(sum(count), 0)").first()[0] // _LEAST_TASK_SAMPLES
+    return _cut_into_buckets(_per_width(spread(arrays, *_FINGERPRINT, at_most=tasks), widths), keys).selectExpr(
         *keys,
         f"timestamp_seconds(span * {span_s} + {_second('samples[0]')} + width_s) AS bucket_end",
         "CAST(size(samples) AS BIGINT) AS total",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from loadsift.scratch import materialize
 
 LOGGED_ERROR = [*GENERATOR, "error_key"]
 
+# A minute, half an hour, half a day and twelve days; each divides the next.
+_SLOT_SECONDS = (60, 1800, 43_200, 1_036_800)
+
 
 def summarize_logs(logged: DataFrame, threshold: float = SIMILAR_ABOVE, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Condense each load generator's parsed log. The first line of a key gives the details.
@@ -124,33 +129,37 @@ def errors_of_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def _last_record_ids(records: DataFrame, runs: DataFrame, slot_s: int = 900) -> DataFrame:
-    """A range join of records to runs that never pairs all runs of a test with all its records.
+def _last_record_ids(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """A range join of records to runs whose work follows the size of its result, however many runs overlap.
 
-    A run that outlasts its test's last record can only end with each key's very last record. All other runs are cut
-    into time slots, and meet just the records of those slots.
+    Each key's last record is found beforehand for every slot of every length. Going back from its end, a run meets
+    the records of its last minute, then those of the minutes before in that half hour, then of half hours, and so on.
     """
-    last = "max(struct(ts, record_id)) AS last"
-    keys = records.groupBy(*TEST, "error_key").agg(*exprs(last)).select(*TEST, "error_key", "last.*")
-    tests = records.groupBy(*TEST).agg(*exprs("min(ts) AS first_ts", "max(ts) AS last_ts"))
-    periods = runs.join(tests, TEST).selectExpr(
-        *TEST,
-        "build_id",
-        "greatest(start_time, first_ts) AS since",
-        "IF(end_time < last_ts, end_time, NULL) AS until",
+    # A length of 0 stands for a minute whose records are all kept, since a run may end anywhere in it.
+    own_slots = [f"0, {bucket_number('ts', _SLOT_SECONDS[0])}, ts"]
+    own_slots += [f"{length}, {bucket_number('ts', length)}, NULL" for length in _SLOT_SECONDS]
+    slots = (
+        records.selectExpr("*", f"stack({len(own_slots)}, {', '.join(own_slots)}) AS (length, slot, instant)")
+        .groupBy(*TEST, "length", "slot", "instant", "error_key")
+        .agg(*exprs("max(struct(ts, record_id)) AS last"))
     )
-    open_ended = periods.where("until IS NULL").join(keys, TEST).where("ts >= since")
-
-    slots = f"sequence({bucket_number('since', slot_s)}, {bucket_number('until', slot_s)})"
-    bounded = (
-        periods.where("since <= until")
-        .selectExpr("*", f"explode({slots}) AS slot")
-        .join(records.selectExpr("*", f"{bucket_number('ts', slot_s)} AS slot"), [*TEST, "slot"])
-        .where("ts BETWEEN since AND until")
-        .groupBy(*ERROR)
-        .agg(*exprs(last))
+
+    stretches = [f"0, {bucket_number('until', _SLOT_SECONDS[0])}, {bucket_number('until', _SLOT_SECONDS[0])}"]
+    for length, longer in zip_longest(_SLOT_SECONDS, _SLOT_SECONDS[1:]):
+        first = bucket_number("since", length)
+        if longer:
+            first = f"greatest({first}, {bucket_number('until', longer)} * {longer // length})"
+        stretches.append(f"{length}, {first}, {bucket_number('until', length)} - 1")
+    tests = records.groupBy(*TEST).agg(*exprs("min(ts) AS first_ts", "max(ts) AS last_ts"))
+    covered = (
+        runs.join(tests, TEST)
+        .selectExpr(*TEST, "build_id", "greatest(start_time, first_ts) AS since", "least(end_time, last_ts) AS until")
+        .selectExpr("*", f"stack({len(stretches)}, {', '.join(stretches)}) AS (length, first_slot, last_slot)")
+        .where("first_slot <= last_slot")
+        .selectExpr("*", "explode(sequence(first_slot, last_slot)) AS slot")
     )
-    return open_ended.select(*ERROR, "record_id").unionByName(bounded.select(*ERROR, "last.record_id"))
+    met = covered.join(slots, [*TEST, "length", "slot"]).where("last.ts BETWEEN since AND until")
+    return met.groupBy(*ERROR).agg(*exprs("max(last).record_id AS record_id"))
 
 
 def top_errors(logged: DataFrame, uploaded: DataFrame, runs: DataFrame, places: int = 10) -> DataFrame:

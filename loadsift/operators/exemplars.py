@@ -13,12 +13,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from loadsift.functions.similarity import SIMILAR_ABOVE, dissimilar_places, resembles_any
+from loadsift.functions.similarity import SIMILAR_ABOVE, dissimilar_places, unlike_all
 from loadsift.functions.sql import exprs
 from loadsift.operators.ranking import spread, top_rows
+from loadsift.operators.skew import join_groups
 from loadsift.scratch import materialize
 
 BATCH_SIZE = 500
+LOT_SIZE = 100
 
 
 def choose_dissimilar(
@@ -41,9 +43,7 @@ def choose_dissimilar(
         unfinished = settled.where("batch_was_full" if limit is None else f"batch_was_full AND taken < {limit}")
         if unfinished.isEmpty():
             break
-        later = pending.drop("taken").join(unfinished, list(keys)).where("offer.position > settled_up_to")
-        compared = spread(later.selectExpr(*keys, "offer", "taken", "kept.text AS models"), *keys, "offer.position")
-        pending = materialize(compared.where(~resembles_any("offer.text", "models", threshold)).drop("models"))
+        pending = materialize(_still_new(pending, unfinished, keys, threshold))
     if len(passes) == 1:
         return passes[0]
     kept = "sort_array(flatten(collect_list(kept)))"
@@ -64,6 +64,23 @@ def narrow_down(
     return placed.selectExpr(*rows.columns, *kept)
 
 
+def _still_new(pending: DataFrame, settled: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
+    """The offers after a settled batch that resemble none of those it kept.
+
+    They are dealt into lots of about `LOT_SIZE`, so that the kept texts travel once per lot and not once per offer.
+    """
+    later = pending.join(settled.select(*keys, "settled_up_to"), list(keys)).where("offer.position > settled_up_to")
+    sizes = later.groupBy(*keys).agg(*exprs("count(*) AS offers"))
+    lots = (
+        join_groups(later, sizes, keys, "offers")
+        .groupBy(*exprs(*keys, f"pmod(xxhash64(offer.position), offers DIV {LOT_SIZE} + 1) AS lot"))
+        .agg(*exprs("collect_list(offer) AS batch"))
+        .join(settled.selectExpr(*keys, "taken", "kept.text AS models"), list(keys))
+    )
+    judged = spread(lots, *keys, "lot").withColumn("news", unlike_all("batch.text", "models", threshold))
+    return judged.selectExpr(*keys, "explode(filter(batch, (offer, place) -> news[place])) AS offer", "taken")
+
+
 def _settle_next(
     pending: DataFrame, keys: Sequence[str], threshold: float, limit: int | None, batch_size: int
 ) -> DataFrame:

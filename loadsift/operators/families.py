@@ -1,4 +1,11 @@
-"""Families of error messages, so that one fault with many wordings is chased once."""
+"""Families of error messages, so that one fault with many wordings is chased once.
+
+A test's patterns are cut into blocks in order of length. A task gets one block, or two, and returns at most one edge
+per pattern rather than every similar pair. No link is missed, since two blocks are kept apart only if
+
+* their lengths differ too much for any similarity, or
+* linking each block with the next has shown both to be all one family, as in a flood of near copies.
+"""
 
 from __future__ import annotations
 
@@ -13,67 +20,79 @@ from loadsift.scratch import materialize
 
 BLOCK_SIZE = 512
 
+_BLOCK = [*TEST, "block"]
+_PARTNER = [*TEST, "partner"]
+
 
 def message_families(records: DataFrame, threshold: float = SIMILAR_ABOVE, block_size: int = BLOCK_SIZE) -> DataFrame:
     """One row per test and message pattern (digits masked), with the family that chains of similarity tie it to.
 
-    A family is named by its least pattern. No link is missed: what isn't compared provably can't be similar.
+    A family is named by its least pattern.
     """
     patterns = (
         records.where("message IS NOT NULL")
         .groupBy(*exprs(*TEST, "regexp_replace(message, '[0-9]+', '#') AS pattern"))
         .agg(*exprs("count(*) AS records"))
     )
-    nodes = materialize(number_rows(patterns, TEST, ["length(pattern)", "pattern"], "node"))
-    roots = component_roots(_links(nodes, threshold, block_size), TEST)
-    members = nodes.join(roots, [*TEST, "node"], "left").selectExpr(*patterns.columns, "coalesce(root, node) AS root")
+    numbered = number_rows(patterns, TEST, ["length(pattern)", "pattern"], "node")
+    nodes = materialize(numbered.selectExpr("*", f"(node - 1) DIV {block_size} AS block"))
+    blocks = nodes.groupBy(*_BLOCK).agg(*exprs("sort_array(collect_list(struct(node, pattern))) AS members"))
+    reach = materialize(_last_partners(nodes, threshold))
+
+    near = reach.selectExpr(*_BLOCK, "explode(sequence(block, least(block + 1, last_partner))) AS partner")
+    roots = component_roots(_links(near, blocks, threshold), TEST)
+    if not (far := reach.where("last_partner > block + 1")).isEmpty():
+        pairs = far.selectExpr(*_BLOCK, "explode(sequence(block + 2, last_partner)) AS partner")
+        links = _links(_still_apart(pairs, _with_roots(nodes, roots)), blocks, threshold)
+        roots = component_roots(links.unionByName(roots.withColumnRenamed("root", "parent")), TEST)
+
     totals = ["min(pattern) AS family", "count(*) AS family_patterns", "sum(records) AS family_records"]
+    members = _with_roots(nodes, roots).select(*patterns.columns, "root")
     return with_totals(members, [*TEST, "root"], *totals).drop("root")
 
 
-def _links(nodes: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """Just enough edges to connect what is similar.
+def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    return nodes.join(roots, [*TEST, "node"], "left").selectExpr(*nodes.columns, "coalesce(root, node) AS root")
+
+
+def _last_partners(nodes: DataFrame, threshold: float) -> DataFrame:
+    """For each block, the last one that isn't too long to resemble it.
 
-    Patterns are cut into blocks in order of length. A task gets one block, or two whose lengths are close enough for
-    a link, and returns at most one edge per pattern rather than every similar pair.
+    Texts of lengths a <= b have a similarity of at most 2a / (a + b). Sorting each block's reach in among the blocks'
+    shortest lengths finds its last partner.
     """
-    blocks = materialize(
-        nodes.groupBy(*exprs(*TEST, f"(node - 1) DIV {block_size} AS block")).agg(
-            *exprs(
-                "sort_array(collect_list(struct(node, pattern))) AS members",
-                "min(length(pattern)) AS shortest",
-                "max(length(pattern)) AS longest",
-            )
-        )
+    lengths = nodes.groupBy(*_BLOCK).agg(
+        *exprs("min(length(pattern)) AS shortest", "max(length(pattern)) AS longest")
     )
+    reach = f"longest * {(2 - threshold) / threshold}D + 1"
+    marks = lengths.selectExpr(
+        *_BLOCK, f"stack(2, CAST(shortest AS DOUBLE), false, {reach}, true) AS (length, is_reach)"
+    )
+    reached = marks.selectExpr("*", f"max(IF(is_reach, NULL, block)) {over(TEST, 'length')} AS last_partner")
+    return reached.where("is_reach").select(*_BLOCK, "last_partner")
+
+
+def _still_apart(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs of blocks whose members aren't yet known to be one family."""
+    homes = members.groupBy(*_BLOCK).agg(*exprs("IF(min(root) = max(root), min(root), NULL) AS home"))
+    partner_homes = homes.selectExpr(*TEST, "block AS partner", "home AS partner_home")
+    return pairs.join(homes, _BLOCK).join(partner_homes, _PARTNER).where("coalesce(home <> partner_home, true)")
+
+
+def _links(pairs: DataFrame, blocks: DataFrame, threshold: float) -> DataFrame:
+    """Just enough edges to connect what is similar between each block and its `partner`, which may be itself."""
     partners = blocks.selectExpr(*TEST, "block AS partner", "members AS partner_members")
     tiles = (
-        _blocks_in_reach(blocks, threshold)
-        .join(blocks, [*TEST, "block"])
-        .join(partners, [*TEST, "partner"])
+        pairs.join(blocks, _BLOCK)
+        .join(partners, _PARTNER)
         .selectExpr(
-            *TEST,
-            "block",
+            *_BLOCK,
             "partner",
             "IF(block = partner, members, concat(members, partner_members)) AS members",
             "IF(block = partner, 0, size(members)) AS divide",
         )
     )
-    tiles = spread(tiles, *TEST, "block", "partner")
-    linked = tiles.withColumn("roots", linked_places("members.pattern", "divide", threshold))
+    roots = linked_places("members.pattern", "divide", threshold)
+    linked = spread(tiles, *_BLOCK, "partner").withColumn("roots", roots)
     edges = "zip_with(members, roots, (member, root) -> struct(member.node AS node, members[root].node AS parent))"
     return linked.selectExpr(*TEST, f"inline({edges})").where("node <> parent")
-
-
-def _blocks_in_reach(blocks: DataFrame, threshold: float) -> DataFrame:
-    """Each block with its `partner`s: itself, and the later blocks that aren't too long to resemble it.
-
-    Texts of lengths a <= b have a similarity of at most 2a / (a + b). Sorting each block's reach in among the blocks'
-    shortest lengths finds its last partner.
-    """
-    reach = f"longest * {(2 - threshold) / threshold}D + 1"
-    marks = blocks.selectExpr(
-        *TEST, "block", f"stack(2, CAST(shortest AS DOUBLE), false, {reach}, true) AS (length, is_reach)"
-    )
-    reached = marks.selectExpr("*", f"max(IF(is_reach, NULL, block)) {over(TEST, 'length')} AS last_partner")
-    return reached.where("is_reach").selectExpr(*TEST, "block", "explode(sequence(block, last_partner)) AS partner")

@@ -10,7 +10,7 @@ from loadsift.functions.numbers import percent, ratio
 from loadsift.functions.sql import exprs, lookup
 from loadsift.operators.gates import FIXED_LIMITS, Limits
 from loadsift.operators.percentiles import count_values, describe, linear, sums
-from loadsift.operators.skew import broadcast_if_few
+from loadsift.operators.skew import broadcast_if_small
 from loadsift.schemas import GENERATOR
 from loadsift.sources.jtl import samples
 
@@ -106,7 +106,7 @@ def reconcile(records: DataFrame, files: DataFrame, stored: DataFrame) -> DataFr
     Both sides are counted per millisecond rather than joined, so repeated samples never multiply.
     """
     from_files = samples(records).selectExpr(*FILE_LABEL, "time_ms", "1 AS in_file", "0 AS in_store")
-    from_store = stored.join(broadcast_if_few(files), GENERATOR, "left_semi").selectExpr(
+    from_store = stored.join(broadcast_if_small(files), GENERATOR, "left_semi").selectExpr(
         *FILE_LABEL, "unix_millis(ts) AS time_ms", "0 AS in_file", "1 AS in_store"
     )
     both_sides = sums(["in_file", "in_store"])

@@ -14,7 +14,7 @@ from loadsift.functions.sql import exprs
 from loadsift.operators.history import numbered_runs
 from loadsift.operators.percentiles import count_values
 from loadsift.operators.ranking import over
-from loadsift.operators.skew import broadcast_if_few
+from loadsift.operators.skew import broadcast_if_small
 from loadsift.operators.summary import timed
 from loadsift.schemas import REQUEST, TEST_ENV
 
@@ -31,7 +31,7 @@ def latency_shifts(samples: DataFrame, runs: DataFrame, false_alarms: float = 0.
     """
     if not 0 < false_alarms < 1:
         raise ValueError(f"The rate of false alarms must lie between 0 and 1, got {false_alarms}")
-    paired = timed(samples).withColumnRenamed("build_id", "member").join(broadcast_if_few(_pairs(runs)), "member")
+    paired = timed(samples).withColumnRenamed("build_id", "member").join(broadcast_if_small(_pairs(runs)), "member")
     sides = ["count_if(member = build_id) AS now", "count_if(member <> build_id) AS before"]
     so_far = over(_COMPARISON, "value", "UNBOUNDED PRECEDING AND CURRENT ROW")
     in_all = over(_COMPARISON, "value", "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")

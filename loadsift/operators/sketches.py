@@ -24,12 +24,16 @@ _EXTREMES = ["CAST(min(min) AS BIGINT) AS min", "CAST(max(max) AS BIGINT) AS max
 def estimated_percentiles(samples: DataFrame, accuracy: int = 4000) -> DataFrame:
     """Percentiles per request and for each whole build, each at most total / `accuracy` ranks off."""
     shares = ", ".join(str(percent / 100) for percent in SUMMARY_PERCENTS)
+    # Sketches are built from rows sorted by their group, which goes much faster if its key starts with a number.
+    levels = f"""stack(2, xxhash64({", ".join(REQUEST)}), false, request_name, method,
+                          xxhash64(build_id), true, '{WHOLE_BUILD}', '{WHOLE_BUILD}')
+                 AS (group_hash, whole_build, request_name, method)"""
     groups = (
         timed(samples)
-        .groupingSets([REQUEST, ["build_id"]], *REQUEST)
+        .selectExpr("build_id", "response_time", levels)
+        .groupBy("group_hash", "whole_build", *REQUEST)
         .agg(
             *exprs(
-                "grouping(method) = 1 AS whole_build",
                 "count(*) AS total",
                 "CAST(min(response_time) AS BIGINT) AS min",
                 "CAST(max(response_time) AS BIGINT) AS max",
@@ -37,7 +41,7 @@ def estimated_percentiles(samples: DataFrame, accuracy: int = 4000) -> DataFrame
             )
         )
     )
-    return groups.fillna(WHOLE_BUILD, ["request_name", "method"]).selectExpr(
+    return groups.selectExpr(
         "build_id",
         "whole_build",
         "request_name",

@@ -1,4 +1,8 @@
-"""Plans that depend on how the rows are distributed, for data in which one group may hold a third of everything."""
+"""Joins of a very large table, in which one key may hold a third of all rows, with facts derived from it.
+
+Spark can't tell beforehand how small an aggregate will be, and would shuffle the large table before it finds out. So
+the facts are computed and measured first.
+"""
 
 from __future__ import annotations
 
@@ -9,26 +13,40 @@ from pyspark.sql import functions as F
 
 from loadsift.scratch import materialize
 
-# Rows of a few ids and numbers: some tens of megabytes at most.
-MOST_BROADCAST_ROWS = 200_000
+MOST_BROADCAST_BYTES = 32 * 2**20
+
+# A row's size in memory is about that of its text, plus the entry in the hash table.
+ROW_BYTES = "(octet_length(CAST(struct(*) AS STRING)) + 64L)"
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Narrow rows, marked for broadcast only if a count shows them to be few. Otherwise a join shuffles as usual."""
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """`rows` materialized, and marked for broadcast if they prove small. Otherwise a join shuffles as usual."""
     rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= MOST_BROADCAST_ROWS else rows
+    if _may_broadcast(rows) and _sums(rows, ROW_BYTES)[0] <= MOST_BROADCAST_BYTES:
+        return F.broadcast(rows)
+    return rows
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
-    """Join `rows` with narrow facts about their `groups`: one row per key, whose column `size` counts its rows.
+    """Join `rows` with facts about their `groups`: one row per key, whose column `size` counts its rows.
 
-    Few groups are broadcast, so `rows` isn't shuffled at all. Of many, only those with more than one in
-    `MOST_BROADCAST_ROWS` of all rows are, and there can't be more of those than that. No key left to shuffle is hot.
+    If the facts are small they are broadcast, and `rows` isn't shuffled at all. Otherwise a group is broadcast only
+    if its share of all rows exceeds its share of the allowed bytes. Those always fit, and no key left is hot.
     """
-    groups = materialize(groups)
-    count, total = groups.agg(F.count("*"), F.sum(size)).first()
-    if count <= MOST_BROADCAST_ROWS:
-        return rows.join(F.broadcast(groups), list(keys))
-    large = F.broadcast(groups.where(F.col(size) > total / MOST_BROADCAST_ROWS))
-    others = rows.join(large, list(keys), "left_anti")
-    return rows.join(large, list(keys)).unionByName(others.join(groups, list(keys)))
+    keys, groups = list(keys), materialize(groups)
+    if not _may_broadcast(groups):
+        return rows.join(groups, keys)
+    all_bytes, all_rows = _sums(groups, ROW_BYTES, size)
+    if all_bytes <= MOST_BROADCAST_BYTES:
+        return rows.join(F.broadcast(groups), keys)
+    large = F.broadcast(groups.where(f"{size} / {all_rows} > {ROW_BYTES} / {MOST_BROADCAST_BYTES}"))
+    return rows.join(large, keys).unionByName(rows.join(large, keys, "left_anti").join(groups, keys))
+
+
+def _may_broadcast(rows: DataFrame) -> bool:
+    """Whether the session allows broadcasts at all."""
+    return not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
+def _sums(rows: DataFrame, *expressions: str) -> Sequence[int]:
+    return rows.selectExpr(*(f"coalesce(sum({expression}), 0)" for expression in expressions)).first()

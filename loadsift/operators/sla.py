@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from loadsift.functions.numbers import percent
-from loadsift.functions.sql import choose, exprs
+from loadsift.functions.sql import choose, exprs, once
 from loadsift.operators.ranking import number_rows
 from loadsift.schemas import REQUEST, SUMMARY_PERCENTS, TEST_ENV
 
@@ -108,9 +108,9 @@ def _check(scoped: DataFrame, rules: DataFrame) -> DataFrame:
     return (
         scoped.join(rules, [*TEST_ENV, "scope"])
         .join(overridden, overridden.columns, "left_anti")
+        .selectExpr("*", f"{once(metric)} AS metric")
         .selectExpr(
             "*",
-            f"{metric} AS metric",
             f"CASE {_violates('value')} WHEN true THEN 'red' WHEN false THEN 'green' ELSE 'unknown' END AS color",
         )
     )

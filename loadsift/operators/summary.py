@@ -81,17 +81,18 @@ def comparison_rows(summary: DataFrame, user_counts: DataFrame) -> DataFrame:
     return summary.join(user_counts, "build_id").selectExpr(*columns)
 
 
-def run_totals(summary: DataFrame) -> DataFrame:
+def run_totals(summary: DataFrame, doubled: bool = True) -> DataFrame:
     """The figures that run-wide SLA rules are checked against, along with each run's project, test and environment.
 
-    Percentiles are measured values here. `throughput`, `ko` and `total` add up all summary rows, the whole-build row
-    too, and so come out doubled; existing rules are tuned to that. `true_throughput` is the real one.
+    Percentiles are measured values here. If `doubled`, then `throughput`, `ko` and `total` add up all summary rows,
+    the whole-build row too; existing rules are tuned to that. `true_throughput` is always the real one.
     """
 
     def whole(figure: str) -> str:
         return f"max(IF(whole_build, {figure}, NULL))"
 
-    return summary.groupBy("build_id", *TEST_ENV).agg(
+    added_up = summary if doubled else summary.where("whole_build")
+    return added_up.groupBy("build_id", *TEST_ENV).agg(
         *exprs(
             f"{whole('min')} AS min",
             f"{whole('max')} AS max",

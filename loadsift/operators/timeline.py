@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadsift.functions.labels import FAILED
 from loadsift.functions.sql import exprs, once
@@ -11,7 +12,7 @@ from loadsift.operators.downsampling import build_user_points
 from loadsift.operators.gates import FIXED_LIMITS, Limits
 from loadsift.operators.percentiles import MEAN, TOTAL, count_values, describe, linear
 from loadsift.operators.ranking import over
-from loadsift.operators.skew import broadcast_if_few
+from loadsift.operators.skew import broadcast_if_small
 from loadsift.operators.summary import timed
 from loadsift.schemas import GENERATOR, REQUEST
 
@@ -64,9 +65,9 @@ def steady_state_figures(samples: DataFrame, users: DataFrame, min_load: float =
     A load generator is under full load from its first to its last report of at least `min_load` of its peak users.
     """
     peaks = users.groupBy(*GENERATOR).agg(*exprs("max(active) AS peak"))
-    loaded = users.join(broadcast_if_few(peaks), GENERATOR).where(f"active > 0 AND active >= {min_load} * peak")
+    loaded = users.join(broadcast_if_small(peaks), GENERATOR).where(f"active > 0 AND active >= {min_load} * peak")
     plateaus = loaded.groupBy(*GENERATOR).agg(*exprs("min(ts) AS since", "max(ts) AS until"))
-    steady = timed(samples).join(broadcast_if_few(plateaus), GENERATOR).where("ts BETWEEN since AND until")
+    steady = timed(samples).join(broadcast_if_small(plateaus), GENERATOR).where("ts BETWEEN since AND until")
     return describe(
         count_values(steady, REQUEST, "response_time", f"count_if({FAILED}) AS ko"),
         REQUEST,
@@ -98,17 +99,18 @@ def with_active_users(samples: DataFrame, users: DataFrame, slot_s: int = 10) ->
         "CAST(NULL AS TIMESTAMP) AS since",
         f"last(active, true) {over(GENERATOR, 'slot', 'UNBOUNDED PRECEDING AND 1 PRECEDING')} AS active",
     )
-    slots = (
+    slots = broadcast_if_small(
         reports.unionByName(carried)
         .groupBy(*slot_key)
         .agg(*exprs("sort_array(collect_set(struct(since, active))) AS reports"))
         .selectExpr(*slot_key, "reports.since AS times", "reports.active AS levels")
     )
-    further = "place | shiftleft(1, bit)"
-    latest = f"""aggregate(sequence(CAST(log2(size(times)) AS INT), 0, -1), 0,
-                           (place, bit) -> IF(get(times, {further}) <= ts, {further}, place))"""
-    joined = slotted.join(slots, slot_key).selectExpr(*samples.columns, f"{once(f'levels[{latest}]')} AS active")
-    return joined.where("active IS NOT NULL")
+    longest = slots.selectExpr("coalesce(max(size(times)), 0)").first()[0]
+    joined = slotted.join(slots, slot_key).withColumn("place", F.lit(0))
+    for bit in reversed(range(longest.bit_length())):
+        further = f"place | {1 << bit}"
+        joined = joined.withColumn("place", F.expr(f"IF(get(times, {further}) <= ts, {further}, place)"))
+    return joined.selectExpr(*samples.columns, f"{once('levels[place]')} AS active").where("active IS NOT NULL")
 
 
 def _bucket_health(samples: DataFrame, width_s: int) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce, wraps
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,27 @@ VERDICT_COLUMNS = [
 ]
 
 
+@dataclass(frozen=True)
+class Options:
+    """The choices in how runs are judged."""
+
+    compared_figure: str = baseline.COMPARED_FIGURE
+    """The response-time figure that is compared with the baseline."""
+    match_method: bool = False
+    """Whether a request is compared only with baseline rows of its own method."""
+    doubled_totals: bool = True
+    """Whether run-wide rules see throughput and counts twice over, which existing rules are tuned to."""
+    errors_from: str = "table"
+    """The platform's error 'table', or the logs and uploads of the load 'generators'."""
+
+    def __post_init__(self):
+        if self.errors_from not in ERROR_SOURCES:
+            raise ValueError(f"Errors must come from one of {ERROR_SOURCES}, got {self.errors_from!r}")
+
+
+DEFAULT_OPTIONS = Options()
+
+
 def shared(build: Callable[[RunAnalysis], DataFrame]) -> property:
     """A result that is materialized on first use, and only once even if several threads ask for it."""
 
@@ -50,7 +72,6 @@ class RunAnalysis:
     """The analysis of `runs`, by default all of them. Each property computes only what it depends on.
 
     However many properties are used, the request samples are summarised once. They come from `store` if one is given.
-    Errors come from the platform's error 'table', or from the logs and uploads of the load 'generators'.
     """
 
     def __init__(
@@ -58,15 +79,11 @@ class RunAnalysis:
         tables: Tables,
         runs: DataFrame | None = None,
         store: SampleStore | None = None,
-        compared_figure: str = baseline.COMPARED_FIGURE,
-        errors_from: str = "table",
+        options: Options = DEFAULT_OPTIONS,
     ):
-        if errors_from not in ERROR_SOURCES:
-            raise ValueError(f"Errors must come from one of {ERROR_SOURCES}, got {errors_from!r}")
         self.tables = tables
         self.runs = tables["test_runs"] if runs is None else runs
-        self.compared_figure = compared_figure
-        self._errors_from = errors_from
+        self.options = options
         self._all_runs = runs is None
         self._store = store
         self._locks: dict[str, threading.Lock] = {}
@@ -77,7 +94,7 @@ class RunAnalysis:
         """The figures of each request and of each whole build."""
         return summary.summarize_runs(materialize(summary.request_figures(self._samples("requests"))), self.runs)
 
-    @property
+    @shared
     def user_counts(self) -> DataFrame:
         """Each run's virtual users."""
         return summary.user_counts(self._samples("users"), self.runs)
@@ -85,7 +102,7 @@ class RunAnalysis:
     @property
     def comparison(self) -> DataFrame:
         """The summary in the shape of the comparison table, short of the write time."""
-        return summary.comparison_rows(self.summary, self.user_counts)
+        return summary.comparison_rows(*self.together("summary", "user_counts"))
 
     def stamped_comparison(self, write_time: Column | None = None) -> DataFrame:
         """Rows for the comparison table. By default they are stamped with the run's end, or else its start."""
@@ -96,12 +113,13 @@ class RunAnalysis:
     @property
     def totals(self) -> DataFrame:
         """The figures for run-wide SLA rules."""
-        return summary.run_totals(self.summary)
+        return summary.run_totals(self.summary, self.options.doubled_totals)
 
     @shared
     def degradations(self) -> DataFrame:
         """The requests that are slower than their baseline."""
-        return baseline.degradations(self.summary, self.tables["baseline_rows"], self.compared_figure)
+        figure, match_method = self.options.compared_figure, self.options.match_method
+        return baseline.degradations(self.summary, self.tables["baseline_rows"], figure, match_method)
 
     @property
     def degradation_tally(self) -> DataFrame:
@@ -137,14 +155,15 @@ class RunAnalysis:
     @property
     def verdicts(self) -> DataFrame:
         """`rates` with each run's users, duration and request count, all 0 for a run without samples."""
-        sizes = self.summary.where("whole_build").join(self.user_counts, "build_id")
+        rates, user_counts = self.together("rates", "user_counts")
+        sizes = self.summary.where("whole_build").join(user_counts, "build_id")
         measures = ["users", "duration", "total"]
-        return self.rates.join(sizes.select("build_id", *measures), "build_id", "left").fillna(0, measures)
+        return rates.join(sizes.select("build_id", *measures), "build_id", "left").fillna(0, measures)
 
     @property
     def summary_records(self) -> DataFrame:
         """The records that close the runs in the reports table."""
-        return records.summary_records(self.statuses, self.summary, self.user_counts)
+        return records.summary_records(*self.together("statuses", "summary", "user_counts"))
 
     @property
     def channels(self) -> DataFrame:
@@ -164,7 +183,7 @@ class RunAnalysis:
     @shared
     def errors(self) -> DataFrame:
         """Each run's error summaries."""
-        if self._errors_from == "table":
+        if self.options.errors_from == "table":
             return errors.errors_of_runs(self.tables["error_records"], self.runs)
         lines, uploads = (self._near_runs(self.tables[name]) for name in ("error_log_lines", "error_uploads"))
         found = errors.errors_of_generators(parse_error_logs(lines), parse_uploads(uploads))
@@ -181,7 +200,7 @@ class RunAnalysis:
     def degradation_findings(self) -> DataFrame:
         """A finding per degraded run."""
         rated_runs = self._with_degradation_rate(self.runs)
-        return findings.degradation_findings(self.degradations, rated_runs, self.compared_figure)
+        return findings.degradation_findings(self.degradations, rated_runs, self.options.compared_figure)
 
     @property
     def threshold_findings(self) -> DataFrame:
@@ -194,7 +213,7 @@ class RunAnalysis:
         of_errors, rates = self.together("error_findings", "rates")
         kinds = [
             of_errors,
-            findings.degradation_findings(self.degradations, rates, self.compared_figure),
+            findings.degradation_findings(self.degradations, rates, self.options.compared_figure),
             findings.threshold_findings(self.checks, rates),
         ]
         return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), kinds)

@@ -50,7 +50,7 @@ def read_error_uploads(spark: SparkSession, tables_dir: str, output_dir: str | N
 
 def merge_generator_errors(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each build's errors, merged over the uploads of its load generators."""
-    return files.merge_uploads(Tables(spark, tables_dir)["error_uploads"], output_folder(spark, output_dir))
+    return files.merge_uploads(spark, Tables(spark, tables_dir)["error_uploads"], output_folder(spark, output_dir))
 
 
 def build_errors(spark: SparkSession, tables_dir: str, pool_examples: bool = True) -> DataFrame:

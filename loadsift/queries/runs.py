@@ -11,8 +11,8 @@ from loadsift.jobs import finish, purge
 from loadsift.jobs.history import write_summaries
 from loadsift.jobs.outputs import RunOutputs
 from loadsift.operators import baseline, gates, sla
-from loadsift.operators.summary import TOTALS_COLUMNS
-from loadsift.plans.run_analysis import RunAnalysis
+from loadsift.operators.summary import TOTALS_COLUMNS, user_counts
+from loadsift.plans.run_analysis import DEFAULT_OPTIONS, Options, RunAnalysis
 from loadsift.reports.records import RECORD_COLUMNS
 from loadsift.scratch import output_folder
 from loadsift.sinks.sample_store import SampleStore
@@ -20,10 +20,14 @@ from loadsift.sources.tables import Tables
 
 
 def finish_runs(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, build_ids: Sequence[str] | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    build_ids: Sequence[str] | None = None,
+    options: Options = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Take runs from raw samples to stored summary, verdict, reports and clean-up; one row per run."""
-    return finish.finish_runs(Tables(spark, tables_dir), output_folder(spark, output_dir), build_ids)
+    return finish.finish_runs(Tables(spark, tables_dir), output_folder(spark, output_dir), build_ids, options)
 
 
 def finish_distributed_runs(
@@ -31,11 +35,11 @@ def finish_distributed_runs(
     tables_dir: str,
     output_dir: str | None = None,
     report_ids: Sequence[int] | None = None,
-    errors_from: str = "table",
+    options: Options = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Close multi-generator runs, and count the errors, new issues and e-mails that each gave rise to."""
     folder = output_folder(spark, output_dir)
-    return finish.finish_distributed_runs(Tables(spark, tables_dir), folder, report_ids, errors_from)
+    return finish.finish_distributed_runs(Tables(spark, tables_dir), folder, report_ids, options)
 
 
 def build_summary(
@@ -48,7 +52,8 @@ def build_summary(
 
 def build_user_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many virtual users each run had, over all its load generators."""
-    return RunAnalysis(Tables(spark, tables_dir)).user_counts
+    tables = Tables(spark, tables_dir)
+    return user_counts(tables["user_samples"], tables["test_runs"])
 
 
 def run_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,14 +61,14 @@ def run_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RunAnalysis(Tables(spark, tables_dir)).totals.select(*TOTALS_COLUMNS)
 
 
-def baseline_degradations(spark: SparkSession, tables_dir: str, figure: str = baseline.COMPARED_FIGURE) -> DataFrame:
+def baseline_degradations(spark: SparkSession, tables_dir: str, options: Options = DEFAULT_OPTIONS) -> DataFrame:
     """The requests of each run that are slower than in the baseline."""
-    return RunAnalysis(Tables(spark, tables_dir), compared_figure=figure).degradations
+    return RunAnalysis(Tables(spark, tables_dir), options=options).degradations
 
 
-def degradation_tally(spark: SparkSession, tables_dir: str, figure: str = baseline.COMPARED_FIGURE) -> DataFrame:
+def degradation_tally(spark: SparkSession, tables_dir: str, options: Options = DEFAULT_OPTIONS) -> DataFrame:
     """What share of each run's requests is slower than in the baseline."""
-    return RunAnalysis(Tables(spark, tables_dir), compared_figure=figure).degradation_tally
+    return RunAnalysis(Tables(spark, tables_dir), options=options).degradation_tally
 
 
 def baseline_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,14 +77,14 @@ def baseline_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baseline.deltas(RunAnalysis(tables).summary, tables["baseline_rows"])
 
 
-def sla_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sla_checks(spark: SparkSession, tables_dir: str, options: Options = DEFAULT_OPTIONS) -> DataFrame:
     """Every run checked against each SLA rule that applies to it."""
-    return RunAnalysis(Tables(spark, tables_dir)).checks
+    return RunAnalysis(Tables(spark, tables_dir), options=options).checks
 
 
-def sla_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sla_tally(spark: SparkSession, tables_dir: str, options: Options = DEFAULT_OPTIONS) -> DataFrame:
     """How many SLA checks each run had, and what share it missed."""
-    return RunAnalysis(Tables(spark, tables_dir)).sla_tally
+    return RunAnalysis(Tables(spark, tables_dir), options=options).sla_tally
 
 
 def sla_two_level_findings(spark: SparkSession, tables_dir: str) -> DataFrame:

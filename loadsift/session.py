@@ -14,12 +14,17 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark's default Parquet timestamps have no statistics, so time filters couldn't skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A sample compresses to a few bytes, so even a small file is work for several cores.
+    "spark.sql.files.openCostInBytes": "1m",
     # Points go to a folder per width. With a writer open for each, they needn't be sorted first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Running totals are kept for every request ever seen, so they belong on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Stages, passes and micro-batches repeat the same generated code. These let them share one compiled copy of it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

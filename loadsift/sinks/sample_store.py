@@ -15,7 +15,7 @@ SOURCE_TABLES = {"requests": "request_samples", "users": "user_samples"}
 
 
 class SampleStore:
-    """One table per source, 'requests' and 'users', with a folder per UTC day and files sorted by build and time."""
+    """A table of 'requests' and one of 'users', with a folder per UTC day and files sorted by test, build and time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.tables = {
@@ -51,4 +51,5 @@ class SampleStore:
 
 def _by_day(samples: DataFrame) -> DataFrame:
     """Samples arrive roughly in time order, so each task writes to few days and nothing needs to be shuffled."""
-    return samples.withColumn("day", F.expr(utc_day("ts"))).sortWithinPartitions("day", "build_id", "ts")
+    order = [column for column in ("simulation", "build_id", "ts") if column in samples.columns]
+    return samples.withColumn("day", F.expr(utc_day("ts"))).sortWithinPartitions("day", *order)

@@ -97,7 +97,7 @@ class Table:
         return self._resolve(manifest, manifest.commits[-1:])
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch wrote, as long as the table hasn't been compacted since."""
+        """The rows that one batch wrote. After a compaction, all rows count as those of the last batch before it."""
         manifest = self._manifest()
         return self._resolve(manifest, [commit for commit in manifest.commits if commit.batch_id == batch_id])
 
@@ -170,7 +170,7 @@ class Table:
         earlier = [] if from_scratch else manifest.commits
         commit = _Commit(
             number,
-            batch_id,
+            manifest.last_batch if from_scratch else batch_id,
             has_rows=rows is not None,
             replaces=bool(earlier) and replaces,
             clears=bool(earlier) and cleared is not None,

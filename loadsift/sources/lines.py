@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadsift.filesystem import Folder
 from loadsift.functions.sql import literal
-from loadsift.operators.ranking import number_pieces
-from loadsift.schemas import GENERATOR, LINES
+from loadsift.operators.ranking import number_pieces, number_rows
+from loadsift.schemas import GENERATOR, LINES, TABLES
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,16 +17,30 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     if not Folder(spark, folder).exists():
         return spark.createDataFrame([], LINES)
-    extension, carriage_return = literal(r"\.[^.]*\z"), literal(r"\r\z")
+    carriage_return = literal(r"\r\z")
     pieces = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        f"{_path_part(-2)} AS build_id",
-        f"regexp_replace({_path_part(-1)}, {extension}, '') AS lg_id",
+        *_sender(),
         f"regexp_replace(value, {carriage_return}, '') AS line",
         "struct(_metadata.file_path, _metadata.file_block_start) AS split",
     )
     return number_pieces(pieces, GENERATOR, "split", "line_no").select(*GENERATOR, "line_no", "line")
 
 
+def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file as one upload, those of a build numbered in order of their names; a missing folder gives no rows."""
+    if not Folder(spark, folder).exists():
+        return spark.createDataFrame([], TABLES["error_uploads"])
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
+        *_sender(), "_metadata.file_modification_time AS uploaded_at", "value AS content"
+    )
+    return number_rows(files, ["build_id"], ["lg_id", "content"], "upload_id").select("upload_id", *files.columns)
+
+
+def _sender() -> list[str]:
+    extension = literal(r"\.[^.]*\z")
+    return [f"{_path_part(-2)} AS build_id", f"regexp_replace({_path_part(-1)}, {extension}, '') AS lg_id"]
+
+
 def _path_part(place: int) -> str:
     # File paths are percent-encoded, but a plus sign in them is itself.
     return f"url_decode(replace(split_part(_metadata.file_path, '/', {place}), '+', '%2B'))"

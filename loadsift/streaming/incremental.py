@@ -4,12 +4,16 @@ A watermark would drop the rows that arrive after it, and without one, state tha
 freed. So a `Rollup` keeps its state in a table instead. Each batch is condensed into partial aggregates, which are
 appended there, and only the groups that the batch touched are worked out again and replaced. Both writes carry the
 batch id, so a batch that is replayed after a stop changes nothing.
+
+By default the state is kept for good. Runs that ended long ago can be retired to free theirs; what still arrives for
+them is then set aside in the table `too_late`, since their results can no longer be corrected.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,10 +67,21 @@ class LiveTable(ABC):
     def preview(self, batch: DataFrame) -> DataFrame:
         """The results if `batch` were all there is; nothing is written."""
 
-    def start(self, *streams: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-        """Follow the streams, from where an earlier query on this folder stopped."""
+    def start(
+        self, *streams: DataFrame, interval: str | None = DEFAULT_INTERVAL, allowed_lateness: timedelta | None = None
+    ) -> StreamingQuery:
+        """Follow the streams, from where an earlier query on this folder stopped.
+
+        With `allowed_lateness`, every compaction retires the runs that ended longer ago than that.
+        """
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            self.add(batch, batch_id)
+            if self.results.commit_count() >= MOST_COMMITS:
+                self.compact(allowed_lateness)
+
         streams = streams or tuple(map(self.inputs.stream, self.sources))
-        return start_batches(self.prepare(*streams), self._add_and_compact, self.folder, interval)
+        return start_batches(self.prepare(*streams), handle, self.folder, interval)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Work off everything that has arrived, and return the results."""
@@ -80,10 +95,10 @@ class LiveTable(ABC):
         """All tables that this keeps."""
         return [self.results]
 
-    def _add_and_compact(self, batch: DataFrame, batch_id: int) -> None:
-        self.add(batch, batch_id)
+    def compact(self, allowed_lateness: timedelta | None) -> None:
+        """Merge the many small commits of each table. This happens between two batches."""
         for table in self.tables():
-            if table.commit_count() >= MOST_COMMITS:
+            if table.exists():
                 table.compact()
 
 
@@ -99,7 +114,9 @@ class Rollup(LiveTable):
 
     def __init__(self, inputs: Tables, folder: str):
         super().__init__(inputs, folder)
-        self.partials = Table(inputs.spark, f"{self.folder}/partials")
+        self.partials = Table(inputs.spark, f"{self.folder}/partials", ["build_id"])
+        self.retired = Table(inputs.spark, f"{self.folder}/retired", ["build_id"])
+        self.too_late = Table(inputs.spark, f"{self.folder}/too_late")
 
     @abstractmethod
     def condense(self, batch: DataFrame) -> DataFrame:
@@ -113,12 +130,21 @@ class Rollup(LiveTable):
         return self.combine(self.condense(batch).selectExpr("*", "true AS fresh"))
 
     def tables(self) -> list[Table]:
-        return [self.results, self.partials]
+        return [self.partials, self.retired, self.too_late, self.results]
+
+    def compact(self, allowed_lateness: timedelta | None) -> None:
+        if allowed_lateness is not None:
+            ended = self.inputs["test_runs"].where(F.col("end_time") < F.current_timestamp() - F.lit(allowed_lateness))
+            self.partials.delete(self.retired.add_missing(ended.select("build_id")).read())
+        super().compact(allowed_lateness)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         if self.results.has_batch(batch_id):
             return
         partials = self.partials.append(self.condense(batch), batch_id).read_batch(batch_id)
+        if self.retired.exists():
+            self.too_late.append(partials.join(self.retired.read(), "build_id", "left_semi"), batch_id)
+            partials = self.retired.missing(partials)
         touched = partials.select(*self.scope).distinct()
         partials = partials.selectExpr("*", "true AS fresh")
         if (earlier := self.partials.read_before(batch_id)) is not None:

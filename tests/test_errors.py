@@ -5,17 +5,20 @@ import random
 import re
 from collections import defaultdict
 from difflib import SequenceMatcher
+from functools import reduce
 from itertools import combinations
 
 import pytest
 
+from loadsift.functions.text import LOG_DECODING
 from loadsift.operators import errors
 from loadsift.operators.families import message_families
 from loadsift.operators.templates import body_templates, with_templates
 from loadsift.queries.errors import launch_error_logs
+from loadsift.reports.launch import LOGGED_VALUES
 from loadsift.schemas import ERROR, ERROR_EXAMPLES
 from loadsift.sources.error_logs import parse_error_logs
-from loadsift.sources.error_uploads import parse_uploads
+from loadsift.sources.error_uploads import ENTRY_FIELDS, parse_uploads
 from tests.rows import error_record, frame, log_line, numbered, upload
 from tests.support import rows_of
 
@@ -161,6 +164,27 @@ def test_every_body_holds_the_fixed_text_of_its_template_in_order(logged):
             position = row["body"].index(fixed, position) + len(fixed)
 
 
+def test_launch_logs_are_those_written_value_by_value(spark, tables):
+    def message(label: str, value: object) -> str | None:
+        if not isinstance(value, list):
+            return None if value in (None, "undefined") else f"{label}: {value}"
+        texts = [text or "" for text in value]
+        if len(texts) > 1:
+            return "".join(f"{label} {number}: {text};;\n" for number, text in enumerate(texts, 1))
+        return None if "undefined" in str(texts) else f"{label}: {str(texts)[2:-2]}"
+
+    expected = []
+    for row in rows_of(errors.merge_summaries(parse_uploads(tables["error_uploads"]))):
+        for number, (column, level) in enumerate(LOGGED_VALUES.items(), 1):
+            if text := message(ENTRY_FIELDS[column], row[column]):
+                decoded = reduce(lambda text, pair: text.replace(*pair), LOG_DECODING, text)
+                expected.append((row["build_id"], row["error_key"], number, level, decoded))
+        method, code = (None if row[name] == "undefined" else row[name] for name in ("method", "response_code"))
+        error_id = "_".join(part for part in (method, row["request_name"], code) if part is not None)
+        expected.append((row["build_id"], row["error_key"], 10, "ERROR", error_id))
+    assert sorted(map(tuple, launch_error_logs(spark, tables.folder).collect())) == sorted(expected)
+
+
 def test_launch_logs_of_odd_summaries(spark, tables_dir):
     logs = grouped(rows_of(launch_error_logs(spark, tables_dir).where("build_id = 'b1'")), "error_key")
 

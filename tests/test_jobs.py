@@ -12,7 +12,7 @@ from loadsift.jobs import files, history, points
 from loadsift.jobs.finish import finish_distributed_runs, finish_runs
 from loadsift.jobs.outputs import RunOutputs
 from loadsift.jobs.purge import purge_raw_data
-from loadsift.plans.run_analysis import RunAnalysis
+from loadsift.plans.run_analysis import Options, RunAnalysis
 from loadsift.plans.stages import StagesFailed
 from loadsift.queries.sql import statement
 from loadsift.schemas import GENERATOR
@@ -23,7 +23,7 @@ from loadsift.sources.error_logs import parse_error_logs
 from loadsift.sources.error_uploads import parse_uploads
 from loadsift.sources.points import export_points
 from loadsift.sources.tables import Tables
-from tests.rows import at, frame, sample, upload
+from tests.rows import at, frame, numbered, sample, upload
 from tests.support import assert_same_rows, files_under, read_documents, rows_of
 
 
@@ -112,7 +112,7 @@ def test_unreadable_trackers_get_nothing_while_e_mails_go_out(spark, tables, exp
 
 
 def test_issues_can_be_filed_from_logs_and_uploads(spark, tables, tmp_path):
-    [report] = finish_distributed_runs(tables, str(tmp_path), [9001], errors_from="generators").collect()
+    [report] = finish_distributed_runs(tables, str(tmp_path), [9001], Options(errors_from="generators")).collect()
     reported = (parse_error_logs(tables["error_log_lines"]), parse_uploads(tables["error_uploads"]))
     keys = {row.error_key for rows in reported for row in rows.where("build_id = 'b1'").collect()}
     assert report.error_keys == len(keys)
@@ -121,6 +121,14 @@ def test_issues_can_be_filed_from_logs_and_uploads(spark, tables, tmp_path):
     assert all(issue["title"] and issue["payload"]["fields"]["description"].endswith("{panel}") for issue in filed)
 
 
+def test_options_match_methods_and_undo_the_doubling(tables, expected):
+    analysis = RunAnalysis(tables, options=Options(match_method=True, doubled_totals=False))
+    assert_same_rows(analysis.degradations, expected("baseline_degradations", "method = baseline_method"))
+    counts = expected("build_summary", "request_name = 'All' AND method = 'All'").select(["build_id", "ko", "total"])
+    assert_same_rows(analysis.totals.select(counts.column_names), counts)
+    assert analysis.totals.where("abs(throughput - true_throughput) > 0.0051").isEmpty()
+
+
 def test_summaries_carry_the_given_write_time_and_name_empty_runs(spark, analysis, expected, tmp_path):
     history.write_summaries(analysis, str(tmp_path), at(1))
     stored = history.write_summaries(analysis, str(tmp_path), at(2))
@@ -212,7 +220,14 @@ def test_log_summaries_can_be_read_back_as_uploads(spark, tables, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job", [files.load_result_files, files.report_result_files, files.load_error_logs, files.summarize_error_logs]
+    "job",
+    [
+        files.load_result_files,
+        files.report_result_files,
+        files.load_error_logs,
+        files.summarize_error_logs,
+        files.merge_uploads,
+    ],
 )
 def test_missing_files_give_no_rows(spark, tmp_path, job):
     assert job(spark, str(tmp_path / "missing"), str(tmp_path)).isEmpty()
@@ -232,6 +247,30 @@ def test_unreadable_uploads_are_set_aside_once(spark, tables, tmp_path):
     assert set_aside == [row for row in uploads if not is_object(row["content"])]
 
 
+def test_summaries_saved_as_files_are_merged_in_order_of_their_names(spark, tmp_path):
+    (tmp_path / "in" / "b1").mkdir(parents=True)
+    for generator, count in [("g2", 2), ("g1", "3")]:
+        summary = {"k": {"Error count": count, "Response": [generator]}}
+        (tmp_path / "in" / "b1" / f"{generator}.json").write_text(json.dumps(summary, indent=2))
+    # Corrupted on purpose.
+    (tmp_path / "in" / "b1" / "g0.json").write_text('{"k": {"Error')
+    merged = files.merge_uploads(spark, f"{tmp_path}/in", str(tmp_path))
+    assert merged.select("build_id", "uploads", "error_count", "bodies").collect() == [("b1", 2, 5, ["g1"])]
+    assert [row.lg_id for row in Table.open(spark, f"{tmp_path}/unreadable_uploads").read().collect()] == ["g0"]
+
+
+def test_a_reloaded_result_file_replaces_its_samples_and_unparsed_lines(spark, tmp_path):
+    def load(*files_given: list[dict]) -> None:
+        lines = [line for lines in files_given for line in lines]
+        files.load_result_files(spark, frame(spark, "jtl_lines", lines), str(tmp_path))
+
+    load(numbered(["1,5,Home", "2,6,Home", "cut"]), numbered(["3,7,Home", "torn"], lg_id="g2"))
+    load(numbered(["1,8,Home"]))
+    samples = Table.open(spark, f"{tmp_path}/result_records").read().where("kind = 'sample'")
+    assert sorted(samples.select("lg_id", "response_time").collect()) == [("g1", 8), ("g2", 7)]
+    assert [row.line for row in Table.open(spark, f"{tmp_path}/unparsed_lines").read().collect()] == ["torn"]
+
+
 def test_a_backfill_replaces_only_its_builds(spark, tmp_path):
     def backfill(*samples: dict):
         return points.backfill_request_points(frame(spark, "request_samples", list(samples)), str(tmp_path), [5, 3600])

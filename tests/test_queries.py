@@ -1,5 +1,7 @@
 """Every query that plain SQL can state returns what its statement does, on generated and odd rows together."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from loadsift.queries import catalog
@@ -7,8 +9,21 @@ from loadsift.queries.sql import statement, statement_names
 from tests.support import assert_same_rows
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables_dir):
+    """On small tables a query mostly waits, so the selected ones run side by side."""
+
+    def result_of(name: str):
+        return catalog()[name](spark, tables_dir).toArrow()
+
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(result_of, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in catalog() if name in statement_names()])
-def test_query_matches_its_sql(spark, tables_dir, sql, name):
+def test_query_matches_its_sql(results, sql, name):
     expected = sql.sql(statement(name)).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_rows(catalog()[name](spark, tables_dir), expected)
+    assert_same_rows(results[name].result(), expected)

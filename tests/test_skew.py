@@ -5,10 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from loadsift.operators import buckets, downsampling, skew, timeline
+from loadsift.operators import buckets, downsampling, errors, skew, timeline
+from loadsift.operators.ranking import spread
 from loadsift.queries import catalog
 from loadsift.queries.sql import statement
-from tests.rows import frame, sample, user_report
+from tests.rows import at, error_record, frame, run, sample, user_report
 from tests.support import assert_same_rows, rows_of
 
 
@@ -31,18 +32,21 @@ def test_both_plans_agree_on_extreme_times_and_widths(spark, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "name", ["downsample_by_poll", "jtl_store_reconcile", "steady_state_summary", "run_latency_shifts"]
+    "name",
+    ["downsample_by_poll", "jtl_store_reconcile", "load_response_curve", "steady_state_summary", "run_latency_shifts"],
 )
 def test_nothing_above_the_bound_is_broadcast(spark, tables_dir, sql, monkeypatch, name):
     sizes, broadcast = [], F.broadcast
-    monkeypatch.setattr(skew, "MOST_BROADCAST_ROWS", 3)
+    # Room for three rows at most.
+    monkeypatch.setattr(skew, "MOST_BROADCAST_BYTES", 250)
     monkeypatch.setattr(F, "broadcast", lambda rows: sizes.append(rows.count()) or broadcast(rows))
     assert_same_rows(catalog()[name](spark, tables_dir), sql.sql(statement(name)).to_arrow_table())
     assert all(size <= 3 for size in sizes)
 
 
 def test_a_hot_group_is_joined_where_it_lies(spark, monkeypatch, small_partitions):
-    monkeypatch.setattr(skew, "MOST_BROADCAST_ROWS", 10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    monkeypatch.setattr(skew, "MOST_BROADCAST_BYTES", 700)
     rows = spark.range(9000, numPartitions=8).selectExpr("IF(id % 3 = 0, -1, id % 500) AS g", "id")
     groups = rows.groupBy("g").count()
     joined = skew.join_groups(rows, groups, ["g"], "count")
@@ -50,6 +54,30 @@ def test_a_hot_group_is_joined_where_it_lies(spark, monkeypatch, small_partition
     assert joined.where("g = -1").select(F.spark_partition_id()).distinct().count() == 8
 
 
+def test_spread_rows_stay_spread_after_an_aggregation_on_the_same_keys(spark):
+    counts = spark.range(1000).groupBy("id").count()
+    assert spread(counts, "id").select(F.spark_partition_id()).distinct().count() >= 8
+
+
+def test_overlapping_runs_of_any_length_get_their_last_records(spark):
+    draw = random.Random(14)
+
+    def moment() -> float:
+        return draw.choice([1, 60, 1800, 43_200, 1_036_800]) * draw.randint(-9, 9) + draw.choice([0, 0, -0.001, 7])
+
+    periods = [(at(moment()), at(moment()) if k % 7 else None) for k in range(150)]
+    runs = [run(f"r{k}", k, start_time=start, end_time=end) for k, (start, end) in enumerate(periods)]
+    records = [error_record(k, moment(), f"key{min(k % 60, 40)}") for k in range(500)]
+    expected = {
+        (each["build_id"], record["error_key"]): record["record_id"]
+        for each in runs
+        for record in sorted(records, key=lambda record: record["ts"])
+        if each["start_time"] <= record["ts"] <= (each["end_time"] or record["ts"])
+    }
+    found = errors.errors_of_runs(frame(spark, "error_records", records), frame(spark, "test_runs", runs))
+    assert sorted((row[:2], row.record_id) for row in found.collect()) == sorted(expected.items())
+
+
 def test_samples_find_their_report_among_hundreds_in_one_slot(spark):
     draw = random.Random(12)
     reports = [user_report(draw.randint(5, 250) / 10, draw.randint(0, 99)) for _ in range(700)]

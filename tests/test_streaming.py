@@ -1,6 +1,7 @@
 """Live tables end up right however their rows are ordered, batched and replayed."""
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -92,6 +93,28 @@ def test_late_reports_close_a_gap_across_compactions(spark, tmp_path, monkeypatc
     assert live.partials.commit_count() == 1
 
 
+def test_state_may_be_compacted_while_a_batch_is_half_done(spark, tmp_path, monkeypatch):
+    live = live_table(spark, GeneratorGaps, tmp_path)
+    arrive(live, "user_samples", [user_report(0)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        stop_at_next_write(patch, after_writing=False)
+        arrive(live, "user_samples", [user_report(90)])
+    Table.open(spark, live.partials.path).compact()
+    assert [row.gap_ms for row in live.catch_up().collect()] == [90_000]
+
+
+def test_retired_runs_keep_their_results_and_free_their_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MOST_COMMITS", 1)
+    live = live_table(spark, GeneratorGaps, tmp_path, test_runs=[run("ended"), run("going", 2, end_time=None)])
+    for seconds in ([0, 90], [30]):
+        reports = [user_report(second, build_id=build) for second in seconds for build in ("ended", "going")]
+        add_rows(live.inputs.folder, "user_samples", reports)
+        live.start(interval=incremental.CATCH_UP, allowed_lateness=timedelta(days=1)).awaitTermination()
+    assert dict(live.results.read().select("build_id", "gap_ms").collect()) == {"ended": 90_000, "going": 60_000}
+    assert {row.build_id for row in live.partials.read().collect()} == {"going"}
+    assert [row.build_id for row in live.too_late.read().collect()] == ["ended"]
+
+
 def test_the_timeline_runs_on_an_interval_while_one_stream_is_silent(spark, tmp_path):
     live = live_table(spark, BuildTimeline, tmp_path, user_samples=[user_report(1, 4)])
     query = live.start(interval="1 second")
