@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,11 @@ def literals(texts: Iterable[str]) -> str:
     return ", ".join(map(literal, texts))
 
 
+def stack(rows: Sequence[Sequence[object]]) -> str:
+    """A select-list item that turns each row into several, given by their expressions."""
+    return f"stack({len(rows)}, {', '.join(str(expression) for row in rows for expression in row)})"
+
+
 def choose(key: str, cases: Mapping[str, str], otherwise: str = "NULL") -> str:
     """The expression that `cases` lists for the text in `key`."""
     branches = " ".join(f"WHEN {literal(text)} THEN {result}" for text, result in cases.items())

@@ -97,7 +97,7 @@ def _hex_escaped(text: str) -> str:
                       WHEN ascii(piece) <= 255 THEN concat(r'\\x', lpad({digits}, 2, '0'))
                       WHEN ascii(piece) <= 65535 THEN concat(r'\\u', lpad({digits}, 4, '0'))
                       ELSE concat(r'\\U', lpad({digits}, 8, '0')) END"""
-    return f"array_join(transform({pieces}, (piece, place) -> {escape}), '')"
+    return f"IF({text} RLIKE '[^ -~]', array_join(transform({pieces}, (piece, place) -> {escape}), ''), {text})"
 
 
 @cache

@@ -15,9 +15,11 @@ from loadsift.sinks.sample_store import SampleStore
 from loadsift.sinks.table import Table
 from loadsift.sources.points import UNREADABLE, stream_points
 from loadsift.sources.tables import Tables
-from loadsift.streaming.dashboards import RequestPoints
 from loadsift.streaming.incremental import CATCH_UP, start_batches
 
+# The two batches in which `merge_late_samples` writes.
+_ON_TIME, _LATE = 0, 1
+
 
 def backfill_request_points(samples: DataFrame, folder: str, widths: Sequence[int] = WIDTHS) -> DataFrame:
     """Replace the request points of every build in `samples`, and return the table; each width has its own folder."""
@@ -30,14 +32,19 @@ def backfill_user_points(users: DataFrame, folder: str, widths: Sequence[int] =
 
 
 def merge_late_samples(tables: Tables, folder: str, late_after_s: int = 60, width_s: int = 60) -> DataFrame:
-    """Store the points of the samples that arrived on time, fold in the late ones, and return the changed points."""
-    samples, points = tables["request_samples"], RequestPoints(tables, folder, [width_s])
-    late = f"{micros_between('ts', 'stored_at')} > {late_after_s * 1_000_000}"
-    points.add(samples.where(f"NOT ({late})"), batch_id=0)
-    points.add(samples.where(late), batch_id=1)
-    before = points.results.read_before(1).selectExpr(*REQUEST_POINT, "total AS stored", "pct95 AS pct95_before")
+    """Store the points of the samples that arrived on time, fold in the late ones, and return the changed points.
+
+    Each of the two steps happens once per folder. Samples that keep arriving are the job of the live table.
+    """
+    samples, points = tables["request_samples"], Table(tables.spark, f"{folder}/merged_points", REQUEST_POINT)
+    is_late = f"{micros_between('ts', 'stored_at')} > {late_after_s * 1_000_000}"
+    if not points.has_batch(_ON_TIME):
+        points.append(downsampling.request_points(samples.where(f"NOT ({is_late})"), [width_s]), _ON_TIME)
+    if not points.has_batch(_LATE):
+        points.replace(downsampling.corrected_points(samples, is_late, [width_s]), batch_id=_LATE)
+    before = points.read_batch(_ON_TIME).selectExpr(*REQUEST_POINT, "total AS stored", "pct95 AS pct95_before")
     return (
-        points.results.read_batch(1)
+        points.read_batch(_LATE)
         .join(before, REQUEST_POINT, "left")
         .selectExpr(
             *SERIES,

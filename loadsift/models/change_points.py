@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from loadsift.functions.cuts import Cutter
 from loadsift.functions.sql import exprs
 from loadsift.operators.history import BLOCK_ROWS, SERIES, SERIES_ORDER, series_rows
-from loadsift.operators.ranking import number_rows, over, with_totals
-from loadsift.operators.skew import broadcast_if_small
+from loadsift.operators.ranking import number_rows, over
+from loadsift.operators.skew import broadcast_if_small, join_groups
 from loadsift.schemas import REQUEST
 from loadsift.scratch import materialize
 
@@ -19,7 +19,6 @@ from loadsift.scratch import materialize
 TASK_ROWS = 200_000
 
 _SEGMENT = [*SERIES, "offset", "depth"]
-_WHOLE = "struct(count(*) AS count, sum(pct95) AS sum) AS whole"
 _CHANGE = [*REQUEST, "depth", "mean_before", "mean_after"]
 
 
@@ -33,7 +32,7 @@ def change_points(
     Longer ones are cut one level per pass, from block-wise sums, until their parts are that short.
     """
     cutter, is_long = Cutter(min_side, min_ratio), F.col("whole.count") > task_rows
-    rows = with_totals(series_rows(history).selectExpr("*", "0L AS offset", "1 AS depth"), _SEGMENT, _WHOLE)
+    rows = _with_whole(series_rows(history).selectExpr("*", "0L AS offset", "1 AS depth"))
     changes = [_cut_short(rows.where(~is_long), cutter)]
     while not (long := rows.where(is_long)).isEmpty():
         if "seq" not in long.columns:
@@ -48,11 +47,18 @@ def change_points(
             f"offset + {left_behind} AS offset",
             "depth + 1 AS depth",
         )
-        rows = with_totals(halves, _SEGMENT, _WHOLE)
+        rows = _with_whole(halves)
         changes += [cut.where("seq = rows_before + 1").select(*_CHANGE), _cut_short(rows.where(~is_long), cutter)]
     return reduce(DataFrame.unionByName, changes)
 
 
+def _with_whole(rows: DataFrame) -> DataFrame:
+    """Add the count and sum of each row's `whole` segment."""
+    rows = materialize(rows)
+    segments = rows.groupBy(*_SEGMENT).agg(*exprs("struct(count(*) AS count, sum(pct95) AS sum) AS whole"))
+    return join_groups(rows, segments, _SEGMENT, "whole.count")
+
+
 def _cut_short(rows: DataFrame, cutter: Cutter) -> DataFrame:
     segments = rows.groupBy(*_SEGMENT).agg(*exprs("sort_array(collect_list(struct(ts, build_id, pct95))) AS builds"))
     named = """transform(cuts, cut -> struct(builds[CAST(cut.rows_before AS INT)].build_id AS build_id,

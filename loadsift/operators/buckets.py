@@ -29,8 +29,8 @@ BUCKET = ["width_s", "bucket_end"]
 PERCENTILES = {"median": 50, "pct90": 90, "pct95": 95, "pct99": 99}
 FIGURES = ["total", "min", "max", *PERCENTILES, *CODE_COUNTS]
 
-# The longest array: 2 MB, or ten minutes in which one load generator sends the same request 400 times a second.
-SPAN_SAMPLES = 250_000
+# The longest array: 8 MB, or ten minutes in which one load generator sends the same request 1,600 times a second.
+SPAN_SAMPLES = 1_000_000
 # If more spans than this are crowded, all are treated as crowded.
 MOST_LISTED_SPANS = 10_000
 
@@ -123,10 +123,7 @@ def _from_sorted_arrays(samples: DataFrame, spans: DataFrame, widths: Sequence[i
         f"{_raised_value('samples[0]')} - {_VALUE_RAISE} AS min",
         f"{_raised_value('element_at(samples, -1)')} - {_VALUE_RAISE} AS max",
         *(f"{_percentile_of_samples(percent)} AS {name}" for name, percent in PERCENTILES.items()),
-        *(
-            f"IF(array_contains(codes, {code}L), total - size(array_remove(codes, {code}L)), 0) AS {name}"
-            for code, name in enumerate(CODE_COUNTS)
-        ),
+        *(f"{_count_of_code(code)} AS {name}" for code, name in enumerate(CODE_COUNTS)),
         "fresh",
     )
 
@@ -168,6 +165,11 @@ def _percentile_of_samples(percent: int) -> str:
     return f"CAST(({below} * (100 - {hundredths}) + {above} * {hundredths}) / 100 - {_VALUE_RAISE} AS BIGINT)"
 
 
+def _count_of_code(code: int) -> str:
+    """The lambda keeps the figures out of whole-stage code, whose one huge method the JVM is slow to optimise."""
+    return f"IF(array_contains(codes, {code}L), size(filter(codes, code -> code = {code}L)), 0L)"
+
+
 def _raised_value(sample: str) -> str:
     return f"(shiftright({sample}, {_VALUE_SHIFT}) & {_VALUE_BITS})"
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from loadsift.functions.labels import DASHBOARD_STATUS, dashboard_code
 from loadsift.functions.sql import exprs
 from loadsift.functions.times import bucket_number
-from loadsift.operators.buckets import BUCKET, FIGURES, bucket_figures, checked_widths, per_bucket
+from loadsift.operators.buckets import BUCKET, FIGURES, bucket_figures, checked_widths, per_bucket, span_number
+from loadsift.operators.skew import broadcast_if_small
 from loadsift.schemas import GENERATOR
 
 WIDTHS = (1, 5, 30, 60, 300, 600)
@@ -50,6 +51,14 @@ def request_points(samples: DataFrame, widths: Sequence[int] = WIDTHS) -> DataFr
     return points_of(observations(samples, widths), widths)
 
 
+def corrected_points(samples: DataFrame, is_new: str, widths: Sequence[int] = WIDTHS) -> DataFrame:
+    """The `request_points` that hold a sample meeting the condition `is_new`, worked out over all their samples."""
+    marked = observations(samples.selectExpr("*", f"{is_new} AS fresh"), widths, [*SERIES, "fresh"])
+    spanned = marked.selectExpr("*", f"{span_number(widths)} AS span")
+    touched = broadcast_if_small(spanned.where("fresh").select("span", *SERIES).distinct())
+    return points_of(spanned.join(touched, touched.columns, "left_semi").drop("span"), widths)
+
+
 def user_peaks(users: DataFrame, widths: Sequence[int] = WIDTHS) -> DataFrame:
     """Each load generator's most active users per finest bucket (`ts` is its start)."""
     reported = users.where("active IS NOT NULL")

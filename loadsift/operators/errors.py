@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import zip_longest
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadsift.functions.similarity import SIMILAR_ABOVE, similarity
 from loadsift.functions.sql import exprs
-from loadsift.functions.times import bucket_number
 from loadsift.operators.exemplars import BATCH_SIZE, choose_dissimilar, narrow_down
 from loadsift.operators.history import numbered_runs
 from loadsift.operators.ranking import number_rows, spread, top_rows
@@ -18,9 +15,6 @@ from loadsift.scratch import materialize
 
 LOGGED_ERROR = [*GENERATOR, "error_key"]
 
-# A minute, half an hour, half a day and twelve days; each divides the next.
-_SLOT_SECONDS = (60, 1800, 43_200, 1_036_800)
-
 
 def summarize_logs(logged: DataFrame, threshold: float = SIMILAR_ABOVE, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Condense each load generator's parsed log. The first line of a key gives the details.
@@ -115,53 +109,6 @@ def _pooled_examples(summaries: DataFrame) -> DataFrame:
     return lists.groupBy(*ERROR).pivot("list", ERROR_EXAMPLES).agg(F.first("kept.text"))
 
 
-def errors_of_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each run's errors from the error table, which knows tests and times but no builds: the last record per key."""
-    chosen = _last_record_ids(records.select(*TEST, "error_key", "ts", "record_id"), runs)
-    return chosen.join(records.drop("error_key"), "record_id").selectExpr(
-        *ERROR,
-        "record_id",
-        *(f"coalesce({column}, '') AS {column}" for column in ERROR_DETAILS),
-        "CAST(error_count AS BIGINT) AS error_count",
-        "array(coalesce(params, '')) AS params",
-        "array(coalesce(body, '')) AS bodies",
-        "array(coalesce(message, '')) AS messages",
-    )
-
-
-def _last_record_ids(records: DataFrame, runs: DataFrame) -> DataFrame:
-    """A range join of records to runs whose work follows the size of its result, however many runs overlap.
-
-    Each key's last record is found beforehand for every slot of every length. Going back from its end, a run meets
-    the records of its last minute, then those of the minutes before in that half hour, then of half hours, and so on.
-    """
-    # A length of 0 stands for a minute whose records are all kept, since a run may end anywhere in it.
-    own_slots = [f"0, {bucket_number('ts', _SLOT_SECONDS[0])}, ts"]
-    own_slots += [f"{length}, {bucket_number('ts', length)}, NULL" for length in _SLOT_SECONDS]
-    slots = (
-        records.selectExpr("*", f"stack({len(own_slots)}, {', '.join(own_slots)}) AS (length, slot, instant)")
-        .groupBy(*TEST, "length", "slot", "instant", "error_key")
-        .agg(*exprs("max(struct(ts, record_id)) AS last"))
-    )
-
-    stretches = [f"0, {bucket_number('until', _SLOT_SECONDS[0])}, {bucket_number('until', _SLOT_SECONDS[0])}"]
-    for length, longer in zip_longest(_SLOT_SECONDS, _SLOT_SECONDS[1:]):
-        first = bucket_number("since", length)
-        if longer:
-            first = f"greatest({first}, {bucket_number('until', longer)} * {longer // length})"
-        stretches.append(f"{length}, {first}, {bucket_number('until', length)} - 1")
-    tests = records.groupBy(*TEST).agg(*exprs("min(ts) AS first_ts", "max(ts) AS last_ts"))
-    covered = (
-        runs.join(tests, TEST)
-        .selectExpr(*TEST, "build_id", "greatest(start_time, first_ts) AS since", "least(end_time, last_ts) AS until")
-        .selectExpr("*", f"stack({len(stretches)}, {', '.join(stretches)}) AS (length, first_slot, last_slot)")
-        .where("first_slot <= last_slot")
-        .selectExpr("*", "explode(sequence(first_slot, last_slot)) AS slot")
-    )
-    met = covered.join(slots, [*TEST, "length", "slot"]).where("last.ts BETWEEN since AND until")
-    return met.groupBy(*ERROR).agg(*exprs("max(last).record_id AS record_id"))
-
-
 def top_errors(logged: DataFrame, uploaded: DataFrame, runs: DataFrame, places: int = 10) -> DataFrame:
     """Each test's most frequent error keys over all its runs, from log lines and uploaded summaries together."""
     reports = logged.selectExpr(*ERROR, "1L AS occurrences").unionByName(

@@ -11,20 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadsift.functions.sql import literals
 from loadsift.scratch import materialize
 
 MOST_BROADCAST_BYTES = 32 * 2**20
+MOST_LISTED_BUILDS = 1000
 
 # A row's size in memory is about that of its text, plus the entry in the hash table.
-ROW_BYTES = "(octet_length(CAST(struct(*) AS STRING)) + 64L)"
+_ROW_BYTES = "(octet_length(CAST(struct(*) AS STRING)) + 64L)"
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """`rows` materialized, and marked for broadcast if they prove small. Otherwise a join shuffles as usual."""
     rows = materialize(rows)
-    if _may_broadcast(rows) and _sums(rows, ROW_BYTES)[0] <= MOST_BROADCAST_BYTES:
-        return F.broadcast(rows)
-    return rows
+    return F.broadcast(rows) if _is_small(rows) else rows
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
@@ -36,13 +36,30 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: s
     keys, groups = list(keys), materialize(groups)
     if not _may_broadcast(groups):
         return rows.join(groups, keys)
-    all_bytes, all_rows = _sums(groups, ROW_BYTES, size)
+    all_bytes, all_rows = _sums(groups, _ROW_BYTES, size)
     if all_bytes <= MOST_BROADCAST_BYTES:
         return rows.join(F.broadcast(groups), keys)
-    large = F.broadcast(groups.where(f"{size} / {all_rows} > {ROW_BYTES} / {MOST_BROADCAST_BYTES}"))
+    large = F.broadcast(groups.where(f"{size} / {all_rows} > {_ROW_BYTES} / {MOST_BROADCAST_BYTES}"))
     return rows.join(large, keys).unionByName(rows.join(large, keys, "left_anti").join(groups, keys))
 
 
+def near_builds(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`rows` without the builds that `wanted` lacks, unless that would take a shuffle; so callers still join.
+
+    Few builds become a filter, with which the scan skips whole files and row groups.
+    """
+    builds = wanted.select("build_id").distinct()
+    listed = [row.build_id for row in builds.take(MOST_LISTED_BUILDS + 1)]
+    if len(listed) <= MOST_LISTED_BUILDS:
+        return rows.where(f"build_id IN ({literals(listed)})" if listed else "false")
+    builds = materialize(builds)
+    return rows.join(F.broadcast(builds), "build_id", "left_semi") if _is_small(builds) else rows
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return _may_broadcast(rows) and _sums(rows, _ROW_BYTES)[0] <= MOST_BROADCAST_BYTES
+
+
 def _may_broadcast(rows: DataFrame) -> bool:
     """Whether the session allows broadcasts at all."""
     return not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")

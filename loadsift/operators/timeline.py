@@ -85,7 +85,7 @@ def with_active_users(samples: DataFrame, users: DataFrame, slot_s: int = 10) ->
     reports in order, after one carried in from before it. A sample meets just the one row of its slot, in which it
     finds its report by bisection. The only long window has one row per slot.
     """
-    slot, slot_key = f"{bucket_number('ts', slot_s)} AS slot", [*GENERATOR, "slot"]
+    slot, slot_key = f"{bucket_number('ts', slot_s)} AS slot", ["slot", *GENERATOR]
     slotted = samples.selectExpr("*", slot)
     reports = users.where("active IS NOT NULL").selectExpr(*GENERATOR, slot, "ts AS since", "active")
 

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadsift.operators import baseline, errors, gates, sla, summary
+from loadsift.operators.error_table import errors_of_runs
+from loadsift.operators.skew import near_builds
 from loadsift.plans.stages import run_stages
 from loadsift.reports import findings, records, trackers
 from loadsift.schemas import COMPARISON_COLUMNS, ERROR, ERROR_DETAILS, ERROR_EXAMPLES
@@ -18,7 +20,7 @@ from loadsift.scratch import materialize
 from loadsift.sinks.sample_store import SOURCE_TABLES, SampleStore
 from loadsift.sources.error_logs import parse_error_logs
 from loadsift.sources.error_uploads import parse_uploads
-from loadsift.sources.tables import Tables, near_builds
+from loadsift.sources.tables import Tables
 
 ERROR_SOURCES = ("table", "generators")
 VERDICT_COLUMNS = [
@@ -184,7 +186,8 @@ class RunAnalysis:
     def errors(self) -> DataFrame:
         """Each run's error summaries."""
         if self.options.errors_from == "table":
-            return errors.errors_of_runs(self.tables["error_records"], self.runs)
+            # Overlapping runs multiply the records of a few files, and rendering their texts is costly.
+            return errors_of_runs(self.tables["error_records"], self.runs).hint("rebalance", *ERROR)
         lines, uploads = (self._near_runs(self.tables[name]) for name in ("error_log_lines", "error_uploads"))
         found = errors.errors_of_generators(parse_error_logs(lines), parse_uploads(uploads))
         return found.join(self.runs, "build_id", "left_semi").selectExpr(
@@ -245,6 +248,13 @@ class RunAnalysis:
         return rows if self._all_runs else near_builds(rows, self.runs)
 
 
+def runs_with_channel(tables: Tables, channel: str) -> DataFrame:
+    """The runs whose project has a report channel set up; no other run's samples matter to that channel."""
+    channels = gates.report_channels(tables["project_settings"])
+    enabled = channels.where(F.col("enabled") & (F.col("channel") == channel))
+    return materialize(tables["test_runs"].join(enabled, "project_id", "left_semi"))
+
+
 def chosen_runs(tables: Tables, column: str, values: Sequence | None) -> DataFrame | None:
     """The runs with one of `values` in `column`; None stands for all runs on both sides."""
     return None if values is None else tables["test_runs"].where(F.col(column).isin(list(values)))

@@ -33,8 +33,7 @@ def downsample_users(
 
 def downsample_late_merge(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Correct stored one-minute points with late samples; one row per point that changed."""
-    folder = f"{output_folder(spark, output_dir)}/minute_points"
-    return points.merge_late_samples(Tables(spark, tables_dir), folder)
+    return points.merge_late_samples(Tables(spark, tables_dir), output_folder(spark, output_dir))
 
 
 def poll_high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadsift.functions.text import decode_for_log, printed_list
 from loadsift.jobs import files
 from loadsift.operators import errors
+from loadsift.operators.error_table import errors_of_runs
 from loadsift.operators.families import message_families
 from loadsift.operators.templates import body_templates
 from loadsift.reports.launch import error_logs
@@ -78,7 +79,7 @@ def top_errors(spark: SparkSession, tables_dir: str, places: int = 10) -> DataFr
 def error_table_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last record of each error key that the error table holds for the time of each run."""
     tables = Tables(spark, tables_dir)
-    return errors.errors_of_runs(tables["error_records"], tables["test_runs"])
+    return errors_of_runs(tables["error_records"], tables["test_runs"])
 
 
 def error_recurrence(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadsift.jobs.outputs import RunOutputs
 from loadsift.operators import sla
 from loadsift.operators.gates import report_channels
-from loadsift.plans.run_analysis import RunAnalysis
+from loadsift.plans.run_analysis import RunAnalysis, runs_with_channel
 from loadsift.reports.findings import FINDING, threshold_findings
 from loadsift.reports.trackers import PROJECT_ISSUE
 from loadsift.schemas import ERROR
@@ -91,4 +91,6 @@ def _analysis(spark: SparkSession, tables_dir: str) -> RunAnalysis:
 
 
 def _filed(spark: SparkSession, tables_dir: str, output_dir: str | None, tracker: str) -> DataFrame:
-    return RunOutputs(spark, output_folder(spark, output_dir)).file_issues(_analysis(spark, tables_dir), tracker)
+    tables = Tables(spark, tables_dir)
+    analysis = RunAnalysis(tables, runs_with_channel(tables, tracker))
+    return RunOutputs(spark, output_folder(spark, output_dir)).file_issues(analysis, tracker)

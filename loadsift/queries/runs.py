@@ -12,7 +12,7 @@ from loadsift.jobs.history import write_summaries
 from loadsift.jobs.outputs import RunOutputs
 from loadsift.operators import baseline, gates, sla
 from loadsift.operators.summary import TOTALS_COLUMNS, user_counts
-from loadsift.plans.run_analysis import DEFAULT_OPTIONS, Options, RunAnalysis
+from loadsift.plans.run_analysis import DEFAULT_OPTIONS, Options, RunAnalysis, runs_with_channel
 from loadsift.reports.records import RECORD_COLUMNS
 from loadsift.scratch import output_folder
 from loadsift.sinks.sample_store import SampleStore
@@ -119,8 +119,8 @@ def run_summary_records(spark: SparkSession, tables_dir: str, output_dir: str |
 
 def notification_events(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Queue an e-mail event for each run whose project wants one."""
-    outbox = RunOutputs(spark, output_folder(spark, output_dir)).notifications
-    return outbox.add_missing(RunAnalysis(Tables(spark, tables_dir)).notification_events).read()
+    tables, outbox = Tables(spark, tables_dir), RunOutputs(spark, output_folder(spark, output_dir)).notifications
+    return outbox.add_missing(RunAnalysis(tables, runs_with_channel(tables, "email")).notification_events).read()
 
 
 def purge_raw_data(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -107,11 +107,15 @@ def new_ado_issues(findings: DataFrame, existing: DataFrame, settings: DataFrame
 
 
 def new_engagement_issues(findings: DataFrame, existing: DataFrame, settings: DataFrame) -> DataFrame:
-    """Only an open issue with a finding's hash blocks it; one that was closed is filed anew."""
-    still_open = existing.where("tracker = 'engagement' AND status = 'Open'")
-    blocked = still_open.selectExpr("project_id", "source_id AS issue_hash").distinct()
+    """Only an open issue with a finding's hash blocks it. After one was closed, the finding counts as a new filing."""
+    earlier = (
+        existing.where("tracker = 'engagement'")
+        .groupBy(*exprs("project_id", "source_id AS issue_hash"))
+        .agg(*exprs("bool_or(status = 'Open') AS is_open", "max(issue_no) AS last_issue_no"))
+    )
+    unblocked = findings.join(earlier, PROJECT_ISSUE, "left").where("is_open IS NOT TRUE")
     return (
-        _file_once(findings.join(blocked, PROJECT_ISSUE, "left_anti"), _digest(PROJECT_ISSUE))
+        _file_once(unblocked, _digest([*PROJECT_ISSUE, "last_issue_no"]))
         .join(settings.selectExpr("project_id", "engagement.id AS engagement"), "project_id")
         .selectExpr(
             *PROJECT_ISSUE,

@@ -5,15 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadsift.schemas import TABLES
 
 # A half-read table would pass for a complete one, and for instance get known issues filed again.
 _READ_WHOLE = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
-MOST_LISTED_BUILDS = 1000
-
 
 @dataclass(frozen=True)
 class Tables:
@@ -33,12 +30,3 @@ class Tables:
         reader = self.spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", max_bytes_per_batch)
         # The braces make the path a pattern; the file source refuses a plain path that is a single file.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
-
-
-def near_builds(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Let the scan of `rows` skip the files of builds that aren't in `wanted`, if those are few enough to list.
-
-    Otherwise `rows` comes back as it is, so callers still join with what they want.
-    """
-    builds = [row.build_id for row in wanted.select("build_id").distinct().take(MOST_LISTED_BUILDS + 1)]
-    return rows if len(builds) > MOST_LISTED_BUILDS else rows.where(F.col("build_id").isin(builds))

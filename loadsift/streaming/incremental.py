@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loadsift.operators.skew import near_builds
 from loadsift.schemas import TABLES
 from loadsift.sinks.table import Table
-from loadsift.sources.tables import Tables, near_builds
+from loadsift.sources.tables import Tables
 
 DEFAULT_INTERVAL = "60 seconds"
 # In place of an interval: work off what has arrived, then stop.

@@ -23,7 +23,7 @@ from loadsift.sources.error_logs import parse_error_logs
 from loadsift.sources.error_uploads import parse_uploads
 from loadsift.sources.points import export_points
 from loadsift.sources.tables import Tables
-from tests.rows import at, frame, numbered, sample, upload
+from tests.rows import add_rows, at, error_record, frame, numbered, run, sample, upload, write_tables
 from tests.support import assert_same_rows, files_under, read_documents, rows_of
 
 
@@ -111,6 +111,18 @@ def test_unreadable_trackers_get_nothing_while_e_mails_go_out(spark, tables, exp
     assert all(record["test_status"]["percentage"] == 100 for record in records("summary_records"))
 
 
+def test_a_finding_is_queued_again_only_after_its_issue_was_closed(spark, tables, tmp_path):
+    rows = {"test_runs": [run()], "error_records": [error_record(1)]}
+    folder = write_tables(tmp_path / "tables", project_settings=rows_of(tables["project_settings"]), **rows)
+    outputs, analysis = RunOutputs(spark, f"{tmp_path}/output"), RunAnalysis(Tables(spark, folder))
+    [queued] = outputs.file_issues(analysis, "engagement").collect()
+    assert outputs.file_issues(analysis, "engagement").count() == 1
+
+    closed = {"issue_no": 1, "tracker": "engagement", "project_id": 900, "status": "Closed"}
+    add_rows(folder, "tracker_issues", [{**closed, "source_id": queued.issue_hash}])
+    assert [outputs.file_issues(analysis, "engagement").count() for _ in range(2)] == [2, 2]
+
+
 def test_issues_can_be_filed_from_logs_and_uploads(spark, tables, tmp_path):
     [report] = finish_distributed_runs(tables, str(tmp_path), [9001], Options(errors_from="generators")).collect()
     reported = (parse_error_logs(tables["error_log_lines"]), parse_uploads(tables["error_uploads"]))
@@ -296,7 +308,7 @@ def test_late_samples_complete_the_stored_points(spark, tables, expected, tmp_pa
     written = files_under(tmp_path)
     assert_same_rows(points.merge_late_samples(tables, str(tmp_path)), expected("downsample_late_merge"))
     assert files_under(tmp_path) == written
-    stored = points.RequestPoints(tables, str(tmp_path)).results.read()
+    stored = Table.open(spark, f"{tmp_path}/merged_points").read()
     assert_same_rows(stored, expected("downsample_requests", "width_s = 60"))
 
 

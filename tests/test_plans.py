@@ -5,18 +5,19 @@ import re
 import pytest
 
 from loadsift.jobs.points import backfill_user_points
-from loadsift.operators import downsampling, errors, history, polling, sla, summary, timeline
+from loadsift.operators import downsampling, history, polling, sla, summary, timeline
+from loadsift.operators.error_table import errors_of_runs
+from loadsift.operators.skew import near_builds
 from loadsift.reports.findings import error_findings
 from loadsift.sources.error_uploads import parse_uploads
 from loadsift.sources.jtl import parse_results, samples
-from loadsift.sources.tables import near_builds
 
 OPERATORS = {
     "points": lambda t: downsampling.request_points(t["request_samples"]),
     "polled points": lambda t: polling.polled_points(t["request_samples"]),
     "figures": lambda t: summary.request_figures(t["request_samples"]),
     "as-of join": lambda t: timeline.load_response_curve(t["request_samples"], t["user_samples"]),
-    "range join": lambda t: error_findings(errors.errors_of_runs(t["error_records"], t["test_runs"]), t["test_runs"]),
+    "range join": lambda t: error_findings(errors_of_runs(t["error_records"], t["test_runs"]), t["test_runs"]),
     "rules": lambda t: sla.backtest(t["comparison_history"], t["sla_rules"]),
     "uploads": lambda t: parse_uploads(t["error_uploads"]),
 }

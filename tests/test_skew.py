@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from loadsift.operators import buckets, downsampling, errors, skew, timeline
+from loadsift.operators import buckets, downsampling, skew, timeline
+from loadsift.operators.error_table import errors_of_runs
 from loadsift.operators.ranking import spread
 from loadsift.queries import catalog
 from loadsift.queries.sql import statement
@@ -54,6 +55,17 @@ def test_a_hot_group_is_joined_where_it_lies(spark, monkeypatch, small_partition
     assert joined.where("g = -1").select(F.spark_partition_id()).distinct().count() == 8
 
 
+@pytest.mark.parametrize(("listed", "most_bytes", "kept"), [(1000, 0, 2), (1, 2**20, 2), (1, 0, 3)])
+def test_other_builds_are_left_out_whenever_that_takes_no_shuffle(spark, monkeypatch, listed, most_bytes, kept):
+    monkeypatch.setattr(skew, "MOST_LISTED_BUILDS", listed)
+    monkeypatch.setattr(skew, "MOST_BROADCAST_BYTES", most_bytes)
+    builds = ["it's ${odd} \\", "plain", "unwanted"]
+    samples = frame(spark, "request_samples", [sample(build_id=build) for build in builds])
+    wanted = frame(spark, "test_runs", list(map(run, builds[:2])))
+    assert sorted(row.build_id for row in skew.near_builds(samples, wanted).collect()) == builds[:kept]
+    assert skew.near_builds(samples, wanted.limit(0)).isEmpty()
+
+
 def test_spread_rows_stay_spread_after_an_aggregation_on_the_same_keys(spark):
     counts = spark.range(1000).groupBy("id").count()
     assert spread(counts, "id").select(F.spark_partition_id()).distinct().count() >= 8
@@ -74,7 +86,7 @@ def test_overlapping_runs_of_any_length_get_their_last_records(spark):
         for record in sorted(records, key=lambda record: record["ts"])
         if each["start_time"] <= record["ts"] <= (each["end_time"] or record["ts"])
     }
-    found = errors.errors_of_runs(frame(spark, "error_records", records), frame(spark, "test_runs", runs))
+    found = errors_of_runs(frame(spark, "error_records", records), frame(spark, "test_runs", runs))
     assert sorted((row[:2], row.record_id) for row in found.collect()) == sorted(expected.items())
 
 
