@@ -7,8 +7,8 @@ an ordinary Spark write to a new folder, which counts once a small manifest list
     <table>/_cleared/commit=7/   keys whose earlier rows no longer count
     <table>/_manifests/7.json    the commits that make up the table from then on
 
-Nothing is ever overwritten or removed. After `compact`, `expired` names the folders that retention may drop.
-A table takes one writer at a time.
+Nothing is ever overwritten or removed. After `compact`, `expired` names the folders that retention may drop; of the
+manifests, only the newest is needed. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -61,6 +61,7 @@ class Table:
     layout: Callable[[DataFrame], DataFrame] | None = None
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    _seen_version: int = field(default=0, init=False, repr=False, compare=False)
 
     @classmethod
     def of_json(cls, spark: SparkSession, path: str, key: Sequence[str], keep_nulls: bool = False) -> Table:
@@ -166,7 +167,7 @@ class Table:
         manifest = self._manifest()
         if batch_id is not None and batch_id <= manifest.last_batch:
             return self
-        number = 1 + max([0, *self._numbers_in(self.path), *self._numbers_in(self._cleared_path)])
+        number = self._unused_number(manifest)
         earlier = [] if from_scratch else manifest.commits
         commit = _Commit(
             number,
@@ -213,16 +214,31 @@ class Table:
             rows = rows.alias("old").join(newest.alias("new"), F.expr(outdated), "left_anti")
         return rows.drop("commit")
 
+    def _unused_number(self, manifest: _Manifest) -> int:
+        """The number for the next commit, past the leftovers of interrupted writes."""
+        folder = Folder(self.spark, self.path)
+        number = 1 + max((commit.number for commit in manifest.commits), default=0)
+        while folder.has(f"commit={number}") or folder.has(f"_cleared/commit={number}"):
+            number += 1
+        return number
+
     def _numbers_in(self, path: str) -> list[int]:
         names = Folder(self.spark, path).names()
         return [int(name.removeprefix("commit=")) for name in names if name.startswith("commit=")]
 
     def _manifest(self) -> _Manifest:
         folder = Folder(self.spark, f"{self.path}/_manifests")
-        versions = [int(name.removesuffix(".json")) for name in folder.names() if name.endswith(".json")]
-        if not versions:
+        # A stream adds a manifest per batch, so they are listed only if there is no known one to go on from.
+        version = self._seen_version
+        if not folder.has(f"{version}.json"):
+            names = [name for name in folder.names() if name.endswith(".json")]
+            version = max((int(name.removesuffix(".json")) for name in names), default=0)
+        while folder.has(f"{version + 1}.json"):
+            version += 1
+        self._seen_version = version
+        if not version:
             return _Manifest()
-        stored = json.loads(folder.read_text(f"{max(versions)}.json"))
+        stored = json.loads(folder.read_text(f"{version}.json"))
         return _Manifest(**{**stored, "commits": [_Commit(**commit) for commit in stored["commits"]]})
 
     def _written_manifest(self) -> _Manifest:
@@ -235,6 +251,7 @@ class Table:
         definition = {name: getattr(self, name) for name in ("key", "partition_by", "file_format", "options")}
         text = json.dumps({**asdict(manifest), "definition": definition})
         Folder(self.spark, f"{self.path}/_manifests").publish_text(f"{manifest.version}.json", text)
+        self._seen_version = manifest.version
 
 
 def sorted_by(*columns: str) -> Callable[[DataFrame], DataFrame]:

@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from loadsift.filesystem import Folder
 from loadsift.scratch import output_folder, shared_folder
 from loadsift.sinks.documents import Documents
 from loadsift.sinks.table import Table
@@ -51,6 +52,19 @@ def test_a_failed_write_changes_nothing(spark, tmp_path, pairs):
     assert content(table.replace(pairs("('a', 3)"))) == [("a", 3)]
 
 
+def test_a_table_in_use_lists_no_folder_and_still_sees_other_writers(spark, tmp_path, pairs, monkeypatch):
+    table = Table(spark, str(tmp_path), ["k"]).append(pairs("('a', 1)"))
+    other = Table.open(spark, str(tmp_path)).append(pairs("('b', 2)"))
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "names")
+        assert content(table.replace(pairs("('a', 3)"))) == [("a", 3), ("b", 2)]
+
+    other.delete(pairs("('b', 0)")).compact()
+    for version in range(1, 5):
+        (tmp_path / "_manifests" / f"{version}.json").unlink()
+    assert content(table) == [("a", 3)]
+
+
 def test_a_repeated_batch_is_ignored(spark, tmp_path, pairs):
     table = Table(spark, str(tmp_path), ["k"], partition_by=["v"])
     for batch_id, value in [(0, 1), (1, 2), (1, 3), (0, 4)]:
