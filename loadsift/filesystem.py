@@ -7,14 +7,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that holds `path`, and the path as that system takes it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 class Folder:
     """A folder that needn't exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._new_path(path)
-        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._root = hadoop_path(spark, path)
 
     def exists(self) -> bool:
         return self._files.exists(self._root)

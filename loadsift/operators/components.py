@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from loadsift.functions.sql import exprs
-from loadsift.scratch import materialize
+from loadsift.scratch import Workspace, materialize
 
 
 def component_roots(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -16,16 +16,18 @@ def component_roots(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     There is one graph per value of `keys`, and each edge leads from a `node` to a lesser `parent`. Every pass ties
     a node's parents to the least of them and moves all edges up one level, which halves the depth of each tree.
     """
-    edges = materialize(edges)
-    while not _are_stars(edges, keys):
-        least = edges.groupBy(*keys, "node").agg(*exprs("min(parent) AS least"))
-        tied = edges.join(least, [*keys, "node"]).selectExpr(
-            *keys, "IF(parent = least, node, parent) AS node", "least AS parent"
-        )
-        above = least.selectExpr(*keys, "node AS parent", "least AS grandparent")
-        lifted = tied.join(above, [*keys, "parent"], "left")
-        edges = materialize(lifted.selectExpr(*keys, "node", "coalesce(grandparent, parent) AS parent").distinct())
-    return edges.withColumnRenamed("parent", "root")
+    with Workspace(edges.sparkSession) as work:
+        edges = work.save(edges.distinct())
+        while not _are_stars(edges, keys):
+            # Saved, since Spark splits the hot key of a giant component only in joins of two plain shuffles.
+            least = work.save(edges.groupBy(*keys, "node").agg(*exprs("min(parent) AS least")))
+            tied = edges.join(least, [*keys, "node"]).selectExpr(
+                *keys, "IF(parent = least, node, parent) AS node", "least AS parent"
+            )
+            above = least.selectExpr(*keys, "node AS parent", "least AS grandparent")
+            lifted = tied.join(above, [*keys, "parent"], "left")
+            edges = work.save(lifted.selectExpr(*keys, "node", "coalesce(grandparent, parent) AS parent").distinct())
+        return materialize(edges.withColumnRenamed("parent", "root"))
 
 
 def _are_stars(edges: DataFrame, keys: Sequence[str]) -> bool:

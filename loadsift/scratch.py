@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadsift.filesystem import hadoop_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup = threading.Lock()
@@ -37,3 +39,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now into a reliable checkpoint, so that several readers don't each repeat the work."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+class Workspace:
+    """Parquet tables for the steps of one long computation, in a new folder that goes when the `with` block ends.
+
+    Unlike a checkpoint, a table can be read column by column and tells the planner its true size. A result that
+    outlives the block must be materialized inside it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = f"{shared_folder(spark)}/work-{uuid.uuid4().hex}"
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_) -> None:
+        files, folder = hadoop_path(self._spark, self._folder)
+        files.delete(folder, True)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` now, and return them as read back from the workspace."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
