@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 
 PORTION_SIZE = 2**19
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**21
+
 
 def add_columns(
     rows: DataFrame, inputs: Sequence[Column | str], schema: str, compute: Callable[..., Iterable]
@@ -24,7 +27,12 @@ def add_columns(
 
     `compute` gets an Arrow array per input and returns the values of each new column. It sees as many rows at a time
     as make up `PORTION_SIZE` bytes or elements of the first input, however long single values are.
+
+    Unless the session has its own limit for Arrow batches, it gets one of 2 MB. Spark's default lets texts fill tens
+    of megabytes, of which the JVM and the Python worker each hold several copies.
     """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
