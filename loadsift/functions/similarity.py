@@ -25,6 +25,8 @@ SIMILAR_ABOVE = 0.7
 _LONG_TEXT = 200
 _STRETCHES = re.compile(b"\x01+")
 _HISTOGRAM_SLOTS = 128
+# Finding common subsequences in so many characters of models costs about as much as one exact comparison.
+_CHARS_PER_COMPARISON = 4000
 
 # The code travels with the tasks, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,21 +72,30 @@ class Model:
 
 
 class Models:
-    """Several models. Those that share too few characters with a text to resemble it are ruled out all at once."""
+    """Several models. Those that two cheap upper bounds show not to resemble a text are ruled out all at once."""
 
     def __init__(self, texts: Sequence[str] = ()):
         self.members = [Model(text) for text in texts]
         self._histograms = np.array([_histogram(text) for text in texts], np.int64).reshape(-1, _HISTOGRAM_SLOTS)
+        self._subsequences = Subsequences()
 
     def add(self, text: str) -> None:
         self.members.append(Model(text))
         self._histograms = np.vstack([self._histograms, _histogram(text)])
 
     def candidates(self, text: str, threshold: float) -> np.ndarray:
-        """The places of the models that `text` might resemble, the most promising first."""
-        own = _histogram(text)
-        unmatched, lengths = np.abs(self._histograms - own).sum(axis=1), self._histograms.sum(axis=1) + len(text)
-        best_case = np.where(lengths, (lengths - unmatched) / np.maximum(lengths, 1), 1)
+        """The places of the models that `text` might resemble in either direction, the most promising first.
+
+        Matching characters are among those that both texts have, and they form a common subsequence.
+        """
+        sizes = self._histograms.sum(axis=1)
+        lengths = sizes + len(text)
+        common = np.minimum(self._histograms, _histogram(text)).sum(axis=1)
+        if (np.count_nonzero(2 * common > threshold * lengths) - 2) * _CHARS_PER_COMPARISON > sizes.sum():
+            for model in self.members[len(self._subsequences) :]:
+                self._subsequences.add(model.text)
+            common = self._subsequences.longest(text)
+        best_case = np.where(lengths, 2 * common / np.maximum(lengths, 1), 1)
         places = np.flatnonzero(best_case > threshold)
         return places[np.argsort(-best_case[places])]
 
@@ -93,6 +104,39 @@ class Models:
         return any(self.members[place].resembles(text, threshold) for place in self.candidates(text, threshold))
 
 
+class Subsequences:
+    """The longest common subsequences with many texts at once, bit-parallel (Crochemore et al., 2001).
+
+    The texts lie side by side in one integer, a bit per character, with a spare bit after each to stop its carries.
+    """
+
+    def __init__(self):
+        self._places_of: Counter[str] = Counter()
+        self._all_places, self._starts = 0, [0]
+
+    def __len__(self) -> int:
+        return len(self._starts) - 1
+
+    def add(self, text: str) -> None:
+        own, start = Counter(), self._starts[-1]
+        for place, character in enumerate(text):
+            own[character] |= 1 << place
+        for character, places in own.items():
+            self._places_of[character] |= places << start
+        self._all_places |= ((1 << len(text)) - 1) << start
+        self._starts.append(start + len(text) + 1)
+
+    def longest(self, text: str) -> np.ndarray:
+        """The length of the longest subsequence that `text` shares with each text added."""
+        unmatched = self._all_places
+        for character in text:
+            hits = unmatched & self._places_of[character]
+            unmatched = ((unmatched + hits) | (unmatched ^ hits)) & self._all_places
+        matched = (unmatched ^ self._all_places).to_bytes(self._starts[-1] // 8 + 1, "little")
+        bits = np.unpackbits(np.frombuffer(matched, np.uint8), bitorder="little")
+        return np.add.reduceat(bits, self._starts[:-1], dtype=np.int64)
+
+
 def _histogram(text: str) -> np.ndarray:
     return np.bincount(np.frombuffer(text.encode("utf-32-le"), np.int32) % _HISTOGRAM_SLOTS, minlength=_HISTOGRAM_SLOTS)
 
@@ -176,13 +220,14 @@ def linked_places(texts: str, split: str, threshold: float) -> Column:
     """
 
     def link(members: list[str], divide: int) -> np.ndarray:
-        models, roots = Models(members), np.arange(len(members))
+        models, roots = Models(members[: divide or None]), np.arange(len(members))
         for new in range(divide, len(members)):
             others = models.candidates(members[new], threshold)
             others = others[others < (divide or new)]
+            own = Model(members[new])
             while others.size:
                 old, others = others[0], others[1:]
-                if any(models.members[a].resembles(members[b], threshold) for a, b in [(old, new), (new, old)]):
+                if models.members[old].resembles(own.text, threshold) or own.resembles(members[old], threshold):
                     roots[roots == max(roots[old], roots[new])] = min(roots[old], roots[new])
                     others = others[roots[others] != roots[new]]
         return roots

@@ -57,7 +57,9 @@ def request_profiles(history: DataFrame) -> DataFrame:
     return usual.selectExpr(*PROFILED_REQUEST, "ln(1 + typical) AS speed", "ln((1 + worst) / (1 + typical)) AS tail")
 
 
-def fit_clusters(profiles: DataFrame, clusters: int = 5, unsettled_share: float = 0.015) -> Clustering:
+def fit_clusters(
+    profiles: DataFrame, clusters: int = 5, unsettled_share: float = 0.015, most_steps: int = 300
+) -> Clustering:
     """K-means, one aggregation per step, until at most `unsettled_share` of the profiles would still move.
 
     It starts from equal bands of speed and can only improve on them. Each step returns a few sums per cluster.
@@ -69,7 +71,7 @@ def fit_clusters(profiles: DataFrame, clusters: int = 5, unsettled_share: float
     ranked = number_rows(profiles.selectExpr("speed", "tail", "0 AS one_group"), ["one_group"], ["speed", "tail"], "k")
     bands = ranked.groupBy(*exprs(f"(k - 1) * {clusters} DIV {size} AS cluster")).agg(*exprs(*_SUMS)).collect()
     seeds, centers = [], sorted(set(_means(bands).values()))
-    while True:
+    for _ in range(most_steps):
         steps = exprs(f"{_nearest(seeds)} AS former", f"{_nearest(centers)} AS cluster")
         moves = profiles.groupBy(*steps).agg(*exprs(*_SUMS)).collect()
         means = _means(moves)
@@ -80,6 +82,7 @@ def fit_clusters(profiles: DataFrame, clusters: int = 5, unsettled_share: float
         else:
             in_order = sorted(zip(centers, seeds))
             return Clustering([seed for _, seed in in_order], [center for center, _ in in_order])
+    raise RuntimeError(f"The clusters haven't settled after {most_steps} steps")
 
 
 def _means(sums: list) -> dict[int, Point]:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from loadsift.functions.similarity import SIMILAR_ABOVE, similarity
 from loadsift.functions.sql import exprs
-from loadsift.operators.exemplars import BATCH_SIZE, choose_dissimilar, narrow_down
+from loadsift.operators.exemplars import BATCH_SIZE, choose_dissimilar, narrow_kept
 from loadsift.operators.history import numbered_runs
-from loadsift.operators.ranking import number_rows, spread, top_rows
+from loadsift.operators.ranking import number_rows, spread, top_rows, with_totals
 from loadsift.schemas import ERROR, ERROR_DETAILS, ERROR_EXAMPLES, GENERATOR, TEST, TEST_ENV
 from loadsift.scratch import materialize
 
@@ -32,7 +32,7 @@ def summarize_logs(logged: DataFrame, threshold: float = SIMILAR_ABOVE, batch_si
     )
     examples = choose_dissimilar(offers, LOGGED_ERROR, threshold, batch_size=batch_size)
     later_stages = {"new_params": "params", "new_messages": "message"}
-    examples = narrow_down(spread(examples, *LOGGED_ERROR), "kept", later_stages, threshold)
+    examples = narrow_kept(examples, LOGGED_ERROR, later_stages, threshold, batch_size)
     errors = bodies.groupBy(*LOGGED_ERROR).agg(*exprs("sum(lines) AS error_count", "min(first_line) AS first_line"))
     return errors.join(examples, LOGGED_ERROR).selectExpr(
         *LOGGED_ERROR,
@@ -61,11 +61,8 @@ def representative_bodies(
 
 def body_similarity(logged: DataFrame, threshold: float = SIMILAR_ABOVE) -> DataFrame:
     """How close each distinct body of a log is to the first body of its error key."""
-    bodies = materialize(
-        logged.groupBy(*LOGGED_ERROR, "body").agg(*exprs("min(line_no) AS line_no", "count(*) AS occurrences"))
-    )
-    firsts = bodies.groupBy(*LOGGED_ERROR).agg(*exprs("min_by(body, line_no) AS first_body"))
-    pairs = spread(bodies.join(firsts, LOGGED_ERROR), *GENERATOR, "line_no")
+    bodies = logged.groupBy(*LOGGED_ERROR, "body").agg(*exprs("min(line_no) AS line_no", "count(*) AS occurrences"))
+    pairs = spread(with_totals(bodies, LOGGED_ERROR, "min_by(body, line_no) AS first_body"), *GENERATOR, "line_no")
     return pairs.withColumn("similarity", similarity("body", "first_body")).selectExpr(
         *GENERATOR, "line_no", "error_key", "occurrences", "similarity", f"similarity > {threshold}D AS similar"
     )

@@ -17,7 +17,7 @@ from loadsift.functions.similarity import SIMILAR_ABOVE, dissimilar_places, unli
 from loadsift.functions.sql import exprs
 from loadsift.operators.ranking import spread, top_rows
 from loadsift.operators.skew import join_groups
-from loadsift.scratch import materialize
+from loadsift.scratch import Workspace, materialize
 
 BATCH_SIZE = 500
 LOT_SIZE = 100
@@ -37,13 +37,15 @@ def choose_dissimilar(
     """
     pending = offers.selectExpr(*keys, "offer", "0 AS taken")
     passes = []
-    while True:
-        settled = materialize(_settle_next(pending, keys, threshold, limit, batch_size))
-        passes.append(settled.select(*keys, "kept"))
-        unfinished = settled.where("batch_was_full" if limit is None else f"batch_was_full AND taken < {limit}")
-        if unfinished.isEmpty():
-            break
-        pending = materialize(_still_new(pending, unfinished, keys, threshold))
+    with Workspace(offers.sparkSession) as work:
+        while True:
+            settled = materialize(_settle_next(pending, keys, threshold, limit, batch_size))
+            passes.append(settled.select(*keys, "kept"))
+            unfinished = settled.where("batch_was_full" if limit is None else f"batch_was_full AND taken < {limit}")
+            if unfinished.isEmpty():
+                break
+            # A checkpoint would hand on its estimated size, which gains digits so fast that planning comes to a halt.
+            pending = work.save(_still_new(pending, unfinished, keys, threshold))
     if len(passes) == 1:
         return passes[0]
     kept = "sort_array(flatten(collect_list(kept)))"
@@ -51,6 +53,23 @@ def choose_dissimilar(
     return reduce(DataFrame.unionByName, passes).groupBy(*keys).agg(*exprs(f"{kept} AS kept"))
 
 
+def narrow_kept(
+    chosen: DataFrame, keys: Sequence[str], stages: Mapping[str, str], threshold: float, batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """`narrow_down` what `choose_dissimilar` has kept. A list longer than a batch is spread out for each stage."""
+    is_long = f"size(kept) > {batch_size}"
+    short = narrow_down(spread(chosen.where(f"NOT {is_long}"), *keys), "kept", stages, threshold)
+    long, offered = chosen.where(is_long), "kept"
+    if long.isEmpty():
+        return short
+    for name, field in stages.items():
+        items = long.selectExpr(*keys, f"explode({offered}) AS item")
+        offers = items.selectExpr(*keys, f"struct(item.position AS position, item.{field} AS text, item) AS offer")
+        lists = choose_dissimilar(materialize(offers), keys, threshold, batch_size=batch_size)
+        long, offered = long.join(lists.selectExpr(*keys, f"kept.item AS {name}"), list(keys)), name
+    return short.unionByName(long)
+
+
 def narrow_down(
     rows: DataFrame, offers: str, stages: Mapping[str, str], threshold: float = SIMILAR_ABOVE, limit: int | None = None
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from loadsift.operators.ranking import number_rows, over, spread, with_totals
 from loadsift.schemas import TEST
 from loadsift.scratch import materialize
 
-BLOCK_SIZE = 512
+BLOCK_SIZE = 256
 
 _BLOCK = [*TEST, "block"]
 _PARTNER = [*TEST, "partner"]

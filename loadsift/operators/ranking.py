@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadsift.functions.sql import exprs
+from loadsift.operators.skew import join_groups
 from loadsift.scratch import materialize
 
 
@@ -67,6 +68,7 @@ def number_pieces(rows: DataFrame, keys: Sequence[str], piece: str, name: str) -
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """Add aggregates of each row's group. Unlike a window, an aggregate and a join both cope with a huge group."""
+    """Add aggregates of each row's group. Unlike a window, this never gathers a huge group in one task."""
     rows = materialize(rows)
-    return rows.join(rows.groupBy(*keys).agg(*exprs(*aggregates)), list(keys))
+    groups = rows.groupBy(*keys).agg(*exprs(*aggregates, "count(*) AS _members"))
+    return join_groups(rows, groups, keys, "_members").drop("_members")

@@ -13,10 +13,15 @@ Bodies are never compared with each other; everything is counting and joining.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loadsift.functions.sql import exprs, literal
 from loadsift.operators.ranking import with_totals
+from loadsift.operators.skew import join_groups
 from loadsift.schemas import ERROR
 from loadsift.scratch import materialize
 
@@ -27,15 +32,14 @@ _MASKS = {
 _MARKER = "|".join(
     [
         r"</?[A-Za-z][\w-]*+>?",
-        r'"[\w -]{1,60}+" *+: *+"?',
+        r'"[\w -]++" *+: *+"?',
         r'" *+[,}\]]',
         r" at (?=[\w.$/{}]++\()",
         r": ",
     ]
 )
 _IS_FRAME = "marker = ' at '"
-# Bodies come from tab-separated lines, so a tab is free to start each piece. This finds up to 8 pieces said again.
-_REPEATED_PIECES = r"((?:\t[^\t]*+){1,8}?)(?:\1(?![^\t]))++"
+_REPEAT = re.compile(r"(.+?)\1+", re.DOTALL)
 _PLACEHOLDER = r"\{\{([\w-]+)\}\}"
 
 
@@ -84,6 +88,7 @@ def with_templates(logged: DataFrame, min_share: float = 0.01, min_keys: int = 2
             *ERROR,
             "body",
             "lines",
+            f"md5(to_json(array({', '.join(ERROR)}, body))) AS body_id",
             f"array_prepend(regexp_extract_all(masked, {literal(_MARKER)}, 0), '') AS markers",
             f"split(masked, {literal(_MARKER)}) AS texts",
             "xxhash64(array_distinct(markers)) AS layout",
@@ -91,21 +96,40 @@ def with_templates(logged: DataFrame, min_share: float = 0.01, min_keys: int = 2
     )
     word = literal(r"[\w-]+")
     field = f"IF({_IS_FRAME}, 'frame', coalesce(nullif(regexp_extract(marker, {word}, 0), ''), 'text'))"
-    is_fixed = "trim(text) = '' OR array_contains(fixed, xxhash64(marker, text))"
-    piece = f"concat('\t', marker, IF({is_fixed}, text, concat('{{{{', {field}, '}}}}')))"
-    pieces = f"array_join(zip_with(markers, texts, (marker, text) -> {piece}), '')"
-    template = f"replace(regexp_replace({pieces}, {literal(_REPEATED_PIECES)}, '$1'), '\t', '')"
-    fixed = _fixed_texts(bodies, min_share, min_keys)
-    return bodies.join(fixed, "layout", "left").selectExpr(*ERROR, "body", "lines", f"{template} AS template")
+    is_fixed = "trim(texts[place]) = '' OR array_contains(fixed, xxhash64(layout, marker, texts[place]))"
+    piece = f"concat(marker, IF({is_fixed}, texts[place], concat('{{{{', {field}, '}}}}')))"
+    pieces = F.expr(f"transform(markers, (marker, place) -> {piece})")
+    with_fixed = bodies.join(_fixed_texts(bodies, min_share, min_keys), "body_id", "left")
+    return with_fixed.select(*ERROR, "body", "lines", _folded(pieces).alias("template"))
 
 
 def _fixed_texts(bodies: DataFrame, min_share: float, min_keys: int) -> DataFrame:
-    """Per layout, the hashes of the markers and texts that belong to the page itself."""
+    """Per body, the hashes of those of its markers and texts that belong to the page itself."""
     fields = """array_distinct(zip_with(markers, texts, (marker, text) ->
-        struct(marker AS marker, xxhash64(marker, text) AS text_id)))"""
-    uses = bodies.selectExpr("layout", "error_key", f"inline({fields})").where(f"NOT {_IS_FRAME}")
-    texts = uses.groupBy("layout", "marker", "text_id").agg(*exprs("count(DISTINCT error_key) AS support"))
+        struct(marker AS marker, xxhash64(layout, marker, text) AS text_id)))"""
+    uses = bodies.selectExpr("body_id", "layout", "error_key", f"inline({fields})").where(f"NOT {_IS_FRAME}")
+    texts = uses.groupBy("layout", "marker", "text_id").agg(
+        *exprs("count(DISTINCT error_key) AS support", "count(*) AS uses")
+    )
     fixed = with_totals(texts, ["layout", "marker"], "sum(support) AS field_support").where(
         f"support = field_support OR support >= greatest({min_keys}, {min_share} * field_support)"
     )
-    return fixed.groupBy("layout").agg(*exprs("collect_list(text_id) AS fixed"))
+    fixed_uses = join_groups(uses.select("body_id", "text_id"), fixed.select("text_id", "uses"), ["text_id"], "uses")
+    return fixed_uses.groupBy("body_id").agg(*exprs("collect_list(text_id) AS fixed"))
+
+
+def _folded(pieces: Column) -> Column:
+    """The pieces joined, after every run of them that is said again at once, however long, is folded into one."""
+
+    def fold(pieces: list[str]) -> str:
+        letters = {piece: chr(number) for number, piece in enumerate(dict.fromkeys(pieces))}
+        spelled, folds = "".join(map(letters.get, pieces)), len(pieces) - len(letters)
+        while folds:
+            spelled, folds = _REPEAT.subn(r"\1", spelled)
+        return spelled.translate(list(letters))
+
+    @F.arrow_udf("STRING")
+    def fold_each(bodies: pa.Array) -> pa.Array:
+        return pa.array(map(fold, bodies.to_pylist()), pa.string())
+
+    return fold_each(pieces)

@@ -6,10 +6,11 @@ import re
 from collections import defaultdict
 from difflib import SequenceMatcher
 from functools import reduce
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import pytest
 
+from loadsift.functions.similarity import Models, Subsequences
 from loadsift.functions.text import LOG_DECODING
 from loadsift.operators import errors
 from loadsift.operators.families import message_families
@@ -155,6 +156,44 @@ def test_templates_recover_the_pages_that_bodies_were_made_from(spark):
     assert sorted(row["fields"] for row in found) == [["detail"], ["p", "id"], ["text", "frame"]]
 
 
+def test_wide_rows_and_long_keys_give_one_template_each(spark):
+    draw, name, values = random.Random(8), "a_long_name_" * 9, iter(range(10**5))
+
+    def cells(count: int) -> str:
+        return "".join(f"<c{column}>{next(values)}</c{column}>" for column in range(count))
+
+    def table(columns: int) -> str:
+        return f"<table>{''.join(f'<tr>{cells(columns)}</tr>' for _ in range(draw.randint(1, 9)))}</table>"
+
+    bodies = [body for _ in range(20) for body in (table(4), table(30), f'{{"{name}": "{next(values)}"}}')]
+    lines = numbered([log_line(f"key{k}", body=body) for k, body in enumerate(bodies)])
+    found = rows_of(body_templates(parse_error_logs(frame(spark, "error_log_lines", lines))))
+    assert sorted((len(row["fields"]), row["lines"]) for row in found) == [(1, 20), (4, 20), (30, 20)]
+    assert [name] in [row["fields"] for row in found]
+
+
+def test_common_subsequences_are_those_of_the_textbook_table():
+    def longest(one: str, other: str) -> int:
+        row = [0] * (len(other) + 1)
+        for character in one:
+            diagonal = [length + (character == theirs) for length, theirs in zip(row, other)]
+            row = list(accumulate(map(max, row[1:], diagonal), max, initial=0))
+        return row[-1]
+
+    texts, packed = drifting_texts(9, 40), Subsequences()
+    for text in texts:
+        packed.add(text)
+    assert all(packed.longest(text).tolist() == [longest(text, other) for other in texts] for text in texts)
+
+
+def test_unrelated_messages_never_reach_the_exact_comparison():
+    draw = random.Random(10)
+    words = ["".join(draw.choices("etaoinshrdlu", k=5)) for _ in range(300)]
+    messages = [" ".join(draw.choices(words, k=12)) for _ in range(300)]
+    models = Models(messages[50:])
+    assert not any(len(models.candidates(message, 0.7)) for message in messages[:50])
+
+
 def test_every_body_holds_the_fixed_text_of_its_template_in_order(logged):
     rows = rows_of(with_templates(logged))
     assert sum(row["lines"] for row in rows) == logged.count()

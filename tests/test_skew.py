@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadsift.operators import buckets, downsampling, skew, timeline
 from loadsift.operators.error_table import errors_of_runs
-from loadsift.operators.ranking import spread
+from loadsift.operators.ranking import spread, with_totals
 from loadsift.queries import catalog
 from loadsift.queries.sql import statement
 from tests.rows import at, error_record, frame, run, sample, user_report
@@ -55,6 +55,25 @@ def test_a_hot_group_is_joined_where_it_lies(spark, monkeypatch, small_partition
     assert joined.where("g = -1").select(F.spark_partition_id()).distinct().count() == 8
 
 
+@pytest.mark.parametrize("broadcasts", ["1", "-1"], ids=["by a checked broadcast", "by a split shuffle"])
+def test_totals_leave_a_key_with_most_rows_in_several_tasks(spark, small_partitions, broadcasts):
+    sizes = [
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+    ]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasts)
+    for name in sizes:
+        spark.conf.set(name, "10k")
+    try:
+        rows = spark.range(100_000, numPartitions=8).selectExpr("IF(id % 5 > 0, -1, id % 500) AS g", "id")
+        totals = with_totals(rows, ["g"], "count(*) AS n").selectExpr("*", "spark_partition_id() AS task")
+        hot = [row for row in rows_of(totals) if row["g"] == -1]
+    finally:
+        for name in sizes:
+            spark.conf.unset(name)
+    assert {row["n"] for row in hot} == {len(hot)} == {80_000} and len({row["task"] for row in hot}) >= 4
+
+
 @pytest.mark.parametrize(("listed", "most_bytes", "kept"), [(1000, 0, 2), (1, 2**20, 2), (1, 0, 3)])
 def test_other_builds_are_left_out_whenever_that_takes_no_shuffle(spark, monkeypatch, listed, most_bytes, kept):
     monkeypatch.setattr(skew, "MOST_LISTED_BUILDS", listed)
