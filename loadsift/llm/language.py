@@ -7,7 +7,6 @@ well its classifier does on that language (loss-weighted decoding: Escalera, Puj
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -31,12 +30,12 @@ _CHARS_AT_ONCE = 2**14
 _BORROWED_SHARE = 0.02
 # Margins are averaged over a text's n-grams and so many neutral ones, so that a few letters never seem certain.
 _NEUTRAL_NGRAMS = 40
-_TYPICAL_MARGIN = 2.0
+_TYPICAL_MARGIN = 4.0
 
 
 @dataclass(frozen=True)
 class LanguageCode:
-    """A fitted model. Its size depends on the number of languages, never on the corpus."""
+    """A fitted model. It takes half a megabyte per bit of its code, whatever the size of the corpus."""
 
     languages: tuple[str, ...]
     codewords: np.ndarray
@@ -66,15 +65,17 @@ class LanguageCode:
         return self.languages[nearest], float(1 - losses[nearest] / losses[second]), self.languages[second]
 
 
-def codewords(languages: int, seed: int = 0) -> np.ndarray:
-    """A codeword per language: every two-way split of up to six, or else the best separated of 100 random codes."""
+def codewords(languages: int) -> np.ndarray:
+    """A codeword per language. Up to six get a bit for every way to split them in two.
+
+    More get up to 63 columns of a Hadamard matrix, which keep all codewords about equally far apart, and a bit of their
+    own each, which tells close relatives apart best.
+    """
+    numbers = np.arange(languages)[:, None]
     if languages <= 6:
-        splits = np.arange(1, 2 ** max(languages - 1, 0))
-        return np.where(splits >> np.arange(languages)[:, None] & 1, 1, -1)
-    halves = np.tile(np.resize([1, -1], languages)[:, None], math.ceil(10 * math.log2(languages)))
-    random = np.random.default_rng(seed)
-    codes = (random.permuted(halves, axis=0) for _ in range(100))
-    return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
+        return np.where(np.arange(1, 2 ** max(languages - 1, 0)) >> numbers & 1, 1, -1)
+    columns = np.random.default_rng(0).permutation(np.arange(1, 2 ** (languages - 1).bit_length()))[:63]
+    return np.where(np.hstack([np.bitwise_count(numbers & columns) & 1, numbers == numbers.T]), 1, -1)
 
 
 def fit_language_code(
@@ -101,7 +102,7 @@ def fit_language_code(
 
 
 def identify_languages(
-    documents: DataFrame, model: LanguageCode, *, text_column: str = "text", ambiguous_below: float = 0.1
+    documents: DataFrame, model: LanguageCode, *, text_column: str = "text", ambiguous_below: float = 0.2
 ) -> DataFrame:
     """Add `lang_pred`, `score` (0 to 1), `runner_up` and `ambiguous` to every row, from its whole text alone.
 

@@ -18,7 +18,7 @@ def model(spark):
     return fit_language_code(with_clashes(examples, "label", "id", "bucket"), rows_per_language=50)
 
 
-@pytest.mark.parametrize(("languages", "distance"), [(2, 1), (4, 4), (6, 16), (7, 12), (100, 15)])
+@pytest.mark.parametrize(("languages", "distance"), [(2, 1), (4, 4), (6, 16), (7, 6), (64, 34), (200, 20)])
 def test_codewords_lie_far_apart_and_every_bit_splits_the_languages(languages, distance):
     code = codewords(languages)
     assert min((one != other).sum() for n, one in enumerate(code) for other in code[:n]) >= distance
@@ -48,7 +48,7 @@ def test_unseen_texts_get_their_language(spark, model):
     assert all(0.3 < row.score <= 1 and not row.ambiguous for row in found)
 
 
-def test_many_languages_share_a_random_code(spark):
+def test_many_languages_share_a_hadamard_code(spark):
     def text(lang: int, seed: int) -> str:
         syllables = ["".join(random.Random(f"{lang} {n}").choices("aeioubdfgklmnprst", k=3)) for n in range(12)]
         return " ".join(random.Random(seed).choices(syllables, k=40))
@@ -59,6 +59,21 @@ def test_many_languages_share_a_random_code(spark):
     assert [row.lang_pred for row in in_order(found)] == [f"l{lang}" for lang in range(15)]
 
 
+def test_close_relatives_among_many_languages_are_told_apart(spark):
+    chance, inventories = random.Random(1), []
+    pool = ["".join(chance.choices("aeioubdfgklmnprst", k=chance.randint(2, 3))) for _ in range(150)]
+    for _ in range(4):
+        family = chance.sample(pool, 30)
+        inventories += [family[:24] + chance.sample(pool, 6) for _ in range(3)]
+
+    def text(lang: int) -> str:
+        return " ".join("".join(chance.choices(inventories[lang], k=chance.randint(1, 3))) for _ in range(100))
+
+    rows = spark.createDataFrame([(n, text(n % 12), f"l{n % 12}") for n in range(900)], LABELLED)
+    found = identify_languages(rows.where("doc_id >= 600"), fit_language_code(rows.where("doc_id < 600")))
+    assert found.where("lang = lang_pred").count() >= 0.98 * 300
+
+
 def test_unknown_scripts_and_even_mixes_are_ambiguous(spark, model):
     mixes = [f"{prose('bb', words, 1)} {prose('cc', 400 - words, 1)}" for words in range(0, 401, 5)]
     foreign, *found = in_order(identify_languages(documents(spark, ["这是另一种文字", *mixes]), model))
