@@ -37,6 +37,8 @@ _CLUTTER_WORDS = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
     "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Generated names, such as "c7ad3f", spell those words only by chance.
+_GENERATED_NAME = re.compile(r"(?<![a-zA-Z0-9])[a-zA-Z]*+[0-9]++[a-z][a-zA-Z0-9]*+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits already lie beyond Unicode, and Python refuses to read a number with thousands.
@@ -64,19 +66,20 @@ class Line:
     block: Block
 
 
-def read_lines(html: str) -> tuple[list[Line], list[Block]]:
-    """The lines of a page, and its blocks with every parent ahead of its children. Any string can be read."""
+def read_lines(html: str) -> tuple[list[Line], list[Block], str]:
+    """A page's lines, its blocks with every parent ahead of its children, and its title. Any string can be read."""
     reader, html = _LineReader(), _OVERLONG_REFERENCE.sub(r"&#\1", html)
     for start in range(0, len(html), _CHARS_AT_ONCE):
         reader.feed(html[start : start + _CHARS_AT_ONCE])
     reader.close()
-    return reader.lines, reader.blocks
+    return reader.lines, reader.blocks, " ".join("".join(reader.title).split())
 
 
 class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.lines: list[Line] = []
+        self.title: list[str] = []
         self.blocks = [Block("html")]
         self._block = self.blocks[0]
         self._open: list[tuple[str, bool, bool]] = []
@@ -120,6 +123,8 @@ class _LineReader(HTMLParser):
             self._parts.append(data)
             if self._open_links:
                 self._link_chars += len(data.strip())
+        elif self._open_tags["title"] and not self._open_tags["svg"]:
+            self.title.append(data)
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """Skip `<![...>` as browsers do; the base class raises an error for keywords it doesn't know."""
@@ -134,7 +139,7 @@ class _LineReader(HTMLParser):
         # The names of these describe the whole page, a heading's subject or the syntax of quoted code.
         if not attributes or tag in ("html", "body", "main") or tag in HEADINGS or self._open_tags["pre"]:
             return found
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+        names = _GENERATED_NAME.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
         return found | _CLUTTER_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
 
     def _end_element(self, tag: str) -> None:

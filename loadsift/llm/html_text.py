@@ -19,8 +19,12 @@ from loadsift.llm.batches import add_columns, as_strings
 from loadsift.llm.html_lines import CONTAINERS, HEADINGS, Block, Line, read_lines
 
 _MOST_LINK_SHARE = 2 / 3
-# Content counts so many times right after the headline, and again inside an <article>, to outweigh comment threads.
-_ARTICLE_BONUS = 3
+# Content counts so many times right after the headline, and again inside an article, to outweigh comment threads.
+_ARTICLE_BONUS = 5
+# A box in an article with fewer characters than this, and in a style of its own, is an advert or a notice.
+_SHORTEST_BOX = 200
+_LONGEST_BYLINE = 80
+_PAGE_TAGS = ("html", "body")
 
 
 def extract_main_text(pages: DataFrame, *, html_column: str = "html", sigma: float = 1.0) -> DataFrame:
@@ -41,15 +45,18 @@ def extract_main_text(pages: DataFrame, *, html_column: str = "html", sigma: flo
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page."""
-    lines, blocks = read_lines(html)
-    layout = _Layout(lines, blocks)
+    lines, blocks, title = read_lines(html)
+    layout = _Layout(lines, blocks, title)
     is_prose = np.array([layout.is_prose(line) for line in lines], bool)
     if not is_prose.any():
         return ""
     ratios = np.array([len(line.text) * (1 - line.link_share) / max(line.tags, 1) for line in lines])
     # On a log scale, so that one huge paragraph doesn't make a cluster of its own.
     smoothed = gaussian_smooth(np.log1p(ratios * is_prose), sigma)
-    is_dense = smoothed >= min(cluster_threshold(smoothed), smoothed[is_prose].max())
+    # A very short article may lie in the lower cluster, and then the threshold comes down to its densest line.
+    in_article = is_prose & [layout.article[line.block] is not None for line in lines]
+    densest = smoothed[in_article if in_article.any() else is_prose].max()
+    is_dense = smoothed >= min(cluster_threshold(smoothed), densest)
     article = _article(lines, np.flatnonzero(is_prose & is_dense).tolist(), layout)
     return "\n".join(line.text for line in article)
 
@@ -73,29 +80,43 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 
 class _Layout:
-    """For each block: the clutter it lies in, the container whose text it is part of, and its `<article>`, if any."""
+    """A page's `headline`, and for each block the clutter, the box, the container and the article that it lies in.
 
-    def __init__(self, lines: list[Line], blocks: list[Block]):
-        chars, line_counts, holds_article = Counter(), Counter(), set()
+    Every structural element is a box. A container is a box that holds a run of text: with a single line, a `<div>` is
+    only a paragraph, and a cell belongs to a table of data. An article is an `<article>` or the headline's container.
+    """
+
+    def __init__(self, lines: list[Line], blocks: list[Block], title: str):
+        chars, line_counts, holds_headline = Counter(), Counter(), set()
         for line in lines:
             chars[line.block] += len(line.text)
             line_counts[line.block] += 1
         for block in reversed(blocks):
             chars[block.parent] += chars[block]
             line_counts[block.parent] += line_counts[block]
-            if block in holds_article or block.tag in ("h1", "main"):
-                holds_article.add(block.parent)
+            if block in holds_headline or block.tag in ("h1", "main"):
+                holds_headline.add(block.parent)
 
-        self.blocks = blocks
-        self.clutter, self.container, self.article = {None: frozenset()}, {}, {None: None}
+        self.blocks, self.clutter, self.box, self.container = blocks, {None: frozenset()}, {}, {}
         for block in blocks:
             # A form or a "with-sidebar" element around the headline and most of the text only frames the page.
-            frames = block in holds_article and 2 * chars[block] > chars[blocks[0]] and "header" not in block.clutter
+            frames = block in holds_headline and 2 * chars[block] > chars[blocks[0]] and "header" not in block.clutter
             self.clutter[block] = self.clutter[block.parent] | (frozenset() if frames else block.clutter)
-            # With a single line, a <div> is only a paragraph, and a cell belongs to a table of data.
             contains = line_counts[block] > 1 if block.tag in ("div", "td") else block.tag in CONTAINERS
             self.container[block] = block if contains else self.container[block.parent]
-            self.article[block] = block if block.tag == "article" else self.article[block.parent]
+            self.box[block] = block if contains or block.tag == "div" else self.box[block.parent]
+
+        self.headline = self._find_headline(lines, title)
+        headed = self._header = None
+        for line in lines[self.headline : self.headline + 1]:
+            headed = self.container[line.block]
+            is_header = self.clutter[headed] or chars[headed] - len(line.text) <= _LONGEST_BYLINE
+            if is_header and headed.parent and self.container[headed.parent].tag not in _PAGE_TAGS:
+                headed, self._header = self.container[headed.parent], headed
+        self.article = {None: None}
+        for block in blocks:
+            is_headed = block is headed and block.tag not in _PAGE_TAGS and not self.article[block.parent]
+            self.article[block] = block if block.tag == "article" or is_headed else self.article[block.parent]
 
     def is_prose(self, line: Line) -> bool:
         return not self.clutter[line.block] and line.link_share <= _MOST_LINK_SHARE
@@ -106,9 +127,9 @@ class _Layout:
         return line.block.tag in HEADINGS and is_text and self.clutter[line.block] <= {"header"}
 
     def style(self, block: Block) -> tuple:
-        """What the containers of one run of text have in common."""
-        container = self.container[block]
-        return container.parent, container.tag, container.classes
+        """What the boxes of one run of text have in common."""
+        box = self.box[block]
+        return box.parent, box.tag, box.classes, box is self._header
 
     def within(self, roots: Iterable[Block]) -> set[Block]:
         inside = set(roots)
@@ -117,9 +138,22 @@ class _Layout:
                 inside.add(block)
         return inside
 
+    def _find_headline(self, lines: list[Line], title: str) -> int:
+        """The number of the longest `<h1>`. One in a header is the site's name, unless it is most of the title."""
+
+        def is_title(line: Line) -> bool:
+            return self.is_heading(line) and 2 * len(line.text) >= len(title) and line.text in title
+
+        headlines = (
+            number
+            for number, line in enumerate(lines)
+            if line.block.tag == "h1" and (self.is_prose(line) or is_title(line))
+        )
+        return max(headlines, key=lambda number: len(lines[number].text), default=len(lines))
+
 
 def _article(lines: list[Line], content: list[int], layout: _Layout) -> list[Line]:
-    """The content regions of the best container, grown over its headings and the lines in the same style."""
+    """The content regions of the best container, grown over its headings and the lines in the same styles."""
     best = _best_container(lines, content, layout)
     if layout.article[best]:
         roots = [layout.article[best]]
@@ -129,28 +163,33 @@ def _article(lines: list[Line], content: list[int], layout: _Layout) -> list[Lin
         roots = [best]
     scope = layout.within(roots)
     regions = [number for number in content if lines[number].block in scope]
+
+    chars = Counter()
+    for line in lines:
+        if line.block in scope and layout.is_prose(line) and line.block.tag not in HEADINGS:
+            chars[layout.style(line.block)] += len(line.text)
     styles = {layout.style(lines[number].block) for number in regions}
+    styles = {style for style in styles if chars[style] >= _SHORTEST_BOX} | dict(chars.most_common(1)).keys()
     article = [
         line
         for line in lines
         if line.block in scope
         and (layout.is_heading(line) or (layout.is_prose(line) and layout.style(line.block) in styles))
     ]
-    if any(line.block.tag == "h1" for line in article):
-        return article
-    return [line for line in lines[: regions[0]] if line.block.tag == "h1" and layout.is_prose(line)][-1:] + article
+    is_headed = layout.headline >= regions[0] or any(line.block.tag == "h1" for line in article)
+    return article if is_headed else [lines[layout.headline], *article]
 
 
 def _best_container(lines: list[Line], content: list[int], layout: _Layout) -> Block:
     """Content lines vote by their length for their container, and by half of it for the next one out."""
-    headlines = (number for number, line in enumerate(lines) if line.block.tag == "h1" and layout.is_prose(line))
-    headline = next(headlines, len(lines))
-    lead = next((layout.container[lines[number].block] for number in content if number > headline), None)
+    lead = next((layout.container[lines[number].block] for number in content if number > layout.headline), None)
     votes = Counter()
     for number in content:
-        container = layout.container[lines[number].block]
-        weight = len(lines[number].text) * (_ARTICLE_BONUS if layout.article[container] else 1)
+        line = lines[number]
+        container = layout.container[line.block]
+        weight = 1 if line.block.tag in HEADINGS else len(line.text)
+        weight *= _ARTICLE_BONUS if layout.article[container] else 1
         votes[container] += weight * (_ARTICLE_BONUS if container is lead else 1)
-        if container.parent and container.tag != "article":
+        if container.parent and container is not layout.article[container]:
             votes[layout.container[container.parent]] += weight / 2
     return max(votes, key=votes.get)

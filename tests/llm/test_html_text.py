@@ -23,11 +23,16 @@ LAYOUTS = {
     "named": f'<div id="cookieBar">{NOTICE}</div><div class="post">{BODY}<div class="ad-slot">{NOTICE}</div></div>'
     f'<div class="comments">{THREAD * 9}</div>',
     "unnamed": f"<div>{NOTICE}</div><div>{MENU}</div><div>{BODY}</div><div>{THREAD}</div><div>{MENU}{NOTICE}</div>",
+    "generated names": f'<div class="ad2">{NOTICE * 9}</div><div class="c7ad3f">{BODY}</div>',
     "table": f"<table><tr><td colspan=2>{prose('cc', 5, 1)}<tr><td>{MENU}<td>{BODY}<tr><td>{NOTICE}</table>",
     "in a form": f'<form><div class="with-sidebar"><div>{BODY}</div><div class="side">{NOTICE}</div></div></form>',
     "headline apart": f"<div>{MENU}</div><div><div><h1>Headline</h1></div><div>{STORY}</div></div>",
     "header in article": f"<article><header><h1>Headline</h1><p>By someone</p></header>{STORY}"
     f'<section id="comments"><article>{NOTICE}</article></section></article>',
+    "site name and byline": f'<div class="header"><h1>Site</h1></div><div><div class="post-header"><h1>Headline</h1>'
+    f"<p>By someone</p></div><div>{STORY}</div></div>",
+    "byline and advert": f"<div><div><h1>Headline</h1><p>By someone</p></div><div>{STORY}<div>Buy now</div></div>"
+    f"</div><div>{NOTICE * 9}</div>",
     "line breaks": f"<div>{MENU}</div><div><h1>Headline</h1>{'<br><br>'.join(PARAGRAPHS)}</div><div>{MENU}</div>",
     "a div per paragraph": f"<div>{MENU}</div><div>{BODY.replace('p>', 'div>')}</div><div>{MENU}{NOTICE}</div>",
 }
@@ -35,7 +40,7 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_any_layout(layout):
-    head = '<head><title>Site</title><style>p{}</style><script>var t = "</p><p>code";</script></head>'
+    head = '<head><title>Headline | Site</title><style>p{}</style><script>var t = "</p><p>code";</script></head>'
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}<!-- end --></body></html>") == ARTICLE
 
 
@@ -45,7 +50,7 @@ def test_references_white_space_and_inline_markup():
 
 
 def test_lines_know_their_tags_and_links():
-    lines, _ = read_lines('<div><p>plain <i>text</i></p><p><a href="/">link</a></p></div>')
+    lines, _, _ = read_lines('<div><p>plain <i>text</i></p><p><a href="/">link</a></p></div>')
     assert [(line.text, line.tags, line.link_share) for line in lines] == [("plain text", 5, 0), ("link", 4, 1)]
 
 
