@@ -6,6 +6,8 @@ columns of `documents` and ignore any others. A table without rows passes throug
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from loadsift.llm.near_dedup import drop_near_duplicates
 from loadsift.llm.pieces import PieceCodec, encode_pieces
 from loadsift.llm.queries import RECIPE, piece_model_path, read_table, with_domain
 from loadsift.scratch import output_folder
+from loadsift.session import get_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -78,3 +81,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized training mix.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the results of the stages")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.tables, arguments.output)
