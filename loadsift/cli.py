@@ -1,4 +1,4 @@
-"""The command line: list and run queries, follow live tables, load files and look after output tables."""
+"""The command line: list and run queries, follow live tables, load files and look at output tables."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ import argparse
 import inspect
 import json
 import logging
+import pkgutil
 import sys
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -50,6 +51,7 @@ LOADERS = {
 
 # Parameters that JSON can't express directly.
 _CONVERSIONS = {
+    "channels": lambda names: [pkgutil.resolve_name(name)() for name in names],
     "limits": lambda fields: Limits(**fields),
     "options": lambda fields: Options(**fields),
     "write_time": datetime.fromisoformat,
@@ -86,8 +88,7 @@ def _run(arguments: argparse.Namespace) -> None:
 def _follow(arguments: argparse.Namespace) -> None:
     tables = Tables(get_session(arguments.master), arguments.tables)
     for name in arguments.names:
-        live = LIVE_TABLES[name](tables, arguments.output)
-        live.start(interval=arguments.interval, allowed_lateness=arguments.allowed_lateness)
+        LIVE_TABLES[name](tables, arguments.output).start(interval=arguments.interval)
     tables.spark.streams.awaitAnyTermination()
 
 
@@ -99,11 +100,6 @@ def _show(arguments: argparse.Namespace) -> None:
     _present(Table.open(get_session(arguments.master), arguments.table).read().where(arguments.where), arguments)
 
 
-def _compact(arguments: argparse.Namespace) -> None:
-    for folder in Table.open(get_session(arguments.master), arguments.table).compact().expired():
-        print(folder)
-
-
 def _present(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -136,12 +132,6 @@ def _parser() -> argparse.ArgumentParser:
     follow = commands.add_parser("follow", help="keep live tables current until stopped")
     follow.add_argument("names", choices=LIVE_TABLES, nargs="+", metavar="TABLE", help=", ".join(LIVE_TABLES))
     follow.add_argument("--interval", default=DEFAULT_INTERVAL, help="the time between batches (%(default)s)")
-    follow.add_argument(
-        "--allowed-lateness",
-        type=lambda hours: timedelta(hours=float(hours)),
-        metavar="HOURS",
-        help="free the state of runs that ended longer ago than this (never)",
-    )
     follow.set_defaults(command=_follow)
 
     load = commands.add_parser("load", help="process a folder of files")
@@ -150,14 +140,10 @@ def _parser() -> argparse.ArgumentParser:
     load.set_defaults(command=_load)
 
     show = commands.add_parser("show", help="read a table that a job wrote")
+    show.add_argument("table", help="the table's folder")
     show.add_argument("--where", default="true", metavar="CONDITION", help="a SQL condition on its rows")
     show.set_defaults(command=_show)
 
-    compact = commands.add_parser("compact", help="rewrite such a table, and list the folders it no longer needs")
-    compact.set_defaults(command=_compact)
-
-    for command in (show, compact):
-        command.add_argument("table", help="the table's folder")
     for command in (run, follow):
         command.add_argument("--tables", required=True, help="the folder of the input tables")
     for command in (follow, load):
@@ -165,6 +151,6 @@ def _parser() -> argparse.ArgumentParser:
     for command in (run, load, show):
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
         command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of printing it")
-    for command in (run, follow, load, show, compact):
+    for command in (run, follow, load, show):
         command.add_argument("--master", help="the Spark master, unless spark-submit names one")
     return parser

@@ -1,9 +1,7 @@
-"""Folder listings and small metadata files, on any file system that the session can reach."""
+"""Folder listings, small files and renames, on any file system that the session can reach."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -14,10 +12,11 @@ def hadoop_path(spark: SparkSession, path: str):
 
 
 class Folder:
-    """A folder that needn't exist yet."""
+    """A folder that needn't exist yet. Names are relative to it and may lead through subfolders."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files, self._root = hadoop_path(spark, path)
 
@@ -27,28 +26,41 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries."""
-        entries = self._files.listStatus(self._root) if self.exists() else []
+    def names(self, subfolder: str = ".") -> list[str]:
+        """The sorted names of the entries of this folder, or of one inside it."""
+        entries = self._files.listStatus(self._child(subfolder)) if self.has(subfolder) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def read_text(self, name: str) -> str:
+    def read(self, name: str) -> bytes:
         stream = self._files.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a new file that readers see whole or not at all."""
-        draft = self._child(f".{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+    def create(self, name: str, content: bytes) -> None:
+        """Write a file that doesn't exist yet."""
+        stream = self._files.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder. If a file has the new name already, this becomes its next version."""
+        source, target, files = self._child(name), self._child(new_name), self._files
+        if files.exists(target):
+            hadoop = self._spark._jvm.org.apache.hadoop.fs
+            if files.getUri().getScheme() != "file":
+                options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+                options[0] = hadoop.Options.Rename.OVERWRITE
+                hadoop.FileContext.getFileContext(files.getUri(), files.getConf()).rename(source, target, options)
+                return
+            # Hadoop's own local file system renames over a file in one step; Hive's wrapper around it refuses to.
+            files = hadoop.LocalFileSystem()
+            files.initialize(self._files.getUri(), self._files.getConf())
+        if not files.rename(source, target):
+            raise OSError(f"Couldn't rename {name} to {new_name} in {self.path}")
 
     def _child(self, name: str):
         return self._new_path(self._root, name)

@@ -23,14 +23,18 @@ def member_shapes(text: str) -> str:
     return f"transform(array({parsed}), parsed -> {checked})[0]"
 
 
-def is_object(variant: str) -> str:
-    """Whether a variant holds a JSON object."""
-    return f"coalesce(startswith(to_json({variant}), '{{'), false)"
+def without_texts(text: str) -> str:
+    """A JSON object with its names, but with all string values emptied; null unless `text` is exactly one object."""
+    name_or_value = literal(rf'({_STRING_LITERAL}\s*+:)|(")(?:[^"\\]++|\\.)*+(")')
+    is_object = f"{member_shapes(text)} IS NOT NULL AND {parse(text, 'MAP<STRING, STRING>')} IS NOT NULL"
+    return f"IF({is_object}, regexp_replace({text}, {name_or_value}, '$1$2$3'), NULL)"
 
 
-def is_true(variant: str, path: str) -> str:
-    """Whether the value at `path` is JSON `true` itself, not merely text or a number that converts to it."""
-    return f"(to_json(try_variant_get({variant}, '{path}')) <=> 'true')"
+def member(text: str, path: str) -> str:
+    """The JSON at a dotted `path` in an object `without_texts`; a string is empty. Of equal names the last counts."""
+    for name in path.split("."):
+        text = f"{parse(text, f'`{name}` STRING')}.`{name}`"
+    return text
 
 
 def count(variant: str) -> str:
@@ -38,8 +42,3 @@ def count(variant: str) -> str:
     digits = literal(r'\A"[0-9]+"\z')
     is_count = f"schema_of_variant({variant}) = 'BIGINT' OR to_json({variant}) RLIKE {digits}"
     return f"IF({is_count}, try_cast(CAST({variant} AS STRING) AS BIGINT), NULL)"
-
-
-def number(variant: str, path: str = "$") -> str:
-    """The JSON number at `path` as a double; null for other types, since their JSON text is no number."""
-    return f"try_cast(to_json(try_variant_get({variant}, '{path}')) AS DOUBLE)"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cache, reduce
 from itertools import groupby
 
@@ -27,6 +27,7 @@ LOG_DECODING = (
     ('"', '\\"'),
 )
 
+_PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_-]{0,99}\z"
 _XML_ENTITIES = (
     ("&", "&amp;"),
     ("<", "&lt;"),
@@ -110,3 +111,10 @@ def _unprintable() -> str:
     runs = groupby(map(chr, range(0x80, sys.maxunicode + 1)), str.isprintable)
     printable = ["".join(run) for is_printable, run in runs if is_printable]
     return r"(?=[^ -~])(?=[\p{C}\p{Z}])[^" + "".join(f"{run[0]}-{run[-1]}" for run in printable) + "]"
+
+
+def portable_name(columns: Sequence[str]) -> str:
+    """A file name: the values joined with dots if they are plain and short, or else `~` and their hash."""
+    values = ", ".join(columns)
+    plain = " AND ".join(f"{column} RLIKE {literal(_PLAIN_NAME)}" for column in columns)
+    return f"IF({plain}, concat_ws('.', {values}), concat('~', sha2(to_json(array({values})), 256)))"

@@ -28,7 +28,8 @@ def load_result_files(spark: SparkSession, files: DataFrame | str, folder: str)
     Each kind of line has its own folder, so the samples can be read alone. Unreadable lines are also set aside.
     """
     table = Table(spark, f"{folder}/result_records", GENERATOR, partition_by=["kind"])
-    records = table.replace(jtl.parse_results(_lines(spark, files))).read_last_write()
+    lines = _lines(spark, files)
+    records = table.replace(jtl.parse_results(lines)).matching(materialize(lines.select(*GENERATOR).distinct()))
     _set_aside_unparsed(records, folder)
     return records
 
@@ -46,9 +47,9 @@ def report_result_files(
     labels, totals = run_stages(spark, figures)
     cases = junit.file_cases(labels, result_files.limit_checks(labels, totals, limits))
     reported = totals.select(*GENERATOR)
-    reports = Documents(spark, f"{folder}/result_reports", GENERATOR)
+    reports = Documents(f"{folder}/result_reports", GENERATOR)
     stages = {
-        "reports": lambda: reports.replace(reported, junit.document_lines(cases, reported, FILE_SUITES)),
+        "reports": lambda: reports.replace(junit.document_lines(cases, reported, FILE_SUITES)),
         "totals": lambda: Table(spark, f"{folder}/result_totals", GENERATOR).replace(totals),
         "unparsed lines": lambda: _set_aside_unparsed(records, folder),
     }
@@ -73,7 +74,7 @@ def summarize_error_logs(spark: SparkSession, logs: DataFrame | str, folder: str
     braces = files.selectExpr(*GENERATOR, "stack(2, 0, '{', 2, '}') AS (part, line)").selectExpr(
         *GENERATOR, "struct(part, '' AS error_key) AS position", "line"
     )
-    Documents(spark, f"{folder}/error_summaries", GENERATOR, xml=False).replace(files, members.unionByName(braces))
+    Documents(f"{folder}/error_summaries", GENERATOR, "json").replace(members.unionByName(braces))
     return summaries
 
 

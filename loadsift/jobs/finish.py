@@ -1,8 +1,9 @@
 """Post-processing of runs that have ended.
 
 Both jobs keep a ledger of the runs they have completed, written after everything else. A restart takes up only the
-runs missing from it, and each stage adds only the builds it hasn't written yet. No value in a run's data makes a
-stage raise: what can't be computed is null or zero, and is listed in the `problems` table.
+runs missing from it. Their results replace whatever an earlier attempt or another job left, while issues and e-mails
+are queued only once. No value in a run's data makes a stage raise: what can't be computed is null or zero, and is
+listed in the `problems` table.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from loadsift.operators.gates import TRACKERS
 from loadsift.plans.run_analysis import DEFAULT_OPTIONS, VERDICT_COLUMNS, Options, RunAnalysis, chosen_runs
 from loadsift.plans.stages import run_stages
 from loadsift.scratch import materialize
-from loadsift.sinks.sample_store import SampleStore
+from loadsift.sinks.sample_store import SAMPLE_COPIES, SampleStore
 from loadsift.sinks.table import Table
 from loadsift.sources.tables import Tables
 
@@ -41,26 +42,30 @@ def finish_runs(
 ) -> DataFrame:
     """Summarise, judge and report the given runs, by default all, and return their verdicts.
 
-    Samples are read from `store`, by default a copy of the input tables under `folder`. Runs that ask for it have
-    their samples deleted from there, but only once all their results, summary record included, are written.
+    Samples are read from `store`. Without one they come from the input tables, and the runs' samples are copied to a
+    store under `folder`. Runs that ask for it have theirs deleted from the store, but only once all their results,
+    summary record included, are written.
     """
     outputs = RunOutputs(tables.spark, folder)
-    store = store or SampleStore.copy_of(tables, f"{folder}/samples")
     chosen = chosen_runs(tables, "build_id", build_ids)
+    copies = SampleStore(tables.spark, f"{folder}/{SAMPLE_COPIES}")
     if analysis := _analyse_pending(tables, chosen, outputs.finished, options, store):
         stages = {
-            "comparison": lambda: outputs.comparison.add_missing(analysis.stamped_comparison()),
-            "degradations": lambda: outputs.degradations.add_missing(analysis.degradations),
-            "checks": lambda: outputs.checks.add_missing(analysis.checks),
-            "gate reports": lambda: outputs.write_gate_reports(analysis, replace=False),
-            "records": lambda: outputs.records.add_missing(analysis.summary_records),
-            "problems": lambda: outputs.problems.add_missing(_problems(analysis)),
+            "comparison": lambda: outputs.comparison.replace(analysis.stamped_comparison()),
+            "degradations": lambda: outputs.degradations.replace(analysis.degradations, cleared=analysis.runs),
+            "checks": lambda: outputs.checks.replace(analysis.checks, cleared=analysis.runs),
+            "gate reports": lambda: outputs.write_gate_reports(analysis),
+            "records": lambda: outputs.records.replace(analysis.summary_records),
+            "problems": lambda: outputs.problems.replace(_problems(analysis), cleared=analysis.runs),
             "rates": lambda: analysis.rates,
         }
+        if store is None:
+            for source, table in copies.tables.items():
+                stages[f"copy of {source}"] = partial(table.replace, analysis.samples(source))
         run_stages(tables.spark, stages)
         outputs.finished.append(analysis.verdicts.select(*VERDICT_COLUMNS))
     finished = _entries(outputs.finished, chosen)
-    delete_flagged(store, tables["test_runs"].join(finished, "build_id", "left_semi"))
+    delete_flagged(store or copies, tables["test_runs"].join(finished, "build_id", "left_semi"))
     return finished
 
 
@@ -75,9 +80,9 @@ def finish_distributed_runs(
     chosen = chosen_runs(tables, "report_id", report_ids)
     if analysis := _analyse_pending(tables, chosen, outputs.closed, options):
         stages = {
-            "comparison": lambda: outputs.comparison.add_missing(analysis.stamped_comparison()),
-            "records": lambda: outputs.records.add_missing(analysis.summary_records),
-            "errors": lambda: outputs.errors.add_missing(analysis.errors),
+            "comparison": lambda: outputs.comparison.replace(analysis.stamped_comparison()),
+            "records": lambda: outputs.records.replace(analysis.summary_records),
+            "errors": lambda: outputs.errors.replace(analysis.errors, cleared=analysis.runs),
             "email": lambda: outputs.notifications.add_missing(analysis.notification_events),
             **{tracker: partial(outputs.file_issues, analysis, tracker) for tracker in TRACKERS},
         }

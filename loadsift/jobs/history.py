@@ -35,13 +35,13 @@ def write_summaries(analysis: RunAnalysis, folder: str, write_time: datetime | N
 
 
 def merge_into_history(analysis: RunAnalysis, folder: str) -> DataFrame:
-    """Replace all stored rows of each summarised build, leftovers of earlier attempts included, in one commit."""
+    """Replace all stored rows of each summarised build, leftovers of earlier attempts included."""
     table = RunOutputs(analysis.tables.spark, folder).comparison
     return _merge(table, analysis.tables, "comparison_history", analysis.stamped_comparison())
 
 
 def refresh_baselines(analysis: RunAnalysis, folder: str) -> DataFrame:
-    """Make each test's newest successful run its baseline, in one commit. Other baselines stay as they are."""
+    """Make each test's newest successful run its baseline. Other baselines stay as they are."""
     table = RunOutputs(analysis.tables.spark, folder).baselines
     promoted = baseline.promoted_rows(analysis.comparison, analysis.statuses)
     return _merge(table, analysis.tables, "baseline_rows", promoted)
@@ -65,9 +65,8 @@ def write_overview(tables: Tables, folder: str, limit: int = 5) -> DataFrame:
 
 
 def _merge(table: Table, tables: Tables, seed: str, rows: DataFrame) -> DataFrame:
-    """Replace by key in a table that starts as a copy of an input table. Returns all its rows with their `origin`."""
-    if not table.exists():
-        table.append(tables[seed])
-    rows = materialize(rows)
-    replaced = rows.selectExpr(*table.key, "'new' AS origin").distinct()
-    return table.replace(rows).read().join(replaced, list(table.key), "left").fillna("stored", ["origin"])
+    """Replace by key in a table that also gets each key of an input table that it lacks. Returns all its rows."""
+    rows, key = materialize(rows), list(table.key)
+    replaced = rows.selectExpr(*key, "'new' AS origin").distinct()
+    seeded = table.missing(tables[seed]).join(replaced, key, "left_anti")
+    return table.replace(rows.unionByName(seeded)).read().join(replaced, key, "left").fillna("stored", ["origin"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadsift.operators.gates import TRACKERS
+from loadsift.operators.gates import HAS_GATE, TRACKERS
 from loadsift.plans.run_analysis import RunAnalysis
 from loadsift.reports import junit, launch
 from loadsift.reports.wording import GATE_SUITES
@@ -38,28 +38,49 @@ class RunOutputs:
             tracker: Table.of_json(spark, f"{folder}/{tracker}_issues", ["filing_id"], keep_nulls=True)
             for tracker in TRACKERS
         }
-        self.gate_reports = Documents(spark, f"{folder}/gate_reports", ["build_id"])
-        self.launches = Documents(spark, f"{folder}/launches", ["build_id"])
+        self.gate_checks = per_build("gate_checks")
+        self.gate_events = Table.of_json(spark, f"{folder}/gate_events", ["build_id"])
+        self.gate_reports = Documents(f"{folder}/gate_reports", ["build_id"])
+        self.gate_check_reports = Documents(f"{folder}/gate_check_reports", ["build_id"])
+        self.launches = Documents(f"{folder}/launches", ["build_id"])
+        self.portal_launches = Documents(f"{folder}/portal_launches", ["build_id"])
 
     def file_issues(self, analysis: RunAnalysis, tracker: str) -> DataFrame:
         """Queue the tracker's new issues, and return all queued. If its issues can't be read, none is queued."""
         return self.issues[tracker].add_missing(analysis.new_issues(tracker)).read()
 
-    def write_gate_reports(self, analysis: RunAnalysis, replace: bool = True) -> DataFrame:
-        """Write a JUnit document per run with a quality gate, and return the test cases written.
+    def write_gate_reports(self, analysis: RunAnalysis) -> DataFrame:
+        """Write a JUnit document per run with a quality gate, and return the test cases written."""
+        cases = materialize(junit.gate_cases(analysis.statuses, analysis.checks))
+        self.gate_reports.replace(junit.document_lines(cases, cases.select("build_id").distinct(), GATE_SUITES))
+        return cases
 
-        Without `replace`, runs that have a document already keep it.
-        """
-        statuses = analysis.statuses if replace else self.gate_reports.index.missing(analysis.statuses)
-        cases = materialize(junit.gate_cases(statuses, analysis.checks))
-        runs = cases.select("build_id").distinct()
-        self.gate_reports.replace(runs, junit.document_lines(cases, runs, GATE_SUITES))
+    def write_gate_check_reports(self, analysis: RunAnalysis) -> DataFrame:
+        """Like `write_gate_reports`, but with a case per check of the whole gate, and with warnings as failures."""
+        cases = junit.whole_gate_cases(analysis.judged_runs, analysis.two_level_checks)
+        gated = analysis.judged_runs.where(HAS_GATE).select("build_id")
+        self.gate_check_reports.replace(junit.document_lines(cases, gated, GATE_SUITES))
         return cases
 
     def write_launches(self, analysis: RunAnalysis) -> DataFrame:
-        """Write a launch document per run, and return its items."""
-        sections = materialize(launch.launch_sections(analysis.rates, analysis.errors))
-        found = analysis.errors, analysis.degradations, analysis.checks
-        steps = launch.launch_steps(sections, *found, analysis.options.compared_figure)
-        self.launches.replace(analysis.runs, launch.document_lines(sections, steps))
-        return launch.launch_items(sections, steps)
+        """Write a launch document per run, judged by the standard limits, and return its items."""
+        sections = launch.launch_sections(*analysis.together("rates", "errors"))
+        return _write_launches(self.launches, analysis, sections, analysis.checks).drop("description", "log")
+
+    def write_portal_launches(
+        self, analysis: RunAnalysis, launch_name: str | None, degradation_limit: float, thresholds_limit: float
+    ) -> DataFrame:
+        """Like `write_launches`, but with warnings, and by each run's own limits where its gate has them."""
+        runs, errors = analysis.together("judged_runs", "errors")
+        sections = launch.launch_sections(runs, errors, degradation_limit, thresholds_limit, own_limits=True)
+        items = _write_launches(self.portal_launches, analysis, sections, analysis.two_level_checks, launch_name)
+        return items.drop("error_count")
+
+
+def _write_launches(
+    documents: Documents, analysis: RunAnalysis, sections: DataFrame, checks: DataFrame, name: str | None = None
+) -> DataFrame:
+    sections, figure = materialize(sections), analysis.options.compared_figure
+    steps = launch.launch_steps(sections, analysis.errors, analysis.degradations, checks, figure)
+    documents.replace(launch.document_lines(sections, steps, name))
+    return launch.launch_items(sections, steps)

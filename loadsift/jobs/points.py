@@ -11,15 +11,13 @@ from loadsift.functions.times import micros_between
 from loadsift.operators import downsampling
 from loadsift.operators.downsampling import REQUEST_POINT, SERIES, WIDTHS
 from loadsift.operators.traffic import intake_report
+from loadsift.scratch import materialize
 from loadsift.sinks.sample_store import SampleStore
 from loadsift.sinks.table import Table
 from loadsift.sources.points import UNREADABLE, stream_points
 from loadsift.sources.tables import Tables
 from loadsift.streaming.incremental import CATCH_UP, start_batches
 
-# The two batches in which `merge_late_samples` writes.
-_ON_TIME, _LATE = 0, 1
-
 
 def backfill_request_points(samples: DataFrame, folder: str, widths: Sequence[int] = WIDTHS) -> DataFrame:
     """Replace the request points of every build in `samples`, and return the table; each width has its own folder."""
@@ -34,35 +32,38 @@ def backfill_user_points(users: DataFrame, folder: str, widths: Sequence[int] =
 def merge_late_samples(tables: Tables, folder: str, late_after_s: int = 60, width_s: int = 60) -> DataFrame:
     """Store the points of the samples that arrived on time, fold in the late ones, and return the changed points.
 
-    Each of the two steps happens once per folder. Samples that keep arriving are the job of the live table.
+    Every call compares all points with the stored ones and writes those that differ, so repeating it changes nothing.
     """
-    samples, points = tables["request_samples"], Table(tables.spark, f"{folder}/merged_points", REQUEST_POINT)
+    samples = tables["request_samples"]
+    points = Table(tables.spark, f"{folder}/merged_points", REQUEST_POINT, clock="bucket_end")
     is_late = f"{micros_between('ts', 'stored_at')} > {late_after_s * 1_000_000}"
-    if not points.has_batch(_ON_TIME):
-        points.append(downsampling.request_points(samples.where(f"NOT ({is_late})"), [width_s]), _ON_TIME)
-    if not points.has_batch(_LATE):
-        points.replace(downsampling.corrected_points(samples, is_late, [width_s]), batch_id=_LATE)
-    before = points.read_batch(_ON_TIME).selectExpr(*REQUEST_POINT, "total AS stored", "pct95 AS pct95_before")
-    return (
-        points.read_batch(_LATE)
-        .join(before, REQUEST_POINT, "left")
-        .selectExpr(
-            *SERIES,
-            "bucket_end",
-            "IF(stored IS NULL, 'insert', 'update') AS action",
-            "total - coalesce(stored, 0) AS late_rows",
-            "coalesce(stored, 0) AS total_before",
-            "pct95_before",
-            "total",
-            "pct95",
-        )
+    on_time = materialize(downsampling.request_points(samples.where(f"NOT ({is_late})"), [width_s]))
+    corrected = materialize(downsampling.corrected_points(samples, is_late, [width_s]))
+    if points.exists():
+        current = corrected.unionByName(on_time.join(corrected, REQUEST_POINT, "left_anti"))
+        changed = materialize(current.subtract(points.read()))
+    else:
+        points.append(on_time)
+        changed = corrected
+    if not changed.isEmpty():
+        points.replace(changed)
+    before = on_time.selectExpr(*REQUEST_POINT, "total AS stored", "pct95 AS pct95_before")
+    return corrected.join(before, REQUEST_POINT, "left").selectExpr(
+        *SERIES,
+        "bucket_end",
+        "IF(stored IS NULL, 'insert', 'update') AS action",
+        "total - coalesce(stored, 0) AS late_rows",
+        "coalesce(stored, 0) AS total_before",
+        "pct95_before",
+        "total",
+        "pct95",
     )
 
 
 def ingest_points(spark: SparkSession, points_folder: str, folder: str) -> DataFrame:
     """Load the JSON files not loaded before into the sample store under `folder`, and report on all its builds.
 
-    Lines that don't fit the schema go to the table `unreadable_points`; suspect values are loaded and counted.
+    Lines that are no sample go to the table `unreadable_points`; suspect values are loaded and counted.
     """
     store = SampleStore(spark, f"{folder}/samples")
     stored, set_aside = store.tables["requests"], Table(spark, f"{folder}/unreadable_points")

@@ -11,33 +11,20 @@ from loadsift.functions.sql import exprs
 from loadsift.plans.stages import run_stages
 from loadsift.scratch import materialize
 from loadsift.sinks.sample_store import SampleStore
-from loadsift.sinks.table import Table
 
 _FLAG = yes_no("remove_raw_data")
 
 
-def delete_flagged(store: SampleStore, runs: DataFrame, rewrite: bool = False) -> None:
-    """Take the samples of those of `runs` out of the store whose `remove_raw_data` clearly says yes.
-
-    Deleting only records the builds, whatever the size of the store. With `rewrite` the remaining samples are also
-    written to new files, after which the old ones are expired.
-    """
+def delete_flagged(store: SampleStore, runs: DataFrame) -> None:
+    """Empty the files of those of `runs` whose `remove_raw_data` clearly says yes. No other build's are opened."""
     flagged = runs.where(_FLAG).select("build_id")
-
-    def delete_from(table: Table) -> None:
-        present = materialize(table.read().select("build_id").distinct().join(flagged, "build_id"))
-        if not present.isEmpty():
-            table.delete(present)
-        if rewrite and table.has_deletions():
-            table.compact()
-
-    run_stages(runs.sparkSession, {source: partial(delete_from, table) for source, table in store.tables.items()})
+    run_stages(runs.sparkSession, {source: partial(table.delete, flagged) for source, table in store.tables.items()})
 
 
-def purge_raw_data(store: SampleStore, runs: DataFrame, rewrite: bool = True) -> DataFrame:
+def purge_raw_data(store: SampleStore, runs: DataFrame) -> DataFrame:
     """Purge the store, and report per source and build what was asked for and how many rows there were and are."""
-    before = _row_counts(store, "rows_before")
-    delete_flagged(store, runs, rewrite)
+    before = materialize(_row_counts(store, "rows_before"))
+    delete_flagged(store, runs)
     action = f"CASE {_FLAG} WHEN true THEN 'remove' WHEN false THEN 'keep' ELSE 'invalid' END AS action"
     return (
         before.join(_row_counts(store, "rows_after"), ["source", "build_id"], "left")

@@ -60,6 +60,11 @@ def span_number(widths: Sequence[int]) -> str:
     return bucket_number("ts", math.lcm(*checked_widths(widths)))
 
 
+def span_end(widths: Sequence[int]) -> str:
+    """The end of the span that holds `ts`."""
+    return bucket_end("ts", math.lcm(*checked_widths(widths)))
+
+
 def per_bucket(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Each row once per `width_s`, with the `bucket_end` of its `ts`."""
     return _per_width(rows, widths).selectExpr("*", f"{bucket_end('ts', 'width_s')} AS bucket_end")

@@ -59,16 +59,10 @@ def corrected_points(samples: DataFrame, is_new: str, widths: Sequence[int] = WI
     return points_of(spanned.join(touched, touched.columns, "left_semi").drop("span"), widths)
 
 
-def user_peaks(users: DataFrame, widths: Sequence[int] = WIDTHS) -> DataFrame:
-    """Each load generator's most active users per finest bucket (`ts` is its start)."""
-    reported = users.where("active IS NOT NULL")
-    return reported.groupBy(*exprs(*GENERATOR, f"{_finest_start(widths)} AS ts")).agg(*exprs("max(active) AS active"))
-
-
-def generator_user_points(peaks: DataFrame, widths: Sequence[int] = WIDTHS, wanted: str = "true") -> DataFrame:
-    """Each load generator's peak in the buckets in which a row of `user_peaks` meets the condition `wanted`."""
-    points = per_bucket(peaks, widths).groupBy(*USER_POINT)
-    return points.agg(*exprs("max(active) AS active", f"bool_or({wanted}) AS wanted")).where("wanted").drop("wanted")
+def generator_user_points(users: DataFrame, widths: Sequence[int] = WIDTHS) -> DataFrame:
+    """Each load generator's most active users per bucket in which it reported them; works on streams too."""
+    reports = per_bucket(users.where("active IS NOT NULL"), widths)
+    return reports.groupBy(*USER_POINT).agg(*exprs("max(active) AS active"))
 
 
 def tag_user_points(points: DataFrame, runs: DataFrame) -> DataFrame:
@@ -80,7 +74,7 @@ def tag_user_points(points: DataFrame, runs: DataFrame) -> DataFrame:
 
 def build_user_points(users: DataFrame, widths: Sequence[int] = WIDTHS) -> DataFrame:
     """A build's active users per bucket: the sum of the peaks of the load generators that reported in it."""
-    peaks = generator_user_points(users.where("active IS NOT NULL"), widths)
+    peaks = generator_user_points(users, widths)
     figures = exprs("count(*) AS generators", "sum(active) AS active", "max(active) AS busiest")
     return peaks.groupBy("build_id", *BUCKET).agg(*figures)
 

@@ -7,6 +7,8 @@ events there are, and cells from different batches can be put together.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from loadsift.functions.labels import FAILED
@@ -22,40 +24,56 @@ BURST_FAILURES = 10
 
 _EVENT_TIMES = ["min(ts) AS first_ts", "max(ts) AS last_ts"]
 _MERGED_TIMES = ["min(first_ts) AS first_ts", "max(last_ts) AS last_ts"]
+_FAILURE_SUMS = sums(["failures", "server_errors"])
 
 
 def report_cells(users: DataFrame, gap_s: int = SILENCE_SECONDS) -> DataFrame:
     """Each load generator's first and last sign of life per cell."""
-    return users.groupBy(*exprs(*GENERATOR, f"{bucket_number('ts', gap_s)} AS cell")).agg(*exprs(*_EVENT_TIMES))
+    cells = users.groupBy(*exprs(*GENERATOR, f"{bucket_number('ts', gap_s)} AS cell"))
+    return cells.agg(*exprs(*_EVENT_TIMES)).drop("cell")
+
+
+def reporting_periods(cells: DataFrame, gap_s: int = SILENCE_SECONDS) -> DataFrame:
+    """`report_cells` joined wherever no silence parts them. The periods can stand in for the cells."""
+    return _chained(cells, GENERATOR, gap_s).groupBy(*GENERATOR, "chain").agg(*exprs(*_MERGED_TIMES)).drop("chain")
 
 
 def silences(cells: DataFrame, gap_s: int = SILENCE_SECONDS) -> DataFrame:
     """The times, from `report_cells`, at which a load generator didn't report for more than `gap_s` seconds."""
-    merged = cells.groupBy(*GENERATOR, "cell").agg(*exprs(*_MERGED_TIMES))
-    pauses = merged.selectExpr(
-        *GENERATOR, f"lag(last_ts) {over(GENERATOR, 'cell')} AS silent_from", "first_ts AS silent_until"
-    )
-    length = micros_between("silent_from", "silent_until")
-    return pauses.where(f"{length} > {gap_s * 1_000_000}").selectExpr("*", f"{length} DIV 1000 AS gap_ms")
+    pauses = _chained(cells, GENERATOR, gap_s).where("after_pause")
+    length = f"{micros_between('last_before', 'first_ts')} DIV 1000 AS gap_ms"
+    return pauses.selectExpr(*GENERATOR, "last_before AS silent_from", "first_ts AS silent_until", length)
 
 
 def failure_cells(samples: DataFrame, gap_s: int = BURST_GAP_SECONDS) -> DataFrame:
     """Each build's failures per cell and request name."""
     cells = samples.where(FAILED).groupBy(*exprs("build_id", f"{bucket_number('ts', gap_s)} AS cell", "request_name"))
     counts = ["count(*) AS failures", "count_if(startswith(status_code, '5')) AS server_errors"]
-    return cells.agg(*exprs(*_EVENT_TIMES, *counts))
+    return cells.agg(*exprs(*_EVENT_TIMES, *counts)).drop("cell")
+
+
+def failure_chains(cells: DataFrame, gap_s: int = BURST_GAP_SECONDS) -> DataFrame:
+    """`failure_cells` summed per chain and request name, with the whole chain's times. They can stand in for cells."""
+    cells = cells.selectExpr("*", f"{bucket_number('first_ts', gap_s)} AS cell")
+    whole_chain = over(["build_id", "chain"])
+    chains = _chained(cells.groupBy("build_id", "cell").agg(*exprs(*_MERGED_TIMES)), ["build_id"], gap_s).selectExpr(
+        "build_id", "cell", f"min(first_ts) {whole_chain} AS first_ts", f"max(last_ts) {whole_chain} AS last_ts"
+    )
+    placed = cells.drop("first_ts", "last_ts").join(chains, ["build_id", "cell"])
+    return placed.groupBy("build_id", "request_name", "first_ts", "last_ts").agg(*exprs(*_FAILURE_SUMS))
 
 
 def bursts(cells: DataFrame, gap_s: int = BURST_GAP_SECONDS, min_failures: int = BURST_FAILURES) -> DataFrame:
     """The chains, from `failure_cells`, of at least `min_failures` failures at most `gap_s` seconds apart."""
-    in_order = over(["build_id"], "cell")
-    pause = micros_between(f"lag(last_ts) {in_order}", "first_ts")
-    burst_of_cell = (
-        cells.groupBy("build_id", "cell")
-        .agg(*exprs(*_MERGED_TIMES))
-        .selectExpr("build_id", "cell", f"{pause} > {gap_s * 1_000_000} AS after_pause")
-        .selectExpr("build_id", "cell", f"count_if(after_pause) {in_order} AS burst")
+    chains = failure_chains(cells, gap_s).groupBy("build_id", "first_ts", "last_ts")
+    return chains.agg(*exprs(*_FAILURE_SUMS, "count(request_name) AS requests")).where(f"failures >= {min_failures}")
+
+
+def _chained(periods: DataFrame, keys: Sequence[str], gap_s: int) -> DataFrame:
+    """Add the `last_before` event of each period, whether it comes `after_pause`, and the number of its `chain`."""
+    earlier = over(keys, "first_ts", "UNBOUNDED PRECEDING AND 1 PRECEDING")
+    return (
+        periods.selectExpr("*", f"max(last_ts) {earlier} AS last_before")
+        .selectExpr("*", f"{micros_between('last_before', 'first_ts')} > {gap_s * 1_000_000} AS after_pause")
+        .selectExpr("*", f"count_if(after_pause) {over(keys, 'first_ts')} AS chain")
     )
-    figures = [*_MERGED_TIMES, *sums(["failures", "server_errors"]), "count(DISTINCT request_name) AS requests"]
-    chains = cells.join(burst_of_cell, ["build_id", "cell"]).groupBy("build_id", "burst").agg(*exprs(*figures))
-    return chains.where(f"failures >= {min_failures}").drop("burst")

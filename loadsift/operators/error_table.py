@@ -10,6 +10,7 @@ from __future__ import annotations
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadsift.functions.sql import exprs, stack
 from loadsift.functions.times import bucket_number
@@ -19,6 +20,7 @@ from loadsift.schemas import ERROR, ERROR_DETAILS, TEST
 _SLOT_SECONDS = (60, 1800, 43_200, 1_036_800)
 # In place of a length: a minute with all its instants kept apart, since a run may end anywhere in it.
 _INSTANTS = 0
+_MOST_LISTED_TESTS = 1000
 
 
 def errors_of_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
@@ -42,6 +44,19 @@ def errors_of_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def near_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """`records` without those that belong to other tests or times than `runs`, by filters that reach the scan."""
+    bounds = ["unix_micros(min(start_time))", "IF(count(end_time) = count(*), unix_micros(max(end_time)), NULL)"]
+    for comparison, micros in zip((">=", "<="), runs.selectExpr(*bounds).first()):
+        if micros is not None:
+            records = records.where(f"ts {comparison} timestamp_micros({micros})")
+    tests = runs.select(*TEST).distinct().take(_MOST_LISTED_TESTS + 1)
+    if len(tests) <= _MOST_LISTED_TESTS:
+        for column in TEST:
+            records = records.where(F.col(column).isin({test[column] for test in tests}))
+    return records
+
+
 def _last_per_slot(records: DataFrame) -> DataFrame:
     slots = [(length, bucket_number("ts", length), "NULL") for length in _SLOT_SECONDS]
     slots.append((_INSTANTS, bucket_number("ts", _SLOT_SECONDS[0]), "ts"))

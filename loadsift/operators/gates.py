@@ -12,6 +12,7 @@ from loadsift.functions.sql import choose, literals, once, template
 from loadsift.functions.text import comma_list
 
 TRACKERS = ("jira", "ado", "engagement")
+HAS_GATE = "form <> 'none'"
 
 # Percentages that apply where a gate doesn't name its own.
 DEGRADATION_LIMIT = 20
@@ -25,8 +26,6 @@ STATUS_DESCRIPTIONS = {
     "Success": "Successfully met more than ${rest}% of thresholds",
 }
 
-_GATE_SCHEMA = """error_rate VARIANT, degradation_rate VARIANT, missed_thresholds VARIANT,
-                  SLA VARIANT, baseline VARIANT, settings VARIANT"""
 _SWITCHED_OFF = -1
 
 
@@ -51,21 +50,24 @@ def with_gate_settings(runs: DataFrame) -> DataFrame:
     The 'rates' form lists three limits, of which -1 switches one off. The 'flags' form has a switch per check and
     one shared limit. Anything else has the form 'none' and checks nothing.
     """
-    gate = f"IF({json.member_shapes('quality_gate')} IS NULL, NULL, {json.parse('quality_gate', _GATE_SCHEMA)})"
-    shared_limit = json.number("gate.settings", "$.per_request_results.percentage_of_failed_requests")
-    has_flags = " OR ".join(json.is_object(f"gate.{name}") for name in ("SLA", "baseline", "settings"))
-    read = runs.selectExpr("*", f"{once(gate)} AS gate").selectExpr(
+
+    def number(path: str) -> str:
+        return f"try_cast({json.member('gate', path)} AS DOUBLE)"
+
+    shared_limit = number("settings.per_request_results.percentage_of_failed_requests")
+    has_flags = " OR ".join(f"{json.member('gate', name)} LIKE '{{%'" for name in ("SLA", "baseline", "settings"))
+    read = runs.selectExpr("*", f"{once(json.without_texts('quality_gate'))} AS gate").selectExpr(
         "*",
-        f"{json.number('gate.error_rate')} AS errors",
-        f"{json.number('gate.degradation_rate')} AS degradation",
-        f"{json.number('gate.missed_thresholds')} AS thresholds",
+        f"{number('error_rate')} AS errors",
+        f"{number('degradation_rate')} AS degradation",
+        f"{number('missed_thresholds')} AS thresholds",
         f"coalesce({shared_limit}, {FAILED_REQUESTS_LIMIT}) AS shared",
         f"""CASE WHEN errors IS NOT NULL AND degradation IS NOT NULL AND thresholds IS NOT NULL THEN 'rates'
                  WHEN {has_flags} THEN 'flags' ELSE 'none' END AS form""",
     )
 
-    def check(rate: str, member: str, path: str) -> str:
-        forms = {"rates": f"{rate} <> {_SWITCHED_OFF}", "flags": json.is_true(f"gate.{member}", path)}
+    def check(rate: str, flag: str) -> str:
+        forms = {"rates": f"{rate} <> {_SWITCHED_OFF}", "flags": f"{json.member('gate', flag)} <=> 'true'"}
         return f"{choose('form', forms, 'false')} AS check_{rate}"
 
     def limit(rate: str, default: int) -> str:
@@ -74,9 +76,9 @@ def with_gate_settings(runs: DataFrame) -> DataFrame:
     return read.selectExpr(
         *runs.columns,
         "form",
-        check("errors", "settings", "$.summary_results.check_error_rate"),
-        check("degradation", "baseline", "$.checked"),
-        check("thresholds", "SLA", "$.checked"),
+        check("errors", "settings.summary_results.check_error_rate"),
+        check("degradation", "baseline.checked"),
+        check("thresholds", "SLA.checked"),
         "IF(form = 'rates', errors, NULL) AS error_limit",
         limit("degradation", DEGRADATION_LIMIT),
         limit("thresholds", THRESHOLDS_LIMIT),
@@ -90,7 +92,9 @@ def with_status(runs: DataFrame) -> DataFrame:
     them than the limit, and is a 'Success' otherwise.
     """
     limit = f"IF(check_thresholds, thresholds_limit, {FAILED_REQUESTS_LIMIT})"
-    numbers = {"limit": number_text(limit), "rest": number_text(f"100 - {limit}")}
+    # In decimals, or 100 - 64.1 would print as 35.900000000000006.
+    rest = f"coalesce(double(100 - try_cast({limit} AS DECIMAL(37, 20))), 100 - {limit})"
+    numbers = {"limit": number_text(limit), "rest": number_text(rest)}
     descriptions = {status: template(text, **numbers) for status, text in STATUS_DESCRIPTIONS.items()}
     return runs.selectExpr(
         "*",

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadsift.operators import baseline, errors, gates, sla, summary
-from loadsift.operators.error_table import errors_of_runs
+from loadsift.operators.error_table import errors_of_runs, near_runs
 from loadsift.operators.skew import near_builds
 from loadsift.plans.stages import run_stages
-from loadsift.reports import findings, records, trackers
+from loadsift.reports import findings, gate_checks, records, trackers
 from loadsift.schemas import COMPARISON_COLUMNS, ERROR, ERROR_DETAILS, ERROR_EXAMPLES
 from loadsift.scratch import materialize
 from loadsift.sinks.sample_store import SOURCE_TABLES, SampleStore
@@ -48,6 +48,8 @@ class Options:
     """Whether run-wide rules see throughput and counts twice over, which existing rules are tuned to."""
     errors_from: str = "table"
     """The platform's error 'table', or the logs and uploads of the load 'generators'."""
+    pool_examples: bool = False
+    """Whether errors from load generators list the differing examples of all of them, or those of the first."""
 
     def __post_init__(self):
         if self.errors_from not in ERROR_SOURCES:
@@ -94,12 +96,12 @@ class RunAnalysis:
     @shared
     def summary(self) -> DataFrame:
         """The figures of each request and of each whole build."""
-        return summary.summarize_runs(materialize(summary.request_figures(self._samples("requests"))), self.runs)
+        return summary.summarize_runs(materialize(summary.request_figures(self.samples("requests"))), self.runs)
 
     @shared
     def user_counts(self) -> DataFrame:
         """Each run's virtual users."""
-        return summary.user_counts(self._samples("users"), self.runs)
+        return summary.user_counts(self.samples("users"), self.runs)
 
     @property
     def comparison(self) -> DataFrame:
@@ -133,6 +135,11 @@ class RunAnalysis:
         """All SLA checks, whatever their color."""
         return sla.check_runs(self.summary, self.totals, self.tables["sla_rules"])
 
+    @shared
+    def two_level_checks(self) -> DataFrame:
+        """`checks` with the warnings and violations of rules that have a yellow and a red limit."""
+        return sla.with_warnings(self.checks, self.tables["sla_rules"])
+
     @property
     def sla_tally(self) -> DataFrame:
         """Each run's share of missed checks."""
@@ -162,6 +169,17 @@ class RunAnalysis:
         measures = ["users", "duration", "total"]
         return rates.join(sizes.select("build_id", *measures), "build_id", "left").fillna(0, measures)
 
+    @shared
+    def judged_runs(self) -> DataFrame:
+        """The runs judged on their whole quality gate, in which warnings count as missed thresholds."""
+        runs, checks, _ = self.together("gated_runs", "two_level_checks", "degradations")
+        figures = self.summary.where("whole_build").select("build_id", *gate_checks.BUILD_FIGURES)
+        return gate_checks.with_gate_checks(
+            self._with_degradation_rate(sla.with_tally(runs, checks))
+            .join(baseline.baseline_presence(self.runs, self.tables["baseline_rows"]), "build_id")
+            .join(figures, "build_id", "left")
+        )
+
     @property
     def summary_records(self) -> DataFrame:
         """The records that close the runs in the reports table."""
@@ -177,6 +195,12 @@ class RunAnalysis:
         """The runs' e-mail events."""
         return records.notification_events(self.verdicts, self.tables["project_settings"], self.channels)
 
+    @property
+    def gate_events(self) -> DataFrame:
+        """The runs' e-mail events with the verdict of the whole gate."""
+        runs, user_counts = self.together("judged_runs", "user_counts")
+        return records.gate_events(runs, user_counts, self.tables["project_settings"], self.channels)
+
     @property
     def routes(self) -> DataFrame:
         """Which kinds of findings each run sends to each tracker."""
@@ -186,10 +210,12 @@ class RunAnalysis:
     def errors(self) -> DataFrame:
         """Each run's error summaries."""
         if self.options.errors_from == "table":
+            stored = self.tables["error_records"]
+            relevant = stored if self._all_runs else near_runs(stored, self.runs)
             # Overlapping runs multiply the records of a few files, and rendering their texts is costly.
-            return errors_of_runs(self.tables["error_records"], self.runs).hint("rebalance", *ERROR)
+            return errors_of_runs(relevant, self.runs).hint("rebalance", *ERROR)
         lines, uploads = (self._near_runs(self.tables[name]) for name in ("error_log_lines", "error_uploads"))
-        found = errors.errors_of_generators(parse_error_logs(lines), parse_uploads(uploads))
+        found = errors.errors_of_generators(parse_error_logs(lines), parse_uploads(uploads), self.options.pool_examples)
         return found.join(self.runs, "build_id", "left_semi").selectExpr(
             *ERROR, "CAST(NULL AS BIGINT) AS record_id", *ERROR_DETAILS, "error_count", *ERROR_EXAMPLES
         )
@@ -210,29 +236,35 @@ class RunAnalysis:
         """A finding per run that missed thresholds."""
         return findings.threshold_findings(self.checks, sla.with_tally(self.runs, self.checks))
 
+    @shared
+    def error_candidates(self) -> DataFrame:
+        """The hash and titles of each error's finding."""
+        return self.error_findings.select(*findings.CANDIDATE)
+
     @property
-    def findings(self) -> DataFrame:
-        """The findings of all three kinds."""
-        of_errors, rates = self.together("error_findings", "rates")
-        kinds = [
-            of_errors,
-            findings.degradation_findings(self.degradations, rates, self.options.compared_figure),
-            findings.threshold_findings(self.checks, rates),
-        ]
-        return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), kinds)
+    def candidates(self) -> DataFrame:
+        """The findings of all three kinds, with their hashes and titles but without texts."""
+        of_errors, rates = self.together("error_candidates", "rates")
+        return of_errors.unionByName(findings.rate_candidates(rates))
+
+    @shared
+    def gate_findings(self) -> DataFrame:
+        """A finding per failed baseline or SLA check of the whole gate."""
+        figure = self.options.compared_figure
+        return findings.gate_findings(self.judged_runs, self.degradations, self.two_level_checks, figure)
 
     def new_issues(self, tracker: str) -> DataFrame:
         """The findings that are routed to `tracker` and that it doesn't know yet, with their payloads."""
+        if tracker not in trackers.NEW_ISSUES:
+            raise ValueError(f"The tracker must be one of {gates.TRACKERS}, got {tracker!r}")
         existing, settings = self.tables["tracker_issues"], self.tables["project_settings"]
-        routed = trackers.routed_to(tracker, self.findings, self.routes)
-        match tracker:
-            case "jira":
-                return trackers.new_jira_issues(routed, existing, settings, self.channels)
-            case "ado":
-                return trackers.new_ado_issues(routed, existing, settings)
-            case "engagement":
-                return trackers.new_engagement_issues(routed, existing, settings)
-        raise ValueError(f"The tracker must be one of {gates.TRACKERS}, got {tracker!r}")
+        routed = trackers.routed_to(tracker, self.candidates, self.routes)
+        return trackers.NEW_ISSUES[tracker](routed, existing, settings, self._with_texts)
+
+    def samples(self, source: str) -> DataFrame:
+        """The 'requests' or 'users' of the runs, perhaps with those of other builds."""
+        stored = self._store and self._store.tables[source].exists()
+        return self._near_runs(self._store.read(source) if stored else self.tables[SOURCE_TABLES[source]])
 
     def together(self, *names: str) -> list[DataFrame]:
         """Several properties, worked out side by side."""
@@ -241,8 +273,19 @@ class RunAnalysis:
     def _with_degradation_rate(self, runs: DataFrame) -> DataFrame:
         return baseline.with_degradation_rate(runs, self.degradations, self.summary)
 
-    def _samples(self, source: str) -> DataFrame:
-        return self._near_runs(self._store.read(source) if self._store else self.tables[SOURCE_TABLES[source]])
+    def _with_texts(self, wanted: DataFrame) -> DataFrame:
+        """The findings with the `wanted` keys. No text is put together for any other."""
+
+        def narrowed(rows: DataFrame, kind: str, *key: str) -> DataFrame:
+            return rows.join(wanted.where(F.col("kind") == kind), list(key), "left_semi")
+
+        slower = narrowed(self.degradations, "degradation", "build_id")
+        kinds = [
+            findings.error_findings(narrowed(self.errors, "error", *ERROR), self.runs),
+            findings.degradation_findings(slower, self.rates, self.options.compared_figure),
+            findings.threshold_findings(narrowed(self.checks, "thresholds", "build_id"), self.rates),
+        ]
+        return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), kinds)
 
     def _near_runs(self, rows: DataFrame) -> DataFrame:
         return rows if self._all_runs else near_builds(rows, self.runs)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from loadsift.jobs.channels import Channel, Outbox, report_to_channels
 from loadsift.jobs.outputs import RunOutputs
 from loadsift.operators import sla
 from loadsift.operators.gates import report_channels
-from loadsift.plans.run_analysis import RunAnalysis, runs_with_channel
+from loadsift.plans.run_analysis import Options, RunAnalysis, runs_with_channel
 from loadsift.reports.findings import FINDING, threshold_findings
+from loadsift.reports.review import review_issues
 from loadsift.reports.trackers import PROJECT_ISSUE
 from loadsift.schemas import ERROR
 from loadsift.scratch import output_folder
@@ -29,7 +33,7 @@ def report_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def issue_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every finding of every run, with its titles and the hash by which trackers know it."""
-    return _analysis(spark, tables_dir).findings.select(*FINDING, "issue_hash", "title", "short_title")
+    return _analysis(spark, tables_dir).candidates.select(*FINDING, "issue_hash", "title", "short_title")
 
 
 def error_text_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,10 +65,15 @@ def threshold_issue_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def two_level_issue_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The issue text on missed thresholds for rules with two limits: warnings count too, under their own heading."""
     analysis = _analysis(spark, tables_dir)
-    checks = sla.with_warnings(analysis.checks, analysis.tables["sla_rules"])
+    checks = analysis.two_level_checks
     return threshold_findings(checks, sla.with_tally(analysis.runs, checks)).select("build_id", "wiki", "html")
 
 
+def gate_issue_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The issue text on each failed baseline or SLA check, with environment, test type, message, targets and units."""
+    return _analysis(spark, tables_dir).gate_findings.select("build_id", "kind", "issue_hash", "title", "wiki", "html")
+
+
 def file_jira_issues(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Queue the findings that Jira doesn't have exactly one issue for."""
     return _filed(spark, tables_dir, output_dir, "jira").drop(*_OUTBOX_COLUMNS)
@@ -86,6 +95,20 @@ def ado_issue_fields(spark: SparkSession, tables_dir: str, output_dir: str | Non
     return operations.select(*PROJECT_ISSUE, "path", "value")
 
 
+def custom_channel_reports(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, channels: Sequence[Channel] = ()
+) -> DataFrame:
+    """Hand logged and uploaded errors and failed checks to your own channels, by default to one that keeps them all."""
+    analysis = RunAnalysis(Tables(spark, tables_dir), options=Options(errors_from="generators", pool_examples=True))
+    return report_to_channels(analysis, channels or [Outbox(spark, f"{output_folder(spark, output_dir)}/outbox")])
+
+
+def tracker_issue_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which closed issues came back or never went, and which open ones have stopped, judging by later runs."""
+    analysis = _analysis(spark, tables_dir)
+    return review_issues(analysis.tables["tracker_issues"], analysis.candidates, analysis.runs)
+
+
 def _analysis(spark: SparkSession, tables_dir: str) -> RunAnalysis:
     return RunAnalysis(Tables(spark, tables_dir))
 

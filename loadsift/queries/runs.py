@@ -12,10 +12,11 @@ from loadsift.jobs.history import write_summaries
 from loadsift.jobs.outputs import RunOutputs
 from loadsift.operators import baseline, gates, sla
 from loadsift.operators.summary import TOTALS_COLUMNS, user_counts
-from loadsift.plans.run_analysis import DEFAULT_OPTIONS, Options, RunAnalysis, runs_with_channel
-from loadsift.reports.records import RECORD_COLUMNS
+from loadsift.plans.run_analysis import DEFAULT_OPTIONS, Options, RunAnalysis, chosen_runs, runs_with_channel
+from loadsift.reports.gate_checks import check_rows
+from loadsift.reports.records import RECORD_COLUMNS, gate_event_payloads
 from loadsift.scratch import output_folder
-from loadsift.sinks.sample_store import SampleStore
+from loadsift.sinks.sample_store import SAMPLE_COPIES, SampleStore
 from loadsift.sources.tables import Tables
 
 
@@ -25,9 +26,11 @@ def finish_runs(
     output_dir: str | None = None,
     build_ids: Sequence[str] | None = None,
     options: Options = DEFAULT_OPTIONS,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Take runs from raw samples to stored summary, verdict, reports and clean-up; one row per run."""
-    return finish.finish_runs(Tables(spark, tables_dir), output_folder(spark, output_dir), build_ids, options)
+    store = SampleStore(spark, store_dir) if store_dir else None
+    return finish.finish_runs(Tables(spark, tables_dir), output_folder(spark, output_dir), build_ids, options, store)
 
 
 def finish_distributed_runs(
@@ -89,8 +92,7 @@ def sla_tally(spark: SparkSession, tables_dir: str, options: Options = DEFAULT_O
 
 def sla_two_level_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's SLA warnings and violations in reading order."""
-    tables = Tables(spark, tables_dir)
-    return sla.numbered_findings(sla.with_warnings(RunAnalysis(tables).checks, tables["sla_rules"]))
+    return sla.numbered_findings(RunAnalysis(Tables(spark, tables_dir)).two_level_checks)
 
 
 def gate_config(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,18 +101,48 @@ def gate_config(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gates.with_gate_settings(runs).drop("quality_gate")
 
 
+def quality_gate_checks(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, build_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """Judge runs on error rate, baseline and SLA, and write a verdict and a message for each check."""
+    tables = Tables(spark, tables_dir)
+    analysis = RunAnalysis(tables, chosen_runs(tables, "build_id", build_ids))
+    checks = check_rows(analysis.judged_runs)
+    RunOutputs(spark, output_folder(spark, output_dir)).gate_checks.replace(checks, cleared=analysis.runs)
+    return checks
+
+
 def gate_junit_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each gated run's verdict and SLA checks as JUnit XML; one row per test case."""
     outputs = RunOutputs(spark, output_folder(spark, output_dir))
     return outputs.write_gate_reports(RunAnalysis(Tables(spark, tables_dir)))
 
 
+def gate_checks_junit_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each run's whole quality gate as JUnit XML, with warnings as failures; one row per test case."""
+    outputs = RunOutputs(spark, output_folder(spark, output_dir))
+    return outputs.write_gate_check_reports(RunAnalysis(Tables(spark, tables_dir)))
+
+
 def launch_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each run as a test-portal launch; one row per section and step."""
     outputs = RunOutputs(spark, output_folder(spark, output_dir))
     return outputs.write_launches(RunAnalysis(Tables(spark, tables_dir)))
 
 
+def portal_launches(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    launch_name: str | None = None,
+    degradation_limit: float = gates.DEGRADATION_LIMIT,
+    thresholds_limit: float = gates.THRESHOLDS_LIMIT,
+) -> DataFrame:
+    """Write complete launches with warnings, descriptions and logs; the limits apply where a run's gate has none."""
+    analysis, outputs = RunAnalysis(Tables(spark, tables_dir)), RunOutputs(spark, output_folder(spark, output_dir))
+    return outputs.write_portal_launches(analysis, launch_name, degradation_limit, thresholds_limit)
+
+
 def run_summary_records(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the JSON record that closes each run in the reports table."""
     records = RunOutputs(spark, output_folder(spark, output_dir)).records
@@ -123,8 +155,16 @@ def notification_events(spark: SparkSession, tables_dir: str, output_dir: str |
     return outbox.add_missing(RunAnalysis(tables, runs_with_channel(tables, "email")).notification_events).read()
 
 
+def gate_email_events(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Queue each run's full e-mail report: the whole gate's verdict and reasons, its settings and the run's figures."""
+    tables, outbox = Tables(spark, tables_dir), RunOutputs(spark, output_folder(spark, output_dir)).gate_events
+    events = RunAnalysis(tables, runs_with_channel(tables, "email")).gate_events
+    outbox.add_missing(gate_event_payloads(events))
+    return events.drop("project_id", "notification_type")
+
+
 def purge_raw_data(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the samples of runs that ask for it from the sample store; row counts before and after per build."""
     tables = Tables(spark, tables_dir)
-    store = SampleStore.copy_of(tables, f"{output_folder(spark, output_dir)}/samples")
+    store = SampleStore.copy_of(tables, f"{output_folder(spark, output_dir)}/{SAMPLE_COPIES}")
     return purge.purge_raw_data(store, tables["test_runs"])

@@ -6,22 +6,31 @@ column, so only those that a caller selects are computed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from loadsift.functions.numbers import decimal_text, number_text
-from loadsift.functions.sql import exprs, literal, lookup, sections, template
+from loadsift.functions.sql import exprs, literal, lookup, sections, stack, template
 from loadsift.functions.text import printed_content, printed_list, replace_each, strip
 from loadsift.operators.baseline import COMPARED_FIGURE
 from loadsift.operators.sla import MISSED
 from loadsift.reports import wording
+from loadsift.reports.gate_checks import check_rows
 
 FINDING = ["build_id", "kind", "error_key"]
 RUN_TAGS = ["report_id", "project_id", "simulation", "env", "test_type", "results_db"]
+CANDIDATE = [*FINDING, "report_id", "project_id", "issue_hash", "title", "short_title"]
 
 # Printed bodies from this length on don't fit a Jira description and become an attachment.
 ATTACH_FROM = 55_000
 TITLE_MESSAGE_LENGTH = 100
 
+_LINE_ORDER = {
+    "degradation": "request_name, metric, baseline",
+    "thresholds": "color = 'red', request_name, method, rule_id",
+}
+
 
 def issue_hash(kind: str) -> str:
     """The hash by which trackers recognise a finding again in later runs."""
@@ -44,8 +53,11 @@ def threshold_line() -> str:
     return template(wording.THRESHOLD_LINE, unit=unit, metric=metric_text(), value=decimal_text("value"))
 
 
-def error_findings(errors: DataFrame, runs: DataFrame) -> DataFrame:
-    """One finding per error summary, with `wiki`, `html` and `plain` text, and an `attachment` for very long bodies."""
+def error_findings(errors: DataFrame, runs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """One finding per error summary, with `wiki`, `html` and `plain` text, and an `attachment` for very long bodies.
+
+    The `carried` columns of the summary stay with it.
+    """
 
     def describe(parts: tuple[str, ...], line_break: str, tightened: tuple[str, ...], **values: str) -> str:
         """Params and headers get a line each; spaces after the `tightened` marks don't start a new header."""
@@ -89,26 +101,52 @@ def error_findings(errors: DataFrame, runs: DataFrame) -> DataFrame:
             f"{describe(wording.ERROR_HTML, '<br>', (',', ':'), body=html_body)} AS html",
             f"{describe(wording.ERROR_PLAIN, '\n', (':',))} AS plain",
             "attachment",
+            *carried,
         )
     )
 
 
+def rate_candidates(rated_runs: DataFrame) -> DataFrame:
+    """The `CANDIDATE` columns of `degradation_findings` and `threshold_findings`, which the rates alone decide."""
+    kinds = [
+        (literal(kind), rate, issue_hash(kind), template(wording.SHORT_TITLES[kind]))
+        for kind, rate in (("degradation", "degradation_rate"), ("thresholds", "missed_rate"))
+    ]
+    found = rated_runs.selectExpr("*", f"{stack(kinds)} AS (kind, rate, issue_hash, title)").where("rate > 0")
+    return found.selectExpr("*", "'' AS error_key", "title AS short_title").select(*CANDIDATE)
+
+
 def degradation_findings(degradations: DataFrame, rated_runs: DataFrame, figure: str = COMPARED_FIGURE) -> DataFrame:
     """One finding per run with a `degradation_rate` above 0, listing its slower requests."""
     runs = rated_runs.selectExpr("build_id", *RUN_TAGS, "degradation_rate AS rate")
-    return _list_findings("degradation", degradations, "request_name, metric, baseline", degradation_line(figure), runs)
+    return _list_findings("degradation", degradations, degradation_line(figure), runs)
 
 
 def threshold_findings(checks: DataFrame, rated_runs: DataFrame) -> DataFrame:
     """One finding per run with a `missed_rate` above 0, listing its missed checks; warnings, if any, come first."""
     runs = rated_runs.selectExpr("build_id", *RUN_TAGS, "missed_rate AS rate")
-    order = "color = 'red', request_name, method, rule_id"
-    return _list_findings("thresholds", checks.where(MISSED), order, threshold_line(), runs)
+    return _list_findings("thresholds", checks.where(MISSED), threshold_line(), runs)
+
+
+def gate_findings(
+    judged_runs: DataFrame, degradations: DataFrame, checks: DataFrame, figure: str = COMPARED_FIGURE
+) -> DataFrame:
+    """One finding per failed baseline or SLA check with a rate above 0, worded with environment, targets and units."""
+    failed = check_rows(judged_runs, *RUN_TAGS).where("status = 'Failed'")
+
+    def listed(kind: str, rows: DataFrame, line: str) -> DataFrame:
+        runs = failed.where(f"check_type = {literal(wording.GATE_CHECKS[kind])}")
+        return _list_findings(kind, rows, line, runs, wording.GATE_WIKI, wording.GATE_HTML)
+
+    slower = listed("degradation", degradations, template(wording.GATE_DEGRADATION_LINE, figure=literal(figure)))
+    return slower.unionByName(listed("thresholds", checks.where(MISSED), threshold_line()))
 
 
-def _list_findings(kind: str, rows: DataFrame, order: str, line: str, runs: DataFrame) -> DataFrame:
+def _list_findings(
+    kind: str, rows: DataFrame, line: str, runs: DataFrame, wiki: str = wording.LIST_WIKI, html: str | None = None
+) -> DataFrame:
     """An issue text is a single value, so this gathers a run's lines, and nothing else, in one place."""
-    entry = f"struct({order}, {template(wording.HEADINGS[kind])} AS heading, {line} AS line)"
+    entry = f"struct({_LINE_ORDER[kind]}, {template(wording.HEADINGS[kind])} AS heading, {line} AS line)"
     lists = rows.groupBy("build_id").agg(*exprs(f"sort_array(collect_list({entry})) AS entries"))
 
     def describe(markup: str, heading_markup: str, line_break: str) -> str:
@@ -126,6 +164,6 @@ def _list_findings(kind: str, rows: DataFrame, order: str, line: str, runs: Data
         f"{issue_hash(kind)} AS issue_hash",
         f"{template(wording.SHORT_TITLES[kind])} AS title",
         "title AS short_title",
-        f"{describe(wording.LIST_WIKI, wording.HEADING_WIKI, '\n')} AS wiki",
-        f"{describe(wording.LIST_HTML[kind], wording.HEADING_HTML[kind], '<br>')} AS html",
+        f"{describe(wiki, wording.HEADING_WIKI, '\n')} AS wiki",
+        f"{describe(html or wording.LIST_HTML[kind], wording.HEADING_HTML[kind], '<br>')} AS html",
     )

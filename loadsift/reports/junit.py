@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 
 from loadsift.functions.numbers import decimal_text
 from loadsift.functions.sql import choose, exprs, literal, lookup, template
+from loadsift.operators.gates import HAS_GATE
 from loadsift.operators.result_files import UNITS
+from loadsift.operators.sla import MISSED
 from loadsift.reports import xml
 from loadsift.reports.findings import metric_text
+from loadsift.reports.gate_checks import check_rows
 from loadsift.reports.wording import FILE_SUITES, GATE_SUITES, LABEL_CASE, THRESHOLD_CASE
 from loadsift.schemas import GENERATOR
 
@@ -36,17 +39,27 @@ def file_cases(labels: DataFrame, limit_checks: DataFrame) -> DataFrame:
 
 def gate_cases(statuses: DataFrame, checks: DataFrame) -> DataFrame:
     """The test cases of each run with a quality gate: its verdict, and one per SLA check that could be judged."""
-    gated = statuses.where("form <> 'none'")
-    verdicts = gated.selectExpr(
+    gated = statuses.where(HAS_GATE)
+    verdicts = gated.selectExpr("build_id", "'SLA' AS check_type", "status", "description AS message")
+    return _gate_cases(gated, verdicts, checks)
+
+
+def whole_gate_cases(judged_runs: DataFrame, checks: DataFrame) -> DataFrame:
+    """Like `gate_cases`, but with a verdict for each check of the whole gate."""
+    return _gate_cases(judged_runs.where(HAS_GATE), check_rows(judged_runs), checks)
+
+
+def _gate_cases(gated: DataFrame, gate_checks: DataFrame, checks: DataFrame) -> DataFrame:
+    verdicts = gate_checks.selectExpr(
         "build_id",
         f"{literal(GATE_SUITES[0])} AS suite",
         "'Quality gate' AS name",
-        "IF(status = 'Failed', 'SLA', concat('SLA: ', description)) AS stdout",
-        "IF(status = 'Failed', description, NULL) AS failure",
+        "IF(status = 'Failed', check_type, concat(check_type, ': ', message)) AS stdout",
+        "IF(status = 'Failed', message, NULL) AS failure",
     )
     case = _threshold_case(
-        "color = 'red'",
-        kind="'red threshold'",
+        MISSED,
+        kind="concat(color, ' threshold')",
         scope="request_name",
         limit=decimal_text("value"),
         unit=lookup("target", UNITS, "None"),

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from loadsift.functions.numbers import decimal_text
+from loadsift.functions.numbers import decimal_text, number_text
 from loadsift.functions.sql import literal, template
 from loadsift.functions.text import decode_for_log, printed_content
 from loadsift.operators.baseline import COMPARED_FIGURE
 from loadsift.operators.gates import DEGRADATION_LIMIT, THRESHOLDS_LIMIT
+from loadsift.operators.sla import MISSED
 from loadsift.reports import wording, xml
 from loadsift.reports.findings import degradation_line, issue_hash, threshold_line
 from loadsift.schemas import ERROR, ERROR_EXAMPLES
@@ -44,8 +45,12 @@ def launch_sections(
     errors: DataFrame,
     degradation_limit: float = DEGRADATION_LIMIT,
     thresholds_limit: float = THRESHOLDS_LIMIT,
+    own_limits: bool = False,
 ) -> DataFrame:
-    """The three sections of each run. One has `failed` if there are errors, or if its rate is above the limit."""
+    """The three sections of each run. One has `failed` if there are errors, or if its rate is above the limit.
+
+    With `own_limits`, a limit that a run's gate has switched on takes the place of the given one.
+    """
 
     def section(kind: str, failed: str, finding_hash: str = "NULL", **values: str) -> str:
         name, if_passed, if_failed = (template(text, **values) for text in wording.LAUNCH_SECTIONS[kind])
@@ -53,8 +58,9 @@ def launch_sections(
                           IF({failed}, {if_failed}, {if_passed}) AS description,
                           IF({failed}, {finding_hash}, NULL) AS issue_hash)"""
 
-    def rated(kind: str, rate: str, limit: float) -> str:
-        return section(kind, f"{rate} > {limit}", issue_hash(kind), rate=decimal_text(rate), limit=str(limit))
+    def rated(kind: str, rate: str, given: float) -> str:
+        limit = f"IF({own_limits} AND check_{kind}, {kind}_limit, {float(given)}D)"
+        return section(kind, f"{rate} > {limit}", issue_hash(kind), rate=decimal_text(rate), limit=number_text(limit))
 
     listed = [
         section("error", "has_errors IS NOT NULL"),
@@ -77,8 +83,9 @@ def launch_steps(
         return f"array(struct(1 AS line_no, 'WARN' AS level, {message} AS message)) AS log"
 
     error_name = f"IF({UNDEFINED} IN (method, response_code), request_name, {template(wording.ERROR_STEP)})"
-    counted = ["error_count", f"{template(wording.ERROR_STEP_DESCRIPTION)} AS description"]
-    violations = checks.where("color = 'red'")
+    description = template(wording.ERROR_STEP_DESCRIPTION, error_count="coalesce(string(error_count), 'None')")
+    counted = ["error_count", f"{description} AS description"]
+    violations = checks.where(MISSED)
     slower = degradation_line(figure)
     found = steps(errors, "error", error_name, f"{_error_log()} AS log", *counted).unionByName(
         steps(degradations, "degradation", slower, warning(slower)).unionByName(
@@ -91,25 +98,36 @@ def launch_steps(
 
 
 def launch_items(sections: DataFrame, steps: DataFrame) -> DataFrame:
-    """Sections and steps as one flat list of report items."""
+    """Sections and steps as one flat list of report items. Only steps with a single line of `log` show it here."""
     top = sections.selectExpr(
         "build_id",
         "CAST(NULL AS STRING) AS parent",
         "name",
         f"{_SECTION_TYPE} AS item_type",
         f"{_SECTION_STATUS} AS status",
+        "description",
     )
     children = steps.selectExpr(
-        "build_id", "parent", "name", "'STEP' AS item_type", "'FAILED' AS status", "error_count"
+        "build_id",
+        "parent",
+        "name",
+        "'STEP' AS item_type",
+        "'FAILED' AS status",
+        "description",
+        f"IF(section = {_SECTION_NUMBERS['error']}, NULL, log[0].message) AS log",
+        "error_count",
     )
     return top.unionByName(children, allowMissingColumns=True)
 
 
-def document_lines(sections: DataFrame, steps: DataFrame) -> DataFrame:
-    """The XML lines of one document per run, in which steps nest in their section and logs in their step."""
+def document_lines(sections: DataFrame, steps: DataFrame, launch_name: str | None = None) -> DataFrame:
+    """The XML lines of one document per run, in which steps nest in their section and logs in their step.
+
+    Without a `launch_name`, each launch is named after its test.
+    """
     launch = xml.start_tag(
         "launch",
-        name=template(wording.LAUNCH_NAME),
+        name=template(wording.LAUNCH_NAME, launch="simulation" if launch_name is None else literal(launch_name)),
         description=template(wording.LAUNCH_DESCRIPTION),
         build_id="build_id",
         simulation="simulation",

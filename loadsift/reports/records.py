@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from loadsift.functions.numbers import decimal_text
 from loadsift.functions.sql import template
+from loadsift.operators.gates import HAS_GATE
 from loadsift.operators.sla import TIME_FIGURES
+from loadsift.reports.gate_checks import BUILD_FIGURES
 
 RECORD_COLUMNS = [
     "build_id",
@@ -21,6 +23,17 @@ RECORD_COLUMNS = [
     "response_times",
 ]
 
+_EVENT_HEAD = [
+    "build_id",
+    "email.task_id AS task_id",
+    "email.recipients AS user_list",
+    "simulation AS test",
+    "test_type",
+    "env",
+    "'api' AS notification_type",
+    "users",
+]
+
 
 def summary_records(statuses: DataFrame, summary: DataFrame, user_counts: DataFrame) -> DataFrame:
     """Each run's status, users, duration and, as JSON text, the response times of the whole build."""
@@ -41,17 +54,8 @@ def summary_records(statuses: DataFrame, summary: DataFrame, user_counts: DataFr
 
 def notification_events(verdicts: DataFrame, settings: DataFrame, channels: DataFrame) -> DataFrame:
     """One event per run whose project has e-mail set up. Limits appear only if checked, credentials never."""
-    mailed = channels.where("channel = 'email' AND enabled")
-    recipients = settings.join(mailed, "project_id", "left_semi").select("project_id", "email")
-    return verdicts.join(recipients, "project_id").selectExpr(
-        "build_id",
-        "email.task_id AS task_id",
-        "email.recipients AS user_list",
-        "simulation AS test",
-        "test_type",
-        "env",
-        "'api' AS notification_type",
-        "users",
+    return _mailed(verdicts, settings, channels).selectExpr(
+        *_EVENT_HEAD,
         "status",
         "degradation_rate",
         "missed_rate",
@@ -59,3 +63,39 @@ def notification_events(verdicts: DataFrame, settings: DataFrame, channels: Data
         "IF(check_degradation, degradation_limit, NULL) AS degradation_limit",
         "IF(check_thresholds, thresholds_limit, NULL) AS thresholds_limit",
     )
+
+
+def gate_events(judged_runs: DataFrame, user_counts: DataFrame, settings: DataFrame, channels: DataFrame) -> DataFrame:
+    """Like `notification_events`, but with the whole gate's verdict, reasons and settings, and the run's figures."""
+    users = user_counts.selectExpr("build_id", "users AS started")
+    runs = judged_runs.join(users, "build_id").selectExpr("*", "IF(total IS NULL, 0, started) AS users")
+    return _mailed(runs, settings, channels).selectExpr(
+        "project_id",
+        *_EVENT_HEAD,
+        "run_status AS status",
+        "reasons_to_fail AS reasons_to_fail_report",
+        "degradation_rate AS performance_degradation_rate",
+        "missed_rate AS missed_threshold_rate",
+        "IF(check_degradation, degradation_limit, NULL) AS performance_degradation_rate_qg",
+        "IF(check_thresholds, thresholds_limit, NULL) AS missed_thresholds_qg",
+        f"IF({HAS_GATE}, quality_gate, '{{}}') AS quality_gate_config",
+        *BUILD_FIGURES,
+    )
+
+
+def gate_event_payloads(events: DataFrame) -> DataFrame:
+    """`gate_events` as the mailer takes them: the figures under `test_data`, and the gate settings as an object.
+
+    Spark has no JSON value for settings that repeat a name, so those are passed on as `{"text": ...}`.
+    """
+    as_text = "to_variant_object(named_struct('text', quality_gate_config))"
+    return events.selectExpr(
+        f"* EXCEPT (quality_gate_config, {', '.join(BUILD_FIGURES)})",
+        f"coalesce(try_parse_json(quality_gate_config), {as_text}) AS quality_gate_config",
+        f"struct({', '.join(BUILD_FIGURES)}) AS test_data",
+    )
+
+
+def _mailed(runs: DataFrame, settings: DataFrame, channels: DataFrame) -> DataFrame:
+    mailed = channels.where("channel = 'email' AND enabled")
+    return runs.join(settings.join(mailed, "project_id", "left_semi").select("project_id", "email"), "project_id")

@@ -2,17 +2,23 @@
 
 Every tracker has its own idea of "already known". The inputs are the findings routed to the tracker and the issues
 that all trackers hold. Each new issue gets a `filing_id`, which stays the same when the work is repeated.
+Duplicates are settled on hashes and titles, and only the findings that are left get their `texts`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from loadsift.functions.sql import choose, exprs, literal, lookup
+from loadsift.operators.gates import report_channels
 from loadsift.operators.ranking import first_rows
 from loadsift.reports.findings import FINDING
+from loadsift.scratch import materialize
+
+Texts = Callable[[DataFrame], DataFrame]
+"""From the keys of some findings to these findings with their texts."""
 
 PROJECT_ISSUE = ["project_id", "issue_hash"]
 
@@ -38,26 +44,37 @@ ENGAGEMENT_CONSTANTS = {"severity": "High", "issue_type": "Issue", "source": "ba
 _HASH_ANYWHERE = "(?=([0-9a-f]{64}))"
 
 
+def mentioned_hashes() -> str:
+    """The distinct texts in an issue that its tracker would take for a finding's hash."""
+    places = {
+        "jira": "labels",
+        "ado": f"regexp_extract_all(description, {literal(_HASH_ANYWHERE)})",
+        "engagement": "array(source_id)",
+    }
+    return f"array_distinct({choose('tracker', places)})"
+
+
 def routed_to(tracker: str, findings: DataFrame, routes: DataFrame) -> DataFrame:
     """The findings whose kind their run sends to `tracker`."""
     sent = choose("kind", {kind: f"send_{kind}" for kind in ADO_KIND_TAGS})
     return findings.join(routes.where(f"channel = {literal(tracker)}"), "build_id").where(sent).select(findings.columns)
 
 
-def new_jira_issues(findings: DataFrame, existing: DataFrame, settings: DataFrame, channels: DataFrame) -> DataFrame:
+def new_jira_issues(findings: DataFrame, existing: DataFrame, settings: DataFrame, texts: Texts) -> DataFrame:
     """An issue matches by its hash label and its summary. Exactly one match settles a finding; several settle none."""
     identity = [*PROJECT_ISSUE, "title"]
     matches = (
         existing.where("tracker = 'jira'")
-        .selectExpr("project_id", "explode(array_distinct(labels)) AS issue_hash", "summary AS title")
+        .selectExpr("project_id", f"explode({mentioned_hashes()}) AS issue_hash", "summary AS title")
         .groupBy(*identity)
         .agg(*exprs("count(*) AS matches"))
     )
     unsettled = findings.join(matches, identity, "left").fillna(0, ["matches"]).where("matches <> 1")
     filing_id = f"IF(matches = 0, {_digest(identity)}, {_digest(FINDING)})"
+    defaults = report_channels(settings).where("channel = 'jira'").withColumnRenamed("labels", "project_labels")
     return (
-        _file_once(unsettled, filing_id)
-        .join(channels.where("channel = 'jira'").withColumnRenamed("labels", "project_labels"), "project_id")
+        _file_once(unsettled, filing_id, texts, "matches")
+        .join(defaults, "project_id")
         .join(settings.select("project_id", "jira"), "project_id")
         .selectExpr(
             *FINDING,
@@ -88,16 +105,15 @@ def new_jira_issues(findings: DataFrame, existing: DataFrame, settings: DataFram
     )
 
 
-def new_ado_issues(findings: DataFrame, existing: DataFrame, settings: DataFrame) -> DataFrame:
+def new_ado_issues(findings: DataFrame, existing: DataFrame, settings: DataFrame, texts: Texts) -> DataFrame:
     """A finding is known if any description in its project holds its hash.
 
     Everything in the descriptions that could be a hash is extracted first, which turns the search into an equi-join.
     """
-    mentioned = existing.where("tracker = 'ado'").selectExpr(
-        "project_id", f"explode(regexp_extract_all(description, {literal(_HASH_ANYWHERE)})) AS issue_hash"
-    )
+    work_items = existing.where("tracker = 'ado'")
+    mentioned = work_items.selectExpr("project_id", f"explode({mentioned_hashes()}) AS issue_hash")
     tags = f"array('Performance', {lookup('kind', ADO_KIND_TAGS)}, env, test_type, results_db) AS tags"
-    items = _file_once(findings.join(mentioned.distinct(), PROJECT_ISSUE, "left_anti"), _digest(PROJECT_ISSUE))
+    items = _file_once(findings.join(mentioned.distinct(), PROJECT_ISSUE, "left_anti"), _digest(PROJECT_ISSUE), texts)
     operation = "struct('add' AS op, field.path AS path, CAST(NULL AS STRING) AS `from`, field.value AS value)"
     return _with_ado_fields(
         items.selectExpr(*PROJECT_ISSUE, *FINDING, "short_title AS title", tags, "filing_id", "html"), settings
@@ -106,7 +122,7 @@ def new_ado_issues(findings: DataFrame, existing: DataFrame, settings: DataFrame
     )
 
 
-def new_engagement_issues(findings: DataFrame, existing: DataFrame, settings: DataFrame) -> DataFrame:
+def new_engagement_issues(findings: DataFrame, existing: DataFrame, settings: DataFrame, texts: Texts) -> DataFrame:
     """Only an open issue with a finding's hash blocks it. After one was closed, the finding counts as a new filing."""
     earlier = (
         existing.where("tracker = 'engagement'")
@@ -115,7 +131,7 @@ def new_engagement_issues(findings: DataFrame, existing: DataFrame, settings: Da
     )
     unblocked = findings.join(earlier, PROJECT_ISSUE, "left").where("is_open IS NOT TRUE")
     return (
-        _file_once(unblocked, _digest([*PROJECT_ISSUE, "last_issue_no"]))
+        _file_once(unblocked, _digest([*PROJECT_ISSUE, "last_issue_no"]), texts)
         .join(settings.selectExpr("project_id", "engagement.id AS engagement"), "project_id")
         .selectExpr(
             *PROJECT_ISSUE,
@@ -143,10 +159,14 @@ def new_engagement_issues(findings: DataFrame, existing: DataFrame, settings: Da
     )
 
 
-def _file_once(findings: DataFrame, filing_id: str) -> DataFrame:
+NEW_ISSUES = {"jira": new_jira_issues, "ado": new_ado_issues, "engagement": new_engagement_issues}
+
+
+def _file_once(findings: DataFrame, filing_id: str, texts: Texts, *carried: str) -> DataFrame:
     """Of findings that would become the same issue, the one from the earliest report."""
-    identified = findings.selectExpr("*", f"{filing_id} AS filing_id")
-    return first_rows(identified, ["filing_id"], "report_id, error_key, build_id")
+    identified = findings.selectExpr(*FINDING, "report_id", *carried, f"{filing_id} AS filing_id")
+    chosen = materialize(first_rows(identified, ["filing_id"], "report_id, error_key, build_id").drop("report_id"))
+    return texts(chosen).join(chosen, FINDING)
 
 
 def _digest(columns: Sequence[str]) -> str:

@@ -81,11 +81,25 @@ THRESHOLD_LINE = (
     '"${request_name}" ${target} ${unit} with value ${metric} ${unit} exceeded threshold of ${value} ${unit}'
 )
 ISSUE_UNITS = {"throughput": "RPS", "response_time": "ms"}
-LIST_WIKI = "{panel:title=${title}" + _PANEL_STYLE + "{color:red}${rate}{color} \n${lines}{panel}"
+_LIST_PANEL = _PANEL_STYLE + "{color:red}${rate}{color} \n${lines}{panel}"
+LIST_WIKI = "{panel:title=${title}" + _LIST_PANEL
 LIST_HTML = {"degradation": "${rate}<br>${lines}" + _HTML_HASH, "thresholds": "${rate} <br>${lines}" + _HTML_HASH}
 HEADING_WIKI = "h3. ${heading}\n"
 HEADING_HTML = {"degradation": "<h3>${heading}</h3>", "thresholds": "<h2>${heading}</h2>"}
 
+# The checks of the whole quality gate: their names, their messages if passed and if failed, and their issues.
+GATE_CHECKS = {"error": "Error rate", "degradation": "Baseline", "thresholds": "SLA"}
+GATE_MESSAGES = {
+    "error": (
+        "Value: ${rate} %. Threshold value: ${limit} %",
+        "error_rate for all exceeded threshold of ${limit} %. Test result - ${rate} %",
+    ),
+    **{kind: (sentence, sentence) for kind, sentence in RATES.items()},
+}
+GATE_DEGRADATION_LINE = '"${request_name}" ${target} reached ${metric}  ms by ${figure}. Baseline ${baseline}  ms.'
+GATE_WIKI = "{panel:title=${title}." + " " * 17 + "Enviroment: ${env}, type: ${test_type}." + _LIST_PANEL
+GATE_HTML = "<strong>${rate}</strong><br>${lines}" + _HTML_HASH
+
 # JUnit suites and test cases.
 FILE_SUITES = ("Functional errors ", "Thresholds ")
 GATE_SUITES = ("Quality gate ", "Additional info ")
@@ -102,7 +116,7 @@ THRESHOLD_CASE = {
 }
 
 # Test-portal launches: each section's name, its description if it passed, and its description if it failed.
-LAUNCH_NAME = "${simulation}: performance testing results"
+LAUNCH_NAME = "${launch}: performance testing results"
 LAUNCH_DESCRIPTION = "Test name - ${simulation}"
 LAUNCH_SECTIONS = {
     "error": ("Functional errors", "This simulation has no functional errors", "This simulation has failed requests"),
@@ -119,4 +133,4 @@ LAUNCH_SECTIONS = {
 }
 ERROR_STEP = "${request_name} ${method} ${response_code}"
 ERROR_STEP_DESCRIPTION = "This request was failed ${error_count} times"
-THRESHOLD_STEP = 'red threshold for  "${request_name}"'
+THRESHOLD_STEP = '${color} threshold for  "${request_name}"'

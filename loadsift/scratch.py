@@ -6,6 +6,7 @@ import re
 import tempfile
 import threading
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,11 +49,15 @@ class Workspace:
     outlives the block must be materialized inside it.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, parent: str | None = None):
         self._spark = spark
-        self._folder = f"{shared_folder(spark)}/work-{uuid.uuid4().hex}"
+        self._folder = f"{parent or shared_folder(spark)}/work-{uuid.uuid4().hex}"
 
-    def __enter__(self) -> Workspace:
+    @property
+    def path(self) -> str:
+        return self._folder
+
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:

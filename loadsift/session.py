@@ -14,8 +14,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark's default Parquet timestamps have no statistics, so time filters couldn't skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A sample compresses to a few bytes, so even a small file is work for several cores.
+    # A sample compresses to a few bytes, so even a small file or shuffle is work for several cores.
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The sample store has a folder per build, and by default Spark starts a task to list each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     # Points go to a folder per width. With a writer open for each, they needn't be sorted first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Running totals are kept for every request ever seen, so they belong on disk rather than on the heap.

@@ -1,51 +1,41 @@
-"""Folders of report documents, one file per run or result file.
+"""Folders of report documents, with one file `<key>.<extension>` per run or result file.
 
 A document is never assembled in memory: its lines are rows, which Spark sorts and streams to the file.
-
-    <documents>/<write>/document=<name>/   one document
-    <documents>/index/                     a table of each key's current `folder`
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from loadsift.functions.sql import literal
+from loadsift.functions.text import portable_name
 from loadsift.operators.ranking import spread
-from loadsift.sinks.table import Table
-
-# Build servers look for *.xml, and only the CSV writer takes an extension. These options make it write lines as given.
-_XML_FILES = {"extension": "xml", "sep": "\x01", "quote": "", "escape": "", "ignoreLeadingWhiteSpace": "false"}
-_SAFE_NAME = r"\A[A-Za-z0-9_-]{1,100}\z"
+from loadsift.sinks.staging import Staging
 
 
+@dataclass(frozen=True)
 class Documents:
-    """Documents identified by the `key` columns.
-
-    They are written from one row of keys per document, and rows of key, `position` and `line` for their content.
-    Lines at the same position come in alphabetical order.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], xml: bool = True):
-        self.path = path
-        self.key = list(key)
-        self.index = Table(spark, f"{path}/index", key)
-        self._file_options = {"format": "csv", **_XML_FILES} if xml else {"format": "text"}
-
-    def replace(self, documents: DataFrame, lines: DataFrame) -> None:
-        """Write these documents. Once all are complete, each takes the place of an earlier one with its key."""
-        folder = f"{self.path}/{uuid.uuid4().hex}"
-        named = lines.selectExpr(f"{self._name()} AS document", "position", "line")
+    """The documents under `path`, identified by the `key` columns."""
+
+    path: str
+    key: Sequence[str]
+    extension: str = "xml"
+
+    def replace(self, lines: DataFrame) -> None:
+        """Write documents from rows of key, `position` and `line`; each takes the path of any earlier one of its key.
+
+        Lines at the same position come in alphabetical order.
+        """
+        named = lines.selectExpr(f"{portable_name(self.key)} AS document", "position", "line")
         in_order = spread(named, "document").sortWithinPartitions("document", "position", "line")
-        in_order.drop("position").write.save(folder, partitionBy="document", **self._file_options)
-        location = f"concat({literal(folder)}, '/document=', {self._name()})"
-        self.index.replace(documents.selectExpr(*self.key, f"{location} AS folder"))
-
-    def _name(self) -> str:
-        """The key values joined with dots, or their hash if that wouldn't make a portable folder name."""
-        key = ", ".join(self.key)
-        safe = " AND ".join(f"{column} RLIKE {literal(_SAFE_NAME)}" for column in self.key)
-        return f"IF({safe}, concat_ws('.', {key}), concat('~', sha2(to_json(array({key})), 256)))"
+        with Staging(lines.sparkSession, self.path) as staging:
+            in_order.drop("position").write.partitionBy("document").text(f"{staging.path}/new")
+            targets = {
+                f"new/{folder}/{file}": f"{folder.removeprefix('document=')}.{self.extension}"
+                for folder in staging.files.names("new")
+                if folder.startswith("document=")
+                for file in staging.files.names(f"new/{folder}")
+            }
+            staging.publish(targets)

@@ -2,32 +2,47 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsift.functions.times import utc_day
-from loadsift.sinks.table import Table
+from loadsift.functions.sql import literal
+from loadsift.functions.text import portable_name
+from loadsift.plans.stages import run_stages
+from loadsift.sinks.table import Table, sorted_by
 from loadsift.sources.tables import Tables
 
 SOURCE_TABLES = {"requests": "request_samples", "users": "user_samples"}
+# Where in their output folder jobs keep a copy of the input samples, so that purging leaves the input alone.
+SAMPLE_COPIES = "sample_copies"
 
 
 class SampleStore:
-    """A table of 'requests' and one of 'users', with a folder per UTC day and files sorted by test, build and time."""
+    """A table of 'requests' and one of 'users', with a folder per build and files sorted by time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.tables = {
-            source: Table(spark, f"{path}/{source}", ["build_id"], ["day"], _by_day) for source in SOURCE_TABLES
+            source: Table(spark, f"{path}/{source}", ["build_id"], layout=sorted_by("part", "ts"), folder_per_key=True)
+            for source in SOURCE_TABLES
         }
 
     @classmethod
     def copy_of(cls, tables: Tables, path: str) -> SampleStore:
-        """The store at `path`. A new one starts as a copy-on-write copy of the input tables, which stay unchanged."""
+        """The store at `path`, with a copy of each build in the input tables that it has never held."""
         store = cls(tables.spark, path)
-        for source, name in SOURCE_TABLES.items():
-            store.tables[source].adopt(tables.path(name), _by_day(tables[name]).schema)
+
+        def copy(source: str) -> None:
+            table, samples = store.tables[source], tables[SOURCE_TABLES[source]]
+            if table.exists():
+                known = tables.spark.createDataFrame([(part,) for part in table.parts()], "part string")
+                samples = samples.join(known, F.expr(f"part = {portable_name(table.key)}"), "left_anti")
+                if samples.isEmpty():
+                    return
+            table.append(samples)
+
+        run_stages(tables.spark, {source: partial(copy, source) for source in SOURCE_TABLES})
         return store
 
     def read(
@@ -35,21 +50,16 @@ class SampleStore:
     ) -> DataFrame:
         """The samples with `after < ts <= until` and the given column values, such as `build_id="..."`.
 
-        The time range prunes day folders, and all conditions reach the Parquet scan.
+        Of a given build only its folder is read, and all conditions reach the Parquet scan.
         """
-        rows = self.tables[source].read()
-        # Adopted files lie in no day folder.
-        undated = F.col("day").isNull()
+        table, parts = self.tables[source], None
+        if "build_id" in equal:
+            parts = table.spark.sql(f"SELECT {portable_name([literal(equal['build_id'])])}").first()
+        rows = table.read(parts)
         if after is not None:
-            rows = rows.where(undated | (F.col("day") >= after.astimezone(UTC).date())).where(F.col("ts") > after)
+            rows = rows.where(F.col("ts") > after)
         if until is not None:
-            rows = rows.where(undated | (F.col("day") <= until.astimezone(UTC).date())).where(F.col("ts") <= until)
+            rows = rows.where(F.col("ts") <= until)
         for column, value in equal.items():
             rows = rows.where(F.col(column) == value)
-        return rows.drop("day")
-
-
-def _by_day(samples: DataFrame) -> DataFrame:
-    """Samples arrive roughly in time order, so each task writes to few days and nothing needs to be shuffled."""
-    order = [column for column in ("simulation", "build_id", "ts") if column in samples.columns]
-    return samples.withColumn("day", F.expr(utc_day("ts"))).sortWithinPartitions("day", *order)
+        return rows

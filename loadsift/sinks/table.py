@@ -1,57 +1,38 @@
-"""Output tables whose changes are all-or-nothing.
+"""Output tables: plain folders of Parquet or JSON, in which any reader sees one current copy of every row.
 
-Plain Parquet has no MERGE or DELETE, and overwriting in place loses rows if a job stops halfway. So every change is
-an ordinary Spark write to a new folder, which counts once a small manifest lists it:
-
-    <table>/commit=7/            the rows written
-    <table>/_cleared/commit=7/   keys whose earlier rows no longer count
-    <table>/_manifests/7.json    the commits that make up the table from then on
-
-Nothing is ever overwritten or removed. After `compact`, `expired` names the folders that retention may drop; of the
-manifests, only the newest is needed. A table takes one writer at a time.
+New rows go to new files. To replace rows, only the files that hold their keys are written again without them. Next to
+the data lies one marker, with the table's columns and the last batch that was written in full.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import reduce
+import posixpath
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from loadsift.filesystem import Folder
+from loadsift.functions.text import portable_name
+from loadsift.functions.times import utc_day
+from loadsift.operators.skew import near_builds
+from loadsift.sinks.staging import Staging, finish_publishing
 
+_MARKER = "_COMPLETE"
 _JSON_OPTIONS = {"maxStringLen": "2147483647", "mode": "FAILFAST"}
-
-
-@dataclass(frozen=True)
-class _Commit:
-    number: int
-    batch_id: int | None = None
-    has_rows: bool = False
-    replaces: bool = False
-    clears: bool = False
-    adopted_path: str | None = None
-
-
-@dataclass(frozen=True)
-class _Manifest:
-    version: int = 0
-    schema: dict | None = None
-    last_batch: int = -1
-    commits: Sequence[_Commit] = ()
-    definition: dict | None = None
+_DEFINITION = ("key", "partition_by", "file_format", "options", "clock", "folder_per_key")
 
 
 @dataclass
 class Table:
     """A table under `path`. Rows with equal `key` are replaced or deleted together; a key may have many rows.
 
-    `layout` arranges rows just before they are written, for instance by sorting them. Writes that carry a `batch_id`
-    are skipped if that batch is already in the table, which makes them safe to repeat.
+    Writes that carry a `batch_id` are skipped if that batch is already in the table, which makes them safe to repeat.
     """
 
     spark: SparkSession
@@ -59,9 +40,13 @@ class Table:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     layout: Callable[[DataFrame], DataFrame] | None = None
+    """Arranges rows just before they are written, for instance by sorting them."""
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    _seen_version: int = field(default=0, init=False, repr=False, compare=False)
+    clock: str | None = None
+    """A timestamp in the key. The table then has a folder `part=<day>` per UTC day, and changes skip other days."""
+    folder_per_key: bool = False
+    """Whether each key has a folder `part=<key>`, so that its rows can go without any others being read."""
 
     @classmethod
     def of_json(cls, spark: SparkSession, path: str, key: Sequence[str], keep_nulls: bool = False) -> Table:
@@ -72,49 +57,39 @@ class Table:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
         """An existing table, with the key, partitions and format that it was written with."""
-        return cls(spark, path, **cls(spark, path)._written_manifest().definition)
+        return cls(spark, path, **cls(spark, path)._marker()["definition"])
 
     def exists(self) -> bool:
-        return self.commit_count() > 0
-
-    def commit_count(self) -> int:
-        return len(self._manifest().commits)
-
-    def has_deletions(self) -> bool:
-        """Whether the table's files may still hold rows that were deleted."""
-        return any(commit.clears for commit in self._manifest().commits)
+        """Whether anything was written. Like the writing methods, this first completes a change that was stopped."""
+        finish_publishing(self.spark, self.path)
+        return Folder(self.spark, self.path).has(_MARKER)
 
     def has_batch(self, batch_id: int) -> bool:
-        return batch_id <= self._manifest().last_batch
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Later changes don't affect the returned rows."""
-        manifest = self._written_manifest()
-        return self._resolve(manifest, manifest.commits)
+        return self.exists() and batch_id <= self._marker()["last_batch"]
 
-    def read_last_write(self) -> DataFrame:
-        """The rows that the latest change wrote."""
-        manifest = self._written_manifest()
-        return self._resolve(manifest, manifest.commits[-1:])
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The table, or only some of its `part=` folders. After a change it has to be read anew."""
+        return self._scan(self.path, None if parts is None else self._existing(parts)).drop(*self._part)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch wrote. After a compaction, all rows count as those of the last batch before it."""
-        manifest = self._manifest()
-        return self._resolve(manifest, [commit for commit in manifest.commits if commit.batch_id == batch_id])
+    def parts(self) -> list[str]:
+        """The names of the `part=` folders; one whose rows were deleted is still there."""
+        names = Folder(self.spark, self.path).names()
+        return [name.removeprefix("part=") for name in names if name.startswith("part=")]
 
-    def read_before(self, batch_id: int) -> DataFrame | None:
-        """The table as that batch found it, or None if it was the first to write."""
-        manifest = self._manifest()
-        earlier = [commit for commit in manifest.commits if commit.batch_id is None or commit.batch_id < batch_id]
-        return self._resolve(manifest, earlier) if earlier else None
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of these keys."""
+        rows = self._near(keys).drop("_file", *self._part)
+        return rows.join(keys, list(self.key), "left_semi").select(rows.columns)
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key isn't in the table."""
-        return rows.join(self.read().select(*self.key), list(self.key), "left_anti") if self.exists() else rows
+        if not self.exists():
+            return rows
+        return rows.join(self.read().select(*self.key), list(self.key), "left_anti").select(rows.columns)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> Table:
         """Add rows, whatever their keys."""
-        return self._commit(rows, batch_id=batch_id)
+        return self._change(rows, batch_id)
 
     def add_missing(self, rows: DataFrame) -> Table:
         """Add the rows of keys that the table doesn't have yet."""
@@ -122,136 +97,137 @@ class Table:
 
     def replace(self, rows: DataFrame, cleared: DataFrame | None = None, batch_id: int | None = None) -> Table:
         """Put `rows` in place of all rows with the same keys. The keys in `cleared` lose their rows in any case."""
-        return self._commit(rows, cleared, batch_id, replaces=True)
+
+        def make_room(staging: Staging) -> list[str]:
+            keys = self._scan(f"{staging.path}/new", schema=rows.schema).select(*self.key)
+            return self._stage_without(keys if cleared is None else keys.union(cleared.select(*self.key)), staging)
+
+        return self._change(rows, batch_id, make_room)
 
     def delete(self, keys: DataFrame) -> Table:
         """Take all rows of these keys out of the table."""
-        return self._commit(None, keys)
+        if self.exists():
+            with Staging(self.spark, self.path) as staging:
+                if outdated := self._stage_without(keys.select(*self.key), staging):
+                    staging.publish(self._targets(staging, outdated))
+        return self
 
     def rewrite(self, rows: DataFrame) -> Table:
         """Make `rows` the whole content of the table."""
-        return self._commit(rows, from_scratch=True)
-
-    def compact(self) -> Table:
-        """Rewrite the table as one commit, whose files hold no replaced or deleted row."""
-        return self.rewrite(self.read())
-
-    def adopt(self, path: str, schema: StructType) -> Table:
-        """Start a new table from files that lie elsewhere. They are only ever read; changes go to this table."""
-        if not self.exists():
-            self._publish(_Manifest(1, schema.jsonValue(), commits=[_Commit(0, adopted_path=path)]))
-        return self
-
-    def expired(self) -> list[str]:
-        """Folders that the table no longer needs: compacted commits and leftovers of interrupted writes."""
-        live = {commit.number for commit in self._manifest().commits}
-        return [
-            f"{parent}/commit={number}"
-            for parent in (self.path, self._cleared_path)
-            for number in self._numbers_in(parent)
-            if number not in live and number < max(live, default=0)
-        ]
+        return self._change(rows, None, lambda _: self._files_of(self._scan(self.path, with_file=True)))
 
     @property
-    def _cleared_path(self) -> str:
-        return f"{self.path}/_cleared"
-
-    def _commit(
-        self,
-        rows: DataFrame | None,
-        cleared: DataFrame | None = None,
-        batch_id: int | None = None,
-        replaces: bool = False,
-        from_scratch: bool = False,
+    def _part(self) -> dict[str, str]:
+        """The column that names the top folders, with its expression, if the table has such folders."""
+        if self.folder_per_key:
+            return {"part": portable_name(self.key)}
+        return {"part": f"string({utc_day(self.clock)})"} if self.clock else {}
+
+    def _change(
+        self, rows: DataFrame, batch_id: int | None, make_room: Callable[[Staging], list[str]] | None = None
     ) -> Table:
-        manifest = self._manifest()
-        if batch_id is not None and batch_id <= manifest.last_batch:
+        """Add `rows`. `make_room` names the files that are outdated by that, and stages what is to stay of them."""
+        existed = self.exists()
+        last_batch = self._marker()["last_batch"] if existed else -1
+        if batch_id is not None and batch_id <= last_batch:
             return self
-        number = self._unused_number(manifest)
-        earlier = [] if from_scratch else manifest.commits
-        commit = _Commit(
-            number,
-            manifest.last_batch if from_scratch else batch_id,
-            has_rows=rows is not None,
-            replaces=bool(earlier) and replaces,
-            clears=bool(earlier) and cleared is not None,
-        )
-        schema = manifest.schema
-        if commit.has_rows:
-            rows = self.layout(rows) if self.layout else rows
-            schema = rows.schema.jsonValue()
-            writer = rows.write.format(self.file_format).options(**self.options).partitionBy(*self.partition_by)
-            writer.save(f"{self.path}/commit={number}")
-        if commit.clears:
-            cleared.select(*self.key).distinct().write.parquet(f"{self._cleared_path}/commit={number}")
-        last_batch = manifest.last_batch if batch_id is None else batch_id
-        self._publish(_Manifest(manifest.version + 1, schema, last_batch, [*earlier, commit]))
+        if not existed and any(name[0] not in "_." for name in Folder(self.spark, self.path).names()):
+            raise FileExistsError(f"{self.path} holds files that aren't a table of this library")
+        marker = {
+            "schema": rows.schema.jsonValue(),
+            "last_batch": last_batch if batch_id is None else batch_id,
+            "definition": {name: getattr(self, name) for name in _DEFINITION},
+        }
+        with Staging(self.spark, self.path) as staging:
+            self._write(rows, f"{staging.path}/new")
+            outdated = make_room(staging) if existed and make_room else []
+            staging.files.create(_MARKER, json.dumps(marker).encode())
+            staging.publish({**self._targets(staging, outdated), _MARKER: _MARKER})
         return self
 
-    def _resolve(self, manifest: _Manifest, commits: Sequence[_Commit]) -> DataFrame:
-        """The rows of `commits` that no later one of them replaced or cleared."""
-        schema = StructType.fromJson(manifest.schema).add(StructField("commit", IntegerType()))
-
-        def load(paths: list[str], **options: str) -> DataFrame:
-            scan = self.spark.read.load(paths, self.file_format, schema, **self.options, **options)
-            return scan.selectExpr(*schema.names)
-
-        own = [f"{self.path}/commit={commit.number}" for commit in commits if commit.has_rows]
-        parts = [load([each.adopted_path]).withColumn("commit", F.lit(0)) for each in commits if each.adopted_path]
-        if own or not parts:
-            parts.append(load(own, basePath=self.path))
-        rows = reduce(DataFrame.unionByName, parts)
-
-        overrides = []
-        if replacing := [commit.number for commit in commits if commit.replaces]:
-            overrides.append(rows.where(F.col("commit").isin(replacing)).select(*self.key, "commit"))
-        if clearing := [f"{self._cleared_path}/commit={commit.number}" for commit in commits if commit.clears]:
-            keys = StructType([schema[name] for name in [*self.key, "commit"]])
-            overrides.append(self.spark.read.load(clearing, "parquet", keys, basePath=self._cleared_path))
-        if overrides:
-            newest = reduce(DataFrame.unionByName, overrides).groupBy(*self.key).agg(F.expr("max(commit) AS commit"))
-            outdated = " AND ".join([*(f"old.{name} = new.{name}" for name in self.key), "old.commit < new.commit"])
-            rows = rows.alias("old").join(newest.alias("new"), F.expr(outdated), "left_anti")
-        return rows.drop("commit")
-
-    def _unused_number(self, manifest: _Manifest) -> int:
-        """The number for the next commit, past the leftovers of interrupted writes."""
+    def _stage_without(self, keys: DataFrame, staging: Staging) -> list[str]:
+        """The files that hold any of these keys. Their other rows are staged."""
+        keys = staging.save(keys.distinct())
+        near = self._near(keys)
+        outdated = self._files_of(near if self.folder_per_key else near.join(keys, list(self.key), "left_semi"))
+        if outdated and not self.folder_per_key:
+            rows = self._scan(self.path, outdated).drop(*self._part)
+            self._write(rows.join(keys, list(self.key), "left_anti").select(rows.columns), f"{staging.path}/kept")
+        return outdated
+
+    def _near(self, keys: DataFrame) -> DataFrame:
+        """The rows, with their `_file`, that folder names and Parquet statistics can't tell from those of `keys`."""
+        if not self._part:
+            rows = self._scan(self.path, with_file=True)
+        else:
+            micros = F.unix_micros(self.clock) if self.clock else F.lit(0)
+            parts = keys.groupBy(F.expr(self._part["part"])).agg(F.min(micros), F.max(micros)).collect()
+            rows = self._scan(self.path, self._existing([part for part, _, _ in parts]), with_file=True)
+            if self.clock and parts:
+                span = min(first for _, first, _ in parts), max(last for _, _, last in parts)
+                rows = rows.where(F.col(self.clock).between(*(F.timestamp_micros(F.lit(end)) for end in span)))
+        return near_builds(rows, keys) if "build_id" in self.key and not self.folder_per_key else rows
+
+    def _targets(self, staging: Staging, outdated: Sequence[str]) -> dict[str, str]:
+        """Where each staged file goes. Outdated files get them as their next versions, or else one without rows."""
+        table, free = Folder(self.spark, self.path), defaultdict(list)
+        for name in outdated:
+            free[posixpath.dirname(name)].append(name)
+
+        def place(staged: str, folder: str) -> Iterator[tuple[str, str]]:
+            for name in staging.files.names(staged):
+                source, target = f"{staged}/{name}", posixpath.join(folder, name)
+                if name.startswith("part-"):
+                    yield source, free[folder].pop() if free[folder] else target
+                elif "=" in name:
+                    yield from place(source, target) if table.has(target) else [(source, target)]
+
+        targets = dict([*place("kept", ""), *place("new", "")])
+        if emptied := [name for names in free.values() for name in names]:
+            blanks, content = {f"blank-{n}": name for n, name in enumerate(emptied)}, self._blank_file(staging)
+            with ThreadPoolExecutor(8) as pool:
+                list(pool.map(lambda name: staging.files.create(name, content), blanks))
+            targets |= blanks
+        return targets
+
+    def _blank_file(self, staging: Staging) -> bytes:
+        no_rows = self._scan(self.path, []).drop(*self._part, *self.partition_by)
+        no_rows.write.save(f"{staging.path}/blank", self.file_format)
+        [name] = (name for name in staging.files.names("blank") if name.startswith("part-"))
+        return staging.files.read(f"blank/{name}")
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        folders = [*self._part, *self.partition_by]
+        if self._part:
+            rows = rows.withColumn("part", F.expr(self._part["part"])).hint("rebalance", *folders)
+        rows = self.layout(rows) if self.layout else rows
+        rows.write.options(**self.options).save(path, self.file_format, partitionBy=folders)
+
+    def _scan(
+        self, root: str, names: Sequence[str] | None = None, schema: StructType | None = None, with_file: bool = False
+    ) -> DataFrame:
+        """The rows under `root`, or under these `names` in it, with their `part` if the table has such folders."""
+        schema = StructType(list(schema or StructType.fromJson(self._marker()["schema"])))
+        if self._part:
+            schema.add("part", "string")
+        paths = [root] if names is None else [f"{root}/{name}" for name in names]
+        rows = self.spark.read.load(paths, self.file_format, schema, basePath=root, **self.options)
+        depth = len(self._part) + len(self.partition_by) + 1
+        file = [F.substring_index("_metadata.file_path", "/", -depth).alias("_file")] if with_file else []
+        return rows.select(*schema.names, *file)
+
+    def _existing(self, parts: Sequence[str]) -> list[str]:
+        return list(filter(Folder(self.spark, self.path).has, (f"part={part}" for part in parts)))
+
+    @staticmethod
+    def _files_of(rows: DataFrame) -> list[str]:
+        return sorted(name for (name,) in rows.select("_file").distinct().collect())
+
+    def _marker(self) -> dict:
         folder = Folder(self.spark, self.path)
-        number = 1 + max((commit.number for commit in manifest.commits), default=0)
-        while folder.has(f"commit={number}") or folder.has(f"_cleared/commit={number}"):
-            number += 1
-        return number
-
-    def _numbers_in(self, path: str) -> list[int]:
-        names = Folder(self.spark, path).names()
-        return [int(name.removeprefix("commit=")) for name in names if name.startswith("commit=")]
-
-    def _manifest(self) -> _Manifest:
-        folder = Folder(self.spark, f"{self.path}/_manifests")
-        # A stream adds a manifest per batch, so they are listed only if there is no known one to go on from.
-        version = self._seen_version
-        if not folder.has(f"{version}.json"):
-            names = [name for name in folder.names() if name.endswith(".json")]
-            version = max((int(name.removesuffix(".json")) for name in names), default=0)
-        while folder.has(f"{version + 1}.json"):
-            version += 1
-        self._seen_version = version
-        if not version:
-            return _Manifest()
-        stored = json.loads(folder.read_text(f"{version}.json"))
-        return _Manifest(**{**stored, "commits": [_Commit(**commit) for commit in stored["commits"]]})
-
-    def _written_manifest(self) -> _Manifest:
-        manifest = self._manifest()
-        if not manifest.commits:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return manifest
-
-    def _publish(self, manifest: _Manifest) -> None:
-        definition = {name: getattr(self, name) for name in ("key", "partition_by", "file_format", "options")}
-        text = json.dumps({**asdict(manifest), "definition": definition})
-        Folder(self.spark, f"{self.path}/_manifests").publish_text(f"{manifest.version}.json", text)
-        self._seen_version = manifest.version
+        if not folder.has(_MARKER):
+            raise FileNotFoundError(f"{self.path} is no table that this library has written")
+        return json.loads(folder.read(_MARKER))
 
 
 def sorted_by(*columns: str) -> Callable[[DataFrame], DataFrame]:

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from loadsift.functions.times import utc_text
 from loadsift.schemas import TABLES
+from loadsift.sources.tables import ANY_FILE_AGE
 
 UNREADABLE = "unreadable_line"
 
+_REQUIRED = ("build_id", "simulation", "lg_id", "ts", "request_name", "method", "stored_at")
+
 
 def export_points(samples: DataFrame, folder: str) -> None:
     """Add the samples to `folder` as JSON lines, with full-precision UTC times and without null fields."""
@@ -18,6 +21,13 @@ def export_points(samples: DataFrame, folder: str) -> None:
 
 
 def stream_points(spark: SparkSession, folder: str) -> DataFrame:
-    """The exported points as a stream. A line that doesn't fit the schema is kept whole in `unreadable_line`."""
+    """The exported points as a stream.
+
+    A line that doesn't fit the schema, or lacks a field that every sample has, is kept whole in `unreadable_line`.
+    """
     schema = f"{TABLES['request_samples']}, {UNREADABLE} STRING"
-    return spark.readStream.schema(schema).json(folder, mode="PERMISSIVE", columnNameOfCorruptRecord=UNREADABLE)
+    lines = spark.readStream.options(**ANY_FILE_AGE).text(folder).where("trim(value) <> ''")
+    point = F.from_json("value", schema, {"columnNameOfCorruptRecord": UNREADABLE})
+    is_sample = " AND ".join([f"{UNREADABLE} IS NULL", *(f"{name} IS NOT NULL" for name in _REQUIRED)])
+    points = lines.select("value", F.inline_outer(F.array(point)))
+    return points.withColumn(UNREADABLE, F.expr(f"IF({is_sample}, NULL, value)")).drop("value")

@@ -10,6 +10,8 @@ from loadsift.schemas import TABLES
 
 # A half-read table would pass for a complete one, and for instance get known issues filed again.
 _READ_WHOLE = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+# By default a stream skips files that are a week older than the newest, as those of a backfill can well be.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
 
 
 @dataclass(frozen=True)
@@ -29,4 +31,4 @@ class Tables:
         """The table as a stream of its files; a backlog is worked off in batches of bounded size."""
         reader = self.spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", max_bytes_per_batch)
         # The braces make the path a pattern; the file source refuses a plain path that is a single file.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.options(**ANY_FILE_AGE, **_READ_WHOLE).parquet(f"{self.folder}/{{{name}.parquet}}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from loadsift.functions.numbers import ratio
+from loadsift.functions.sql import exprs
 from loadsift.functions.times import bucket_end
 from loadsift.operators import episodes, sla
 from loadsift.operators.percentiles import MAX, MIN, SUM, TOTAL, count_values, describe, linear
@@ -29,6 +30,9 @@ class SlaAlerts(Rollup):
         keys = [*REQUEST, f"{bucket_end('ts', 60)} AS bucket_end"]
         return count_values(timed(batch), keys, "response_time", "count_if(status = 'KO') AS ko")
 
+    def merge(self, partials: DataFrame) -> DataFrame:
+        return partials.groupBy(*self.scope, "value").agg(*exprs("sum(n) AS n", "sum(ko) AS ko"))
+
     def combine(self, partials: DataFrame) -> DataFrame:
         minutes = describe(
             partials,
@@ -57,6 +61,9 @@ class GeneratorGaps(Rollup):
     def condense(self, batch: DataFrame) -> DataFrame:
         return episodes.report_cells(batch)
 
+    def merge(self, partials: DataFrame) -> DataFrame:
+        return episodes.reporting_periods(partials)
+
     def combine(self, partials: DataFrame) -> DataFrame:
         return episodes.silences(partials)
 
@@ -71,5 +78,8 @@ class FailureBursts(Rollup):
     def condense(self, batch: DataFrame) -> DataFrame:
         return episodes.failure_cells(batch)
 
+    def merge(self, partials: DataFrame) -> DataFrame:
+        return episodes.failure_chains(partials)
+
     def combine(self, partials: DataFrame) -> DataFrame:
         return episodes.bursts(partials)

@@ -5,19 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadsift.functions.labels import FAILED
 from loadsift.functions.sql import exprs
-from loadsift.functions.times import bucket_number
+from loadsift.functions.times import bucket_end
 from loadsift.operators import downsampling
-from loadsift.operators.buckets import checked_widths, span_number
+from loadsift.operators.buckets import checked_widths, span_end
 from loadsift.operators.downsampling import REQUEST_POINT, SERIES, USER_POINT, WIDTHS
-from loadsift.operators.percentiles import sums
 from loadsift.operators.summary import running_totals
 from loadsift.operators.timeline import CHART_BUCKET, CHART_SECONDS
-from loadsift.schemas import GENERATOR, REQUEST
+from loadsift.schemas import REQUEST
 from loadsift.sources.tables import Tables
-from loadsift.streaming.incremental import LiveTable, Rollup
+from loadsift.streaming.incremental import Rollup, RunningAggregate
 
 
 class RequestPoints(Rollup):
@@ -27,44 +27,50 @@ class RequestPoints(Rollup):
     sources = ("request_samples",)
     key = REQUEST_POINT
     partition_by = ("width_s",)
-    scope = (*SERIES, "span")
-    clock = "span"
+    scope = (*SERIES, "span_end")
+    clock = "span_end"
 
     def __init__(self, inputs: Tables, folder: str, widths: Sequence[int] = WIDTHS):
         super().__init__(inputs, folder)
         self.widths = checked_widths(widths)
 
+    def results_of(self, batch: DataFrame) -> DataFrame:
+        return downsampling.request_points(batch, self.widths)
+
     def condense(self, batch: DataFrame) -> DataFrame:
-        return downsampling.observations(batch, self.widths).selectExpr("*", f"{span_number(self.widths)} AS span")
+        observed = downsampling.observations(batch, self.widths)
+        return self.merge(observed.selectExpr("*", f"{span_end(self.widths)} AS span_end", "1 AS n", "true AS fresh"))
+
+    def merge(self, partials: DataFrame) -> DataFrame:
+        alike = partials.groupBy(*self.scope, "ts", "value", "code")
+        return alike.agg(*exprs("sum(n) AS n", "bool_or(fresh) AS fresh"))
 
     def combine(self, partials: DataFrame) -> DataFrame:
-        return downsampling.points_of(partials.drop("span"), self.widths)
+        observed = partials.selectExpr(*SERIES, "ts", "value", "code", "explode(array_repeat(fresh, int(n))) AS fresh")
+        return downsampling.points_of(observed, self.widths)
 
 
-class UserPoints(Rollup):
+class UserPoints(RunningAggregate):
     """User samples in, each load generator's peaks out, tagged with the run as it is known at that moment."""
 
     name = "user_points"
     sources = ("user_samples",)
     key = USER_POINT
     partition_by = ("width_s",)
-    scope = (*GENERATOR, "span")
-    clock = "span"
 
     def __init__(self, inputs: Tables, folder: str, widths: Sequence[int] = WIDTHS):
         super().__init__(inputs, folder)
         self.widths = checked_widths(widths)
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return downsampling.user_peaks(batch, self.widths).selectExpr("*", f"{span_number(self.widths)} AS span")
+    def prepare(self, users: DataFrame, /) -> DataFrame:
+        return downsampling.generator_user_points(users, self.widths)
 
-    def combine(self, partials: DataFrame) -> DataFrame:
-        points = downsampling.generator_user_points(partials, self.widths, wanted="fresh")
-        return downsampling.tag_user_points(points, self.inputs["test_runs"])
+    def results_of(self, batch: DataFrame) -> DataFrame:
+        return downsampling.tag_user_points(batch, self.inputs["test_runs"])
 
 
-class BuildProgress(LiveTable):
-    """Request samples in, running totals per request out. A few numbers per request fit Spark's own state store."""
+class BuildProgress(RunningAggregate):
+    """Request samples in, running totals per request out."""
 
     name = "build_progress"
     sources = ("request_samples",)
@@ -73,17 +79,8 @@ class BuildProgress(LiveTable):
     def prepare(self, samples: DataFrame, /) -> DataFrame:
         return running_totals(samples)
 
-    def preview(self, batch: DataFrame) -> DataFrame:
-        return batch
-
-    def add(self, batch: DataFrame, batch_id: int) -> None:
-        if self.results.has_batch(batch_id):
-            # The rows are there already, but the state store only advances if the batch is run.
-            batch.write.format("noop").mode("append").save()
-        self.results.replace(batch, batch_id=batch_id)
-
 
-class BuildTimeline(Rollup):
+class BuildTimeline(RunningAggregate):
     """Request and user samples in, a load chart per build out.
 
     The two streams are unioned rather than joined, so neither waits for the other.
@@ -92,29 +89,23 @@ class BuildTimeline(Rollup):
     name = "build_timeline"
     sources = ("request_samples", "user_samples")
     key = CHART_BUCKET
-    scope = ("build_id", "bucket")
-    clock = "bucket"
 
     def prepare(self, samples: DataFrame, users: DataFrame, /) -> DataFrame:
-        requests = samples.selectExpr(*GENERATOR, "ts", "1 AS total", f"IF({FAILED}, 1, 0) AS ko")
-        reports = users.where("active IS NOT NULL").selectExpr(*GENERATOR, "ts", "0 AS total", "0 AS ko", "active")
-        return requests.unionByName(reports, allowMissingColumns=True)
-
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return self._per_generator(batch.selectExpr("*", f"{bucket_number('ts', CHART_SECONDS)} AS bucket"))
+        requests = samples.selectExpr("build_id", "ts", f"{FAILED} AS failed")
+        reports = users.where("active IS NOT NULL").selectExpr("build_id", "ts", "struct(lg_id, active) AS report")
+        return (
+            requests.unionByName(reports, allowMissingColumns=True)
+            .groupBy(*exprs("build_id", f"{bucket_end('ts', CHART_SECONDS)} AS bucket_end"))
+            .agg(*exprs("count(failed) AS total", "count_if(failed) AS ko", "collect_set(report) AS reports"))
+        )
 
-    def combine(self, partials: DataFrame) -> DataFrame:
-        buckets = self._per_generator(partials).groupBy(*self.scope).agg(*exprs(*sums(["total", "ko", "active"])))
-        return buckets.selectExpr(
-            "build_id",
-            f"timestamp_seconds((bucket + 1) * {CHART_SECONDS}) AS bucket_end",
+    def results_of(self, batch: DataFrame) -> DataFrame:
+        peaks = "filter(reports, (report, place) -> NOT report.lg_id <=> get(reports, place + 1).lg_id)"
+        return batch.withColumn("reports", F.sort_array("reports")).selectExpr(
+            *CHART_BUCKET,
             "total",
             "ko",
             f"total / {CHART_SECONDS} AS throughput",
-            "active",
+            f"IF(size(reports) = 0, NULL, aggregate({peaks}, 0L, (users, peak) -> users + peak.active)) AS active",
             "try_divide(throughput, active) AS per_user",
         )
-
-    @staticmethod
-    def _per_generator(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*GENERATOR, "bucket").agg(*exprs(*sums(["total", "ko"]), "max(active) AS active"))

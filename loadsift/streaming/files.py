@@ -12,30 +12,25 @@ from loadsift.sinks.table import Table
 from loadsift.sources import jtl
 from loadsift.sources.error_logs import parse_error_logs
 from loadsift.sources.tables import Tables
-from loadsift.streaming.incremental import Rollup
+from loadsift.streaming.incremental import Rollup, RunningAggregate
 
 _EXAMPLE = ["request_name", "response_code", "url", "message"]
 
 
-class ErrorCounts(Rollup):
+class ErrorCounts(RunningAggregate):
     """A count per build and error key, with the key's earliest line as an example."""
 
     name = "error_counts"
     sources = ("error_log_lines",)
-    key = scope = ERROR
+    key = ERROR
 
     def prepare(self, lines: DataFrame, /) -> DataFrame:
-        return parse_error_logs(lines)
-
-    def condense(self, batch: DataFrame) -> DataFrame:
         example = f"min(struct(line_no, lg_id, {', '.join(_EXAMPLE)})) AS example"
-        return batch.groupBy(*ERROR, "lg_id").agg(*exprs("count(*) AS lines", example))
+        figures = exprs("count(*) AS error_count", "bigint(size(collect_set(lg_id))) AS generators", example)
+        return parse_error_logs(lines).groupBy(*ERROR).agg(*figures)
 
-    def combine(self, partials: DataFrame) -> DataFrame:
-        errors = partials.groupBy(*ERROR).agg(
-            *exprs("sum(lines) AS error_count", "count(DISTINCT lg_id) AS generators", "min(example) AS example")
-        )
-        return errors.select(*ERROR, "error_count", "generators", *(f"example.{column}" for column in _EXAMPLE))
+    def results_of(self, batch: DataFrame) -> DataFrame:
+        return batch.select(*ERROR, "error_count", "generators", *(f"example.{column}" for column in _EXAMPLE))
 
 
 class LabelFigures(Rollup):
@@ -54,9 +49,6 @@ class LabelFigures(Rollup):
         needed = ["line_no", "kind", "response_time", "ok", "unparsed_text"]
         return jtl.parse_results(lines).select(*result_files.FILE_LABEL, *needed)
 
-    def tables(self) -> list[Table]:
-        return [*super().tables(), self.unparsed]
-
     def add(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -68,7 +60,9 @@ class LabelFigures(Rollup):
     def condense(self, batch: DataFrame) -> DataFrame:
         return result_files.label_counts(batch, self.scope)
 
+    def merge(self, partials: DataFrame) -> DataFrame:
+        return partials.groupBy(*self.scope, "value").agg(*exprs("sum(n) AS n", "sum(ok) AS ok"))
+
     def combine(self, partials: DataFrame) -> DataFrame:
-        counts = partials.groupBy(*self.scope, "value").agg(*exprs("sum(n) AS n", "sum(ok) AS ok"))
-        labels = result_files.label_summary(counts, self.scope)
+        labels = result_files.label_summary(partials, self.scope)
         return labels.selectExpr("*", f"IF(pct95 > {self.limits.response_time}, 'FAILED', 'PASSED') AS status")

@@ -1,26 +1,23 @@
-"""How a stream keeps a result table exact.
+"""How a stream keeps a result table exact. There is no watermark, since it would drop the rows that arrive after it.
 
-A watermark would drop the rows that arrive after it, and without one, state that follows the traffic would never be
-freed. So a `Rollup` keeps its state in a table instead. Each batch is condensed into partial aggregates, which are
-appended there, and only the groups that the batch touched are worked out again and replaced. Both writes carry the
-batch id, so a batch that is replayed after a stop changes nothing.
-
-By default the state is kept for good. Runs that ended long ago can be retired to free theirs; what still arrives for
-them is then set aside in the table `too_late`, since their results can no longer be corrected.
+Figures that add up are a `RunningAggregate`: Spark's own streaming aggregation, whose changed rows are upserted.
+Percentiles and episodes need more than a few numbers per result. A `Rollup` condenses each batch into a second Parquet
+table, and works out again only the groups that the batch touched. All writes carry the batch id, so a batch that is
+replayed after a stop changes nothing.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadsift.operators.skew import near_builds
+from loadsift.plans.stages import run_stages
 from loadsift.schemas import TABLES
+from loadsift.scratch import Workspace
 from loadsift.sinks.table import Table
 from loadsift.sources.tables import Tables
 
@@ -28,9 +25,6 @@ DEFAULT_INTERVAL = "60 seconds"
 # In place of an interval: work off what has arrived, then stop.
 CATCH_UP = None
 
-# A table is compacted when it has this many commits, about every 17 hours at the default interval.
-MOST_COMMITS = 1000
-
 
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, interval: str | None
@@ -48,13 +42,14 @@ class LiveTable(ABC):
     sources: Sequence[str]
     """The input tables that are followed, unless other streams with their columns are given."""
     key: Sequence[str]
-    """The columns by which results are replaced."""
+    """The columns by which results are replaced. If `bucket_end` is among them, there is a folder per day."""
     partition_by: Sequence[str] = ()
 
     def __init__(self, inputs: Tables, folder: str):
         self.inputs = inputs
         self.folder = f"{folder}/live_{self.name}"
-        self.results = Table(inputs.spark, f"{self.folder}/results", self.key, self.partition_by)
+        clock = "bucket_end" if "bucket_end" in self.key else None
+        self.results = Table(inputs.spark, f"{self.folder}/results", self.key, self.partition_by, clock=clock)
 
     def prepare(self, rows: DataFrame, /) -> DataFrame:
         """What happens to the input streams before they are cut into batches."""
@@ -65,24 +60,13 @@ class LiveTable(ABC):
         """Bring the results up to date with one batch. Batch ids must rise; a repeated one is ignored."""
 
     @abstractmethod
-    def preview(self, batch: DataFrame) -> DataFrame:
+    def results_of(self, batch: DataFrame) -> DataFrame:
         """The results if `batch` were all there is; nothing is written."""
 
-    def start(
-        self, *streams: DataFrame, interval: str | None = DEFAULT_INTERVAL, allowed_lateness: timedelta | None = None
-    ) -> StreamingQuery:
-        """Follow the streams, from where an earlier query on this folder stopped.
-
-        With `allowed_lateness`, every compaction retires the runs that ended longer ago than that.
-        """
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            self.add(batch, batch_id)
-            if self.results.commit_count() >= MOST_COMMITS:
-                self.compact(allowed_lateness)
-
+    def start(self, *streams: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+        """Follow the streams, from where an earlier query on this folder stopped."""
         streams = streams or tuple(map(self.inputs.stream, self.sources))
-        return start_batches(self.prepare(*streams), handle, self.folder, interval)
+        return start_batches(self.prepare(*streams), self.add, self.folder, interval)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Work off everything that has arrived, and return the results."""
@@ -90,74 +74,65 @@ class LiveTable(ABC):
         if self.results.exists():
             return self.results.read()
         nothing = [self.inputs.spark.createDataFrame([], TABLES[source]) for source in self.sources]
-        return self.preview(self.prepare(*nothing))
+        return self.results_of(self.prepare(*nothing))
+
 
-    def tables(self) -> list[Table]:
-        """All tables that this keeps."""
-        return [self.results]
+class RunningAggregate(LiveTable):
+    """Results from a streaming aggregation in `prepare`; a batch holds the new totals of the groups that changed."""
 
-    def compact(self, allowed_lateness: timedelta | None) -> None:
-        """Merge the many small commits of each table. This happens between two batches."""
-        for table in self.tables():
-            if table.exists():
-                table.compact()
+    def results_of(self, batch: DataFrame) -> DataFrame:
+        return batch
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        # Saved even if the results have this batch already, since Spark's state only advances when all of it is run.
+        with Workspace(self.inputs.spark) as work:
+            self.results.replace(self.results_of(work.save(batch)), batch_id=batch_id)
 
 
 class Rollup(LiveTable):
-    """Results worked out from a table of partial aggregates."""
+    """Results worked out from the partial aggregates in the table `<folder>/live_<name>/partials`."""
 
     scope: Sequence[str]
     """Columns of the partials, `build_id` among them. Partials that agree in these are worked out together."""
     clock: str | None = None
-    """A scope column that holds a bucket's number or end, if there is one; it lets a batch skip old partials."""
+    """A timestamp in the scope, if there is one; it lets a batch skip the partials of other times."""
     retracts: bool = False
     """Whether more rows can make a result disappear. The `key` must then be the scope."""
 
     def __init__(self, inputs: Tables, folder: str):
         super().__init__(inputs, folder)
-        self.partials = Table(inputs.spark, f"{self.folder}/partials", ["build_id"])
-        self.retired = Table(inputs.spark, f"{self.folder}/retired", ["build_id"])
-        self.too_late = Table(inputs.spark, f"{self.folder}/too_late")
+        self.partials = Table(inputs.spark, f"{self.folder}/partials", self.scope, clock=self.clock)
 
     @abstractmethod
     def condense(self, batch: DataFrame) -> DataFrame:
         """The partial aggregates of a batch."""
 
     @abstractmethod
-    def combine(self, partials: DataFrame) -> DataFrame:
-        """The results for all partials of some scopes. Those of the current batch have `fresh` set."""
+    def merge(self, partials: DataFrame) -> DataFrame:
+        """A batch's partials, which have `fresh` set, and the earlier ones of their scopes, as if of one batch."""
 
-    def preview(self, batch: DataFrame) -> DataFrame:
-        return self.combine(self.condense(batch).selectExpr("*", "true AS fresh"))
-
-    def tables(self) -> list[Table]:
-        return [self.partials, self.retired, self.too_late, self.results]
+    @abstractmethod
+    def combine(self, partials: DataFrame) -> DataFrame:
+        """The results for the merged partials of some scopes."""
 
-    def compact(self, allowed_lateness: timedelta | None) -> None:
-        if allowed_lateness is not None:
-            ended = self.inputs["test_runs"].where(F.col("end_time") < F.current_timestamp() - F.lit(allowed_lateness))
-            self.partials.delete(self.retired.add_missing(ended.select("build_id")).read())
-        super().compact(allowed_lateness)
+    def results_of(self, batch: DataFrame) -> DataFrame:
+        return self.combine(self.condense(batch))
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
+        if not (self.partials.exists() and self.results.exists()):
+            first_writes = {
+                "partials": lambda: self.partials.append(self.condense(batch), batch_id),
+                "results": lambda: self.results.append(self.results_of(batch), batch_id),
+            }
+            run_stages(self.inputs.spark, first_writes)
         if self.results.has_batch(batch_id):
             return
-        partials = self.partials.append(self.condense(batch), batch_id).read_batch(batch_id)
-        if self.retired.exists():
-            self.too_late.append(partials.join(self.retired.read(), "build_id", "left_semi"), batch_id)
-            partials = self.retired.missing(partials)
-        touched = partials.select(*self.scope).distinct()
-        partials = partials.selectExpr("*", "true AS fresh")
-        if (earlier := self.partials.read_before(batch_id)) is not None:
-            relevant = self._near(earlier, touched).join(touched, list(self.scope), "left_semi")
-            partials = partials.unionByName(relevant.selectExpr("*", "false AS fresh"))
-        self.results.replace(self.combine(partials), touched if self.retracts else None, batch_id)
-
-    def _near(self, earlier: DataFrame, touched: DataFrame) -> DataFrame:
-        """Narrow the scan to the touched builds and times, with filters that Parquet statistics can answer."""
-        if self.clock:
-            # Timestamps make the trip as epoch seconds, which no local time zone can shift.
-            span = touched.selectExpr(*(f"CAST({end}({self.clock}) AS BIGINT)" for end in ("min", "max"))).first()
-            bounds = (F.lit(bound).cast(touched.schema[self.clock].dataType) for bound in span)
-            earlier = earlier.where(F.col(self.clock).between(*bounds))
-        return near_builds(earlier, touched)
+        with Workspace(self.inputs.spark) as work:
+            new = work.save(self.condense(batch).withColumn("fresh", F.lit(True)))
+            touched = new.select(*self.scope).distinct()
+            is_merged = self.partials.has_batch(batch_id)
+            partials = self.partials.matching(touched)
+            if not is_merged:
+                partials = work.save(self.merge(new.unionByName(partials.withColumn("fresh", F.lit(False)))))
+                self.partials.replace(partials, batch_id=batch_id)
+            self.results.replace(self.combine(partials), touched if self.retracts else None, batch_id)

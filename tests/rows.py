@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from datetime import UTC, datetime, timedelta
 from functools import cache
@@ -117,11 +118,17 @@ def write_tables(folder: Path, on_top_of: str | None = None, **rows: list[dict])
     return str(folder)
 
 
-def add_rows(folder: Path | str, table: str, rows: list[dict]) -> None:
+def add_rows(folder: Path | str, table: str, rows: list[dict]) -> Path:
     """Let one more file arrive in a table."""
-    files = Path(folder, f"{table}.parquet")
-    files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, _arrow_schema(table)), files / f"{uuid.uuid4().hex}.parquet")
+    file = Path(folder, f"{table}.parquet", f"{uuid.uuid4().hex}.parquet")
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, _arrow_schema(table)), file)
+    return file
+
+
+def backdate(file: Path, days: int) -> None:
+    """Make a file look as if it had been copied in from an archive."""
+    os.utime(file, (file.stat().st_mtime - days * 86_400,) * 2)
 
 
 @cache

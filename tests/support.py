@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from datetime import UTC, datetime
@@ -17,6 +18,8 @@ from loadsift.sinks.documents import Documents
 
 def data_dir(size: str) -> str:
     """The folder of the generated tables of one size, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the generated tables sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{size}"
 
 
@@ -35,13 +38,20 @@ def rows_of(rows: DataFrame | pa.Table) -> list[dict]:
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
 
 
+def tuples_of(rows: DataFrame) -> list[tuple]:
+    """Rows as tuples, in order."""
+    return sorted(tuple(row.values()) for row in rows_of(rows))
+
+
 def read_documents(documents: Documents) -> dict[str, str]:
-    """The current text of each document, by its name."""
-    texts = {}
-    for row in documents.index.read().collect():
-        [file] = Path(row.folder).glob("part-*")
-        texts[file.parent.name.removeprefix("document=")] = file.read_text(encoding="utf-8")
-    return texts
+    """The text of each document, by its name."""
+    files = Path(documents.path).glob(f"*.{documents.extension}")
+    return {file.stem: file.read_text(encoding="utf-8") for file in files}
+
+
+def json_records(folder: Path) -> list[dict]:
+    """The records of a JSON table as a program without Spark finds them."""
+    return [json.loads(line) for file in folder.rglob("*.json") for line in file.read_bytes().splitlines()]
 
 
 def files_under(folder: Path | str) -> dict[Path, int]:

@@ -38,10 +38,8 @@ def test_a_folder_of_logs_is_loaded(tmp_path, capsys):
     assert "Pay_POST_503" in capsys.readouterr().out
 
 
-def test_a_written_table_can_be_shown_and_compacted(spark, tmp_path, capsys):
+def test_a_written_table_can_be_shown(spark, tmp_path, capsys):
     table = Table(spark, str(tmp_path), ["k"]).append(spark.sql("VALUES (1, 'old'), (2, 'other') AS t(k, v)"))
     table.replace(spark.sql("VALUES (1, 'new') AS t(k, v)"))
-    assert cli.main(["compact", str(tmp_path)]) == 0
-    assert capsys.readouterr().out.split() == [f"{tmp_path}/commit=1", f"{tmp_path}/commit=2"]
     assert cli.main(["show", str(tmp_path), "--where", "k = 1"]) == 0
     assert re.findall("old|other|new", capsys.readouterr().out) == ["new"]

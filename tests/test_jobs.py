@@ -11,20 +11,32 @@ import pytest
 from loadsift.jobs import files, history, points
 from loadsift.jobs.finish import finish_distributed_runs, finish_runs
 from loadsift.jobs.outputs import RunOutputs
-from loadsift.jobs.purge import purge_raw_data
+from loadsift.jobs.purge import delete_flagged, purge_raw_data
 from loadsift.plans.run_analysis import Options, RunAnalysis
 from loadsift.plans.stages import StagesFailed
 from loadsift.queries.sql import statement
 from loadsift.schemas import GENERATOR
 from loadsift.sinks.documents import Documents
-from loadsift.sinks.sample_store import SampleStore
+from loadsift.sinks.sample_store import SAMPLE_COPIES, SampleStore
 from loadsift.sinks.table import Table
 from loadsift.sources.error_logs import parse_error_logs
 from loadsift.sources.error_uploads import parse_uploads
 from loadsift.sources.points import export_points
 from loadsift.sources.tables import Tables
-from tests.rows import add_rows, at, error_record, frame, numbered, run, sample, upload, write_tables
-from tests.support import assert_same_rows, files_under, read_documents, rows_of
+from tests.rows import (
+    add_rows,
+    at,
+    backdate,
+    error_record,
+    frame,
+    numbered,
+    run,
+    sample,
+    stored_row,
+    upload,
+    write_tables,
+)
+from tests.support import assert_same_rows, files_under, json_records, read_documents, rows_of, tuples_of
 
 
 @pytest.fixture
@@ -47,7 +59,7 @@ def as_folder(lines, folder: Path) -> str:
 
 def test_finishing_survives_a_failed_stage_and_purges_last(spark, tables, expected, tmp_path, monkeypatch):
     folder, outputs = str(tmp_path), RunOutputs(spark, str(tmp_path))
-    store, inputs = SampleStore(spark, f"{folder}/samples"), files_under(tables.folder)
+    store, inputs = SampleStore(spark, f"{folder}/{SAMPLE_COPIES}"), files_under(tables.folder)
     assert_same_rows(finish_runs(tables, folder, ["b1", "unknown"]), expected("finish_runs", "build_id = 'b1'"))
 
     with monkeypatch.context() as patch, pytest.raises(StagesFailed) as failure:
@@ -55,7 +67,8 @@ def test_finishing_survives_a_failed_stage_and_purges_last(spark, tables, expect
         finish_runs(tables, folder)
     assert list(failure.value.failures) == ["records"]
     assert_same_rows(outputs.checks.read(), expected("sla_checks"))
-    assert store.read("requests").count() == tables["request_samples"].count()
+    of_runs = tables["request_samples"].join(tables["test_runs"], "build_id", "left_semi")
+    assert_same_rows(store.read("requests"), of_runs)
 
     assert_same_rows(finish_runs(tables, folder), expected("finish_runs"))
     assert_same_rows(outputs.comparison.read().drop("ts"), expected("build_summary"))
@@ -64,8 +77,8 @@ def test_finishing_survives_a_failed_stage_and_purges_last(spark, tables, expect
     assert outputs.records.read().count() == tables["test_runs"].count()
     assert len(list(tmp_path.rglob("*.xml"))) == expected("gate_config", "form <> 'none'").num_rows
     for source in store.tables:
-        kept = expected("purge_raw_data", f"source = '{source}'")["rows_after"].to_pylist()
-        assert store.read(source).count() == sum(kept)
+        kept = expected("purge_raw_data", f"source = '{source}' AND build_id IN (SELECT build_id FROM test_runs)")
+        assert store.read(source).count() == sum(kept["rows_after"].to_pylist())
     assert {row.problem for row in outputs.problems.read().where("build_id = 'untimed'").collect()} == {
         "no samples with a response time",
         "remove_raw_data is neither yes nor no",
@@ -94,8 +107,7 @@ def test_unreadable_trackers_get_nothing_while_e_mails_go_out(spark, tables, exp
     assert_same_rows(outputs.errors.read(), expected("error_table_latest"))
 
     def records(name: str) -> list[dict]:
-        parts = Path(folder, name).glob("commit=*/*.json")
-        return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+        return json_records(Path(folder, name))
 
     jira = {issue["error_key"]: issue["payload"] for issue in records("jira_issues") if issue["build_id"] == "b1"}
     assert jira["attached"]["attachments"] == [{"filename": "response_body.txt", "content": str(["é" * 54_996])}]
@@ -159,6 +171,7 @@ def test_merging_again_changes_nothing(analysis, tmp_path, job):
 def test_purged_rows_are_gone_from_the_files(spark, tables, tmp_path):
     store = SampleStore.copy_of(tables, str(tmp_path))
     report = purge_raw_data(store, tables["test_runs"]).where("source = 'requests' AND action <> 'remove'")
+    store = SampleStore.copy_of(tables, str(tmp_path))
     kept = tables["request_samples"].join(report, "build_id", "left_semi")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/requests").select(kept.columns), kept)
     written = files_under(tmp_path)
@@ -166,6 +179,45 @@ def test_purged_rows_are_gone_from_the_files(spark, tables, tmp_path):
     assert files_under(tmp_path) == written
 
 
+def test_a_purge_neither_reads_nor_rewrites_other_builds(spark, tmp_path):
+    rows = {"test_runs": [run(remove_raw_data="yes")], "request_samples": [sample(), sample(build_id="b2")]}
+    tables = Tables(spark, write_tables(tmp_path / "tables", **rows))
+    store = SampleStore.copy_of(tables, f"{tmp_path}/store")
+    [other] = (tmp_path / "store" / "requests" / "part=b2").glob("*.parquet")
+    # Corrupted on purpose.
+    other.write_bytes(b"no reader could open this")
+    delete_flagged(store, tables["test_runs"])
+    assert store.read("requests", build_id="b1").isEmpty() and other.read_bytes() == b"no reader could open this"
+
+
+@pytest.mark.parametrize("order", ["summary upsert finish close", "close finish upsert", "upsert close summary finish"])
+def test_jobs_that_share_a_folder_keep_history_whole_and_figures_current(spark, tmp_path, order):
+    rows = {"test_runs": [run(remove_raw_data="yes")], "comparison_history": [stored_row(), stored_row("b1")]}
+    tables, folder = Tables(spark, write_tables(tmp_path / "tables", **rows)), f"{tmp_path}/output"
+    jobs = {
+        "summary": lambda: history.write_summaries(RunAnalysis(tables), folder),
+        "upsert": lambda: history.merge_into_history(RunAnalysis(tables), folder),
+        "finish": lambda: finish_runs(tables, folder),
+        "close": lambda: finish_distributed_runs(tables, folder),
+    }
+    for total, job in enumerate(order.split(), 1):
+        add_rows(tables.folder, "request_samples", [sample(total)])
+        returned = jobs[job]()
+        assert job != "finish" or returned.first().total == total
+        stored = tuples_of(spark.read.parquet(f"{folder}/comparison").select("build_id", "total"))
+        assert stored == [("b1", total)] * 2 + [("old", 10)] * ("upsert" in order.split()[:total])
+    assert spark.read.json(f"{folder}/summary_records").count() == 1
+
+
+def test_ingested_samples_are_finished_and_purged_in_their_own_store(spark, tmp_path):
+    export_points(frame(spark, "request_samples", [sample(), sample(build_id="b2")]), f"{tmp_path}/exported")
+    points.ingest_points(spark, f"{tmp_path}/exported", str(tmp_path))
+    tables = Tables(spark, write_tables(tmp_path / "tables", test_runs=[run(remove_raw_data="yes")]))
+    store = SampleStore(spark, f"{tmp_path}/samples")
+    assert finish_runs(tables, str(tmp_path), store=store).first().total == 1
+    assert [row.build_id for row in store.read("requests").collect()] == ["b2"]
+
+
 def test_gate_reports_hold_exactly_the_returned_cases(spark, analysis, tmp_path):
     outputs = RunOutputs(spark, str(tmp_path))
     outputs.write_gate_reports(analysis)
@@ -180,7 +232,7 @@ def test_gate_reports_hold_exactly_the_returned_cases(spark, analysis, tmp_path)
 def test_result_files_in_a_folder_become_junit_reports(spark, tables, expected, tmp_path):
     cases = files.report_result_files(spark, as_folder(tables["jtl_lines"], tmp_path / "in"), str(tmp_path))
     assert_same_rows(cases, expected("jtl_junit_report"))
-    texts = read_documents(Documents(spark, f"{tmp_path}/result_reports", GENERATOR))
+    texts = read_documents(Documents(f"{tmp_path}/result_reports", GENERATOR))
     assert len(texts) == expected("jtl_file_totals").num_rows
     columns = ["suite", "name", "stdout", "stderr", "failure"]
     assert junit_cases(texts, ["Functional errors ", "Thresholds "]) == Counter(
@@ -226,7 +278,7 @@ def test_launch_documents_nest_their_steps(spark, analysis, expected, tmp_path):
 def test_log_summaries_can_be_read_back_as_uploads(spark, tables, tmp_path):
     logs = as_folder(tables["error_log_lines"].where("build_id <> 'no run'"), tmp_path / "in")
     summaries = files.summarize_error_logs(spark, logs, str(tmp_path))
-    texts = read_documents(Documents(spark, f"{tmp_path}/error_summaries", GENERATOR, xml=False))
+    texts = read_documents(Documents(f"{tmp_path}/error_summaries", GENERATOR, "json"))
     uploads = [upload(k, texts[name], **dict(zip(GENERATOR, name.split(".")))) for k, name in enumerate(texts)]
     assert_same_rows(parse_uploads(frame(spark, "error_uploads", uploads)).select(summaries.columns), summaries)
 
@@ -312,19 +364,32 @@ def test_late_samples_complete_the_stored_points(spark, tables, expected, tmp_pa
     assert_same_rows(stored, expected("downsample_requests", "width_s = 60"))
 
 
+def test_every_late_merge_takes_up_the_rows_that_came_since(spark, tmp_path):
+    tables = Tables(spark, write_tables(tmp_path / "tables", request_samples=[sample(1), sample(2, delay=99)]))
+    points.merge_late_samples(tables, f"{tmp_path}/used")
+    add_rows(tables.folder, "request_samples", [sample(3, delay=999), sample(70)])
+    for folder in ("used", "fresh"):
+        changed = points.merge_late_samples(tables, f"{tmp_path}/{folder}")
+        assert tuples_of(changed.select("late_rows", "total")) == [(2, 3)]
+        assert tuples_of(spark.read.parquet(f"{tmp_path}/{folder}/merged_points").select("total")) == [(1,), (3,)]
+
+
 def test_exported_points_are_loaded_exactly_once(spark, tables, tmp_path):
     samples, exported = tables["request_samples"], tmp_path / "exported"
     export_points(samples.where("build_id <> 'b1'"), str(exported))
     points.ingest_points(spark, str(exported), str(tmp_path))
+    loaded = set(exported.iterdir())
     export_points(samples.where("build_id = 'b1'"), str(exported))
+    for file in set(exported.iterdir()) - loaded:
+        backdate(file, days=30)
     # Corrupted on purpose.
-    (exported / "broken.json").write_text('{"build_id": "cut\n{"response_time": "slow"}\n')
+    (exported / "broken.json").write_text('{"build_id": "cut\n{"response_time": "slow"}\n{}\n')
     for _ in range(2):
         report = points.ingest_points(spark, str(exported), str(tmp_path))
 
     store = SampleStore(spark, f"{tmp_path}/samples")
     assert_same_rows(store.read("requests"), samples)
-    assert Table(spark, f"{tmp_path}/unreadable_points").read().count() == 2
+    assert Table(spark, f"{tmp_path}/unreadable_points").read().count() == 3
     suspects = report.where("build_id = 'b1'").select("generators", "untimed", "negative", "odd_status", "repeats")
     assert suspects.first() == (2, 1, 3, 3, 2)
     window = store.read("requests", simulation="shop", build_id="b1", after=at(30), until=at(100))

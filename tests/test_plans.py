@@ -6,7 +6,7 @@ import pytest
 
 from loadsift.jobs.points import backfill_user_points
 from loadsift.operators import downsampling, history, polling, sla, summary, timeline
-from loadsift.operators.error_table import errors_of_runs
+from loadsift.operators.error_table import errors_of_runs, near_runs
 from loadsift.operators.skew import near_builds
 from loadsift.reports.findings import error_findings
 from loadsift.sources.error_uploads import parse_uploads
@@ -58,6 +58,14 @@ def test_chosen_builds_and_needed_columns_reach_the_scan(tables, plan):
     assert "ReadSchema: struct<build_id:string,ts:timestamp,response_time:int>" in text
 
 
+def test_the_tests_and_times_of_chosen_runs_reach_the_error_table(tables, plan):
+    chosen = tables["test_runs"].where("report_id = 9001")
+    text = plan(errors_of_runs(near_runs(tables["error_records"], chosen), chosen))
+    filters = re.findall(r"error_records.parquet\]\nPushedFilters: (.*)", text)
+    wanted = ["EqualTo(simulation,shop)", "EqualTo(project_id,900)", "GreaterThanOrEqual(ts,", "LessThanOrEqual(ts,"]
+    assert filters and all(condition in pushed for pushed in filters for condition in wanted)
+
+
 def test_one_width_is_read_without_the_others(tables, plan, tmp_path):
     points = backfill_user_points(tables["user_samples"], str(tmp_path))
     assert re.search(r"PartitionFilters: .*width_s#\d+ = 60", plan(points.where("width_s = 60")))

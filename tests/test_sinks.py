@@ -4,11 +4,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from loadsift.filesystem import Folder
-from loadsift.scratch import output_folder, shared_folder
+from loadsift.scratch import Workspace, output_folder, shared_folder
 from loadsift.sinks.documents import Documents
 from loadsift.sinks.table import Table
 from loadsift.sources.lines import read_lines
-from tests.support import read_documents
+from tests.support import files_under, read_documents, tuples_of
 
 
 @pytest.fixture
@@ -20,25 +20,38 @@ def content(table: Table) -> list[tuple]:
     return sorted(map(tuple, table.read().collect()))
 
 
-def test_replacing_and_deleting_work_on_whole_keys(spark, tmp_path, pairs):
-    table = Table(spark, str(tmp_path), ["k"]).append(pairs("('a', 1), ('a', 2), ('b', 3), ('c', 4)"))
-    as_it_was = table.read()
+@pytest.mark.parametrize("layout", [{}, {"partition_by": ["v"]}, {"folder_per_key": True}, {"file_format": "json"}])
+def test_replacing_and_deleting_work_on_whole_keys(spark, tmp_path, pairs, layout):
+    table = Table(spark, str(tmp_path), ["k"], **layout).append(pairs("('a', 1), ('a', 2), ('b', 3), ('../ü', 4)"))
     table.replace(pairs("('a', 5), ('d', 6)"), cleared=pairs("('b', 0), ('d', 0)"))
-    assert content(table) == [("a", 5), ("c", 4), ("d", 6)]
-    table.delete(pairs("('c', 0)")).add_missing(pairs("('a', 7), ('b', 8)"))
+    assert content(table) == [("../ü", 4), ("a", 5), ("d", 6)]
+    table.delete(pairs("('../ü', 0)")).add_missing(pairs("('a', 7), ('b', 8)"))
     assert content(table) == [("a", 5), ("b", 8), ("d", 6)]
-    assert as_it_was.count() == 4
+    assert tuples_of(spark.read.load(table.path, table.file_format).select("k", "v")) == content(table)
 
-    assert table.expired() == []
-    assert content(table.compact()) == [("a", 5), ("b", 8), ("d", 6)]
-    assert len(table.expired()) == 5 and all(Path(folder).exists() for folder in table.expired())
+    known = set(files_under(tmp_path))
+    assert content(table.rewrite(pairs("('e', 9)"))) == [("e", 9)]
+    assert known <= set(files_under(tmp_path))
+
+
+def test_only_files_with_a_replaced_key_are_written_again(spark, tmp_path, pairs):
+    table = Table(spark, str(tmp_path), ["k"]).append(pairs("('a', 1)"))
+    untouched = {file: time for file, time in files_under(tmp_path).items() if file.suffix == ".parquet"}
+    table.append(pairs("('b', 2)")).replace(pairs("('b', 3)"))
+    assert untouched.items() <= files_under(tmp_path).items()
+
+
+def test_a_folder_of_other_files_is_not_taken_over(spark, tmp_path, pairs):
+    pairs("('a', 1)").write.parquet(f"{tmp_path}/theirs")
+    with pytest.raises(FileExistsError):
+        Table(spark, f"{tmp_path}/theirs").rewrite(pairs("('b', 2)"))
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/theirs")) == [("a", 1)]
 
 
 def test_a_table_can_be_opened_by_its_path_alone(spark, tmp_path, pairs):
     Table.of_json(spark, str(tmp_path), ["k"]).append(pairs("('a', 1), ('b', 2)")).replace(pairs("('a', 3)"))
     opened = Table.open(spark, str(tmp_path))
     assert content(opened) == [("a", 3), ("b", 2)]
-    assert opened.read_last_write().collect() == [("a", 3)]
     with pytest.raises(FileNotFoundError):
         Table.open(spark, f"{tmp_path}/missing")
 
@@ -52,17 +65,16 @@ def test_a_failed_write_changes_nothing(spark, tmp_path, pairs):
     assert content(table.replace(pairs("('a', 3)"))) == [("a", 3)]
 
 
-def test_a_table_in_use_lists_no_folder_and_still_sees_other_writers(spark, tmp_path, pairs, monkeypatch):
-    table = Table(spark, str(tmp_path), ["k"]).append(pairs("('a', 1)"))
-    other = Table.open(spark, str(tmp_path)).append(pairs("('b', 2)"))
-    with monkeypatch.context() as patch:
-        patch.delattr(Folder, "names")
-        assert content(table.replace(pairs("('a', 3)"))) == [("a", 3), ("b", 2)]
-
-    other.delete(pairs("('b', 0)")).compact()
-    for version in range(1, 5):
-        (tmp_path / "_manifests" / f"{version}.json").unlink()
-    assert content(table) == [("a", 3)]
+@pytest.mark.parametrize("renames", range(4))
+def test_a_change_that_is_stopped_between_renames_happens_whole_or_not_at_all(spark, tmp_path, pairs, renames):
+    table = Table(spark, str(tmp_path), ["k"]).append(pairs("('a', 1), ('b', 2)").coalesce(1), 0)
+    allowed = iter([Folder.move] * renames)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Folder, "move", lambda *arguments: next(allowed)(*arguments))
+        table.replace(pairs("('a', 3)"), batch_id=1)
+    assert ("b", 2) in content(table)
+    assert table.has_batch(1) == bool(renames)
+    assert content(table) == [("a", 3 if renames else 1), ("b", 2)]
 
 
 def test_a_repeated_batch_is_ignored(spark, tmp_path, pairs):
@@ -71,19 +83,17 @@ def test_a_repeated_batch_is_ignored(spark, tmp_path, pairs):
         table.append(pairs(f"('a', {value})"), batch_id)
     table.replace(pairs("('a', 0)").limit(0), batch_id=2)
     assert content(table) == [("a", 1), ("a", 2)]
-    assert [table.read_before(1).count(), table.read_batch(1).first().v, table.read_batch(2).count()] == [1, 2, 0]
+    assert table.has_batch(2) and not table.has_batch(3)
 
 
 def test_documents_keep_their_order_and_are_replaced_whole(spark, tmp_path):
-    documents = Documents(spark, str(tmp_path), ["k"])
+    documents = Documents(str(tmp_path), ["k"])
     lines = spark.range(3000).selectExpr("IF(id < 2990, 'plain', '../ü') AS k", "-id AS position", "string(id) AS line")
-
-    def write(content) -> None:
-        documents.replace(content.select("k").distinct(), content)
-
-    write(lines.repartition(5))
-    write(lines.where("position = -2995"))
-    write(documents.index.missing(lines.limit(1)))
+    documents.replace(lines.repartition(5))
+    paths = set(files_under(tmp_path))
+    documents.replace(lines.where("position = -2995"))
+    documents.replace(lines.limit(0))
+    assert set(files_under(tmp_path)) == paths
     texts = read_documents(documents)
     assert texts.pop("plain").split() == [str(number) for number in reversed(range(2990))]
     assert list(texts.values()) == ["2995\n"]
@@ -103,3 +113,10 @@ def test_scratch_lies_in_the_configured_folder(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     assert output_folder(spark, None).startswith(shared_folder(spark))
     assert output_folder(spark, None) != output_folder(spark, None)
+
+
+def test_a_workspace_takes_only_its_own_tables_with_it(spark, tmp_path):
+    (tmp_path / "other").touch()
+    with Workspace(spark, str(tmp_path)) as work:
+        assert work.save(spark.range(3)).count() == 3 and Path(work.path).exists()
+    assert list(tmp_path.iterdir()) == [tmp_path / "other"]

@@ -1,7 +1,7 @@
 """Live tables end up right however their rows are ordered, batched and replayed."""
 
 import random
-from datetime import timedelta
+import re
 from pathlib import Path
 
 import pytest
@@ -10,11 +10,10 @@ from pyspark.errors import StreamingQueryException
 from loadsift.queries.sql import statement
 from loadsift.sinks.table import Table
 from loadsift.sources.tables import Tables
-from loadsift.streaming import incremental
 from loadsift.streaming.alerts import FailureBursts, GeneratorGaps, SlaAlerts
 from loadsift.streaming.dashboards import BuildProgress, BuildTimeline, RequestPoints, UserPoints
 from loadsift.streaming.files import ErrorCounts, LabelFigures
-from tests.rows import add_rows, rule, run, sample, user_report, write_tables
+from tests.rows import add_rows, backdate, rule, run, sample, user_report, write_tables
 from tests.support import assert_same_rows, rows_of
 
 FINAL_RESULTS = {
@@ -51,7 +50,7 @@ def stop_at_next_write(patch, after_writing: bool) -> None:
 
 
 @pytest.mark.parametrize("name", FINAL_RESULTS)
-def test_shuffled_and_interrupted_arrival_gives_the_batch_result(spark, tables, sql, tmp_path, monkeypatch, name):
+def test_shuffled_old_and_interrupted_files_give_the_batch_result(spark, tables, sql, tmp_path, monkeypatch, name):
     standing = {table: rows_of(tables[table]) for table in ("test_runs", "sla_rules")}
     live = live_table(spark, FINAL_RESULTS[name], tmp_path, **standing)
     shuffled = {source: rows_of(tables[source]) for source in live.sources}
@@ -60,7 +59,7 @@ def test_shuffled_and_interrupted_arrival_gives_the_batch_result(spark, tables,
 
     for third in range(3):
         for source, rows in shuffled.items():
-            add_rows(live.inputs.folder, source, rows[third::3])
+            backdate(add_rows(live.inputs.folder, source, rows[third::3]), days=30 * third)
         if third == 1:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
                 stop_at_next_write(patch, after_writing=name in ("stream_build_progress", "stream_error_counts"))
@@ -84,35 +83,32 @@ def test_a_late_failure_joins_two_bursts(spark, tmp_path):
     assert [row.failures for row in arrive(live, "request_samples", [sample(5, status=None)]).collect()] == [21]
 
 
-def test_late_reports_close_a_gap_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "MOST_COMMITS", 2)
+def test_late_reports_close_a_gap(spark, tmp_path):
     live = live_table(spark, GeneratorGaps, tmp_path)
     for seconds, gaps in [([0, 90], [90_000]), ([30], [60_000]), ([60], [])]:
         found = arrive(live, "user_samples", [user_report(second) for second in seconds])
         assert [row.gap_ms for row in found.collect()] == gaps
-    assert live.partials.commit_count() == 1
+    assert live.partials.read().count() == 1
 
 
-def test_state_may_be_compacted_while_a_batch_is_half_done(spark, tmp_path, monkeypatch):
+def test_a_stop_between_the_two_writes_of_the_first_batch_loses_nothing(spark, tmp_path, monkeypatch):
     live = live_table(spark, GeneratorGaps, tmp_path)
-    arrive(live, "user_samples", [user_report(0)])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
-        stop_at_next_write(patch, after_writing=False)
-        arrive(live, "user_samples", [user_report(90)])
-    Table.open(spark, live.partials.path).compact()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Failed stages: results"):
+        patch.setattr(live, "combine", lambda _: 1 / 0)
+        arrive(live, "user_samples", [user_report(0), user_report(90)])
     assert [row.gap_ms for row in live.catch_up().collect()] == [90_000]
 
 
-def test_retired_runs_keep_their_results_and_free_their_state(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "MOST_COMMITS", 1)
-    live = live_table(spark, GeneratorGaps, tmp_path, test_runs=[run("ended"), run("going", 2, end_time=None)])
-    for seconds in ([0, 90], [30]):
-        reports = [user_report(second, build_id=build) for second in seconds for build in ("ended", "going")]
-        add_rows(live.inputs.folder, "user_samples", reports)
-        live.start(interval=incremental.CATCH_UP, allowed_lateness=timedelta(days=1)).awaitTermination()
-    assert dict(live.results.read().select("build_id", "gap_ms").collect()) == {"ended": 90_000, "going": 60_000}
-    assert {row.build_id for row in live.partials.read().collect()} == {"going"}
-    assert [row.build_id for row in live.too_late.read().collect()] == ["ended"]
+def test_a_batch_opens_no_file_of_another_day_and_reading_is_a_plain_scan(spark, tmp_path, capsys):
+    live = live_table(spark, RequestPoints, tmp_path)
+    arrive(live, "request_samples", [sample(-86_400), sample(1)])
+    for file in Path(live.folder).glob("*/part=2025-04-30/**/*.parquet"):
+        # Corrupted on purpose.
+        file.write_bytes(b"no reader could open this")
+    arrive(live, "request_samples", [sample(1)]).explain()
+    assert not re.search("Join|Exchange|Aggregate", capsys.readouterr().out)
+    assert [row.total for row in live.results.read(["2025-05-01"]).collect()] == [2] * 6
+    assert [row.n for row in live.partials.read(["2025-05-01"]).collect()] == [2]
 
 
 def test_the_timeline_runs_on_an_interval_while_one_stream_is_silent(spark, tmp_path):
