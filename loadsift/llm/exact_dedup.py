@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loadsift.functions.sql import exprs
 from loadsift.llm.quotient_filter import QuotientFilter
-from loadsift.operators.skew import broadcast_if_small
+from loadsift.operators.skew import broadcast_if_small, join_groups
 from loadsift.scratch import Workspace, materialize
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -52,9 +52,9 @@ def exact_duplicates(
 
     wanted = broadcast_if_small(digests.join(repeated, "fingerprint", "left_semi").selectExpr("doc_id AS wanted_id"))
     fetched = texts.join(wanted, F.expr("doc_id <=> wanted_id"), "left_semi")
+    suspects = join_groups(_digest(fetched, ignored_characters, fingerprint_bits), repeated, ["fingerprint"], "copies")
     with Workspace(documents.sparkSession) as work:
-        suspects = work.save(_digest(fetched, ignored_characters, fingerprint_bits))
-        compared = materialize(_compare_bytes(suspects.join(repeated, "fingerprint")))
+        compared = materialize(_compare_bytes(work.save(suspects)))
 
     unique = digests.join(repeated, "fingerprint", "left_anti")
     decided = compared.unionByName(unique.selectExpr("doc_id", "doc_id AS keep_id", "1L AS group_size", "text_sha256"))
