@@ -13,8 +13,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from loadsift.functions.sql import exprs
 from loadsift.llm.batches import add_columns, as_bytes
 from loadsift.llm.suffix_array import earlier_matches
-from loadsift.operators.skew import broadcast_if_small
-from loadsift.scratch import Workspace
+from loadsift.scratch import Workspace, materialize
 
 _RESULT = "text string, n_lines long, n_removed_lines long, removed_runs array<struct<first: long, last: long>>"
 
@@ -46,7 +45,7 @@ def remove_repeated_lines(
         # A match that ends where the one before it does is only the tail of that one.
         ends = matches.selectExpr("*", "lag(pos + length) OVER (PARTITION BY doc ORDER BY pos) AS last_end")
         maximal = ends.where("NOT pos + length <=> last_end").groupBy("doc")
-        runs = broadcast_if_small(maximal.agg(*exprs("sort_array(collect_list(array(pos, length))) AS runs")))
+        runs = materialize(maximal.agg(*exprs("sort_array(collect_list(array(pos, length))) AS runs")))
 
     def delete(texts: pa.Array, runs: pa.Array) -> Iterable:
         rows = zip(texts.cast(pa.large_binary()).to_pylist(), runs.to_pylist())
