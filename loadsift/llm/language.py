@@ -22,6 +22,7 @@ from loadsift.llm.batches import add_columns, as_strings, list_array
 from loadsift.scratch import Workspace
 
 UNDETERMINED = "und"
+MOST_LANGUAGES = 500
 
 _LONGEST_NGRAM = 4
 _BUCKET_BITS = 17
@@ -92,7 +93,9 @@ def fit_language_code(
     """
     labelled = examples.select(id_column, text_column, label_column).toDF("id", "text", "label")
     labelled = labelled.where(F.col("label") != UNDETERMINED)
-    sizes = labelled.groupBy("label").count().collect()
+    sizes = labelled.groupBy("label").count().take(MOST_LANGUAGES + 1)
+    if len(sizes) > MOST_LANGUAGES:
+        raise ValueError(f"{label_column} has over {MOST_LANGUAGES} values, too many for one model")
     shares = F.create_map(*(F.lit(part) for label, rows in sizes for part in (label, rows_per_language / rows)))
     picked = F.expr("pmod(xxhash64(id), 1000000007) / 1000000007") < shares[F.col("label")] if sizes else F.lit(False)
     with Workspace(examples.sparkSession) as work:

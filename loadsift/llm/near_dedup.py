@@ -20,7 +20,7 @@ from loadsift.scratch import Workspace, materialize
 # What one comparison holds in memory. Larger groups are dealt into pieces, with the same result.
 SIGNATURES_PER_PIECE = 1024
 TEXTS_PER_PIECE = 256
-SHINGLES_PER_PIECE = 2**19
+BYTES_PER_PIECE = 2**22
 
 
 def near_duplicates(
@@ -39,11 +39,13 @@ def near_duplicates(
     hasher = hasher or MinHasher()
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     with Workspace(documents.sparkSession) as work:
-        sketches = work.save(add_columns(texts, ["text"], SKETCH_COLUMNS, hasher.sketch).drop("text"))
+        sized = texts.selectExpr("*", "octet_length(text) AS n_bytes")
+        sketches = work.save(add_columns(sized, ["text"], SKETCH_COLUMNS, hasher.sketch).drop("text"))
         sets = work.save(
             sketches.where("id IS NOT NULL AND n_shingles > 0")
             .groupBy("digest")
-            .agg(F.min("id").alias("id"), *(F.first(name).alias(name) for name in ("n_shingles", "signature", "bands")))
+            .agg(*exprs("min(id)", "min_by(n_bytes, id)", "first(signature)", "first(bands)"))
+            .toDF("digest", "id", "n_bytes", "signature", "bands")
         )
         clusters = work.save(_likely_clusters(sets, hasher, work))
         roots = _confirmed_roots(clusters, texts, hasher, work)
@@ -74,7 +76,7 @@ def drop_near_duplicates(
 
 
 def _likely_clusters(sets: DataFrame, hasher: MinHasher, work: Workspace) -> DataFrame:
-    """The `group`, `id`, `centrality` and `n_shingles` of the sets that bands and estimates connect with others."""
+    """The `group`, `id`, `centrality` and `n_bytes` of the sets that bands and estimates connect with others."""
     bands = sets.selectExpr("id", "explode(bands) AS group")
     # Near copies meet in many bands; one bucket is enough for each choice of members.
     buckets = (
@@ -87,7 +89,7 @@ def _likely_clusters(sets: DataFrame, hasher: MinHasher, work: Workspace) -> Dat
     entries = work.save(bands.join(work.save(buckets.drop("members")), "group"))
     # The original of many near copies is in the largest bucket of every band, which makes it the best pivot.
     centralities = entries.groupBy("id").agg(*exprs("sum(size) AS centrality"))
-    candidates = work.save(sets.select("id", "n_shingles", "signature").join(centralities, "id"))
+    candidates = work.save(sets.select("id", "n_bytes", "signature").join(centralities, "id"))
 
     members = entries.join(candidates, "id").selectExpr(
         "group", "id", "centrality", f"1 / {SIGNATURES_PER_PIECE} AS load"
@@ -102,6 +104,6 @@ def _confirmed_roots(clusters: DataFrame, texts: DataFrame, hasher: MinHasher, w
     """The `root` of every `node` that true links connect with a lesser one."""
     fetched = texts.join(broadcast_if_small(clusters.select("id")), "id", "left_semi").where(F.col("text").rlike(r"\S"))
     payloads = work.save(fetched.selectExpr("id", "binary(text) AS payload"))
-    load = f"greatest(1 / {TEXTS_PER_PIECE}, n_shingles / {SHINGLES_PER_PIECE})"
+    load = f"greatest(1 / {TEXTS_PER_PIECE}, n_bytes / {BYTES_PER_PIECE})"
     members = clusters.selectExpr("group", "id", "centrality", f"{load} AS load")
     return component_roots(spanning_links(members, payloads, hasher.are_similar, work), [])

@@ -28,13 +28,13 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 # The curated sources by domain; every other source is web text.
 DOMAINS = {
-    "reference": ("src1", "src2", "src3"),
+    "encyclopedia": ("src1", "src2", "src3"),
     "books": ("src4", "src5", "src6", "src7"),
     "news": ("src8", "src9", "src10", "src11"),
 }
 RECIPE = Recipe(
     levels=(
-        Level("domain", {"web": 0.45, "reference": 0.2, "books": 0.2, "news": 0.15}),
+        Level("domain", {"web": 0.45, "encyclopedia": 0.2, "books": 0.2, "news": 0.15}),
         Level("lang", {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}, default_weight=0.05),
         Level("source"),
     ),

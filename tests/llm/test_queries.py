@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from loadsift.llm import __main__ as command_line
 from loadsift.llm import queries
 from tests.support import assert_same_rows, data_dir, rows_of
 
@@ -90,3 +91,9 @@ def test_the_mix_meets_its_budget_and_domain_weights(spark, docs):
     assert used.total() == int(0.7 * sum(len(row["text"].encode().split()) for row in docs.values()))
     shares = {domain: tokens / used.total() for domain, tokens in used.items()}
     assert shares == pytest.approx(queries.RECIPE.levels[0].weights, abs=1e-4)
+
+
+def test_a_query_runs_from_the_command_line(spark, docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "get_session", lambda: spark)
+    command_line.main(["document_licenses", data_dir(SIZE), f"{tmp_path}/licenses"])
+    assert spark.read.parquet(f"{tmp_path}/licenses").count() == len(docs)
