@@ -91,7 +91,7 @@ def fit_language_code(
 
     Rows with a null or `und` label, or without a letter, teach nothing; repeated rows count each time.
     """
-    labelled = examples.select(id_column, text_column, label_column).toDF("id", "text", "label")
+    labelled = examples.select(id_column, text_column, F.col(label_column).cast("string")).toDF("id", "text", "label")
     labelled = labelled.where(F.col("label") != UNDETERMINED)
     sizes = labelled.groupBy("label").count().take(MOST_LANGUAGES + 1)
     if len(sizes) > MOST_LANGUAGES:

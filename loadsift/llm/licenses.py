@@ -130,7 +130,8 @@ class LicenseMatcher:
         known = [(place, bigram) for place, bigram in enumerate(pairwise(words)) if bigram in shared]
         passages = [passage for pattern in candidates for passage in pattern.passages(words, known)]
         passages.sort(key=lambda passage: (-passage.evidence, passage.first_word, passage.template.license))
-        spans = [word.span() for word in _WORD.finditer(normalise(text))]
+        edges = {place for passage in passages for place in (passage.first_word, passage.last_word)}
+        spans = {place: word.span() for place, word in enumerate(_WORD.finditer(normalise(text))) if place in edges}
         taken, matches = set(), []
         for _, dice, first, last, template in passages:
             if taken.isdisjoint(range(first, last + 1)):

@@ -7,7 +7,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from itertools import batched, chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +19,9 @@ from sentencepiece import SentencePieceProcessor
 from loadsift.llm.batches import add_columns, as_strings, list_array
 from loadsift.llm.piece_model import METASPACE, PieceModel
 
-_CHARS_AT_ONCE = 4096
+# Both libraries need about a hundred bytes per character while they work, so long texts reach them in parts.
+_PART_CHARS = 4096
+_PARTS_AT_ONCE = 64
 _SPACE_BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
 
 # Texts on which a wrongly rebuilt normaliser, metaspace or byte fallback would show.
@@ -55,9 +57,13 @@ class PieceCodec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text. Long texts are cut between words, so that the backend's threads can share them."""
-        parts = [list(self._cut(text)) for text in texts]
-        encoded = iter(self._tokenizer.encode_batch_fast(list(chain.from_iterable(parts)), add_special_tokens=False))
-        return [np.concatenate([np.array(part.ids, np.int32) for part in islice(encoded, len(own))]) for own in parts]
+        parts = [list(self._cut(text, _PART_CHARS)) for text in texts]
+        encoded = (
+            np.array(encoding.ids, np.int32)
+            for batch in batched(chain.from_iterable(parts), _PARTS_AT_ONCE)
+            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+        )
+        return [np.concatenate(list(islice(encoded, len(own)))) for own in parts]
 
     def decode(self, sequences: pa.ListArray) -> list[str]:
         """The text of each list of ids; null is an empty list, and an id without a piece is the unknown one."""
@@ -74,7 +80,8 @@ class PieceCodec:
 
     def has_parity(self, text: str, ids: np.ndarray) -> bool:
         """Whether the SentencePiece library encodes the whole text to just these ids."""
-        return self._original.encode(text) == ids.tolist()
+        parts = self._cut(text, _PART_CHARS * _PARTS_AT_ONCE)
+        return np.array_equal(np.fromiter(chain.from_iterable(map(self._original.encode, parts)), np.int32), ids)
 
     def _prefix_length(self, ids: np.ndarray) -> int:
         """How many leading spaces aren't part of the text: the one that encoding adds, or all if it squeezes them."""
@@ -85,9 +92,9 @@ class PieceCodec:
                 break
         return spaces
 
-    def _cut(self, text: str) -> Iterator[str]:
+    def _cut(self, text: str, chars: int) -> Iterator[str]:
         start = 0
-        while self._may_cut and (space := _SPACE_BETWEEN_WORDS.search(text, start + _CHARS_AT_ONCE)):
+        while self._may_cut and (space := _SPACE_BETWEEN_WORDS.search(text, start + chars)):
             yield text[start : space.start()]
             start = space.end()
         yield text[start:]
