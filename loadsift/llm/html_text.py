@@ -23,6 +23,7 @@ _MOST_LINK_SHARE = 2 / 3
 _ARTICLE_BONUS = 5
 # A box in an article with fewer characters than this, and in a style of its own, is an advert or a notice.
 _SHORTEST_BOX = 200
+# A box with no more than this besides the headline is only the article's header.
 _LONGEST_BYLINE = 80
 _PAGE_TAGS = ("html", "body")
 
