@@ -122,6 +122,10 @@ class RunAnalysis:
     @shared
     def degradations(self) -> DataFrame:
         """The requests that are slower than their baseline."""
+        return self.compare_with_baseline()
+
+    def compare_with_baseline(self) -> DataFrame:
+        """`degradations` as a plan, for a single reader, whose filters can then be pushed down."""
         figure, match_method = self.options.compared_figure, self.options.match_method
         return baseline.degradations(self.summary, self.tables["baseline_rows"], figure, match_method)
 
@@ -133,17 +137,21 @@ class RunAnalysis:
     @shared
     def checks(self) -> DataFrame:
         """All SLA checks, whatever their color."""
+        return self.check_rules()
+
+    def check_rules(self) -> DataFrame:
+        """`checks` as a plan, for a single reader, whose filters can then be pushed down."""
         return sla.check_runs(self.summary, self.totals, self.tables["sla_rules"])
 
     @shared
     def two_level_checks(self) -> DataFrame:
         """`checks` with the warnings and violations of rules that have a yellow and a red limit."""
-        return sla.with_warnings(self.checks, self.tables["sla_rules"])
+        return sla.with_warnings(self.check_rules(), self.tables["sla_rules"])
 
     @property
     def sla_tally(self) -> DataFrame:
         """Each run's share of missed checks."""
-        return sla.with_tally(self.runs.select("build_id"), self.checks)
+        return sla.with_tally(self.runs.select("build_id"), self.check_rules())
 
     @shared
     def gated_runs(self) -> DataFrame:

@@ -66,7 +66,7 @@ def run_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def baseline_degradations(spark: SparkSession, tables_dir: str, options: Options = DEFAULT_OPTIONS) -> DataFrame:
     """The requests of each run that are slower than in the baseline."""
-    return RunAnalysis(Tables(spark, tables_dir), options=options).degradations
+    return RunAnalysis(Tables(spark, tables_dir), options=options).compare_with_baseline()
 
 
 def degradation_tally(spark: SparkSession, tables_dir: str, options: Options = DEFAULT_OPTIONS) -> DataFrame:
@@ -82,7 +82,7 @@ def baseline_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sla_checks(spark: SparkSession, tables_dir: str, options: Options = DEFAULT_OPTIONS) -> DataFrame:
     """Every run checked against each SLA rule that applies to it."""
-    return RunAnalysis(Tables(spark, tables_dir), options=options).checks
+    return RunAnalysis(Tables(spark, tables_dir), options=options).check_rules()
 
 
 def sla_tally(spark: SparkSession, tables_dir: str, options: Options = DEFAULT_OPTIONS) -> DataFrame:

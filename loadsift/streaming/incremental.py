@@ -130,9 +130,8 @@ class Rollup(LiveTable):
         with Workspace(self.inputs.spark) as work:
             new = work.save(self.condense(batch).withColumn("fresh", F.lit(True)))
             touched = new.select(*self.scope).distinct()
-            is_merged = self.partials.has_batch(batch_id)
             partials = self.partials.matching(touched)
-            if not is_merged:
+            if not self.partials.has_batch(batch_id):
                 partials = work.save(self.merge(new.unionByName(partials.withColumn("fresh", F.lit(False)))))
                 self.partials.replace(partials, batch_id=batch_id)
             self.results.replace(self.combine(partials), touched if self.retracts else None, batch_id)
