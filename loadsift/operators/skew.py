@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadsift.functions.sql import literals
@@ -19,6 +19,10 @@ MOST_LISTED_BUILDS = 1000
 
 # A row's size in memory is about that of its text, plus the entry in the hash table.
 _ROW_BYTES = "(octet_length(CAST(struct(*) AS STRING)) + 64L)"
+# A block of a Bloom filter is one of Spark's bitmaps. With two bytes per key, one other key in 200 passes.
+_BLOCK_BYTES = 4096
+_BYTES_PER_KEY = 2
+_PROBES_PER_KEY = 3
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -43,6 +47,22 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: s
     return rows.join(large, keys).unionByName(rows.join(large, keys, "left_anti").join(groups, keys))
 
 
+def split_by_keys(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose `key` is in `listed`, and the others. Null equals null.
+
+    A small list is broadcast. Of a larger one only a Bloom filter of bounded size is, so that just the listed rows and
+    the filter's false matches are shuffled. Beyond some 100 million keys the filter fills up and lets ever more pass.
+    """
+    listed = materialize(listed.select(F.col(key).cast(rows.schema[key].dataType).alias("_listed")))
+    is_listed, ruled_out = F.col(key).eqNullSafe(F.col("_listed")), rows.limit(0)
+    if _is_small(listed):
+        listed = F.broadcast(listed)
+    elif _may_broadcast(listed):
+        blocks, may_be_listed = _bloom_filter(listed, key)
+        rows, ruled_out = (rows.join(blocks, may_be_listed, how) for how in ("left_semi", "left_anti"))
+    return rows.join(listed, is_listed, "left_semi"), rows.join(listed, is_listed, "left_anti").union(ruled_out)
+
+
 def near_builds(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """`rows` without the builds that `wanted` lacks, unless that would take a shuffle; so callers still join.
 
@@ -56,6 +76,21 @@ def near_builds(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(builds), "build_id", "left_semi") if _is_small(builds) else rows
 
 
+def _bloom_filter(listed: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """The blocks of a Bloom filter of `_listed`, and the join condition under which a `key` may be in it."""
+    size = max(min(listed.count() * _BYTES_PER_KEY, MOST_BROADCAST_BYTES) // _BLOCK_BYTES, 1)
+
+    def bits(value: str) -> list[str]:
+        return [f"int(pmod(xxhash64({probe}, {value}), {8 * _BLOCK_BYTES}))" for probe in range(_PROBES_PER_KEY)]
+
+    marked = listed.selectExpr(
+        f"pmod(xxhash64(_listed), {size}) AS _block", f"explode(array({', '.join(bits('_listed'))})) AS bit"
+    )
+    blocks = materialize(marked.groupBy("_block").agg(F.bitmap_construct_agg("bit").alias("_bits")))
+    are_set = [f"getbit(int(conv(hex(substr(_bits, {bit} DIV 8 + 1, 1)), 16, 10)), {bit} % 8) = 1" for bit in bits(key)]
+    return F.broadcast(blocks), F.expr(" AND ".join([f"_block = pmod(xxhash64({key}), {size})", *are_set]))
+
+
 def _is_small(rows: DataFrame) -> bool:
     return _may_broadcast(rows) and _sums(rows, _ROW_BYTES)[0] <= MOST_BROADCAST_BYTES
 

@@ -85,6 +85,28 @@ def test_other_builds_are_left_out_whenever_that_takes_no_shuffle(spark, monkeyp
     assert skew.near_builds(samples, wanted.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("broadcasts", "most_bytes"),
+    [("1", 2**20), ("1", 2**14), ("1", 0), ("-1", 0)],
+    ids=["by a broadcast", "by a Bloom filter", "by a crowded Bloom filter", "by a shuffle"],
+)
+def test_rows_are_split_exactly_by_a_list_of_any_size(spark, monkeypatch, small_partitions, broadcasts, most_bytes):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasts)
+    monkeypatch.setattr(skew, "MOST_BROADCAST_BYTES", most_bytes)
+    rows = spark.range(60_000).selectExpr("nullif(id DIV 2, 0) AS k", "id")
+    listed = spark.range(0, 40_000, 4).selectExpr("int(nullif(id, 0)) AS k")
+    inside, outside = skew.split_by_keys(rows, listed, "k")
+    assert_same_rows(inside, rows.where("id % 8 < 2"))
+    assert_same_rows(outside, rows.where("id % 8 >= 2"))
+
+
+def test_a_bloom_filter_keeps_its_bound_and_stops_nearly_all_other_keys(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MOST_BROADCAST_BYTES", 2**15)
+    blocks, may_be_listed = skew._bloom_filter(spark.range(20_000).toDF("_listed"), "id")
+    assert blocks.selectExpr("sum(length(_bits))").first()[0] == 2**15
+    assert spark.range(20_000, 120_000).join(blocks, may_be_listed, "left_semi").count() < 1500
+
+
 def test_spread_rows_stay_spread_after_an_aggregation_on_the_same_keys(spark):
     counts = spark.range(1000).groupBy("id").count()
     assert spread(counts, "id").select(F.spark_partition_id()).distinct().count() >= 8
