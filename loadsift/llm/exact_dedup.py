@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loadsift.functions.sql import exprs
 from loadsift.llm.quotient_filter import QuotientFilter
-from loadsift.operators.skew import broadcast_if_small, join_groups
+from loadsift.operators.skew import join_groups, split_by_keys
 from loadsift.scratch import Workspace, materialize
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -50,8 +50,7 @@ def exact_duplicates(
     digests = materialize(_digest(texts, ignored_characters, fingerprint_bits).drop("content", "n_chars"))
     repeated = materialize(_repeated_fingerprints(digests.select("fingerprint"), fingerprint_bits))
 
-    wanted = broadcast_if_small(digests.join(repeated, "fingerprint", "left_semi").selectExpr("doc_id AS wanted_id"))
-    fetched = texts.join(wanted, F.expr("doc_id <=> wanted_id"), "left_semi")
+    fetched, _ = split_by_keys(texts, digests.join(repeated, "fingerprint", "left_semi"), "doc_id")
     suspects = join_groups(_digest(fetched, ignored_characters, fingerprint_bits), repeated, ["fingerprint"], "copies")
     with Workspace(documents.sparkSession) as work:
         compared = materialize(_compare_bytes(work.save(suspects)))

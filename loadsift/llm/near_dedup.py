@@ -14,7 +14,7 @@ from loadsift.llm.batches import add_columns
 from loadsift.llm.linking import spanning_links
 from loadsift.llm.minhash import SKETCH_COLUMNS, MinHasher
 from loadsift.operators.components import component_roots
-from loadsift.operators.skew import broadcast_if_small
+from loadsift.operators.skew import split_by_keys
 from loadsift.scratch import Workspace, materialize
 
 # What one comparison holds in memory. Larger groups are dealt into pieces, with the same result.
@@ -65,13 +65,13 @@ def drop_near_duplicates(
     """
     found = near_duplicates(documents, hasher, id_column=id_column, text_column=text_column)
     per_id = found.where("doc_id IS NOT NULL").groupBy("doc_id").agg(*exprs("bool_or(kept) AS kept", "count(*) AS n"))
-    exceptions = broadcast_if_small(per_id.where("NOT kept OR n > 1").drop("n"))
+    exceptions = materialize(per_id.where("NOT kept OR n > 1").drop("n"))
     rows = documents.select(F.col(id_column).alias("doc_id"), F.struct("*").alias("row"))
-    staying = rows.join(exceptions, "doc_id", "left_anti").select("row")
+    _, staying = split_by_keys(rows, exceptions, "doc_id")
     if not exceptions.where("kept").isEmpty():
-        repeated = rows.join(exceptions.where("kept"), "doc_id", "left_semi").groupBy("doc_id")
+        repeated, _ = split_by_keys(rows, exceptions.where("kept"), "doc_id")
         first = F.min_by("row", F.coalesce(F.col("row")[text_column], F.lit("")))
-        staying = staying.union(repeated.agg(first.alias("row")).select("row"))
+        staying = staying.union(repeated.groupBy("doc_id").agg(first.alias("row")))
     return staying.select("row.*")
 
 
@@ -102,8 +102,8 @@ def _likely_clusters(sets: DataFrame, hasher: MinHasher, work: Workspace) -> Dat
 
 def _confirmed_roots(clusters: DataFrame, texts: DataFrame, hasher: MinHasher, work: Workspace) -> DataFrame:
     """The `root` of every `node` that true links connect with a lesser one."""
-    fetched = texts.join(broadcast_if_small(clusters.select("id")), "id", "left_semi").where(F.col("text").rlike(r"\S"))
-    payloads = work.save(fetched.selectExpr("id", "binary(text) AS payload"))
+    fetched, _ = split_by_keys(texts, clusters, "id")
+    payloads = work.save(fetched.where(F.col("text").rlike(r"\S")).selectExpr("id", "binary(text) AS payload"))
     load = f"greatest(1 / {TEXTS_PER_PIECE}, n_bytes / {BYTES_PER_PIECE})"
     members = clusters.selectExpr("group", "id", "centrality", f"{load} AS load")
     return component_roots(spanning_links(members, payloads, hasher.are_similar, work), [])

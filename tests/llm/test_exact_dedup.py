@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from loadsift.llm.exact_dedup import exact_duplicates
 from loadsift.llm.quotient_filter import QuotientFilter
+from loadsift.operators import skew
 from tests.llm.corpus import documents, in_order, prose, with_clashes
 
 
@@ -65,3 +66,9 @@ def test_repeated_rows_shared_ids_and_null_ids(spark):
 
 def test_an_empty_table(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []
+
+
+def test_more_copies_than_may_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MOST_BROADCAST_BYTES", 4096)
+    texts = [prose("aa", 12, min(number % 300, 250)) + " " * (number % 7) for number in range(400)]
+    assert list(map(tuple, in_order(exact_duplicates(documents(spark, texts))))) == brute_force(texts)

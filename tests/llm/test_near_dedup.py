@@ -9,6 +9,7 @@ from loadsift.llm import near_dedup
 from loadsift.llm.linking import spanning_links
 from loadsift.llm.minhash import MinHasher
 from loadsift.llm.near_dedup import drop_near_duplicates, near_duplicates
+from loadsift.operators import skew
 from loadsift.scratch import Workspace
 from tests.llm.corpus import documents, in_order, prose, with_clashes
 
@@ -102,5 +103,11 @@ def test_one_row_stays_of_repeated_rows_and_all_without_id(spark):
     assert Counter(row[:2] for row in staying.collect()) == {(1, "a b"): 1, (3, "c"): 1, (None, "a b"): 2, (5, None): 1}
 
 
+def test_more_near_copies_than_may_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MOST_BROADCAST_BYTES", 4096)
+    texts = [f"{numbered(number % 150, 0, 60)} {number}" for number in range(250)]
+    assert [row.text for row in in_order(drop_near_duplicates(documents(spark, texts)))] == texts[:150]
+
+
 def test_an_empty_table(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
