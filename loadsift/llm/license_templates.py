@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from pathlib import Path
 
 
 @dataclass(frozen=True)
@@ -106,6 +107,14 @@ def notices(license: str, category: str, name: str, *key_phrases: str) -> list[T
     return [Template(license, category, f"{opening} {name}", key_phrases or (name,)) for opening in openings]
 
 
+def read_templates(folder: str | Path) -> list[Template]:
+    """Whole licence texts from the UTF-8 files `<folder>/<category>/<licence id>.txt`. Executors needn't reach them."""
+    files = sorted(Path(folder).glob("*/*.txt"))
+    if not files:
+        raise FileNotFoundError(f"{folder} holds no file <category>/<licence id>.txt")
+    return [Template(file.stem, file.parent.name, file.read_text("utf-8")) for file in files]
+
+
 def standard_templates() -> list[Template]:
     """Common licences by SPDX id, each as `public-domain`, `permissive`, `copyleft` or `restricted`."""
     templates = [

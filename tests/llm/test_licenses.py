@@ -4,7 +4,7 @@ from itertools import pairwise
 
 import pytest
 
-from loadsift.llm.license_templates import Template, standard_templates
+from loadsift.llm.license_templates import Template, read_templates, standard_templates
 from loadsift.llm.licenses import LicenseMatcher, scan_licenses
 from tests.llm.corpus import documents, in_order, prose, with_clashes
 
@@ -77,3 +77,19 @@ def test_odd_long_and_repeated_rows(spark):
     ]
     assert long[found[6].matches[0].start : found[6].matches[0].end] == notice
     assert scan_licenses(documents(spark, [])).collect() == []
+
+
+def test_long_templates_from_a_folder_match_edited_copies(spark, tmp_path):
+    # Made-up licences; the second version changes a tenth of the first.
+    first = prose("bb", 3000, 1)
+    second = f"{first[: len(first) * 9 // 10]} {prose('cc', 300, 2)}"
+    for category, name, text in [("copyleft", "Own-1.0", first), ("restricted", "Own-2.0", second)]:
+        (tmp_path / category).mkdir()
+        (tmp_path / category / f"{name}.txt").write_text(text, "utf-8")
+    edited = " ".join("edited" if place % 50 == 7 else word for place, word in enumerate(second.split()))
+    texts = [f"{prose('dd', 500, 3)}\n{first.upper()}", edited, first[: len(first) // 3]]
+    found = in_order(scan_licenses(documents(spark, texts), read_templates(tmp_path)))
+    assert [row.licenses for row in found] == [["Own-1.0"], ["Own-2.0"], []]
+    assert [row.category for row in found] == ["copyleft", "restricted", None]
+    with pytest.raises(FileNotFoundError):
+        read_templates(tmp_path / "copyleft")
