@@ -11,6 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadsift.filesystem import Folder
 from loadsift.llm.language import fit_language_code, identify_languages
 from loadsift.llm.line_dedup import remove_repeated_lines
 from loadsift.llm.mixing import mix_sources
@@ -70,16 +71,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to `documents`. Each writes Parquet to a new folder of its name, which the next one reads.
 
-    The folders go to `output_dir`, or else to a new one under `spark.checkpoint.dir`.
+    The folders go to `output_dir`, or else to a new one under `spark.checkpoint.dir`. With `resume`, a run that was
+    stopped goes on after the stages that it completed there. Nothing is ever overwritten.
     """
     folder, docs = output_folder(spark, output_dir), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        output = Folder(spark, f"{folder}/{name}")
+        resume = resume and output.has("_SUCCESS")
+        if not resume:
+            if output.names():
+                raise FileExistsError(f"{output.path} holds files of an earlier run")
+            # A write that failed leaves its folder behind, empty.
+            stage(spark, docs, sf_dir).write.mode("append").parquet(output.path)
+        docs = spark.read.parquet(output.path)
     return docs
 
 
@@ -87,5 +94,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized training mix.")
     parser.add_argument("tables", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the results of the stages")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that are complete in the output folder")
     arguments = parser.parse_args()
-    run(get_session(), arguments.tables, arguments.output)
+    run(get_session(), arguments.tables, arguments.output, arguments.resume)

@@ -41,3 +41,20 @@ def test_a_stage_takes_no_rows_or_a_row_of_nulls(spark, name, stage):
 def test_without_labels_only_texts_without_letters_go(spark):
     rows = spark.createDataFrame([(1, "kalo", None, "a", 4), (2, "12", None, "a", 2)], DOCUMENTS)
     assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, rows, "").collect()] == [1]
+
+
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    def stage(name: str, text: str) -> tuple:
+        return name, lambda spark, docs, sf_dir: docs.selectExpr(f"{text} AS text")
+
+    spark.sql("SELECT 'a' AS text").write.parquet(f"{tmp_path}/documents.parquet")
+    arguments = spark, str(tmp_path), f"{tmp_path}/out"
+    failing = [stage("one", "text || 'b'"), stage("two", "string(raise_error(text))")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing)
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run(*arguments)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("one", "'run again'"), stage("two", "text || 'c'")])
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(*arguments)
+    assert [corpus_pipeline.run(*arguments, resume=True).collect() for _ in range(2)] == [[("abc",)]] * 2
