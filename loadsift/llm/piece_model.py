@@ -66,10 +66,13 @@ class PieceModel:
         return self.adds_prefix and not any(METASPACE in piece.text.lstrip(METASPACE) for piece in self.pieces)
 
     def tokenizer(self) -> Tokenizer:
-        """A tokenizer that gives SentencePiece's ids. The names of special pieces are ordinary text to it."""
+        """A tokenizer that gives SentencePiece's ids for texts that the `character_map` has been applied to.
+
+        The names of special pieces are ordinary text to it.
+        """
         unknown = next(number for number, piece in enumerate(self.pieces) if piece.kind == UNKNOWN)
         tokenizer = Tokenizer(self._unigram(unknown) if self.algorithm == UNIGRAM else self._bpe(unknown))
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
+        steps = []
         if self.squeezes_spaces:
             steps.append(normalizers.Replace(Regex(rf"\A +|[ {METASPACE}]+\z|(?<= ) +"), ""))
         if self.adds_prefix:

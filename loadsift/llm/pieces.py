@@ -5,7 +5,6 @@ from __future__ import annotations
 import codecs
 import os
 import re
-import zlib
 from collections.abc import Iterable, Iterator
 from itertools import batched, chain, islice
 from pathlib import Path
@@ -17,11 +16,14 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from loadsift.llm.batches import add_columns, as_strings, list_array
+from loadsift.llm.character_map import CharacterMap
 from loadsift.llm.piece_model import METASPACE, PieceModel
 
-# Both libraries need about a hundred bytes per character while they work, so long texts reach them in parts.
-_PART_CHARS = 4096
-_PARTS_AT_ONCE = 64
+# Both libraries need about a hundred bytes per character while they work, and are fastest on parts that fit the cache.
+_PART_CHARS = 512
+_PARTS_AT_ONCE = 512
+# The parity check cuts at other places, so that a cut which changed any piece would show.
+_CHECKED_PART_CHARS = 1300
 _SPACE_BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
 
 # Texts on which a wrongly rebuilt normaliser, metaspace or byte fallback would show.
@@ -41,6 +43,7 @@ class PieceCodec:
     def __init__(self, content: bytes):
         model = PieceModel.parse(content)
         self._original = SentencePieceProcessor(model_proto=content)
+        self._map_characters = CharacterMap(model.character_map).apply if model.character_map else str
         self._tokenizer = model.tokenizer()
         self._may_cut = model.keeps_words_apart
         self._surfaces = pa.array([*model.surfaces(), model.unknown_surface.encode()], pa.binary())
@@ -57,7 +60,7 @@ class PieceCodec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text. Long texts are cut between words, so that the backend's threads can share them."""
-        parts = [list(self._cut(text, _PART_CHARS)) for text in texts]
+        parts = [list(self._cut(self._map_characters(text), _PART_CHARS)) for text in texts]
         encoded = (
             np.array(encoding.ids, np.int32)
             for batch in batched(chain.from_iterable(parts), _PARTS_AT_ONCE)
@@ -80,7 +83,7 @@ class PieceCodec:
 
     def has_parity(self, text: str, ids: np.ndarray) -> bool:
         """Whether the SentencePiece library encodes the whole text to just these ids."""
-        parts = self._cut(text, _PART_CHARS * _PARTS_AT_ONCE)
+        parts = self._cut(text, _CHECKED_PART_CHARS)
         return np.array_equal(np.fromiter(chain.from_iterable(map(self._original.encode, parts)), np.int32), ids)
 
     def _prefix_length(self, ids: np.ndarray) -> int:
@@ -101,12 +104,12 @@ class PieceCodec:
 
 
 def encode_pieces(
-    documents: DataFrame, codec: PieceCodec, *, text_column: str = "text", threads: int = 2, verify_one_in: int = 16
+    documents: DataFrame, codec: PieceCodec, *, text_column: str = "text", threads: int = 2, verify: bool = True
 ) -> DataFrame:
     """Add the `token_ids` of every whole text, `n_tokens`, and two checks.
 
     `round_trip` tells whether the ids decode to the text again. `parity` tells whether the SentencePiece library gives
-    the same ids; as that doubles the cost, it is asked for one text in `verify_one_in`, and is null for the others.
+    the same ids. That takes a third of the time; without `verify` it is left out, and `parity` is null.
     A Python worker keeps the number of `threads` with which it first encoded.
 
     Null and empty texts get no ids. Repeated rows get equal results, and columns of those names are replaced.
@@ -118,10 +121,7 @@ def encode_pieces(
         ids = codec.encode(texts)
         sequences = list_array(ids)
         round_trips = [text == decoded for text, decoded in zip(texts, codec.decode(sequences))]
-        parities = [
-            None if zlib.crc32(text.encode()) % verify_one_in else codec.has_parity(text, own)
-            for text, own in zip(texts, ids)
-        ]
+        parities = list(map(codec.has_parity, texts, ids)) if verify else [None] * len(texts)
         return sequences, list(map(len, ids)), round_trips, parities
 
     schema = "token_ids array<int>, n_tokens long, round_trip boolean, parity boolean"

@@ -4,7 +4,7 @@ import struct
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from loadsift.llm.batches import list_array
 from loadsift.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
@@ -15,18 +15,22 @@ from tests.llm.corpus import documents, in_order, prose, with_clashes
 TRICKY = st.lists(st.sampled_from([" ", " " * 7, *"aab=-.\n\té🦜\0▁", "<s>", "<0x41>", "<unk>", "the"])).map("".join)
 
 
-def unigram_model(byte_fallback: bool, squeezes_spaces: bool, more: tuple = ()) -> bytes:
+def unigram_model(byte_fallback: bool, squeezes_spaces: bool, more: tuple = (), rules: bytes = b"") -> bytes:
     """A small model file, written by hand with made-up scores."""
 
+    def varint(value: int) -> bytes:
+        return bytes([value]) if value < 128 else bytes([value & 127 | 128]) + varint(value >> 7)
+
     def field(number: int, content: bytes) -> bytes:
-        return bytes([number << 3 | 2, len(content)]) + content
+        return bytes([number << 3 | 2]) + varint(len(content)) + content
 
     chance = random.Random(1)
     pieces = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), ("</s>", 0, CONTROL), *more]
     pieces += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(text, -chance.uniform(2, 9), NORMAL) for text in "▁ a b t h e s < > ▁a ab ▁the th he ▁t".split()]
     entries = [field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in pieces]
-    trainer, normalizer = bytes([0x18, 1, 0x98, 2, byte_fallback]), bytes([0x20, squeezes_spaces])
+    trainer = bytes([0x18, 1, 0x98, 2, byte_fallback])
+    normalizer = rules + bytes([0x18, 1, 0x20, squeezes_spaces, 0x28, 1])
     return b"".join(field(1, entry) for entry in entries) + field(2, trainer) + field(3, normalizer)
 
 
@@ -59,6 +63,26 @@ def test_runs_of_equal_characters_split_as_in_sentencepiece(codec):
     assert all(map(codec.has_parity, texts, codec.encode(texts)))
 
 
+@pytest.mark.parametrize("rule_name", ["nfkc", "nmt_nfkc", "nmt_nfkc_cf"])
+def test_character_maps_normalise_as_in_sentencepiece(rule_name):
+    rules = SentencePieceNormalizer(rule_name=rule_name).serialized_normalizer_spec()
+    content = unigram_model(True, True, rules=rules)
+    codec, original = PieceCodec(content), SentencePieceProcessor(model_proto=content)
+    texts = ["ﬁne ＴＨＥ ① ㎏", "the\u00a0\u3000bat\t\nhat\u200b", "e\u0301 A\u030a ｶ ½ …", "Ｔhe ﬂat  hat " * 300]
+    chance, parts = random.Random(1), "aAeE<=  \t\r\n\0\x01\u0301\u0302\u0323\u0338ｶﾞ\u1100\u1161\u11a8¨İßΣ🦜\u200d"
+    texts += ["".join(chance.choices(parts, k=12)) for _ in range(3000)] + list(map(chr, range(0xD800)))
+    assert [ids.tolist() for ids in codec.encode(texts)] == original.encode(texts)
+    assert codec.decode(list_array(codec.encode(["ｔｈｅ ﬂat"]))) == ["the flat"]
+
+
+def test_every_text_is_checked_and_wrong_ids_are_reported(spark):
+    codec, texts = PieceCodec(unigram_model(True, False)), documents(spark, [f"the hat {n}" for n in range(40)])
+    assert {row.parity for row in encode_pieces(texts, codec).collect()} == {True}
+    assert {row.parity for row in encode_pieces(texts, codec, verify=False).collect()} == {None}
+    codec._tokenizer = PieceModel.parse(unigram_model(False, False)).tokenizer()
+    assert {row.parity for row in encode_pieces(texts, codec).collect()} == {False}
+
+
 def test_the_parsed_model_has_the_pieces_of_the_file():
     original = SentencePieceProcessor(model_file=str(piece_model_path()))
     model = PieceModel.parse(piece_model_path().read_bytes())
@@ -75,7 +99,7 @@ def test_files_that_cannot_be_reproduced_are_refused(content):
 
 def test_odd_and_long_texts_survive_the_round_trip(spark, codec):
     texts = [None, "", " ", "twice", "twice", "a\0b\r\n🦜", prose("bb", 150_000, 1), "x" * 50_000]
-    encoded = encode_pieces(with_clashes(documents(spark, texts), "token_ids", "N_TOKENS"), codec, verify_one_in=1)
+    encoded = encode_pieces(with_clashes(documents(spark, texts), "token_ids", "N_TOKENS"), codec)
     assert encoded.columns == ["doc_id", "text", "odd.name", "token_ids", "n_tokens", "round_trip", "parity"]
     decoded = in_order(decode_pieces(encoded, codec))
     assert [row.text for row in decoded] == [text or "" for text in texts]
@@ -84,7 +108,7 @@ def test_odd_and_long_texts_survive_the_round_trip(spark, codec):
 
 
 def test_a_metaspace_in_the_text_is_reported_as_lost(spark, codec):
-    row = encode_pieces(documents(spark, ["a▁b"]), codec, verify_one_in=1).first()
+    row = encode_pieces(documents(spark, ["a▁b"]), codec).first()
     assert row.parity and not row.round_trip
 
 

@@ -51,7 +51,7 @@ def test_every_document_has_the_ids_of_sentencepiece(spark, docs):
     original = SentencePieceProcessor(model_file=str(queries.piece_model_path()))
     found = rows_of(queries.document_pieces(spark, data_dir(SIZE)))
     assert {row["doc_id"]: row["token_ids"] for row in found} == {n: original.encode(docs[n]["text"]) for n in docs}
-    assert all(row["round_trip"] for row in found) and {row["parity"] for row in found} == {True, None}
+    assert all(row["round_trip"] for row in found) and {row["parity"] for row in found} == {True}
 
 
 def test_every_page_gives_the_blocks_of_its_article(spark):
