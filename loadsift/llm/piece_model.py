@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
+from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+
+from loadsift.llm.character_map import CharacterMap
 
 METASPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -30,7 +33,7 @@ class PieceModel:
     algorithm: int
     byte_fallback: bool
     unknown_surface: str
-    character_map: bytes
+    character_map: CharacterMap | None
     adds_prefix: bool
     squeezes_spaces: bool
 
@@ -45,7 +48,7 @@ class PieceModel:
             algorithm=trainer.get(3, UNIGRAM),
             byte_fallback=bool(trainer.get(35, False)),
             unknown_surface=trainer.get(44, " \N{DOUBLE QUESTION MARK} ".encode()).decode(),
-            character_map=normalizer.get(2, b""),
+            character_map=CharacterMap(normalizer[2]) if normalizer.get(2) else None,
             adds_prefix=bool(normalizer.get(3, True)),
             squeezes_spaces=bool(normalizer.get(4, True)),
         )
@@ -63,21 +66,21 @@ class PieceModel:
     @property
     def keeps_words_apart(self) -> bool:
         """Whether a text may be cut at a space between two words without changing its pieces."""
-        return self.adds_prefix and not any(METASPACE in piece.text.lstrip(METASPACE) for piece in self.pieces)
+        spaced = [piece.text for piece in self.pieces if METASPACE in piece.text]
+        return self.adds_prefix and METASPACE in spaced and not any(METASPACE in t.lstrip(METASPACE) for t in spaced)
 
-    def tokenizer(self) -> Tokenizer:
-        """A tokenizer that gives SentencePiece's ids for texts that the `character_map` has been applied to.
+    def normalise(self, text: str) -> str:
+        """The text as the model sees it, but with a plain space for each metaspace."""
+        if self.character_map:
+            text = self.character_map.apply(text)
+        if self.squeezes_spaces:
+            text = re.sub("  +", " ", text.lstrip(" ").rstrip(f" {METASPACE}"))
+        return (f" {text}" if text and self.adds_prefix else text).replace(METASPACE, " ")
 
-        The names of special pieces are ordinary text to it.
-        """
+    def tokenizer(self) -> Tokenizer:
+        """From normalised text with metaspaces to SentencePiece's ids. Names of special pieces are ordinary text."""
         unknown = next(number for number, piece in enumerate(self.pieces) if piece.kind == UNKNOWN)
         tokenizer = Tokenizer(self._unigram(unknown) if self.algorithm == UNIGRAM else self._bpe(unknown))
-        steps = []
-        if self.squeezes_spaces:
-            steps.append(normalizers.Replace(Regex(rf"\A +|[ {METASPACE}]+\z|(?<= ) +"), ""))
-        if self.adds_prefix:
-            steps.append(normalizers.Prepend(METASPACE))
-        tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", METASPACE)])
         if self.algorithm == UNIGRAM and self.byte_fallback:
             # A text that spells a byte piece's name is cut there, or it would be taken for that byte.
             tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous")

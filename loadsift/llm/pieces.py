@@ -6,7 +6,7 @@ import codecs
 import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain, islice
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -16,14 +16,12 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from loadsift.llm.batches import add_columns, as_strings, list_array
-from loadsift.llm.character_map import CharacterMap
 from loadsift.llm.piece_model import METASPACE, PieceModel
 
 # Both libraries need about a hundred bytes per character while they work, and are fastest on parts that fit the cache.
-_PART_CHARS = 512
+_WORDS_PER_PART = 128
 _PARTS_AT_ONCE = 512
-# The parity check cuts at other places, so that a cut which changed any piece would show.
-_CHECKED_PART_CHARS = 1300
+_CHECKED_PART_CHARS = 1024
 _SPACE_BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
 
 # Texts on which a wrongly rebuilt normaliser, metaspace or byte fallback would show.
@@ -43,13 +41,15 @@ class PieceCodec:
     def __init__(self, content: bytes):
         model = PieceModel.parse(content)
         self._original = SentencePieceProcessor(model_proto=content)
-        self._map_characters = CharacterMap(model.character_map).apply if model.character_map else str
+        self._normalise = model.normalise
         self._tokenizer = model.tokenizer()
         self._may_cut = model.keeps_words_apart
         self._surfaces = pa.array([*model.surfaces(), model.unknown_surface.encode()], pa.binary())
         self._squeezes_spaces = model.squeezes_spaces
         drops_prefix = model.adds_prefix or model.squeezes_spaces
         self._has_prefix = [drops_prefix and piece.text.startswith(METASPACE) for piece in model.pieces] + [False]
+        self._opens_with_space = np.array([piece.text.startswith(METASPACE) for piece in model.pieces])
+        self._ends_with_space = np.array([piece.text.endswith(METASPACE) for piece in model.pieces])
         if not all(map(self.has_parity, _PROBES, self.encode(_PROBES))):
             raise ValueError("The rebuilt tokenizer doesn't reproduce this SentencePiece model")
 
@@ -59,14 +59,11 @@ class PieceCodec:
         return cls(Path(path).read_bytes())
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text. Long texts are cut between words, so that the backend's threads can share them."""
-        parts = [list(self._cut(self._map_characters(text), _PART_CHARS)) for text in texts]
-        encoded = (
-            np.array(encoding.ids, np.int32)
-            for batch in batched(chain.from_iterable(parts), _PARTS_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        )
-        return [np.concatenate(list(islice(encoded, len(own)))) for own in parts]
+        """The ids of each text. Each distinct word of the batch is encoded once."""
+        words, first_words = self._words([self._normalise(text).encode() for text in texts])
+        distinct = words.dictionary_encode()
+        ids = self._encode_words(distinct.dictionary).take(distinct.indices)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[first_words])[1:]
 
     def decode(self, sequences: pa.ListArray) -> list[str]:
         """The text of each list of ids; null is an empty list, and an id without a piece is the unknown one."""
@@ -83,8 +80,40 @@ class PieceCodec:
 
     def has_parity(self, text: str, ids: np.ndarray) -> bool:
         """Whether the SentencePiece library encodes the whole text to just these ids."""
-        parts = self._cut(text, _CHECKED_PART_CHARS)
-        return np.array_equal(np.fromiter(chain.from_iterable(map(self._original.encode, parts)), np.int32), ids)
+        expected = [self._original.encode(part, return_type="numpy") for part in self._cut(text)]
+        return np.array_equal(np.concatenate(expected), ids)
+
+    def _words(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """All words with the spaces before them, and where each text's begin. If pieces span words, a text is one."""
+        content, text_edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        is_space = np.frombuffer(content, np.uint8) == ord(" ")
+        edges = self._word_edges(is_space, is_space, text_edges)
+        words = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(content))
+        return words, np.searchsorted(edges, text_edges[:-1])
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of each word. The backend's threads get them joined into parts, as a call per word costs far more."""
+        # Spaces at the end of a text would run into those before the next word, so they end their part.
+        ends_part = np.array(pc.ends_with(words, " "), bool)
+        ends_part[:: -_WORDS_PER_PART if self._may_cut else -1] = True
+        grouped = pa.LargeListArray.from_arrays(np.append(0, np.flatnonzero(ends_part) + 1), words)
+        joined = pc.binary_join(grouped, pa.scalar("", words.type)).to_pylist()
+        encoded = [
+            np.array(encoding.ids, np.int32)
+            for parts in batched((part.replace(" ", METASPACE) for part in joined), _PARTS_AT_ONCE)
+            for encoding in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        ]
+        ids, part_edges = np.concatenate([np.empty(0, np.int32), *encoded]), np.cumsum([0, *map(len, encoded)])
+        edges = self._word_edges(self._opens_with_space[ids], self._ends_with_space[ids], part_edges)
+        return pa.LargeListArray.from_arrays(edges, ids)
+
+    def _word_edges(self, opens_with_space: np.ndarray, ends_with_space: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """The `known` edges in a row of bytes or pieces, and those at which a run of spaces begins."""
+        is_edge = np.zeros(len(opens_with_space) + 1, bool)
+        if self._may_cut:
+            is_edge[1:-1] = opens_with_space[1:] & ~ends_with_space[:-1]
+        is_edge[known] = True
+        return np.flatnonzero(is_edge)
 
     def _prefix_length(self, ids: np.ndarray) -> int:
         """How many leading spaces aren't part of the text: the one that encoding adds, or all if it squeezes them."""
@@ -95,9 +124,9 @@ class PieceCodec:
                 break
         return spaces
 
-    def _cut(self, text: str, chars: int) -> Iterator[str]:
+    def _cut(self, text: str) -> Iterator[str]:
         start = 0
-        while self._may_cut and (space := _SPACE_BETWEEN_WORDS.search(text, start + chars)):
+        while self._may_cut and (space := _SPACE_BETWEEN_WORDS.search(text, start + _CHECKED_PART_CHARS)):
             yield text[start : space.start()]
             start = space.end()
         yield text[start:]

@@ -39,12 +39,13 @@ def codec():
     return PieceCodec.load(piece_model_path())
 
 
-@pytest.fixture(scope="module", params=["bpe", "unigram with bytes", "unigram that squeezes spaces"])
+@pytest.fixture(scope="module", params=["bpe", "unigram with bytes", "unigram that squeezes spaces", "phrases"])
 def pair(request):
     content = {
         "bpe": piece_model_path().read_bytes(),
         "unigram with bytes": unigram_model(True, False),
         "unigram that squeezes spaces": unigram_model(False, True),
+        "phrases": unigram_model(True, False, (("a▁b", -1.5, NORMAL),)),
     }[request.param]
     return PieceCodec(content), SentencePieceProcessor(model_proto=content)
 
@@ -58,6 +59,13 @@ def test_ids_and_their_text_are_those_of_sentencepiece(pair, text):
     assert codec.decode(list_array([ids])) == [original.decode(ids.tolist())]
 
 
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(texts=st.lists(TRICKY))
+def test_texts_of_one_batch_leave_each_other_alone(pair, texts):
+    codec, original = pair
+    assert [ids.tolist() for ids in codec.encode(texts)] == list(map(original.encode, texts))
+
+
 def test_runs_of_equal_characters_split_as_in_sentencepiece(codec):
     texts = [f"x{character * length}y" for character in " =-.a*" for length in range(1, 70)]
     assert all(map(codec.has_parity, texts, codec.encode(texts)))
@@ -79,7 +87,7 @@ def test_every_text_is_checked_and_wrong_ids_are_reported(spark):
     codec, texts = PieceCodec(unigram_model(True, False)), documents(spark, [f"the hat {n}" for n in range(40)])
     assert {row.parity for row in encode_pieces(texts, codec).collect()} == {True}
     assert {row.parity for row in encode_pieces(texts, codec, verify=False).collect()} == {None}
-    codec._tokenizer = PieceModel.parse(unigram_model(False, False)).tokenizer()
+    codec._original = SentencePieceProcessor(model_proto=unigram_model(False, False))
     assert {row.parity for row in encode_pieces(texts, codec).collect()} == {False}
 
 
