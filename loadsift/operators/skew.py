@@ -6,6 +6,7 @@ the facts are computed and measured first.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from loadsift.scratch import materialize
 
 MOST_BROADCAST_BYTES = 32 * 2**20
 MOST_LISTED_BUILDS = 1000
+# So many samples take about 100 MB in a sort or a hash table.
+ROWS_PER_TASK = 500_000
 
 # A row's size in memory is about that of its text, plus the entry in the hash table.
 _ROW_BYTES = "(octet_length(CAST(struct(*) AS STRING)) + 64L)"
@@ -25,10 +28,35 @@ _BYTES_PER_KEY = 2
 _PROBES_PER_KEY = 3
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` can be broadcast. They are read to find out, so they should be materialized."""
+    return _may_broadcast(rows) and _sums(rows, _ROW_BYTES)[0] <= MOST_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """`rows` materialized, and marked for broadcast if they prove small. Otherwise a join shuffles as usual."""
     rows = materialize(rows)
-    return F.broadcast(rows) if _is_small(rows) else rows
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def tasks_for(rows: DataFrame, count: int | None = None) -> int:
+    """How many partitions give each task at most about `ROWS_PER_TASK` of `rows`, and each core a task.
+
+    Spark sizes splits and partitions by compressed bytes. A sample has a few of those, but some hundred in memory.
+    """
+    count = rows.count() if count is None else count
+    return max(math.ceil(count / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def join_in_tasks(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join with materialized `facts`: by broadcast if they are small, or else in tasks of bounded size.
+
+    It is an inner join. Spark would move a semi join ahead of the shuffle that bounds it.
+    """
+    if is_small(facts):
+        return rows.join(F.broadcast(facts), list(keys))
+    tasks = tasks_for(rows, rows.count() + facts.count())
+    return rows.repartition(tasks, *keys).join(facts.repartition(tasks, *keys), list(keys))
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
@@ -55,7 +83,7 @@ def split_by_keys(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFra
     """
     listed = materialize(listed.select(F.col(key).cast(rows.schema[key].dataType).alias("_listed")))
     is_listed, ruled_out = F.col(key).eqNullSafe(F.col("_listed")), rows.limit(0)
-    if _is_small(listed):
+    if is_small(listed):
         listed = F.broadcast(listed)
     elif _may_broadcast(listed):
         blocks, may_be_listed = _bloom_filter(listed, key)
@@ -73,7 +101,7 @@ def near_builds(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     if len(listed) <= MOST_LISTED_BUILDS:
         return rows.where(f"build_id IN ({literals(listed)})" if listed else "false")
     builds = materialize(builds)
-    return rows.join(F.broadcast(builds), "build_id", "left_semi") if _is_small(builds) else rows
+    return rows.join(F.broadcast(builds), "build_id", "left_semi") if is_small(builds) else rows
 
 
 def _bloom_filter(listed: DataFrame, key: str) -> tuple[DataFrame, Column]:
@@ -91,10 +119,6 @@ def _bloom_filter(listed: DataFrame, key: str) -> tuple[DataFrame, Column]:
     return F.broadcast(blocks), F.expr(" AND ".join([f"_block = pmod(xxhash64({key}), {size})", *are_set]))
 
 
-def _is_small(rows: DataFrame) -> bool:
-    return _may_broadcast(rows) and _sums(rows, _ROW_BYTES)[0] <= MOST_BROADCAST_BYTES
-
-
 def _may_broadcast(rows: DataFrame) -> bool:
     """Whether the session allows broadcasts at all."""
     return not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from loadsift.functions.sql import literal
 from loadsift.functions.text import portable_name
+from loadsift.operators.skew import broadcast_if_small
 from loadsift.plans.stages import run_stages
+from loadsift.scratch import materialize
 from loadsift.sinks.table import Table, sorted_by
 from loadsift.sources.tables import Tables
 
@@ -20,13 +22,18 @@ SAMPLE_COPIES = "sample_copies"
 
 
 class SampleStore:
-    """A table of 'requests' and one of 'users', with a folder per build and files sorted by time."""
+    """A table of 'requests' and one of 'users', in files sorted by build and time.
+
+    A build has a folder of its own, unless it was loaded together with many others, which then share a few.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
+        layout = sorted_by("part", "build_id", "ts")
         self.tables = {
-            source: Table(spark, f"{path}/{source}", ["build_id"], layout=sorted_by("part", "ts"), folder_per_key=True)
+            source: Table(spark, f"{path}/{source}", ["build_id"], layout=layout, folder_per_key=True)
             for source in SOURCE_TABLES
         }
+        self._purged = {source: Table(spark, f"{path}/purged_{source}", ["build_id"]) for source in SOURCE_TABLES}
 
     @classmethod
     def copy_of(cls, tables: Tables, path: str) -> SampleStore:
@@ -38,6 +45,9 @@ class SampleStore:
             if table.exists():
                 known = tables.spark.createDataFrame([(part,) for part in table.parts()], "part string")
                 samples = samples.join(known, F.expr(f"part = {portable_name(table.key)}"), "left_anti")
+                for held in filter(Table.exists, (table, store._purged[source])):
+                    builds = broadcast_if_small(held.read().selectExpr("build_id AS held").distinct())
+                    samples = samples.join(builds, F.expr("build_id <=> held"), "left_anti")
                 if samples.isEmpty():
                     return
             table.append(samples)
@@ -45,16 +55,26 @@ class SampleStore:
         run_stages(tables.spark, {source: partial(copy, source) for source in SOURCE_TABLES})
         return store
 
+    def delete(self, source: str, builds: DataFrame) -> None:
+        """Take the samples of `builds` out. Those it held are noted first, so that `copy_of` never brings them back."""
+        table = self.tables[source]
+        if table.exists():
+            held = table.read(table.parts_of(builds)).select("build_id").distinct()
+            flagged = materialize(held.intersect(builds.select("build_id")))
+            if not flagged.isEmpty():
+                self._purged[source].add_missing(flagged)
+                table.delete(flagged)
+
     def read(
         self, source: str, *, after: datetime | None = None, until: datetime | None = None, **equal: str
     ) -> DataFrame:
         """The samples with `after < ts <= until` and the given column values, such as `build_id="..."`.
 
-        Of a given build only its folder is read, and all conditions reach the Parquet scan.
+        Of a given build only its own and its shared folder are read, and all conditions reach the Parquet scan.
         """
         table, parts = self.tables[source], None
         if "build_id" in equal:
-            parts = table.spark.sql(f"SELECT {portable_name([literal(equal['build_id'])])}").first()
+            parts = table.parts_of(table.spark.sql(f"SELECT {literal(equal['build_id'])} AS build_id"))
         rows = table.read(parts)
         if after is not None:
             rows = rows.where(F.col("ts") > after)

@@ -7,22 +7,28 @@ the data lies one marker, with the table's columns and the last batch that was w
 from __future__ import annotations
 
 import json
+import math
 import posixpath
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadsift.filesystem import Folder
+from loadsift.functions.sql import literals
 from loadsift.functions.text import portable_name
 from loadsift.functions.times import utc_day
-from loadsift.operators.skew import near_builds
+from loadsift.operators.skew import broadcast_if_small, near_builds, tasks_for
 from loadsift.sinks.staging import Staging, finish_publishing
 
+# A file costs as much as thousands of rows, so a write of more keys than this shares so many folders among them.
+KEY_FOLDERS = 64
+
+_MOST_PROBED_FOLDERS = 1000
 _MARKER = "_COMPLETE"
 _JSON_OPTIONS = {"maxStringLen": "2147483647", "mode": "FAILFAST"}
 _DEFINITION = ("key", "partition_by", "file_format", "options", "clock", "folder_per_key")
@@ -46,7 +52,12 @@ class Table:
     clock: str | None = None
     """A timestamp in the key. The table then has a folder `part=<day>` per UTC day, and changes skip other days."""
     folder_per_key: bool = False
-    """Whether each key has a folder `part=<key>`, so that its rows can go without any others being read."""
+    """Whether each key has a folder `part=<key>`, so that its rows can go without any others being read.
+
+    A write of more than `KEY_FOLDERS` keys puts each into the shared folder that its hash names instead.
+    """
+    arranged: bool = False
+    """Whether new rows come with few folders to a task already, and are written without a shuffle."""
 
     @classmethod
     def of_json(cls, spark: SparkSession, path: str, key: Sequence[str], keep_nulls: bool = False) -> Table:
@@ -76,6 +87,14 @@ class Table:
         names = Folder(self.spark, self.path).names()
         return [name.removeprefix("part=") for name in names if name.startswith("part=")]
 
+    def parts_of(self, keys: DataFrame) -> list[str]:
+        """The `part=` folders in which a table with a `folder_per_key` may hold these keys: own and shared ones."""
+        names = keys.selectExpr(f"explode(array({self._part['part']}, {self._shared_part})) AS part")
+        wanted = names.distinct().take(_MOST_PROBED_FOLDERS + 1)
+        if len(wanted) > _MOST_PROBED_FOLDERS:
+            wanted = names.where(f"part IN ({literals(['', *self.parts()])})").distinct().collect()
+        return [part for (part,) in wanted]
+
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows that have one of these keys."""
         rows = self._near(keys).drop("_file", *self._part)
@@ -123,6 +142,16 @@ class Table:
             return {"part": portable_name(self.key)}
         return {"part": f"string({utc_day(self.clock)})"} if self.clock else {}
 
+    @property
+    def _shared_number(self) -> str:
+        texts = ", ".join(f"string({column})" for column in self.key)
+        return f"int(pmod(xxhash64({texts}), {KEY_FOLDERS}))"
+
+    @property
+    def _shared_part(self) -> str:
+        """No key's own folder has such a name. The number leads, since a sort looks at the first bytes first."""
+        return f"concat({self._shared_number}, '~shared')"
+
     def _change(
         self, rows: DataFrame, batch_id: int | None, make_room: Callable[[Staging], list[str]] | None = None
     ) -> Table:
@@ -139,7 +168,11 @@ class Table:
             "definition": {name: getattr(self, name) for name in _DEFINITION},
         }
         with Staging(self.spark, self.path) as staging:
-            self._write(rows, f"{staging.path}/new")
+            sizes = self._shared_sizes(rows.groupBy(*self.key).count()) if self.folder_per_key else []
+            if sum(keys for _, keys, _ in sizes) > KEY_FOLDERS:
+                self._save(self._into_shared_folders(rows, sizes), f"{staging.path}/new")
+            else:
+                self._write(rows, f"{staging.path}/new", self.arranged)
             outdated = make_room(staging) if existed and make_room else []
             staging.files.create(_MARKER, json.dumps(marker).encode())
             staging.publish({**self._targets(staging, outdated), _MARKER: _MARKER})
@@ -148,25 +181,41 @@ class Table:
     def _stage_without(self, keys: DataFrame, staging: Staging) -> list[str]:
         """The files that hold any of these keys. Their other rows are staged."""
         keys = staging.save(keys.distinct())
-        near = self._near(keys)
-        outdated = self._files_of(near if self.folder_per_key else near.join(keys, list(self.key), "left_semi"))
-        if outdated and not self.folder_per_key:
+        if self.folder_per_key:
+            return self._stage_folders_without(keys, staging)
+        outdated = self._files_of(self._near(keys).join(keys, list(self.key), "left_semi"))
+        if outdated:
             rows = self._scan(self.path, outdated).drop(*self._part)
             self._write(rows.join(keys, list(self.key), "left_anti").select(rows.columns), f"{staging.path}/kept")
         return outdated
 
+    def _stage_folders_without(self, keys: DataFrame, staging: Staging) -> list[str]:
+        """`_stage_without` for a table with a `folder_per_key`, where only shared files can hold rows that stay."""
+        gone = keys.selectExpr(*(f"{column} AS _gone_{column}" for column in self.key), "true AS _gone")
+        same_key = F.expr(" AND ".join(f"{column} <=> _gone_{column}" for column in self.key))
+        held = staging.save(self._near(keys).groupBy("_file", *self.key).count().join(gone, same_key, "left"))
+        counts = held.groupBy("_file").agg(F.count("_gone").alias("gone"), F.count("*").alias("held"))
+        files = dict(counts.where("gone > 0").selectExpr("_file", "held > gone").collect())
+        if mixed := [name for name, has_others in files.items() if has_others]:
+            kept = self._scan(self.path, mixed).drop(*self._part).join(broadcast_if_small(gone), same_key, "left_anti")
+            sizes = self._shared_sizes(held.where(f"_gone IS NULL AND _file IN ({literals(mixed)})"))
+            self._save(self._into_shared_folders(kept, sizes), f"{staging.path}/kept")
+        return sorted(files)
+
     def _near(self, keys: DataFrame) -> DataFrame:
         """The rows, with their `_file`, that folder names and Parquet statistics can't tell from those of `keys`."""
         if not self._part:
             rows = self._scan(self.path, with_file=True)
+        elif self.folder_per_key:
+            return self._scan(self.path, self._existing(self.parts_of(keys)), with_file=True)
         else:
-            micros = F.unix_micros(self.clock) if self.clock else F.lit(0)
+            micros = F.unix_micros(self.clock)
             parts = keys.groupBy(F.expr(self._part["part"])).agg(F.min(micros), F.max(micros)).collect()
             rows = self._scan(self.path, self._existing([part for part, _, _ in parts]), with_file=True)
-            if self.clock and parts:
+            if parts:
                 span = min(first for _, first, _ in parts), max(last for _, _, last in parts)
                 rows = rows.where(F.col(self.clock).between(*(F.timestamp_micros(F.lit(end)) for end in span)))
-        return near_builds(rows, keys) if "build_id" in self.key and not self.folder_per_key else rows
+        return near_builds(rows, keys) if "build_id" in self.key else rows
 
     def _targets(self, staging: Staging, outdated: Sequence[str]) -> dict[str, str]:
         """Where each staged file goes. Outdated files get them as their next versions, or else one without rows."""
@@ -196,12 +245,28 @@ class Table:
         [name] = (name for name in staging.files.names("blank") if name.startswith("part-"))
         return staging.files.read(f"blank/{name}")
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        folders = [*self._part, *self.partition_by]
+    def _shared_sizes(self, counts: DataFrame) -> list[Row]:
+        """Each shared folder's number, and how many keys and rows it gets, from the `count` of each key."""
+        return counts.groupBy(F.expr(self._shared_number)).agg(F.count("*"), F.sum("count")).collect()
+
+    def _into_shared_folders(self, rows: DataFrame, sizes: Sequence[Row]) -> DataFrame:
+        """`rows` with their shared `part`, dealt over tasks in lots of one folder each. A hot key has many lots."""
+        total = sum(size for _, _, size in sizes)
+        tasks = tasks_for(rows, total)
+        lots = {number: math.ceil(2 * tasks * size / total) for number, _, size in sizes}
+        listed = ", ".join(str(lots.get(number, 1)) for number in range(KEY_FOLDERS))
+        lot = F.pmod(F.xxhash64(*rows.columns), F.expr(f"array({listed})[{self._shared_number}]"))
+        return rows.withColumn("part", F.expr(self._shared_part)).repartition(tasks, "part", lot)
+
+    def _write(self, rows: DataFrame, path: str, arranged: bool = False) -> None:
         if self._part:
-            rows = rows.withColumn("part", F.expr(self._part["part"])).hint("rebalance", *folders)
+            rows = rows.withColumn("part", F.expr(self._part["part"]))
+            rows = rows if arranged else rows.hint("rebalance", "part", *self.partition_by)
+        self._save(rows, path)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
         rows = self.layout(rows) if self.layout else rows
-        rows.write.options(**self.options).save(path, self.file_format, partitionBy=folders)
+        rows.write.options(**self.options).save(path, self.file_format, partitionBy=[*self._part, *self.partition_by])
 
     def _scan(
         self, root: str, names: Sequence[str] | None = None, schema: StructType | None = None, with_file: bool = False
