@@ -11,8 +11,9 @@ from loadsift.functions.labels import DASHBOARD_STATUS, dashboard_code
 from loadsift.functions.sql import exprs
 from loadsift.functions.times import bucket_number
 from loadsift.operators.buckets import BUCKET, FIGURES, bucket_figures, checked_widths, per_bucket, span_number
-from loadsift.operators.skew import broadcast_if_small
+from loadsift.operators.skew import join_in_tasks
 from loadsift.schemas import GENERATOR
+from loadsift.scratch import materialize
 
 WIDTHS = (1, 5, 30, 60, 300, 600)
 
@@ -55,8 +56,8 @@ def corrected_points(samples: DataFrame, is_new: str, widths: Sequence[int] = WI
     """The `request_points` that hold a sample meeting the condition `is_new`, worked out over all their samples."""
     marked = observations(samples.selectExpr("*", f"{is_new} AS fresh"), widths, [*SERIES, "fresh"])
     spanned = marked.selectExpr("*", f"{span_number(widths)} AS span")
-    touched = broadcast_if_small(spanned.where("fresh").select("span", *SERIES).distinct())
-    return points_of(spanned.join(touched, touched.columns, "left_semi").drop("span"), widths)
+    touched = materialize(spanned.where("fresh").select("span", *SERIES).distinct())
+    return points_of(join_in_tasks(spanned, touched, touched.columns).drop("span"), widths)
 
 
 def generator_user_points(users: DataFrame, widths: Sequence[int] = WIDTHS) -> DataFrame:
