@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from loadsift.functions.times import micros_between
 from loadsift.operators import downsampling
 from loadsift.operators.downsampling import REQUEST_POINT, SERIES, WIDTHS
 from loadsift.operators.traffic import intake_report
-from loadsift.scratch import materialize
+from loadsift.scratch import Workspace, materialize
 from loadsift.sinks.sample_store import SampleStore
 from loadsift.sinks.table import Table
 from loadsift.sources.points import UNREADABLE, stream_points
@@ -69,14 +68,11 @@ def ingest_points(spark: SparkSession, points_folder: str, folder: str) -> DataF
     stored, set_aside = store.tables["requests"], Table(spark, f"{folder}/unreadable_points")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        unreadable = batch.where(f"{UNREADABLE} IS NOT NULL").select(UNREADABLE)
-        if not stored.has_batch(batch_id):
-            # Counting on the way spares a second parse of the files unless they do hold unreadable lines.
-            seen = Observation()
-            counted = batch.observe(seen, F.count(UNREADABLE).alias("unreadable"))
-            stored.append(counted.where(f"{UNREADABLE} IS NULL").drop(UNREADABLE), batch_id)
-            unreadable = unreadable.where(F.lit(seen.get["unreadable"] > 0))
-        set_aside.append(unreadable, batch_id)
+        # The store sizes up its rows before it writes them. Saved as Parquet, the lines are parsed only once.
+        with Workspace(spark, f"{folder}/ingestion") as work:
+            parsed = work.save(batch)
+            stored.append(parsed.where(f"{UNREADABLE} IS NULL").drop(UNREADABLE), batch_id)
+            set_aside.append(parsed.where(f"{UNREADABLE} IS NOT NULL").select(UNREADABLE), batch_id)
 
     points = stream_points(spark, points_folder)
     start_batches(points, load, f"{folder}/ingestion", CATCH_UP).awaitTermination()

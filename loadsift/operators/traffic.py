@@ -8,6 +8,7 @@ from loadsift.functions.labels import FAILED, dashboard_class, summary_class
 from loadsift.functions.sql import exprs
 from loadsift.operators.gates import FIXED_LIMITS
 from loadsift.operators.ranking import over, top_rows, with_totals
+from loadsift.operators.skew import tasks_for
 from loadsift.operators.summary import timed
 from loadsift.schemas import GENERATOR, REQUEST
 from loadsift.scratch import materialize
@@ -101,7 +102,10 @@ def generator_imbalance(samples: DataFrame, suspect_above: float = 1.5) -> DataF
 
 def intake_report(samples: DataFrame) -> DataFrame:
     """Per build: what arrived, and how much of it looks wrong. A repeat equals another row but for `stored_at`."""
-    copies = samples.groupBy(*(column for column in samples.columns if column != "stored_at")).count()
+    compared = [column for column in samples.columns if column != "stored_at"]
+    # Few rows repeat, so counting before the shuffle would only fill memory. Repeats share a slot of time.
+    dealt = samples.selectExpr(*compared, "unix_seconds(ts) DIV 10 AS slot")
+    copies = dealt.repartition(tasks_for(samples), "build_id", "lg_id", "slot").groupBy(*dealt.columns).count()
     return copies.groupBy("build_id").agg(
         *exprs(
             "sum(count) AS points",

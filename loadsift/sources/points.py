@@ -11,13 +11,16 @@ from loadsift.sources.tables import ANY_FILE_AGE
 
 UNREADABLE = "unreadable_line"
 
+# A compressed file can't be split, so it has to be small enough for one task.
+_LINES_PER_FILE = 250_000
 _REQUIRED = ("build_id", "simulation", "lg_id", "ts", "request_name", "method", "stored_at")
 
 
-def export_points(samples: DataFrame, folder: str) -> None:
+def export_points(samples: DataFrame, folder: str, compression: str | None = None) -> None:
     """Add the samples to `folder` as JSON lines, with full-precision UTC times and without null fields."""
     as_text = samples.withColumns({name: F.expr(utc_text(name)) for name in ("ts", "stored_at")})
-    as_text.write.mode("append").json(folder, ignoreNullFields=True)
+    writer = as_text.write.mode("append").option("maxRecordsPerFile", _LINES_PER_FILE)
+    writer.json(folder, compression=compression, ignoreNullFields=True)
 
 
 def stream_points(spark: SparkSession, folder: str) -> DataFrame:
