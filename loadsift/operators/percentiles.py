@@ -4,13 +4,16 @@ Samples are first collapsed to one row per group and distinct value, which happe
 hot group over many tasks. Only those rows are ranked, by a sort that can spill, so the cost of a group follows its
 number of distinct milliseconds, not its traffic. All arithmetic is on integers.
 
+Small groups hardly collapse, so a task's counts can be as many as its rows. Given a number of `tasks`, both steps
+deal their rows over that many first, which bounds the memory of each.
+
     counts = count_values(samples, keys, "response_time")
     describe(counts, keys, f"{TOTAL} AS total", f"{linear(95)} AS pct95")
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -24,8 +27,11 @@ SUM = "sum(n * value)"
 MEAN = f"{SUM} / {TOTAL}"
 
 
-def count_values(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: str) -> DataFrame:
+def count_values(
+    rows: DataFrame, keys: Sequence[str], value: str, *aggregates: str, tasks: int | None = None
+) -> DataFrame:
     """One row per group and distinct `value`, with its number of rows `n` and any further aggregates."""
+    rows = rows.repartition(tasks, *exprs(*keys, value)) if tasks else rows
     return rows.groupBy(*exprs(*keys, f"{value} AS value")).agg(*exprs("count(*) AS n", *aggregates))
 
 
@@ -34,14 +40,26 @@ def sums(columns: Iterable[str]) -> list[str]:
     return [f"sum({column}) AS {column}" for column in columns]
 
 
-def describe(counts: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """One row per group of value counts. The aggregates may use `tally`, `linear` and `nearest`; values may repeat."""
+def describe(
+    counts: DataFrame,
+    keys: Sequence[str],
+    *aggregates: str,
+    tasks: int | None = None,
+    of_group: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """One row per group of value counts. The aggregates may use `tally`, `linear` and `nearest`; values may repeat.
+
+    They may also use the names in `of_group`, each of which stands for an aggregate over the whole group.
+    """
     # A sort goes much faster if its key starts with a number that tells most groups apart.
     group = ["group_hash", *keys]
-    ranked = counts.selectExpr("*", f"xxhash64({', '.join(keys)}) AS group_hash").selectExpr(
+    hashed = counts.selectExpr("*", f"xxhash64({', '.join(keys)}) AS group_hash")
+    whole_group = over(group, "value", "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    ranked = (hashed.repartition(tasks, "group_hash") if tasks else hashed).selectExpr(
         "*",
         f"sum(n) {over(group, 'value', 'UNBOUNDED PRECEDING AND CURRENT ROW')} AS last_rank",
-        f"sum(n) {over(group, 'value', 'UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')} AS group_size",
+        f"sum(n) {whole_group} AS group_size",
+        *(f"{aggregate} {whole_group} AS {name}" for name, aggregate in (of_group or {}).items()),
     )
     # The highest percents for which the sample below, and the sample above, the percentile is at most this value.
     reaching = ranked.selectExpr(

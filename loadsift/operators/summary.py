@@ -6,11 +6,13 @@ Only timed samples, those with a response time, take part.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadsift.functions.labels import summary_code
 from loadsift.functions.numbers import ratio
 from loadsift.functions.sql import exprs
 from loadsift.operators.percentiles import MAX, MEAN, MIN, SUM, TOTAL, count_values, describe, linear, nearest, tally
+from loadsift.operators.skew import tasks_for
 from loadsift.schemas import CODE_COUNTS, GENERATOR, REQUEST, SUMMARY_COLUMNS, SUMMARY_PERCENTS, TEST_ENV
 
 WHOLE_BUILD = "All"
@@ -34,9 +36,13 @@ def request_figures(samples: DataFrame) -> DataFrame:
     """Everything that summaries and SLA checks need from the raw samples, in one scan of them.
 
     There is a row per request, and one with `whole_build` set that also has the build's measured percentiles and its
-    first and last sample. The two levels are counted side by side, since percentiles don't add up.
+    first and last sample. The two levels are counted side by side, since percentiles don't add up. Samples are
+    dealt by build and response time first, so that one task of bounded size has all that either level counts together.
     """
-    outcome = ["value", "passed", "code"]
+    tasks = tasks_for(samples)
+    names = {name: F.expr(f"IF(whole_build, NULL, {name})") for name in ("request_name", "method")}
+    # A number rather than a struct with the value, which would keep the aggregation out of generated code.
+    start = f"coalesce(unix_micros(first_ts), {-(2**63)}L)"
     counts = (
         timed(samples)
         .selectExpr(
@@ -46,8 +52,11 @@ def request_figures(samples: DataFrame) -> DataFrame:
             "CASE status WHEN 'OK' THEN true WHEN 'KO' THEN false END AS passed",
             f"{summary_code('status_code')} AS code",
         )
-        .groupingSets([[*REQUEST, *outcome], ["build_id", *outcome]], *REQUEST, *outcome)
-        .agg(*exprs("grouping(method) = 1 AS whole_build", "count(*) AS n", *_SAMPLE_TIMES))
+        .repartition(tasks, "build_id", "value")
+        .selectExpr("*", "explode(array(false, true)) AS whole_build")
+        .withColumns(names)
+        .groupBy(*REQUEST, "whole_build", "value", "passed", "code")
+        .agg(*exprs("count(*) AS n", *_SAMPLE_TIMES))
     )
     figures = describe(
         counts,
@@ -62,7 +71,9 @@ def request_figures(samples: DataFrame) -> DataFrame:
         *(f"{linear(percent)} AS pct{percent}" for percent in SUMMARY_PERCENTS),
         *(f"{nearest(percent)} AS measured_pct{percent}" for percent in (50, 95)),
         *_MERGED_TIMES,
-        _FIRST_RESPONSE_TIME,
+        f"CAST(max(IF({start} = group_start, value, NULL)) AS BIGINT) AS first_response_time",
+        tasks=tasks,
+        of_group={"group_start": f"min({start})"},
     )
     # A real request named All/All counts towards the whole build, but would collide with its row.
     return figures.where(f"whole_build OR NOT {NAMED_WHOLE_BUILD}").fillna(WHOLE_BUILD, ["request_name", "method"])
