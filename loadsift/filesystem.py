@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,13 @@ class Folder:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files, self._root = hadoop_path(spark, path)
 
+    @property
+    def mounted_path(self) -> str | None:
+        """The absolute path by which any program can open this folder, if it is on a mounted file system."""
+        if self._files.getUri().getScheme() != "file":
+            return None
+        return self._files.makeQualified(self._root).toUri().getPath()
+
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
@@ -62,5 +71,15 @@ class Folder:
         if not files.rename(source, target):
             raise OSError(f"Couldn't rename {name} to {new_name} in {self.path}")
 
+    def move_up(self, subfolder: str) -> None:
+        """`move` all files of a subfolder into this folder, under the names that they have."""
+        root = self.mounted_path
+        for name in os.listdir(f"{root}/{subfolder}") if root else self.names(subfolder):
+            # A file that Hadoop wrote has a checksum beside it, which only Hadoop's own rename keeps right.
+            if root and not os.path.exists(f"{root}/.{name}.crc"):
+                os.replace(f"{root}/{subfolder}/{name}", f"{root}/{name}")
+            else:
+                self.move(f"{subfolder}/{name}", name)
+
     def _child(self, name: str):
         return self._new_path(self._root, name)

@@ -5,14 +5,19 @@ A document is never assembled in memory: its lines are rows, which Spark sorts a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from loadsift.functions.text import portable_name
 from loadsift.operators.ranking import spread
-from loadsift.sinks.staging import Staging
+from loadsift.sinks.staging import TOP, Staging
 
 
 @dataclass(frozen=True)
@@ -31,11 +36,33 @@ class Documents:
         named = lines.selectExpr(f"{portable_name(self.key)} AS document", "position", "line")
         in_order = spread(named, "document").sortWithinPartitions("document", "position", "line")
         with Staging(lines.sparkSession, self.path) as staging:
-            in_order.drop("position").write.partitionBy("document").text(f"{staging.path}/new")
-            targets = {
-                f"new/{folder}/{file}": f"{folder.removeprefix('document=')}.{self.extension}"
-                for folder in staging.files.names("new")
-                if folder.startswith("document=")
-                for file in staging.files.names(f"new/{folder}")
-            }
-            staging.publish(targets)
+            stage = self._stage_directly if staging.files.mounted_path else self._stage_through_hadoop
+            staging.publish(stage(in_order.drop("position"), staging))
+
+    def _stage_directly(self, lines: DataFrame, staging: Staging) -> dict[str, str]:
+        """Each task writes its documents into one new folder. Only the folders of attempts that succeed are published.
+
+        Spark's own writer would cost every document a folder, a checksum, `chmod` processes and several renames.
+        """
+        root, extension = staging.files.mounted_path, self.extension
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            folder = uuid.uuid4().hex
+            os.makedirs(f"{root}/{folder}")
+            rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+            for name, own in groupby(rows, itemgetter(0)):
+                with open(f"{root}/{folder}/{name}.{extension}", "xb") as file:
+                    file.writelines(map(itemgetter(1), own))
+            yield pa.record_batch({"folder": [folder]})
+
+        ended = lines.selectExpr("document", r"binary(concat(coalesce(line, ''), '\n')) AS line")
+        return {folder: TOP for (folder,) in ended.mapInArrow(write, "folder string").collect()}
+
+    def _stage_through_hadoop(self, lines: DataFrame, staging: Staging) -> dict[str, str]:
+        lines.write.partitionBy("document").text(f"{staging.path}/new")
+        return {
+            f"new/{folder}/{file}": f"{folder.removeprefix('document=')}.{self.extension}"
+            for folder in staging.files.names("new")
+            if folder.startswith("document=")
+            for file in staging.files.names(f"new/{folder}")
+        }

@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 from loadsift.filesystem import Folder
 from loadsift.scratch import Workspace
 
+# As the target of a staged folder: its files go to the top of the output folder.
+TOP = "."
+
 # Spark, like most readers, skips what starts with an underscore.
 _STAGING = "_staging"
 _RENAMES = "_renames"
@@ -35,7 +38,7 @@ class Staging(Workspace):
         self.files.move(f"{_RENAMES}.draft", _RENAMES)
         own = self.path.removeprefix(f"{self._output.path}/")
         for name, target in targets.items():
-            self._output.move(f"{own}/{name}", target)
+            _rename(self._output, f"{own}/{name}", target)
 
     def __exit__(self, error_type, *details) -> None:
         if error_type is None or not self.files.has(_RENAMES):
@@ -49,4 +52,11 @@ def finish_publishing(spark: SparkSession, path: str) -> None:
         if output.has(f"{_STAGING}/{left}/{_RENAMES}"):
             for name, target in json.loads(output.read(f"{_STAGING}/{left}/{_RENAMES}")).items():
                 if output.has(f"{_STAGING}/{left}/{name}"):
-                    output.move(f"{_STAGING}/{left}/{name}", target)
+                    _rename(output, f"{_STAGING}/{left}/{name}", target)
+
+
+def _rename(output: Folder, name: str, target: str) -> None:
+    if target == TOP:
+        output.move_up(name)
+    else:
+        output.move(name, target)
