@@ -12,9 +12,10 @@ from loadsift.operators.downsampling import build_user_points
 from loadsift.operators.gates import FIXED_LIMITS, Limits
 from loadsift.operators.percentiles import MEAN, TOTAL, count_values, describe, linear
 from loadsift.operators.ranking import over
-from loadsift.operators.skew import broadcast_if_small
+from loadsift.operators.skew import broadcast_if_small, join_in_tasks, tasks_for
 from loadsift.operators.summary import timed
 from loadsift.schemas import GENERATOR, REQUEST
+from loadsift.scratch import materialize
 
 CHART_SECONDS = 30
 CHART_BUCKET = ["build_id", "bucket_end"]
@@ -54,9 +55,11 @@ def breach_periods(samples: DataFrame, limits: Limits = FIXED_LIMITS, width_s: i
 
 def load_response_curve(samples: DataFrame, users: DataFrame) -> DataFrame:
     """Response time and failures of each load generator at each number of active users."""
-    load = [*GENERATOR, "active"]
-    counts = count_values(with_active_users(timed(samples), users), load, "response_time", f"count_if({FAILED}) AS ko")
-    return describe(counts, load, f"{TOTAL} AS samples", "sum(ko) AS ko", f"{MEAN} AS mean", f"{linear(95)} AS pct95")
+    load, tasks = [*GENERATOR, "active"], tasks_for(samples)
+    loaded = with_active_users(timed(samples), users)
+    counts = count_values(loaded, load, "response_time", f"count_if({FAILED}) AS ko", tasks=tasks)
+    figures = [f"{TOTAL} AS samples", "sum(ko) AS ko", f"{MEAN} AS mean", f"{linear(95)} AS pct95"]
+    return describe(counts, load, *figures, tasks=tasks)
 
 
 def steady_state_figures(samples: DataFrame, users: DataFrame, min_load: float = 0.9) -> DataFrame:
@@ -99,14 +102,14 @@ def with_active_users(samples: DataFrame, users: DataFrame, slot_s: int = 10) ->
         "CAST(NULL AS TIMESTAMP) AS since",
         f"last(active, true) {over(GENERATOR, 'slot', 'UNBOUNDED PRECEDING AND 1 PRECEDING')} AS active",
     )
-    slots = broadcast_if_small(
+    slots = materialize(
         reports.unionByName(carried)
         .groupBy(*slot_key)
         .agg(*exprs("sort_array(collect_set(struct(since, active))) AS reports"))
         .selectExpr(*slot_key, "reports.since AS times", "reports.active AS levels")
     )
     longest = slots.selectExpr("coalesce(max(size(times)), 0)").first()[0]
-    joined = slotted.join(slots, slot_key).withColumn("place", F.lit(0))
+    joined = join_in_tasks(slotted, slots, slot_key).withColumn("place", F.lit(0))
     for bit in reversed(range(longest.bit_length())):
         further = f"place | {1 << bit}"
         joined = joined.withColumn("place", F.expr(f"IF(get(times, {further}) <= ts, {further}, place)"))
