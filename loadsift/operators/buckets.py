@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from loadsift.functions.sql import exprs, once
 from loadsift.functions.times import SECONDS_PER_DAY, bucket_end, bucket_number
 from loadsift.operators.percentiles import MAX, MIN, TOTAL, count_values, describe, linear, tally
-from loadsift.operators.ranking import spread
+from loadsift.operators.skew import tasks_for
 from loadsift.schemas import CODE_COUNTS
 from loadsift.scratch import materialize
 
@@ -36,6 +36,8 @@ MOST_LISTED_SPANS = 10_000
 
 # Fewer samples than this aren't worth a task and its output files.
 _LEAST_TASK_SAMPLES = 75_000
+# Lots go to tasks by hash, which evens out only if a task gets several.
+_LOTS_PER_TASK = 4
 _FINGERPRINT = ["fingerprint_low", "fingerprint_high"]
 
 # A packed sample holds, from the highest bits down: its second within the span, its response time raised above zero,
@@ -120,8 +122,7 @@ def _from_sorted_arrays(samples: DataFrame, spans: DataFrame, widths: Sequence[i
         .join(spans, _FINGERPRINT)
     )
     keys = [*spans.columns, "width_s"]
-    tasks = 1 + spans.selectExpr("coalesce(sum(count), 0)").first()[0] // _LEAST_TASK_SAMPLES
-    return _cut_into_buckets(_per_width(spread(arrays, *_FINGERPRINT, at_most=tasks), widths), keys).selectExpr(
+    return _cut_into_buckets(_per_width(_deal_by_day(arrays, spans, span_s), widths), keys).selectExpr(
         *keys,
         f"timestamp_seconds(span * {span_s} + {_second('samples[0]')} + width_s) AS bucket_end",
         "CAST(size(samples) AS BIGINT) AS total",
@@ -133,6 +134,18 @@ def _from_sorted_arrays(samples: DataFrame, spans: DataFrame, widths: Sequence[i
     )
 
 
+def _deal_by_day(arrays: DataFrame, spans: DataFrame, span_s: int) -> DataFrame:
+    """Deal spans over tasks in lots of one day each, so that their many buckets can go to daily folders unshuffled."""
+    day = f"floor(span * {span_s} / {SECONDS_PER_DAY})"
+    days = dict(spans.groupBy(*exprs(day)).sum("count").collect())
+    samples = sum(days.values())
+    tasks = min(tasks_for(spans, samples), 1 + samples // _LEAST_TASK_SAMPLES)
+    if tasks == 1:
+        return arrays
+    lots = ", ".join(f"{number}L, {math.ceil(own / samples * tasks * _LOTS_PER_TASK)}" for number, own in days.items())
+    return arrays.repartition(tasks, *exprs(day, f"pmod(fingerprint_low, map({lots})[{day}])"))
+
+
 def _cut_into_buckets(arrays: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per bucket, with its sorted `samples`, all moved to its first second, and their `codes`."""
     # Without nulls among its elements, Spark sorts an array as plain numbers.

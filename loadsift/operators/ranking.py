@@ -18,17 +18,15 @@ def over(keys: Sequence[str], order: str = "", frame: str = "") -> str:
     return f"OVER ({' '.join(f'{keyword} {text}' for keyword, text in clauses.items() if text)})"
 
 
-def spread(rows: DataFrame, *keys: str, at_most: int | None = None) -> DataFrame:
-    """Hash rows over all shuffle partitions, or `at_most` so many, ahead of work that is costly for its size.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows over all shuffle partitions, ahead of work that is costly for its size.
 
     Adaptive execution sizes partitions by bytes, and would merge them again if no number were given. The keys are
     hashed first, since Spark drops a shuffle on the very keys that the rows were last shuffled by.
     """
-    if at_most == 1:
-        return rows
     spark = rows.sparkSession
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(min(partitions, at_most or partitions), F.xxhash64(*keys))
+    return rows.repartition(partitions, F.xxhash64(*keys))
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: str, limit: int, name: str = "place") -> DataFrame:

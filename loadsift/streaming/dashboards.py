@@ -27,6 +27,7 @@ class RequestPoints(Rollup):
     sources = ("request_samples",)
     key = REQUEST_POINT
     partition_by = ("width_s",)
+    arranged = True
     scope = (*SERIES, "span_end")
     clock = "span_end"
 

@@ -44,12 +44,16 @@ class LiveTable(ABC):
     key: Sequence[str]
     """The columns by which results are replaced. If `bucket_end` is among them, there is a folder per day."""
     partition_by: Sequence[str] = ()
+    arranged: bool = False
+    """Whether the results come with few days to a task, so that they needn't be shuffled into their folders."""
 
     def __init__(self, inputs: Tables, folder: str):
         self.inputs = inputs
         self.folder = f"{folder}/live_{self.name}"
         clock = "bucket_end" if "bucket_end" in self.key else None
-        self.results = Table(inputs.spark, f"{self.folder}/results", self.key, self.partition_by, clock=clock)
+        self.results = Table(
+            inputs.spark, f"{self.folder}/results", self.key, self.partition_by, clock=clock, arranged=self.arranged
+        )
 
     def prepare(self, rows: DataFrame, /) -> DataFrame:
         """What happens to the input streams before they are cut into batches."""
