@@ -7,6 +7,7 @@ the facts are computed and measured first.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ MOST_BROADCAST_BYTES = 32 * 2**20
 MOST_LISTED_BUILDS = 1000
 # So many samples take about 100 MB in a sort or a hash table.
 ROWS_PER_TASK = 500_000
+MOST_LISTED_KEYS = 10_000
 
 # A row's size in memory is about that of its text, plus the entry in the hash table.
 _ROW_BYTES = "(octet_length(CAST(struct(*) AS STRING)) + 64L)"
@@ -26,6 +28,8 @@ _ROW_BYTES = "(octet_length(CAST(struct(*) AS STRING)) + 64L)"
 _BLOCK_BYTES = 4096
 _BYTES_PER_KEY = 2
 _PROBES_PER_KEY = 3
+# With so many lots to a task, dealing them by hash fills the tasks about evenly.
+_LOTS_PER_TASK = 16
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -48,6 +52,22 @@ def tasks_for(rows: DataFrame, count: int | None = None) -> int:
     return max(math.ceil(count / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def lots_per_key(counts: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many lots a key's rows must be cut for each to be a small part of a task, from each key's `count`.
+
+    Most keys stay whole, since rows that travel together compress well and sort fast, however many tasks there are.
+    If too many are crowded to list them all, the rest are cut like the smallest that is listed.
+    """
+    size, digest = math.ceil(ROWS_PER_TASK / _LOTS_PER_TASK), f"xxhash64({', '.join(keys)})"
+    crowded = counts.where(f"count > {size}").selectExpr(digest, "count").orderBy(F.desc("count"))
+    listed, by_lots = crowded.take(MOST_LISTED_KEYS), defaultdict(list)
+    for key, count in listed:
+        by_lots[2 ** math.ceil(math.log2(count / size))].append(f"{key}L")
+    rest = min(by_lots) if len(listed) == MOST_LISTED_KEYS else 1
+    cases = " ".join(f"WHEN {digest} IN ({', '.join(digests)}) THEN {lots}" for lots, digests in by_lots.items())
+    return F.expr(f"CASE {cases} ELSE {rest} END") if listed else F.lit(1)
+
+
 def join_in_tasks(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join with materialized `facts`: by broadcast if they are small, or else in tasks of bounded size.
 

@@ -10,11 +10,12 @@ import json
 import math
 import posixpath
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +23,7 @@ from loadsift.filesystem import Folder
 from loadsift.functions.sql import literals
 from loadsift.functions.text import portable_name
 from loadsift.functions.times import utc_day
-from loadsift.operators.skew import broadcast_if_small, near_builds, tasks_for
+from loadsift.operators.skew import broadcast_if_small, lots_per_key, near_builds, tasks_for
 from loadsift.sinks.staging import Staging, finish_publishing
 
 # A file costs as much as thousands of rows, so a write of more keys than this shares so many folders among them.
@@ -168,9 +169,9 @@ class Table:
             "definition": {name: getattr(self, name) for name in _DEFINITION},
         }
         with Staging(self.spark, self.path) as staging:
-            sizes = self._shared_sizes(rows.groupBy(*self.key).count()) if self.folder_per_key else []
-            if sum(keys for _, keys, _ in sizes) > KEY_FOLDERS:
-                self._save(self._into_shared_folders(rows, sizes), f"{staging.path}/new")
+            counts = staging.save(rows.groupBy(*self.key).count()) if self.folder_per_key else None
+            if counts is not None and counts.count() > KEY_FOLDERS:
+                self._save(self._into_shared_folders(rows, counts), f"{staging.path}/new")
             else:
                 self._write(rows, f"{staging.path}/new", self.arranged)
             outdated = make_room(staging) if existed and make_room else []
@@ -198,7 +199,8 @@ class Table:
         files = dict(counts.where("gone > 0").selectExpr("_file", "held > gone").collect())
         if mixed := [name for name, has_others in files.items() if has_others]:
             kept = self._scan(self.path, mixed).drop(*self._part).join(broadcast_if_small(gone), same_key, "left_anti")
-            sizes = self._shared_sizes(held.where(f"_gone IS NULL AND _file IN ({literals(mixed)})"))
+            staying = held.where(f"_gone IS NULL AND _file IN ({literals(mixed)})")
+            sizes = staying.groupBy(*self.key).agg(F.sum("count").alias("count"))
             self._save(self._into_shared_folders(kept, sizes), f"{staging.path}/kept")
         return sorted(files)
 
@@ -245,18 +247,25 @@ class Table:
         [name] = (name for name in staging.files.names("blank") if name.startswith("part-"))
         return staging.files.read(f"blank/{name}")
 
-    def _shared_sizes(self, counts: DataFrame) -> list[Row]:
-        """Each shared folder's number, and how many keys and rows it gets, from the `count` of each key."""
-        return counts.groupBy(F.expr(self._shared_number)).agg(F.count("*"), F.sum("count")).collect()
-
-    def _into_shared_folders(self, rows: DataFrame, sizes: Sequence[Row]) -> DataFrame:
-        """`rows` with their shared `part`, dealt over tasks in lots of one folder each. A hot key has many lots."""
-        total = sum(size for _, _, size in sizes)
-        tasks = tasks_for(rows, total)
-        lots = {number: math.ceil(2 * tasks * size / total) for number, _, size in sizes}
-        listed = ", ".join(str(lots.get(number, 1)) for number in range(KEY_FOLDERS))
-        lot = F.pmod(F.xxhash64(*rows.columns), F.expr(f"array({listed})[{self._shared_number}]"))
-        return rows.withColumn("part", F.expr(self._shared_part)).repartition(tasks, "part", lot)
+    def _into_shared_folders(self, rows: DataFrame, counts: DataFrame) -> DataFrame:
+        """`rows` with their shared `part`, dealt evenly over tasks by the `count` of each key.
+
+        The folders are cut into stretches, which fill one task after the other. Only a crowded key is in several.
+        """
+        by_folder = dict(counts.groupBy(F.expr(self._shared_number)).agg(F.sum("count")).collect())
+        sizes = [by_folder.get(number, 0) for number in range(KEY_FOLDERS)]
+        tasks = tasks_for(rows, sum(sizes))
+        shares = [tasks * size / sum(sizes) for size in sizes]
+
+        def of_folder(values: Iterable[float]) -> Column:
+            return F.expr(f"array({', '.join(f'{value}D' for value in values)})[_folder]")
+
+        lots = lots_per_key(counts, self.key)
+        lot = F.xxhash64(F.when(lots > 1, F.pmod(F.xxhash64(*rows.columns), lots)).otherwise(0), *self.key)
+        stretches = F.greatest(F.ceil(2 * of_folder(shares)), F.lit(1))
+        task = of_folder(accumulate(shares, initial=0)) + of_folder(shares) * F.pmod(lot, stretches) / stretches
+        dealt = rows.withColumn("_folder", F.expr(self._shared_number)).repartitionById(tasks, task.cast("int"))
+        return dealt.select(*rows.columns, F.expr(self._shared_part).alias("part"))
 
     def _write(self, rows: DataFrame, path: str, arranged: bool = False) -> None:
         if self._part:

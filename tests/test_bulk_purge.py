@@ -1,6 +1,7 @@
 """Purging builds that share their files with others."""
 
 from loadsift.jobs.purge import purge_raw_data
+from loadsift.operators import skew
 from loadsift.sinks.sample_store import SampleStore
 from loadsift.sources.tables import Tables
 from tests.rows import run, sample, write_tables
@@ -22,3 +23,31 @@ def test_a_purged_build_leaves_shared_files_for_good(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{path}/requests").select(kept.columns), kept)
     written = files_under(path)
     assert purge() == [] and files_under(path) == written
+
+
+def test_only_a_crowded_build_is_spread_over_files_and_tasks_fill_evenly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 320)
+    monkeypatch.setattr("loadsift.sinks.table.KEY_FOLDERS", 4)
+    samples = [sample(second, build_id=f"b{number}") for number in range(300) for second in range(10)]
+    samples += [sample(second, build_id="crowded") for second in range(2000)]
+    folder = write_tables(tmp_path / "tables", test_runs=[run(remove_raw_data="yes")], request_samples=samples)
+    tables = Tables(spark, folder)
+    store = SampleStore.copy_of(tables, f"{tmp_path}/store")
+    purge_raw_data(store, tables["test_runs"])
+    assert_same_rows(store.read("requests"), tables["request_samples"].where("build_id <> 'b1'"))
+    stored = spark.read.parquet(f"{tmp_path}/store/requests").selectExpr("build_id", "_metadata.file_path AS file")
+    files = dict(stored.distinct().groupBy("build_id").count().collect())
+    assert files.pop("crowded") > 5 and set(files.values()) == {1}
+    assert stored.groupBy("file").count().where(f"count > {2 * skew.ROWS_PER_TASK}").isEmpty()
+
+
+def test_crowded_keys_are_cut_even_if_they_are_too_many_to_list(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 160)
+    counts = spark.sql("SELECT * FROM VALUES ('a', 10), ('b', 11), ('c', 40), ('d', 70) AS sizes(key, count)")
+
+    def lots() -> list[int]:
+        return [number for _, number in tuples_of(counts.select("key", skew.lots_per_key(counts, ["key"])))]
+
+    assert lots() == [1, 2, 4, 8]
+    monkeypatch.setattr(skew, "MOST_LISTED_KEYS", 2)
+    assert lots() == [4, 4, 4, 8]
