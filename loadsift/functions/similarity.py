@@ -158,6 +158,22 @@ def _longest_match(ours: str, anchors: bytes, theirs: str) -> tuple[int, int, in
     return here, there, size
 
 
+def dissimilar_among(texts: Sequence[str], offered: Sequence[int], threshold: float, limit: int | None) -> list[int]:
+    """Those of the `offered` places whose text resembles that of none chosen earlier; at most `limit` if given.
+
+    A chosen text becomes a model only once another is to be compared with it. Most lists are too short for that.
+    """
+    chosen, models = list(offered[:1])[:limit], Models()
+    for place in offered[1:]:
+        if len(chosen) == limit:
+            break
+        if len(models.members) < len(chosen):
+            models.add(texts[chosen[-1]])
+        if not models.resemble(texts[place], threshold):
+            chosen.append(place)
+    return chosen
+
+
 def similarity(text: str, model: str) -> Column:
     """The similarity of one string column to another."""
 
@@ -195,14 +211,7 @@ def dissimilar_places(fields: str, threshold: float, limit: int | None = None) -
     def choose(stages: list[list[str]]) -> Iterator[list[int]]:
         offered = range(len(stages[0]))
         for texts in stages:
-            chosen, models = [], Models()
-            for place in offered:
-                if len(chosen) == limit:
-                    break
-                if not chosen or not models.resemble(texts[place], threshold):
-                    chosen.append(place)
-                    models.add(texts[place])
-            offered = chosen
+            offered = dissimilar_among(texts, offered, threshold, limit)
             yield offered
 
     @F.arrow_udf("ARRAY<ARRAY<INT>>")

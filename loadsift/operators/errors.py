@@ -34,7 +34,8 @@ def summarize_logs(logged: DataFrame, threshold: float = SIMILAR_ABOVE, batch_si
     later_stages = {"new_params": "params", "new_messages": "message"}
     examples = narrow_kept(examples, LOGGED_ERROR, later_stages, threshold, batch_size)
     errors = bodies.groupBy(*LOGGED_ERROR).agg(*exprs("sum(lines) AS error_count", "min(first_line) AS first_line"))
-    return errors.join(examples, LOGGED_ERROR).selectExpr(
+    # Going by the size of the compressed logs, Spark would gather all example texts in one place to broadcast them.
+    return errors.join(examples.hint("merge"), LOGGED_ERROR).selectExpr(
         *LOGGED_ERROR,
         *(f"first_line.{column}" for column in ERROR_DETAILS),
         "error_count",
