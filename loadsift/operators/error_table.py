@@ -26,14 +26,15 @@ _MOST_LISTED_TESTS = 1000
 def errors_of_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
     """One error summary per run and key, from the last record between the run's start and its end, if it has one."""
     slots = _last_per_slot(records.select(*TEST, "error_key", "ts", "record_id"))
+    # Going by the size of the compressed table, Spark would have every task hold all slots, or all records' texts.
     chosen = (
         _slots_of_runs(runs, records)
-        .join(slots, [*TEST, "length", "slot"])
+        .join(slots.hint("merge"), [*TEST, "length", "slot"])
         .where("last.ts BETWEEN since AND until")
         .groupBy(*ERROR)
         .agg(*exprs("max(last).record_id AS record_id"))
     )
-    return chosen.join(records.drop("error_key"), "record_id").selectExpr(
+    return chosen.join(records.drop("error_key").hint("merge"), "record_id").selectExpr(
         *ERROR,
         "record_id",
         *(f"coalesce({column}, '') AS {column}" for column in ERROR_DETAILS),
