@@ -12,7 +12,7 @@ from loadsift.functions.labels import summary_code
 from loadsift.functions.numbers import ratio
 from loadsift.functions.sql import exprs
 from loadsift.operators.percentiles import MAX, MEAN, MIN, SUM, TOTAL, count_values, describe, linear, nearest, tally
-from loadsift.operators.skew import tasks_for
+from loadsift.operators.skew import lots_per_key, tasks_for
 from loadsift.schemas import CODE_COUNTS, GENERATOR, REQUEST, SUMMARY_COLUMNS, SUMMARY_PERCENTS, TEST_ENV
 
 WHOLE_BUILD = "All"
@@ -37,9 +37,10 @@ def request_figures(samples: DataFrame) -> DataFrame:
 
     There is a row per request, and one with `whole_build` set that also has the build's measured percentiles and its
     first and last sample. The two levels are counted side by side, since percentiles don't add up. Samples are
-    dealt by build and response time first, so that one task of bounded size has all that either level counts together.
+    dealt by build first, and those of a crowded build by response time too, so that one task of bounded size has all
+    that either level counts together. Beforehand, only their build ids are read, to find the crowded ones.
     """
-    tasks = tasks_for(samples)
+    tasks, lots = tasks_for(samples), lots_per_key(samples.groupBy("build_id").count(), ["build_id"])
     names = {name: F.expr(f"IF(whole_build, NULL, {name})") for name in ("request_name", "method")}
     # A number rather than a struct with the value, which would keep the aggregation out of generated code.
     start = f"coalesce(unix_micros(first_ts), {-(2**63)}L)"
@@ -52,10 +53,11 @@ def request_figures(samples: DataFrame) -> DataFrame:
             "CASE status WHEN 'OK' THEN true WHEN 'KO' THEN false END AS passed",
             f"{summary_code('status_code')} AS code",
         )
-        .repartition(tasks, "build_id", "value")
+        .withColumn("lot", F.pmod(F.hash("value"), lots))
+        .repartition(tasks, "build_id", "lot")
         .selectExpr("*", "explode(array(false, true)) AS whole_build")
         .withColumns(names)
-        .groupBy(*REQUEST, "whole_build", "value", "passed", "code")
+        .groupBy(*REQUEST, "whole_build", "lot", "value", "passed", "code")
         .agg(*exprs("count(*) AS n", *_SAMPLE_TIMES))
     )
     figures = describe(
