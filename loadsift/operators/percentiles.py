@@ -89,3 +89,22 @@ def linear(percent: int, value_type: str = "BIGINT") -> str:
 def nearest(percent: int) -> str:
     """The measured value at one-based rank floor(n * percent / 100 + 0.5)."""
     return f"CAST(min(IF(last_rank >= (group_size * {percent} + 50) DIV 100, value, NULL)) AS BIGINT)"
+
+
+def linear_in(values: str, percent: int) -> str:
+    """`linear` of a group whose values are all in one sorted array."""
+    position = f"(size({values}) - 1L) * {percent}"
+    below, above = (f"CAST({values}[({position} + {up}) DIV 100] AS BIGINT)" for up in (0, 99))
+    return f"(({below} * 100 + ({above} - {below}) * ({position} % 100)) DIV 100)"
+
+
+def nearest_in(values: str, percent: int) -> str:
+    """`nearest` of a group whose values are all in one sorted array."""
+    return f"CAST({values}[greatest((size({values}) * {percent}L + 50) DIV 100, 1) - 1] AS BIGINT)"
+
+
+def counts_in(values: str) -> str:
+    """The value counts of a sorted array that isn't empty, as an array of `value` and `n`."""
+    ends = f"filter(sequence(1, size({values})), rank -> NOT {values}[rank - 1] <=> get({values}, rank))"
+    counted = f"struct({values}[rank - 1] AS value, rank - coalesce(get(ends, k - 1), 0) AS n)"
+    return f"transform(array({ends}), ends -> transform(ends, (rank, k) -> {counted}))[0]"

@@ -11,7 +11,20 @@ from pyspark.sql import functions as F
 from loadsift.functions.labels import summary_code
 from loadsift.functions.numbers import ratio
 from loadsift.functions.sql import exprs
-from loadsift.operators.percentiles import MAX, MEAN, MIN, SUM, TOTAL, count_values, describe, linear, nearest, tally
+from loadsift.operators.percentiles import (
+    MAX,
+    MEAN,
+    MIN,
+    TOTAL,
+    count_values,
+    counts_in,
+    describe,
+    linear,
+    linear_in,
+    nearest,
+    nearest_in,
+    sums,
+)
 from loadsift.operators.skew import lots_per_key, tasks_for
 from loadsift.schemas import CODE_COUNTS, GENERATOR, REQUEST, SUMMARY_COLUMNS, SUMMARY_PERCENTS, TEST_ENV
 
@@ -19,6 +32,14 @@ WHOLE_BUILD = "All"
 NAMED_WHOLE_BUILD = f"(request_name = '{WHOLE_BUILD}' AND method = '{WHOLE_BUILD}')"
 TOTALS_COLUMNS = ["build_id", "min", "max", "mean", "pct50", "pct95", "throughput", "ko", "total", "true_throughput"]
 
+_GROUP = [*REQUEST, "whole_build"]
+_COUNTERS = {
+    "ok": "count_if(passed)",
+    "ko": "count_if(NOT passed)",
+    **{name: f"count_if(code = {code})" for code, name in enumerate(CODE_COUNTS)},
+    "time_sum": "sum(value)",
+}
+_MEASURED_PERCENTS = {"measured_pct50": 50, "measured_pct95": 95}
 _SAMPLE_TIMES = ["min(ts) AS first_ts", "max(ts) AS last_ts"]
 _MERGED_TIMES = ["min(first_ts) AS first_ts", "max(last_ts) AS last_ts"]
 _FIRST_RESPONSE_TIME = "-min(struct(first_ts, -CAST(value AS BIGINT) AS negated)).negated AS first_response_time"
@@ -36,46 +57,46 @@ def request_figures(samples: DataFrame) -> DataFrame:
     """Everything that summaries and SLA checks need from the raw samples, in one scan of them.
 
     There is a row per request, and one with `whole_build` set that also has the build's measured percentiles and its
-    first and last sample. The two levels are counted side by side, since percentiles don't add up. Samples are
-    dealt by build first, and those of a crowded build by response time too, so that one task of bounded size has all
-    that either level counts together. Beforehand, only their build ids are read, to find the crowded ones.
+    first and last sample. Most builds are a single lot, and their percentiles are looked up in its sorted response
+    times. Since percentiles don't add up, the lots of a crowded build give value counts, to be merged and ranked.
     """
-    tasks, lots = tasks_for(samples), lots_per_key(samples.groupBy("build_id").count(), ["build_id"])
-    names = {name: F.expr(f"IF(whole_build, NULL, {name})") for name in ("request_name", "method")}
-    # A number rather than a struct with the value, which would keep the aggregation out of generated code.
-    start = f"coalesce(unix_micros(first_ts), {-(2**63)}L)"
+    tasks = tasks_for(samples)
+    ranked, looked_up = {}, {}
+    for percent in SUMMARY_PERCENTS:
+        ranked[f"pct{percent}"], looked_up[f"pct{percent}"] = linear(percent), linear_in("times", percent)
+    for name, percent in _MEASURED_PERCENTS.items():
+        ranked[name], looked_up[name] = nearest(percent), nearest_in("times", percent)
+    of_lot = ["lot", *_COUNTERS, "first_sample", "last_ts", "times[0] AS min"]
+    of_lot += [f"IF(crowded, NULL, {percentile}) AS {name}" for name, percentile in looked_up.items()]
+    all_in_one = "array(struct(element_at(times, -1) AS value, size(times) AS n))"
     counts = (
-        timed(samples)
+        _sorted_lots(samples, tasks)
         .selectExpr(
-            *REQUEST,
-            "ts",
-            "response_time AS value",
-            "CASE status WHEN 'OK' THEN true WHEN 'KO' THEN false END AS passed",
-            f"{summary_code('status_code')} AS code",
+            *_GROUP,
+            f"struct({', '.join(of_lot)}) AS of_lot",
+            f"IF(crowded, {counts_in('times')}, {all_in_one}) AS counts",
         )
-        .withColumn("lot", F.pmod(F.hash("value"), lots))
-        .repartition(tasks, "build_id", "lot")
-        .selectExpr("*", "explode(array(false, true)) AS whole_build")
-        .withColumns(names)
-        .groupBy(*REQUEST, "whole_build", "lot", "value", "passed", "code")
-        .agg(*exprs("count(*) AS n", *_SAMPLE_TIMES))
+        .selectExpr(*_GROUP, "of_lot", "posexplode_outer(counts) AS (place, counted)")
+        # A lot's other figures travel with its first count only.
+        .selectExpr(*_GROUP, "counted.*", "IF(place = 0, of_lot, NULL) AS of_lot")
+        .repartition(tasks, "value", *_GROUP)
+        .groupBy(*_GROUP, "value", "of_lot")
+        .agg(*exprs(f"{TOTAL} AS n"))
     )
     figures = describe(
         counts,
-        [*REQUEST, "whole_build"],
+        _GROUP,
         f"{TOTAL} AS total",
-        f"{tally('passed')} AS ok",
-        f"{tally('NOT passed')} AS ko",
-        *(f"{tally(f'code = {code}')} AS {name}" for code, name in enumerate(CODE_COUNTS)),
-        f"{MIN} AS min",
+        *(f"sum(of_lot.{name}) AS {name}" for name in ("ok", "ko", *CODE_COUNTS)),
+        "CAST(min(of_lot.min) AS BIGINT) AS min",
         f"{MAX} AS max",
-        f"{SUM} AS time_sum",
-        *(f"{linear(percent)} AS pct{percent}" for percent in SUMMARY_PERCENTS),
-        *(f"{nearest(percent)} AS measured_pct{percent}" for percent in (50, 95)),
-        *_MERGED_TIMES,
-        f"CAST(max(IF({start} = group_start, value, NULL)) AS BIGINT) AS first_response_time",
+        "sum(of_lot.time_sum) AS time_sum",
+        *(f"coalesce(max(of_lot.{name}), {percentile}) AS {name}" for name, percentile in ranked.items()),
+        "min(of_lot.first_sample.ts) AS first_ts",
+        "max(of_lot.last_ts) AS last_ts",
+        "-min(first_sample.negated) AS first_response_time",
         tasks=tasks,
-        of_group={"group_start": f"min({start})"},
+        of_group={"first_sample": "min(of_lot.first_sample)"},
     )
     # A real request named All/All counts towards the whole build, but would collide with its row.
     return figures.where(f"whole_build OR NOT {NAMED_WHOLE_BUILD}").fillna(WHOLE_BUILD, ["request_name", "method"])
@@ -167,3 +188,51 @@ def running_totals(samples: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def _sorted_lots(samples: DataFrame, tasks: int) -> DataFrame:
+    """The sorted response `times` and the counters of each lot of samples: per request, and for all of them together.
+
+    A lot is a build, or an even share of a `crowded` one, so no list grows with the traffic. Beforehand, only the
+    samples' build ids are read, to find the crowded ones.
+    """
+    hashed = samples.withColumn("build_hash", F.xxhash64("build_id"))
+    lots = lots_per_key(hashed.groupBy("build_hash").count(), ["build_hash"])
+    names = {name: F.expr(f"IF(whole_build, NULL, {name})") for name in ("request_name", "method")}
+    requests = (
+        timed(hashed)
+        .withColumn("lots", lots)
+        .selectExpr(
+            *REQUEST,
+            "ts",
+            "response_time AS value",
+            "CASE status WHEN 'OK' THEN true WHEN 'KO' THEN false END AS passed",
+            f"{summary_code('status_code')} AS code",
+            "IF(lots > 1, pmod(hash(ts, response_time), lots), NULL) AS lot",
+        )
+        .repartition(tasks, "build_id", "lot")
+        # Lists are collected by a sort, which goes much faster if its key starts with a number.
+        .groupBy(*exprs(f"xxhash64({', '.join(REQUEST)}, lot)", *REQUEST, "lot"))
+        .agg(
+            *exprs(
+                "collect_list(value) AS times",
+                *(f"{counter} AS {name}" for name, counter in _COUNTERS.items()),
+                "min(struct(ts, -CAST(value AS BIGINT) AS negated)) AS first_sample",
+                "max(ts) AS last_ts",
+            )
+        )
+    )
+    return (
+        requests.selectExpr("*", "explode(array(false, true)) AS whole_build")
+        .withColumns(names)
+        .groupBy(*_GROUP, "lot")
+        .agg(
+            *exprs(
+                "sort_array(flatten(collect_list(times))) AS times",
+                *sums(_COUNTERS),
+                "min(first_sample) AS first_sample",
+                "max(last_ts) AS last_ts",
+                "lot IS NOT NULL AS crowded",
+            )
+        )
+    )

@@ -1,8 +1,24 @@
 """How the samples of a summary are dealt over tasks."""
 
+import math
+import random
+from fractions import Fraction
+
+import pytest
+
 from loadsift.operators import skew, summary
+from loadsift.schemas import SUMMARY_PERCENTS
 from tests.rows import frame, sample
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
+
+
+@pytest.fixture
+def shuffled(spark, monkeypatch) -> list:
+    """The rows of each `repartition`, in the order of the calls."""
+    dealt, kind = [], type(spark.range(0))
+    repartition = kind.repartition
+    monkeypatch.setattr(kind, "repartition", lambda *given: dealt.append(repartition(*given)) or dealt[-1])
+    return dealt
 
 
 def test_only_a_crowded_build_is_scattered_over_tasks(spark, monkeypatch):
@@ -18,3 +34,54 @@ def test_only_a_crowded_build_is_scattered_over_tasks(spark, monkeypatch):
     tasks = dict(placed.distinct().groupBy("build_id").count().collect())
     assert tasks.pop("crowded") > 5 and set(tasks.values()) == {1}
     assert placed.groupBy("task").count().where(f"count > {2 * skew.ROWS_PER_TASK}").isEmpty()
+
+
+def test_the_samples_of_an_ordinary_build_are_shuffled_only_once(spark, shuffled):
+    figures = summary.request_figures(frame(spark, "request_samples", [sample(k, k) for k in range(201)]))
+    assert [(row.total, row.pct95) for row in figures.collect()] == [(201, 190)] * 2
+    assert {rows.count() for rows in shuffled[1:]} == {2}
+
+
+def test_a_crowded_build_is_scattered_even_if_all_its_requests_time_out(spark, shuffled, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 320)
+    figures = summary.request_figures(frame(spark, "request_samples", [sample(k, 60_000) for k in range(2000)]))
+    assert [(row.total, row.pct95) for row in figures.collect()] == [(2000, 60_000)] * 2
+    tasks = shuffled[0].selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert tasks.where(f"count > {2 * skew.ROWS_PER_TASK}").isEmpty()
+
+
+@pytest.mark.parametrize("rows_per_task", [160, skew.ROWS_PER_TASK])
+def test_figures_are_exact_whether_or_not_builds_are_cut(spark, monkeypatch, rows_per_task):
+    choose = random.Random(1).choice
+    values = [-(2**31), 2**31 - 1, *range(-70, 200, 7)]
+    rows = [
+        sample(k // 3, choose(values), build_id=f"b{size}", request_name=choose("AAB"), status=choose(["OK", "KO", ""]))
+        for size in (1, 2, 3, 10, 11, 101, 500)
+        for k in range(size)
+    ]
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", rows_per_task)
+    figures = rows_of(summary.request_figures(frame(spark, "request_samples", rows)))
+    groups = {(row["build_id"], name) for row in rows for name in (row["request_name"], "All")}
+    assert sorted((found["build_id"], found["request_name"]) for found in figures) == sorted(groups)
+    for found in figures:
+        own = [row for row in rows if row["build_id"] == found["build_id"]]
+        own = [row for row in own if found["request_name"] in (row["request_name"], "All")]
+        times, start = sorted(row["response_time"] for row in own), own[0]["ts"]
+        expected = {
+            "total": len(own),
+            "ok": sum(row["status"] == "OK" for row in own),
+            "ko": sum(row["status"] == "KO" for row in own),
+            "code_2xx": len(own),
+            "min": times[0],
+            "max": times[-1],
+            "time_sum": sum(times),
+            "first_ts": start,
+            "last_ts": own[-1]["ts"],
+            "first_response_time": max(row["response_time"] for row in own if row["ts"] == start),
+            **{f"measured_pct{percent}": times[(len(times) * percent + 50) // 100 - 1] for percent in (50, 95)},
+        }
+        for percent in SUMMARY_PERCENTS:
+            position = Fraction((len(times) - 1) * percent, 100)
+            below, above = times[math.floor(position)], times[math.ceil(position)]
+            expected[f"pct{percent}"] = int(below + (above - below) * (position % 1))
+        assert {name: found[name] for name in expected} == expected
