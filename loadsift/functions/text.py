@@ -28,17 +28,13 @@ LOG_DECODING = (
 )
 
 _PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_-]{0,99}\z"
-_XML_ENTITIES = (
-    ("&", "&amp;"),
-    ("<", "&lt;"),
-    (">", "&gt;"),
-    ('"', "&quot;"),
-    ("\t", "&#9;"),
-    ("\n", "&#10;"),
-    ("\r", "&#13;"),
-)
+# Most texts are like this, and one anchored match spares them a search for each kind of control character.
+_PRINTABLE_ASCII = r"\A[ -~]*\z"
+_XML_MARKUP = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"))
+_XML_ENTITIES = (*_XML_MARKUP, ("\t", "&#9;"), ("\n", "&#10;"), ("\r", "&#13;"))
 _NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
-_SHORT_ESCAPES = (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"))
+_BACKSLASH = ("\\", "\\\\")
+_SHORT_ESCAPES = (_BACKSLASH, ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"))
 
 
 def replace_each(text: str, pairs: Iterable[tuple[str, str]]) -> str:
@@ -58,12 +54,19 @@ def comma_list(text: str) -> str:
 
 def decode_for_log(text: str) -> str:
     """Make HTML-escaped and percent-escaped text readable."""
-    return replace_each(text, LOG_DECODING)
+
+    def without(*marks: str) -> str:
+        """No replacement brings in a mark that the text lacks, so the escapes that start with it can't occur."""
+        return replace_each(text, (pair for pair in LOG_DECODING if not pair[0].startswith(marks)))
+
+    return f"""CASE WHEN contains({text}, '%') THEN {without()}
+                    WHEN contains({text}, '&') THEN {without("%")} ELSE {without("%", "&")} END"""
 
 
 def xml_escape(text: str) -> str:
     """`text` as one line that is safe in XML attributes and elements; characters XML can't hold become U+FFFD."""
-    return replace_each(f"regexp_replace({text}, {literal(_NOT_IN_XML)}, '�')", _XML_ENTITIES)
+    any_text = replace_each(f"regexp_replace({text}, {literal(_NOT_IN_XML)}, '�')", _XML_ENTITIES)
+    return f"IF(({text}) RLIKE {literal(_PRINTABLE_ASCII)}, {replace_each(text, _XML_MARKUP)}, {any_text})"
 
 
 def printed_list(texts: str) -> str:
@@ -71,16 +74,17 @@ def printed_list(texts: str) -> str:
 
     The hashes of issues already in the trackers were made from this form, so it has to match to the character.
     """
-    escaped = f"transform({texts}, raw -> {replace_each('raw', _SHORT_ESCAPES)})"
-    visible = f"transform({escaped}, escaped -> {_hex_escaped('escaped')})"
+    any_text = f"transform(array({replace_each('raw', _SHORT_ESCAPES)}), escaped -> {_hex_escaped('escaped')})[0]"
+    escaped = f"IF(raw RLIKE {literal(_PRINTABLE_ASCII)}, {replace_each('raw', [_BACKSLASH])}, {any_text})"
+    visible = f"transform({texts}, raw -> {escaped})"
     quoted = f"transform({visible}, visible -> {_quoted('visible')})"
     return f"concat('[', array_join({quoted}, ', ', 'None'), ']')"
 
 
 def printed_content(texts: str) -> str:
     """`printed_list` without the bracket and quote at each end."""
-    ends = literal(r"(?s)\A..|..\z")
-    return f"regexp_replace({printed_list(texts)}, {ends}, '')"
+    inside = literal(r"(?s)\A..(.*)..\z")
+    return f"regexp_extract({printed_list(texts)}, {inside})"
 
 
 def _quoted(text: str) -> str:

@@ -33,10 +33,11 @@ NAMED_WHOLE_BUILD = f"(request_name = '{WHOLE_BUILD}' AND method = '{WHOLE_BUILD
 TOTALS_COLUMNS = ["build_id", "min", "max", "mean", "pct50", "pct95", "throughput", "ko", "total", "true_throughput"]
 
 _GROUP = [*REQUEST, "whole_build"]
+# With `count_if`, each condition would become a column that every sample carries through a sort.
 _COUNTERS = {
-    "ok": "count_if(passed)",
-    "ko": "count_if(NOT passed)",
-    **{name: f"count_if(code = {code})" for code, name in enumerate(CODE_COUNTS)},
+    "ok": "count(IF(passed, 1, NULL))",
+    "ko": "count(IF(NOT passed, 1, NULL))",
+    **{name: f"count(IF(code = {code}, 1, NULL))" for code, name in enumerate(CODE_COUNTS)},
     "time_sum": "sum(value)",
 }
 _MEASURED_PERCENTS = {"measured_pct50": 50, "measured_pct95": 95}
@@ -211,8 +212,10 @@ def _sorted_lots(samples: DataFrame, tasks: int) -> DataFrame:
             "IF(lots > 1, pmod(hash(ts, response_time), lots), NULL) AS lot",
         )
         .repartition(tasks, "build_id", "lot")
-        # Lists are collected by a sort, which goes much faster if its key starts with a number.
-        .groupBy(*exprs(f"xxhash64({', '.join(REQUEST)}, lot)", *REQUEST, "lot"))
+        # Lists are collected by a sort that compares names. A cheap sort by one number leaves it nothing to move.
+        .withColumn("list_hash", F.xxhash64(*REQUEST, "lot"))
+        .sortWithinPartitions("list_hash")
+        .groupBy("list_hash", *REQUEST, "lot")
         .agg(
             *exprs(
                 "collect_list(value) AS times",

@@ -2,7 +2,10 @@ import random
 import sys
 from datetime import UTC, datetime
 from difflib import SequenceMatcher
+from functools import reduce
+from itertools import product
 from xml.etree import ElementTree
+from xml.sax.saxutils import escape
 
 import pyarrow as pa
 import pytest
@@ -83,6 +86,18 @@ def test_escaped_text_survives_an_xml_parser(evaluate):
     assert parsed.text == parsed.get("y") == '<a b="c">&amp;\t\r\n\ufffd\ufffd🛒'
 
 
+def test_texts_with_and_without_rare_characters_are_treated_alike(evaluate):
+    # Scraps of garbled text, made up for the test.
+    scraps = ["", *"a&%<>'\"\\\t\n\r\x00\x7fé🛒", "&amp;", "lt;", "%3A", "7C", "&quot;"]
+    texts = ["".join(three) for three in product(scraps, repeat=3)]
+    decoded = [reduce(lambda so_far, pair: so_far.replace(*pair), text.LOG_DECODING, each) for each in texts]
+    assert evaluate(text.decode_for_log("x"), [*texts, None]) == [*decoded, None]
+    entities = {'"': "&quot;", "\t": "&#9;", "\n": "&#10;", "\r": "&#13;", "\x00": "�"}
+    assert evaluate(text.xml_escape("x"), [*texts, None]) == [*(escape(each, entities) for each in texts), None]
+    lists = [[each] for each in [*texts, None]]
+    assert evaluate(text.printed_content("x"), lists) == [str(each)[2:-2] for each in lists]
+
+
 @st.composite
 def text_pairs(draw):
     """Two texts from the same pieces; those of 200 characters or more have both popular and rare ones."""

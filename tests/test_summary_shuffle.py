@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from fractions import Fraction
 
 import pytest
@@ -42,6 +43,12 @@ def test_the_samples_of_an_ordinary_build_are_shuffled_only_once(spark, shuffled
     assert {rows.count() for rows in shuffled[1:]} == {2}
 
 
+def test_samples_are_put_in_order_by_one_number_before_their_lists_are_collected(spark, capsys):
+    summary.request_figures(frame(spark, "request_samples", [sample(k, k) for k in range(3)])).explain()
+    collected = r"keys=\[(\w+#\d+L), .*partial_collect_list\(value.*\n.*Sort \[\1 ASC NULLS FIRST\], false"
+    assert re.search(collected, capsys.readouterr().out)
+
+
 def test_a_crowded_build_is_scattered_even_if_all_its_requests_time_out(spark, shuffled, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 320)
     figures = summary.request_figures(frame(spark, "request_samples", [sample(k, 60_000) for k in range(2000)]))
